@@ -7,9 +7,9 @@ from pyspark.sql.types import DecimalType
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\.)*+"'
 
-# A JSON string without escapes, whose value is the text between its quotes.
-PLAIN_JSON_STRING = r'"[^"\\\x00-\x1f]*+"'
-JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# A JSON string whose value is the text between its quotes. Invalid bytes reach a pattern as U+FFFD.
+PLAIN_JSON_STRING = r'"[^"\\\x00-\x1f\ufffd]*"'
+JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
 
 def utf8_text(data: Column) -> Column:

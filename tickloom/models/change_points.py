@@ -5,6 +5,8 @@ against those from then on, and a change is declared where the evidence is stron
 recursive segmentation it looks only a fixed distance around each candle, so long histories split into slices.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from tickloom.operators.candles import CANDLE_KEY, CANDLE_SERIES
 from tickloom.operators.returns import with_returns
 from tickloom.sources.workspace import materialize
 
+# Keeps the test finite where neither side varies at all.
+_LEAST_NOISE = 1e-12
+
 
 def regimes(closing: DataFrame, span: int, threshold: float) -> DataFrame:
     """One row for each stretch of a symbol's closes between two changes; together they cover all closes.
@@ -21,7 +26,8 @@ def regimes(closing: DataFrame, span: int, threshold: float) -> DataFrame:
     ``change_kind`` describe how a stretch began, and are null for a symbol's first.
     """
     returns = with_returns(closing, log_return=0)
-    tested = CANDLE_SERIES.rolling(returns, lambda window: _evidence(window, span), before=2 * span, after=2 * span)
+    steps = [partial(step, span=span) for step in (_moments, _evidence, _peaks)]
+    tested = CANDLE_SERIES.rolling(returns, *steps, before=2 * span, after=2 * span)
     is_change = F.col("is_peak") & (F.col("score") >= threshold)
     marked = materialize(
         tested.select(
@@ -49,19 +55,39 @@ def regimes(closing: DataFrame, span: int, threshold: float) -> DataFrame:
     )
 
 
+def _moments(window: WindowSpec, span: int) -> dict[str, Column]:
+    """Moments of the returns that end with each row.
+
+    Square roots bring heavy-tailed returns close to normal, so that one bad price isn't taken for a regime.
+    """
+    frame = window.rowsBetween(1 - span, 0)
+    root = F.sqrt(F.abs("log_return"))
+    moments = F.struct(
+        F.count("log_return").over(frame).alias("count"),
+        F.avg(root).over(frame).alias("size"),
+        F.avg(F.signum("log_return") * root).over(frame).alias("direction"),
+        F.avg(F.abs("log_return")).over(frame).alias("square"),
+    )
+    return {"moments": F.when(F.row_number().over(window) >= span, moments)}
+
+
 def _evidence(window: WindowSpec, span: int) -> dict[str, Column]:
-    before, after = window.rowsBetween(-span, -1), window.rowsBetween(0, span - 1)
-
-    def squared_t(value: Column) -> Column:
-        difference = F.avg(value).over(after) - F.avg(value).over(before)
-        noise = sum(F.try_divide(F.var_samp(value).over(side), F.count("log_return").over(side)) for side in (before, after))
-        return F.try_divide(difference * difference, noise)
-
-    # Square roots bring heavy-tailed returns close to normal, so that one bad price isn't taken for a regime.
-    size = F.sqrt(F.abs("log_return"))
-    drift, volatility = squared_t(F.signum("log_return") * size), squared_t(size)
-    has_room = F.lag("close_price", span).over(window).isNotNull() & F.lead("close_price", span - 1).over(window).isNotNull()
-    enough = F.least(*[F.count("log_return").over(side) for side in (before, after)]) >= span / 2
-    score = F.coalesce(F.when(has_room & enough, drift + volatility), F.lit(0.0))
-    is_peak = (score > F.max(score).over(window.rowsBetween(1 - span, -1))) & (score >= F.max(score).over(after))
-    return {"score": score, "is_peak": is_peak, "mostly_drift": drift > volatility}
+    """Welch's squared t statistics for the direction and the size of returns, before a row against from it on."""
+    before, after = F.lag("moments").over(window), F.lead("moments", span - 1).over(window)
+
+    def squared_t(mean: str) -> Column:
+        noise = sum((side["square"] - side[mean] ** 2) / (side["count"] - 1) for side in (before, after))
+        return (after[mean] - before[mean]) ** 2 / F.greatest(noise, F.lit(_LEAST_NOISE))
+
+    fewest = max(span // 2, 2)
+    enough = (before["count"] >= fewest) & (after["count"] >= fewest)
+    drift, volatility = squared_t("direction"), squared_t("size")
+    return {
+        "score": F.when(enough, drift + volatility).otherwise(0.0),
+        "mostly_drift": F.when(enough, drift > volatility),
+    }
+
+
+def _peaks(window: WindowSpec, span: int) -> dict[str, Column]:
+    earlier, later = (F.max("score").over(window.rowsBetween(*frame)) for frame in ((1 - span, -1), (0, span - 1)))
+    return {"is_peak": (F.col("score") > earlier) & (F.col("score") >= later)}

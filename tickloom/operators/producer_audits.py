@@ -1,5 +1,7 @@
 """Checks on the producers: do their polls succeed, keep time, arrive, and agree with what is stored."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,14 +90,12 @@ def against_stored_prices(quotes: DataFrame, ticks: DataFrame) -> DataFrame:
         F.col("price").cast("double").alias("quote_price"),
     )
     stored = ticks.where(is_usable("price")).select(*POINT_KEY, "price")
-    instants = (
-        stored.unionByName(asked.select(POINT_KEY), allowMissingColumns=True)
-        .groupBy(POINT_KEY)
-        .agg(F.max("price").alias("price"), F.bool_or(F.col("price").isNull()).alias("asked"))
-    )
-    point = F.when(F.col("price").isNotNull(), F.struct("event_timestamp", "price"))
-    answers = POINT_SERIES.running(instants, earlier=(F.max, point)).where("asked")
-    return asked.join(answers.select(*POINT_KEY, F.coalesce(point, "earlier").alias("stored")), POINT_KEY, "left").select(
+    mixed = stored.unionByName(asked.select(POINT_KEY), allowMissingColumns=True)
+    instants = mixed.groupBy(*POINT_KEY, F.isnull("price").alias("is_asked")).agg(F.max("price").alias("price"))
+    points_first = replace(POINT_SERIES, order=("event_timestamp", "is_asked"))
+    point = F.when(~F.col("is_asked"), F.struct("event_timestamp", "price"))
+    answers = points_first.running(instants, stored=(F.max, point)).where("is_asked")
+    return asked.join(answers, POINT_KEY, "left").select(
         "response_id",
         "symbol",
         "quote_price",

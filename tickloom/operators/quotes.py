@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import text
-from tickloom.schemas import EXACT_PRICE
+from tickloom.schemas import EXACT_PRICE, FAILED_QUOTES
 
 # The layout in which the service normally answers.
 _COMPACT_QUOTE = rf'\A\{{"symbol":{text.PLAIN_JSON_STRING},"price":{text.PLAIN_JSON_STRING}\}}\z'
@@ -55,5 +55,4 @@ def accepted_quotes(responses: DataFrame) -> DataFrame:
 
 def failed_responses(responses: DataFrame) -> DataFrame:
     """The responses that hold no quote, each with its first fault."""
-    failed = parse_responses(responses).where(F.col("reject_reason").isNotNull())
-    return failed.select("response_id", "requested_symbol", "http_status", "body", "reject_reason")
+    return parse_responses(responses).where(F.col("reject_reason").isNotNull()).select(FAILED_QUOTES.names)

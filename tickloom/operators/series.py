@@ -11,7 +11,6 @@ import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -69,11 +68,14 @@ class Series:
             sliced, [context], lambda window: {f"previous_{name}": F.lag(name).over(window) for name in columns}
         )
 
-    def rolling(self, rows: DataFrame, columns: WindowColumns, before: int = 0, after: int = 0) -> DataFrame:
-        """Add window columns that look at most so many rows back and ahead, across pauses of any length."""
+    def rolling(self, rows: DataFrame, *steps: WindowColumns, before: int = 0, after: int = 0) -> DataFrame:
+        """Add window columns that look at most so many rows back and ahead, across pauses of any length.
+
+        A step may use the columns of earlier steps; their reaches then add up.
+        """
         sliced = self._sliced(rows)
         reaches = [(before, F.asc, F.desc), (after, F.desc, F.asc)]
-        return self._in_context(sliced, [self._edge_copies(sliced, *reach) for reach in reaches if reach[0]], columns)
+        return self._in_context(sliced, [self._edge_copies(sliced, *reach) for reach in reaches if reach[0]], *steps)
 
     def nearby(
         self, rows: DataFrame, columns: WindowColumns, before: timedelta = _NO_TIME, after: timedelta = _NO_TIME
@@ -113,7 +115,7 @@ class Series:
         sliced = self._sliced(rows).withColumns({name: value for name, (_, value) in totals.items()})
         per_slice = sliced.groupBy(_SLICE, *self.keys).agg(*[total(n).alias(n) for n, (total, _) in totals.items()])
         context = per_slice.withColumns(so_far(self._across_slices(direction)))
-        return self._in_context(sliced, [context], so_far, direction)
+        return self._in_context(sliced, [context], so_far, direction=direction)
 
     def _inheritances(self, weighted: DataFrame, decays: Mapping[str, float]) -> DataFrame:
         """For each slice, a map from its chunks to the decayed sums of the row before the chunk."""
@@ -161,12 +163,12 @@ class Series:
         return edges.withColumn("_reached", reached).withColumn(_SLICE, F.explode("_reached")).select(sliced.columns)
 
     def _in_context(
-        self, sliced: DataFrame, contexts: list[DataFrame], columns: WindowColumns, direction: Direction = F.asc
+        self, sliced: DataFrame, contexts: list[DataFrame], *steps: WindowColumns, direction: Direction = F.asc
     ) -> DataFrame:
         """Run a window inside each slice. Context rows without order columns sort before the slice's own."""
-        together = reduce(
-            lambda rows, context: rows.unionByName(context.withColumn(_OWN, F.lit(False)), allowMissingColumns=True),
-            contexts,
-            sliced.withColumn(_OWN, F.lit(True)),
-        )
-        return together.withColumns(columns(self._within_slice(direction))).where(_OWN).drop(_SLICE, _OWN)
+        rows = sliced.withColumn(_OWN, F.lit(True))
+        for context in contexts:
+            rows = rows.unionByName(context.withColumn(_OWN, F.lit(False)), allowMissingColumns=True)
+        for columns in steps:
+            rows = rows.withColumns(columns(self._within_slice(direction)))
+        return rows.where(_OWN).drop(_SLICE, _OWN)

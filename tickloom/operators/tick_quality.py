@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom import schemas
@@ -116,15 +116,23 @@ def frozen_runs(points: DataFrame, min_points: int) -> DataFrame:
 
 
 def spikes(points: DataFrame, neighbours: int, tolerance: float) -> DataFrame:
-    """The points that stray from the median of themselves and so many ``neighbours`` on either side."""
+    """The points that stray from the median of themselves and so many ``neighbours`` on either side.
 
-    def surroundings(window):
-        return {"around": F.array(*[F.lag("price", step).over(window) for step in range(-neighbours, neighbours + 1)])}
+    Each point is judged from the row of its last neighbour, so slices need context on one side only.
+    """
+    reach = 2 * neighbours
+
+    def surroundings(window: WindowSpec) -> dict[str, Column]:
+        prices = F.array(*[F.lag("price", step).over(window) for step in range(reach + 1)])
+        return {"around": prices, "centre_at": F.lag("event_timestamp", neighbours).over(window)}
 
     around = F.col("around")
-    judged = POINT_SERIES.rolling(points, surroundings, before=neighbours, after=neighbours).where(
-        around[0].isNotNull() & around[2 * neighbours].isNotNull()
+    complete = POINT_SERIES.rolling(points, surroundings, before=reach).where(around[reach].isNotNull())
+    compared = complete.select(
+        "symbol",
+        F.col("centre_at").alias("event_timestamp"),
+        around[neighbours].alias("price"),
+        F.sort_array(around)[neighbours].alias("local_median"),
     )
-    compared = judged.select(*POINT_KEY, "price", F.sort_array(around)[neighbours].alias("local_median"))
     ratio = F.col("price") / F.col("local_median")
     return compared.withColumn("price_ratio", ratio).where(leaves_band(ratio, tolerance))

@@ -9,14 +9,7 @@ from tickloom.functions import text
 from tickloom.functions.times import MAX_EPOCH_MS, MIN_EPOCH_MS, utc_date
 
 # The layout in which producers write a tick.
-_COMPACT_TICK = (
-    rf'\A\{{"symbol":{text.PLAIN_JSON_STRING},"price":{text.JSON_NUMBER},"eventTime":[1-9]\d{{0,17}}+\}}\z'
-)
-
-
-def with_payload(messages: DataFrame) -> DataFrame:
-    """Add ``payload``, the message's value as text."""
-    return messages.withColumn("payload", text.utf8_text(F.col("msg_value")))
+_COMPACT_TICK = rf'\A\{{"symbol":{text.PLAIN_JSON_STRING},"price":{text.JSON_NUMBER},"eventTime":[1-9]\d{{0,17}}\}}\z'
 
 
 def parse_payloads(rows: DataFrame) -> DataFrame:
@@ -29,19 +22,14 @@ def parse_payloads(rows: DataFrame) -> DataFrame:
     parsing them, so only the others reach the JSON parser.
     """
     payload, compact, is_object = F.col("payload"), F.col("_compact"), F.col("_is_object")
-    members = (
-        rows.withColumn("_compact", payload.rlike(_COMPACT_TICK))
-        .withColumn("_is_object", compact | text.is_json_object(payload))
-        .select(
-            "*",
-            F.json_tuple(F.when(is_object & ~compact, payload), "symbol", "price", "eventTime").alias(
-                "_symbol", "_price", "_time"
-            ),
-        )
+    judged = rows.withColumn("_compact", payload.rlike(_COMPACT_TICK)).withColumn(
+        "_is_object", compact | text.is_json_object(payload)
     )
+    unusual = text.utf8_text(F.when(is_object & ~compact, payload))
+    parsed = F.json_tuple(unusual, "symbol", "price", "eventTime").alias("_symbol", "_price", "_time")
     compact_price = F.substring_index(F.substring_index(payload, ":", -2), ",", 1).cast("double")
     compact_time = F.substring_index(F.substring_index(payload, ":", -1), "}", 1).cast("long")
-    typed = members.select(
+    typed = judged.select("*", parsed).select(
         *rows.columns,
         is_object,
         text.computed_once(
@@ -68,6 +56,11 @@ def parse_payloads(rows: DataFrame) -> DataFrame:
     )
 
 
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """Like `parse_payloads`, for rows with a binary ``msg_value``."""
+    return parse_payloads(messages.withColumn("payload", F.col("msg_value").cast("string"))).drop("payload")
+
+
 def payload_ticks(rows: DataFrame) -> DataFrame:
     """The ticks among rows with a ``payload``, each with its row's other columns."""
     return parse_payloads(rows).where(F.col("reject_reason").isNull()).drop("payload", "reject_reason")
@@ -75,12 +68,12 @@ def payload_ticks(rows: DataFrame) -> DataFrame:
 
 def message_ticks(messages: DataFrame) -> DataFrame:
     """The ticks among messages, each with its message's key, position and broker time."""
-    return payload_ticks(with_payload(messages).drop("msg_value"))
+    return parse_messages(messages).where(F.col("reject_reason").isNull()).drop("msg_value", "reject_reason")
 
 
 def raw_records(messages: DataFrame) -> DataFrame:
     """Every message as the raw archive keeps it. The position lets a replay restore the order of ties."""
-    return with_payload(messages).select(schemas.RAW_ARCHIVE.names)
+    return messages.withColumn("payload", text.utf8_text(F.col("msg_value"))).select(schemas.RAW_ARCHIVE.names)
 
 
 def clean_records(messages: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.text import utf8_text
 from tickloom.functions.times import DAY, HOUR, MINUTE, period_start, shifted
 from tickloom.operators.series import Series
-from tickloom.operators.ticks import message_ticks, parse_payloads, with_payload
+from tickloom.operators.ticks import message_ticks, parse_messages
 from tickloom.sources.workspace import materialize
 
 # Offsets are unique within a partition, so this is also the most rows that a slice can hold.
@@ -112,7 +112,7 @@ def busiest_keys(messages: DataFrame, share: float) -> DataFrame:
 def message_traffic(messages: DataFrame) -> DataFrame:
     """Messages, payload bytes and rejects for each partition and minute of broker time."""
     return add_up_traffic(
-        parse_payloads(with_payload(messages)).select(
+        parse_messages(messages).select(
             "msg_partition",
             period_start("broker_time", MINUTE).alias("minute_start"),
             F.lit(1).alias("message_count"),

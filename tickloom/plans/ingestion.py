@@ -4,7 +4,6 @@ Each run handles what the capture holds and then returns what it wrote, as read
 ``output_dir``, it resumes from its checkpoints.
 """
 
-from collections.abc import Iterator
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,24 +11,25 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, MINUTE, instant, period_number
 from tickloom.operators.candle_upkeep import recompute_short_candles
-from tickloom.plans.producer import publish_responses
 from tickloom.schemas import CANDLE_TABLE, LOADED_TICK_TABLE
 from tickloom.sources.archives import Archive
 from tickloom.sources.datasets import QUOTE_RESPONSES, STORED_TICKS, TICK_MESSAGES
+from tickloom.sources.replay import Replay
 from tickloom.sources.tables import ParquetTable
-from tickloom.sources.topics import FolderTopic, replay, start_offsets
+from tickloom.sources.topics import FolderTopic, start_offsets
 from tickloom.sources.workspace import materialize, output_folder
 from tickloom.streaming import candles, verification
 from tickloom.streaming.event_time import LATENESS
 from tickloom.streaming.ingest import IngestJob
+from tickloom.streaming.publish import PublishJob
 
 
 def _captured_topic(data_dir: str) -> FolderTopic:
     return FolderTopic(TICK_MESSAGES.path(data_dir))
 
 
-def _day_by_day(spark: SparkSession, data_dir: str, folder: str) -> Iterator[FolderTopic]:
-    return replay(TICK_MESSAGES.read(spark, data_dir), period_number("broker_time", DAY), f"{folder}/topic")
+def _day_by_day(spark: SparkSession, data_dir: str, folder: str) -> Replay:
+    return Replay(TICK_MESSAGES.read(spark, data_dir), period_number("broker_time", DAY), f"{folder}/topic")
 
 
 def stream_ingest_job(
@@ -57,9 +57,9 @@ def stream_ingest_restart(
     """Rehearse a restart: stop the ingest job at a broker time, resume it, and compare its outputs by minute."""
     folder = output_folder(spark, output_dir)
     after_stop = F.col("broker_time") >= instant(stop_at)
-    for topic in replay(TICK_MESSAGES.read(spark, data_dir), after_stop, f"{folder}/topic"):
-        job = IngestJob.in_folder(spark, topic, folder)
-        job.catch_up()
+    replay = Replay(TICK_MESSAGES.read(spark, data_dir), after_stop, f"{folder}/topic")
+    job = IngestJob.in_folder(spark, replay.topic, folder)
+    replay.feed(job.catch_up)
     return verification.minute_ledger(job)
 
 
@@ -85,8 +85,9 @@ def stream_candle_upserts(
     """Replay the topic one broker day at a time into a table with one current row per candle."""
     folder = output_folder(spark, output_dir)
     table = ParquetTable(spark, f"{folder}/candles", CANDLE_TABLE)
-    for topic in _day_by_day(spark, data_dir, folder):
-        candles.candle_upserts(topic.stream(spark), table, f"{folder}/checkpoint", lateness=lateness).catch_up()
+    replay = _day_by_day(spark, data_dir, folder)
+    output = candles.candle_upserts(replay.topic.stream(spark), table, f"{folder}/checkpoint", lateness=lateness)
+    replay.feed(output.catch_up)
     return table.read()
 
 
@@ -96,8 +97,9 @@ def stream_candle_revisions(
     """Replay the topic one broker day at a time into a log that keeps every revision of every candle."""
     folder = output_folder(spark, output_dir)
     log = ParquetTable(spark, f"{folder}/candle_revisions", candles.REVISION_LOG)
-    for topic in _day_by_day(spark, data_dir, folder):
-        candles.candle_revisions(topic.stream(spark), log, f"{folder}/checkpoint", lateness=lateness).catch_up()
+    replay = _day_by_day(spark, data_dir, folder)
+    output = candles.candle_revisions(replay.topic.stream(spark), log, f"{folder}/checkpoint", lateness=lateness)
+    replay.feed(output.catch_up)
     return log.read()
 
 
@@ -106,9 +108,9 @@ def repair_late_candles(
 ) -> DataFrame:
     """Replay the topic day by day, then mend from the clean archive the candles that missed late ticks."""
     folder = output_folder(spark, output_dir)
-    for topic in _day_by_day(spark, data_dir, folder):
-        job = IngestJob.in_folder(spark, topic, folder, raw_archive=None, lateness=lateness)
-        job.catch_up()
+    replay = _day_by_day(spark, data_dir, folder)
+    job = IngestJob.in_folder(spark, replay.topic, folder, raw_archive=None, lateness=lateness)
+    replay.feed(job.catch_up)
     repaired = materialize(recompute_short_candles(job.clean_archive.read(spark), job.candle_table.read()))
     job.candle_table.upsert(repaired)
     return repaired
@@ -153,7 +155,7 @@ def quotes_to_candles(spark: SparkSession, data_dir: str, *, output_dir: str | N
     """Run the whole chain: publish captured quotes, ingest the topic, and return the candles."""
     folder = output_folder(spark, output_dir)
     topic = FolderTopic(f"{folder}/topic")
-    publish_responses(QUOTE_RESPONSES.read(spark, data_dir), topic, f"{folder}/rejected_quotes")
+    PublishJob.in_folder(QUOTE_RESPONSES.stream(spark, data_dir), topic, folder).catch_up()
     job = IngestJob.in_folder(spark, topic, folder)
     job.catch_up()
     return job.candle_table.read()

@@ -10,18 +10,9 @@ from tickloom.operators.tick_quality import repair_epochs
 from tickloom.operators.ticks import encode_messages, message_ticks, show_published
 from tickloom.sources import parquet
 from tickloom.sources.datasets import PRODUCER_SETTINGS, QUOTE_RESPONSES, STORED_TICKS, TICK_MESSAGES
-from tickloom.sources.topics import FolderTopic, Topic
+from tickloom.sources.topics import FolderTopic
 from tickloom.sources.workspace import output_folder
-
-
-def publish_responses(responses: DataFrame, topic: Topic, reject_path: str) -> None:
-    """Send one message per accepted response, in capture order, and write the others to a new reject table.
-
-    The reject table is written first. It refuses to exist twice, which stops a capture from being published
-    again by mistake.
-    """
-    parquet.write(failed_responses(responses), reject_path)
-    topic.publish(encode_messages(accepted_quotes(responses)), sequence="response_id")
+from tickloom.streaming.publish import PublishJob
 
 
 def publish_quotes(
@@ -30,7 +21,7 @@ def publish_quotes(
     """Publish captured quotes to a folder topic, where a response's id becomes its offset, and show the topic."""
     folder = output_folder(spark, output_dir)
     topic = FolderTopic(topic_dir or f"{folder}/topic")
-    publish_responses(QUOTE_RESPONSES.read(spark, data_dir), topic, f"{folder}/rejected_quotes")
+    PublishJob.in_folder(QUOTE_RESPONSES.stream(spark, data_dir), topic, folder).catch_up()
     return show_published(topic.read(spark), schemas.EXACT_PRICE, F.col("msg_offset").alias("response_id"))
 
 

@@ -6,7 +6,6 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BINARY = T.BinaryType()
@@ -37,13 +36,13 @@ def joined(*schemas: T.StructType) -> T.StructType:
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Give rows the schema's columns, order and types. A null in a required column fails the job by name."""
 
-    def checked(field: T.StructField):
-        value = F.col(field.name).cast(field.dataType)
+    def checked(field: T.StructField) -> str:
+        value = f"CAST(`{field.name}` AS {field.dataType.simpleString()})"
         if not field.nullable:
-            value = F.coalesce(value, F.raise_error(f"column {field.name} must not be null"))
-        return value.alias(field.name)
+            value = f"coalesce({value}, raise_error('column {field.name} must not be null'))"
+        return f"{value} AS `{field.name}`"
 
-    return rows.select([checked(field) for field in schema])
+    return rows.selectExpr(*map(checked, schema))
 
 
 class NullInRequiredColumn(ValueError):
@@ -87,6 +86,11 @@ CLEAN_ARCHIVE = joined(
     POSITION, required(symbol=STRING, price=DOUBLE, event_time=LONG, event_timestamp=TIMESTAMP, event_date=DATE)
 )
 REJECT_ARCHIVE = joined(POSITION, required(reject_reason=STRING), PAYLOADS)
+FAILED_QUOTES = joined(
+    required(response_id=LONG, requested_symbol=STRING),
+    optional(http_status=INT, body=STRING),
+    required(reject_reason=STRING),
+)
 
 
 @dataclass(frozen=True)

@@ -4,10 +4,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tickloom import schemas
+from tickloom.operators.quotes import failed_responses
 from tickloom.operators.ticks import clean_records, raw_records, reject_records
 from tickloom.sources import parquet
 from tickloom.sources.files import Folder
@@ -15,7 +15,7 @@ from tickloom.sources.files import Folder
 
 @dataclass(frozen=True)
 class Archive:
-    """A folder that keeps ``records(messages)``, with its checkpoint beside it."""
+    """A folder that keeps the ``records`` of a stream, with its checkpoint beside it."""
 
     path: str
     schema: StructType
@@ -37,14 +37,15 @@ class Archive:
         """Every payload that isn't a tick, with the reason."""
         return cls(path, schemas.REJECT_ARCHIVE, reject_records)
 
+    @classmethod
+    def failed_quotes(cls, path: str) -> "Archive":
+        """Every quote response that holds no quote, with the reason."""
+        return cls(path, schemas.FAILED_QUOTES, failed_responses)
+
     @property
     def checkpoint(self) -> str:
         return f"{self.path.rstrip('/')}_checkpoint"
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        writer = self.records(messages).writeStream.format("parquet").option("path", self.path)
-        return writer.partitionBy(*self.partition_by) if self.partition_by else writer
-
     def exists(self, spark: SparkSession) -> bool:
         return Folder(spark, self.path).exists()
 

@@ -11,35 +11,48 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder given by a Hadoop URI, which need not exist yet. Names are relative to it."""
+    """A folder given by a Hadoop URI, which need not exist yet. Names are relative to it.
+
+    The object remembers the entries that it has made, and refuses to remove any other.
+    """
 
     def __init__(self, spark: SparkSession, uri: str):
         self._uri = str(uri).rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path_class(self._uri).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._system = self._path("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._own: set[str] = set()
 
     def uri(self, name: str = "") -> str:
         return f"{self._uri}/{name}" if name else self._uri
 
-    def _path(self, name: str):
-        return self._path_class(self.uri(name))
-
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._path(name))
 
-    def make(self, name: str = "") -> None:
-        self._system.mkdirs(self._path(name))
+    def is_file(self, name: str = "") -> bool:
+        return self._system.isFile(self._path(name))
 
     def names(self, pattern: str) -> list[str]:
-        """The last path components of the entries that match a glob pattern."""
-        return [status.getPath().getName() for status in self._system.globStatus(self._path(pattern)) or []]
+        """The last path components of the entries that match a glob pattern, in ascending order."""
+        return [status.getPath().getName() for status in self._matches(pattern)]
 
-    def count(self, pattern: str) -> int:
-        return len(self._system.globStatus(self._path(pattern)) or [])
+    def last_name(self, pattern: str) -> str | None:
+        """The last of `names`, without the cost of fetching the others."""
+        matches = self._matches(pattern)
+        return matches[-1].getPath().getName() if matches else None
+
+    def make(self, name: str = "") -> None:
+        self._system.mkdirs(self._path(name))
+
+    def new_name(self, prefix: str) -> str:
+        """A name that nothing else has or will have, for a folder that the caller is about to write."""
+        name = f"{prefix}-{uuid4().hex}"
+        self._own.add(name)
+        return name
 
     def rename(self, old: str, new: str) -> None:
         if self.exists(new) or not self._system.rename(self._path(old), self._path(new)):
             raise FileExistsError(f"cannot move {self.uri(old)} to {self.uri(new)}")
+        self._own.discard(old)
 
     def read_json(self, name: str) -> Any:
         stream = self._system.open(self._path(name))
@@ -50,28 +63,29 @@ class Folder:
 
     def create_json(self, name: str, value: Any) -> None:
         """Create a file that readers see whole or not at all. Fails if it exists."""
-        draft = f"_draft-{uuid4().hex}"
+        draft = self.new_name("_draft")
         stream = self._system.create(self._path(draft), False)
         try:
             stream.write(json.dumps(value).encode())
         finally:
             stream.close()
         self.rename(draft, name)
+        self._own.add(name)
 
-    def new_subfolder(self, prefix: str) -> "OwnFolder":
-        return OwnFolder(self, f"{prefix}-{uuid4().hex}")
+    def remove(self, name: str) -> None:
+        self._system.delete(self._disowned(name), True)
 
+    def remove_at_exit(self, name: str) -> None:
+        self._system.deleteOnExit(self._disowned(name))
 
-class OwnFolder:
-    """A uniquely named folder that this process made, and the only kind that it may remove."""
-
-    def __init__(self, parent: Folder, name: str):
-        self._parent = parent
-        self.name = name
-        self.uri = parent.uri(name)
+    def _path(self, name: str):
+        return self._path_class(self.uri(name))
 
-    def remove(self) -> None:
-        self._parent._system.delete(self._parent._path(self.name), True)
+    def _matches(self, pattern: str):
+        return self._system.globStatus(self._path(pattern)) or []
 
-    def remove_at_exit(self) -> None:
-        self._parent._system.deleteOnExit(self._parent._path(self.name))
+    def _disowned(self, name: str):
+        if name not in self._own:
+            raise PermissionError(f"{self.uri(name)} wasn't made by this run and stays")
+        self._own.remove(name)
+        return self._path(name)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.session import SKIPPABLE_TIMESTAMPS, scoped_settings
+from tickloom.sources.files import Folder
 
 
 def read(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
@@ -21,8 +22,10 @@ def stream(spark: SparkSession, schema: StructType, path: str, max_bytes_per_bat
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if max_bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+    if not Folder(spark, path).is_file():
+        return reader.parquet(path)
     # The file source refuses the path of a single file, but accepts a pattern that matches only that file.
-    parent, separator, name = str(path).rstrip("/").rpartition("/")
+    parent, separator, name = path.rpartition("/")
     return reader.parquet(f"{parent}{separator}{{{name}}}")
 
 

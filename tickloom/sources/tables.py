@@ -8,6 +8,7 @@ day. Until that file appears readers see the table as it was, and a change rewri
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
+from functools import cached_property
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,12 +17,17 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import as_utc, in_range, utc_date
 from tickloom.schemas import TableSpec, conform, reporting_nulls
 from tickloom.sources import parquet
-from tickloom.sources.files import Folder, OwnFolder
+from tickloom.sources.files import Folder
 
 _WRITERS_PER_DAY = 16
+
+# A day that appends have left in more folders than this is rewritten as one.
+_MOST_PIECES = 256
+
+# A reader may fall this many commits behind before the files of its version can disappear.
 _KEPT_VERSIONS = 60
-_UNDIVIDED = "all"
 
+# The folders of each day, by ISO date.
 Days = dict[str, list[str]]
 
 
@@ -46,6 +52,10 @@ class Table(Protocol):
     def upsert(self, changes: DataFrame) -> None: ...
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another writer changed the table first. Nothing was committed, and the write can be made again."""
+
+
 @dataclass(frozen=True)
 class _Commit:
     version: int = 0
@@ -60,7 +70,7 @@ class _Commit:
 
 
 def _together(first: Days, second: Days) -> Days:
-    return {day: first.get(day, []) + second.get(day, []) for day in {*first, *second}}
+    return {day: first.get(day, []) + second.get(day, []) for day in sorted({*first, *second})}
 
 
 class ParquetTable:
@@ -69,9 +79,8 @@ class ParquetTable:
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
-        self._data = Folder(spark, path)
-        self._commits = Folder(spark, self._data.uri("_commits"))
-        self._last_use: dict[OwnFolder, int] = {}
+        self._folder = Folder(spark, path)
+        self._last_needed: dict[str, int] = {}
 
     def exists(self) -> bool:
         return self._latest().version > 0
@@ -100,117 +109,135 @@ class ParquetTable:
         if base.holds(batch):
             # A stateful query saves its state only while the batch is computed, even if nobody wants the rows.
             rows.write.format("noop").mode("append").save()
-        else:
-            self._commit(base, self._write(rows), batch=batch)
+            return
+        self._commit(base, self._write(base, rows), batch=batch)
+        self.compact(_MOST_PIECES)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows, giving each file its own range of the sort order so that reads can skip files."""
         base = self._latest()
-        self._commit(base, self._write(self._clustered(rows)), dropped=base.days)
+        self._commit(base, self._write(base, self._clustered(rows)), dropped=base.days)
 
-    def compact(self) -> None:
-        """Rewrite the days that several writes have left in pieces."""
+    def compact(self, most_pieces: int = 1) -> None:
+        """Rewrite, in sort order, the days that lie in more than so many folders."""
         base = self._latest()
-        scattered = {day: folders for day, folders in base.days.items() if len(folders) > 1}
+        scattered = {day: folders for day, folders in base.days.items() if len(folders) > most_pieces}
         if scattered:
-            self._commit(base, self._write(self._clustered(self._scan(scattered))), dropped=scattered)
+            self._commit(base, self._write(base, self._clustered(self._scan(scattered))), dropped=scattered)
 
     def upsert(self, changes: DataFrame) -> None:
-        """Insert rows, one per key, in place of any stored rows with those keys."""
-        self.merge(changes, lambda stored, new: stored.join(new, list(self.spec.key), "left_anti").unionByName(new))
+        """Insert rows, one per key, in place of stored rows with those keys. A key must keep to one day."""
+        self.merge(changes, lambda stored, new: self._without_keys(stored, new).unionByName(new))
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: Batch | None = None
     ) -> None:
         """Store ``combine(stored, changes)`` on the days that have both, and the bare changes on new days.
 
-        The changes are computed once. If merging them twice would do harm, name their micro-batch.
+        If merging the changes twice would do harm, name the micro-batch that they come from.
         """
         base = self._latest()
-        if base.holds(batch):
-            return
-        written = self._write(self._gathered(changes))
-        shared = base.only(written)
-        if shared:
-            combined = combine(self._scan(shared), self._scan({day: written.pop(day) for day in shared}))
-            written = _together(written, self._write(self._gathered(combined)))
-        self._commit(base, written, dropped=shared, batch=batch)
-
-    def exchange(self, outdated: DataFrame, successors: DataFrame, batch: Batch | None = None) -> None:
-        """Delete some stored rows and add others in one step, for changes that alter a row's key or day."""
-        base = self._latest()
-        if base.holds(batch):
-            return
-        touched = self._stored_days_of(base, outdated)
-        survivors = self._scan(touched).join(outdated, list(self.spec.key), "left_anti")
-        rows = survivors.unionByName(successors.select(self.spec.schema.names))
-        self._commit(base, self._write(self._gathered(rows)), dropped=touched, batch=batch)
+        if not base.holds(batch):
+            written, met = self._write_against(base, changes, combine)
+            self._commit(base, written, dropped=met, batch=batch)
 
     def insert_missing(self, candidates: DataFrame) -> DataFrame:
-        """Add those rows, one per key, whose key isn't stored yet, and return them. No file is rewritten."""
+        """Add those rows, one per key, whose key isn't stored yet, and return them. Stored files stay."""
+
+        def missing(stored: DataFrame, offered: DataFrame) -> DataFrame:
+            return self._without_keys(offered, stored.select(*self.spec.key).distinct())
+
         base = self._latest()
-        written = self._write(self._gathered(candidates))
-        shared = base.only(written)
-        if shared:
-            offered = self._scan({day: written.pop(day) for day in shared})
-            missing = offered.join(self._scan(shared).select(*self.spec.key).distinct(), list(self.spec.key), "left_anti")
-            written = _together(written, self._write(self._gathered(missing)))
+        written, _ = self._write_against(base, candidates, missing)
         self._commit(base, written)
+        self.compact(_MOST_PIECES)
         return self._scan(written)
 
+    def exchange(self, outdated: DataFrame, successors: DataFrame, batch: Batch | None = None) -> None:
+        """Delete some stored rows and add others in one step, for changes that alter a row's key or day."""
+        base = self._latest()
+        if not base.holds(batch):
+            touched = self._stored_days_of(base, outdated)
+            rows = self._without_keys(self._scan(touched), outdated).unionByName(successors)
+            self._commit(base, self._write(base, self._gathered(rows)), dropped=touched, batch=batch)
+
+    @cached_property
     def _day(self) -> Column:
-        return utc_date(self.spec.time_column) if self.spec.time_column else F.lit(_UNDIVIDED)
+        return utc_date(self.spec.time_column) if self.spec.time_column else F.lit("all")
+
+    def _without_keys(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        return rows.join(others, list(self.spec.key), "left_anti")
 
     def _stored_days_of(self, commit: _Commit, rows: DataFrame) -> Days:
         if not commit.days:
             return {}
-        return commit.only(day for (day,) in rows.select(self._day().cast("string")).distinct().collect())
+        return commit.only(day for (day,) in rows.select(self._day.cast("string")).distinct().collect())
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Bring each day to a few writers. After a hash shuffle every task would write a file for every day."""
+        """Bring each day to a few writers. After a hash shuffle every task would write a file for every day.
+
+        Adaptive execution splits any writer's share that is still too large.
+        """
         writer = F.pmod(F.xxhash64(*self.spec.key), F.lit(_WRITERS_PER_DAY))
-        return rows.withColumns({"_day": self._day(), "_writer": writer}).hint("rebalance", "_day", "_writer")
+        return rows.withColumns({"_day": self._day, "_writer": writer}).hint("rebalance", "_day", "_writer")
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Range-partition by day and sort order. The source partition splits a flood of equal rows."""
         marked = rows.withColumn("_source", F.spark_partition_id())
-        return marked.repartitionByRange(self._day(), *self.spec.sort_columns, "_source")
+        return marked.repartitionByRange(self._day, *self.spec.sort_columns, "_source")
 
     def _scan(self, days: Days) -> DataFrame:
-        paths = [self._data.uri(folder) for folders in days.values() for folder in folders]
+        paths = [self._folder.uri(folder) for folders in days.values() for folder in folders]
         return parquet.read(self.spark, self.spec.schema, *paths)
 
-    def _write(self, rows: DataFrame) -> Days:
+    def _write(self, base: _Commit, rows: DataFrame) -> Days:
         day_column = self.spec.day_column
-        dated = conform(rows, self.spec.schema).withColumn(day_column, self._day())
-        folder = self._data.new_subfolder("write")
+        dated = conform(rows, self.spec.schema).withColumn(day_column, self._day)
+        ordered = dated.sortWithinPartitions(day_column, *self.spec.sort_columns)
+        name = self._folder.new_name("write")
         try:
             with reporting_nulls():
-                parquet.write(dated.sortWithinPartitions(day_column, *self.spec.sort_columns), folder.uri, [day_column])
+                parquet.write(ordered, self._folder.uri(name), [day_column])
         except Exception:
-            folder.remove()
+            self._folder.remove(name)
             raise
-        self._last_use[folder] = self._commits.count("*.json")
-        names = self._data.names(f"{folder.name}/{day_column}=*")
-        return {name.partition("=")[2]: [f"{folder.name}/{name}"] for name in names}
+        self._last_needed[name] = base.version
+        return {day.partition("=")[2]: [f"{name}/{day}"] for day in self._folder.names(f"{name}/{day_column}=*")}
+
+    def _write_against(
+        self, base: _Commit, rows: DataFrame, settle: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> tuple[Days, Days]:
+        """Write rows, with ``settle(stored, rows)`` in their place on stored days. Returns what was written and met.
+
+        Writing first computes the rows only once, and tells their days and size without another pass.
+        """
+        written = self._write(base, self._gathered(rows))
+        met = base.only(written)
+        if met:
+            settled = settle(self._scan(met), self._scan({day: written.pop(day) for day in met}))
+            written = _together(written, self._write(base, self._gathered(settled)))
+        return written, met
 
     def _latest(self) -> _Commit:
-        version = self._commits.count("*.json")
-        return _Commit(**self._commits.read_json(f"{version:010}.json")) if version else _Commit()
+        name = self._folder.last_name("_commit-*.json")
+        return _Commit(**self._folder.read_json(name)) if name else _Commit()
 
     def _commit(self, base: _Commit, added: Days, dropped: Iterable[str] = (), batch: Batch | None = None) -> None:
-        """Publish the next version. This fails if another writer has published one since ``base``."""
+        if self._latest().version != base.version:
+            raise ConcurrentWrite(f"{self._folder.uri()} has changed since version {base.version}")
         days = _together(base.only(base.days.keys() - set(dropped)), added)
-        commit = _Commit(base.version + 1, days, {**base.last_batches, **dict([batch] if batch else [])})
-        self._commits.create_json(f"{commit.version:010}.json", asdict(commit))
+        commit = _Commit(base.version + 1, days, base.last_batches | ({batch.query_id: batch.number} if batch else {}))
+        name = f"_commit-{commit.version:010}.json"
+        self._folder.create_json(name, asdict(commit))
+        self._last_needed[name] = commit.version
         self._remove_own_leftovers(commit)
 
     def _remove_own_leftovers(self, commit: _Commit) -> None:
-        """Remove what this object wrote and no recent version uses, so a long stream doesn't fill the disk."""
+        """Remove what this object wrote and no recent version needs, so a long stream doesn't fill the disk."""
         in_use = {folder.partition("/")[0] for folders in commit.days.values() for folder in folders}
-        for folder, last_use in list(self._last_use.items()):
-            if folder.name in in_use:
-                self._last_use[folder] = commit.version
-            elif commit.version - last_use > _KEPT_VERSIONS:
-                folder.remove()
-                del self._last_use[folder]
+        for name, version in list(self._last_needed.items()):
+            if name in in_use:
+                self._last_needed[name] = commit.version
+            elif commit.version - version > _KEPT_VERSIONS:
+                self._folder.remove(name)
+                del self._last_needed[name]

@@ -1,18 +1,19 @@
 """Message topics: a Kafka topic, or a Parquet folder with the same columns that stands in for one."""
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.functions.times import EPOCH, MILLISECOND, as_utc, in_range
 from tickloom.sources import parquet
 from tickloom.sources.files import Folder
+from tickloom.sources.tables import Batch
 
 # Where a subscription begins. A moment means "latest, as of then"; a mapping gives each partition's first offset.
 Start = Literal["earliest", "latest"] | datetime | Mapping[int, int]
@@ -84,7 +85,7 @@ class KafkaTopic:
         options = self._options(subscribe=self.name, **position)
         return from_kafka_records(spark.readStream.load(format="kafka", **options))
 
-    def publish(self, messages: DataFrame, sequence: str | None = None) -> None:
+    def publish(self, messages: DataFrame, sequence: str | None = None, batch: Batch | None = None) -> None:
         """Send ``msg_key`` and ``msg_value`` at least once; each task sends in the order of ``sequence``."""
         ordered = messages.sortWithinPartitions(sequence) if sequence else messages
         records = ordered.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
@@ -120,14 +121,19 @@ class FolderTopic:
         first_offset = F.try_element_at(first_offsets, "msg_partition")
         return messages.where(F.col("msg_offset") >= F.coalesce(first_offset, "msg_offset"))
 
-    def publish(self, messages: DataFrame, sequence: str | None = None) -> None:
+    def publish(self, messages: DataFrame, sequence: str | None = None, batch: Batch | None = None) -> None:
         """Append ``msg_key`` and ``msg_value`` without a shuffle. Equal keys go to the same partition.
 
         ``sequence`` names a column of numbers, unique within the topic, that become the offsets. Without it
-        the offsets continue, with gaps, above all that the folder holds.
+        the offsets continue, with gaps, above all that the folder holds. A micro-batch is published only once.
         """
         spark = messages.sparkSession
         folder = Folder(spark, self.path)
+        # Readers ignore names that begin with an underscore, so they never see half of a publication.
+        draft = folder.new_name("_published")
+        final = f"published-{batch.query_id}-{batch.number}" if batch else draft.lstrip("_")
+        if folder.exists(final):
+            return
         if sequence:
             offset = F.col(sequence)
         else:
@@ -142,32 +148,8 @@ class FolderTopic:
                 "timestamp_type": F.lit(_LOG_APPEND_TIME),
             }
         )
-        # Readers ignore names that begin with an underscore, so they never see half of a publication.
-        draft = folder.new_subfolder("_published")
-        parquet.write(schemas.conform(stamped, schemas.MESSAGES), draft.uri)
-        folder.rename(draft.name, draft.name.lstrip("_"))
+        parquet.write(schemas.conform(stamped, schemas.MESSAGES), folder.uri(draft))
+        folder.rename(draft, final)
 
 
 Topic = KafkaTopic | FolderTopic
-
-
-def replay(messages: DataFrame, delivery: Column, path: str) -> Iterator[FolderTopic]:
-    """Hand captured messages to a folder topic in steps, by ascending ``delivery`` number.
-
-    The topic is yielded after each step, so that a consumer can catch up before the next. The messages are
-    sorted into deliveries in one pass, and a replay that was stopped goes on where it left off.
-    """
-    folder = Folder(messages.sparkSession, path)
-    topic = FolderTopic(folder.uri("delivered"))
-    resumed = folder.exists("pending")
-    if not resumed:
-        draft = folder.new_subfolder("sorting")
-        parquet.write(messages.withColumn("delivery", delivery.cast("long")), draft.uri, ["delivery"])
-        folder.make("delivered")
-        folder.rename(draft.name, "pending")
-    pending = sorted(int(name.partition("=")[2]) for name in folder.names("pending/delivery=*"))
-    if resumed or not pending:
-        yield topic
-    for number in pending:
-        folder.rename(f"pending/delivery={number}", f"delivered/{number}")
-        yield topic

@@ -30,10 +30,10 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage. The files are removed when the application ends."""
-    spark = rows.sparkSession
-    folder = Folder(spark, shared_folder(spark)).new_subfolder("tickloom-scratch")
-    stored = parquet.store(rows, folder.uri)
-    folder.remove_at_exit()
+    shared = Folder(rows.sparkSession, shared_folder(rows.sparkSession))
+    name = shared.new_name("tickloom-scratch")
+    stored = parquet.store(rows, shared.uri(name))
+    shared.remove_at_exit(name)
     return stored
 
 

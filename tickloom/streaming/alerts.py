@@ -7,54 +7,53 @@ from tickloom.functions.prices import is_usable, leaves_band
 from tickloom.operators.points import POINT_KEY, POINT_SERIES
 from tickloom.operators.ticks import message_ticks
 from tickloom.schemas import DOUBLE, STRING, TIMESTAMP, TableSpec, joined, required
-from tickloom.sources.tables import Batch, ParquetTable
+from tickloom.sources.tables import Batch, Table
 from tickloom.sources.workspace import cached
 from tickloom.streaming.queries import Output, for_each_batch
 
 LAST_TAKEN_TABLE = TableSpec(required(symbol=STRING, event_timestamp=TIMESTAMP, price=DOUBLE), key=("symbol",))
 ALERT_TABLE = TableSpec(
     joined(LAST_TAKEN_TABLE.schema, required(previous_price=DOUBLE, price_ratio=DOUBLE)),
-    key=tuple(POINT_KEY),
+    key=("symbol", "event_timestamp"),
     time_column="event_timestamp",
 )
 
+_ARRIVAL = ("broker_time", "msg_partition", "msg_offset")
 
-def taken_ticks(ticks: DataFrame, last_taken: DataFrame) -> DataFrame:
-    """The ticks that were newer than all before them when they arrived; resent and overtaken ones are left out.
-
-    Put the other way round, a tick is taken if it arrived before every newer tick. In that form the question
-    is asked along event time, where copies have already collapsed and slices are of bounded size.
-    """
-    arrival = F.min(F.struct("broker_time", "msg_partition", "msg_offset", "price"))
-    firsts = ticks.groupBy("event_timestamp", "symbol").agg(arrival.alias("arrival"))
-    compared = POINT_SERIES.remaining(firsts, first_newer=(F.min, F.col("arrival")))
-    unbeaten = compared.where(F.col("first_newer").isNull() | (F.col("arrival") < F.col("first_newer")))
-    bars = last_taken.select("symbol", F.col("event_timestamp").alias("bar"))
-    new = unbeaten.join(bars, "symbol", "left").where(F.col("bar").isNull() | (F.col("event_timestamp") > F.col("bar")))
-    return new.select(*POINT_KEY, "arrival.price")
 
+def taken_ticks(ticks: DataFrame) -> DataFrame:
+    """The ticks that were their symbol's newest on arrival, each with the ``next`` such tick, if any.
 
-def price_jumps(taken: DataFrame, tolerance: float) -> DataFrame:
-    """The ticks whose price is further than the tolerance from that of the symbol's tick before."""
-    ratio = F.col("price") / F.col("previous_price")
-    return POINT_SERIES.previous(taken, "price").withColumn("price_ratio", ratio).where(leaves_band(ratio, tolerance))
+    Put the other way round, a tick is taken if it arrived before every newer one, and the first of those to
+    arrive is taken next. In that form the question is asked along event time, where resent copies collapse
+    before the shuffle and slices are of bounded size. A tick with no arrival counts as the first to arrive.
+    """
+    first = F.min(F.struct(*_ARRIVAL, "event_timestamp", "price"))
+    instants = ticks.groupBy("event_timestamp", "symbol").agg(first.alias("tick"))
+    compared = POINT_SERIES.remaining(instants, next=(F.min, F.col("tick")))
+    taken = compared.where(F.col("next").isNull() | (F.col("tick") < F.col("next")))
+    return taken.select(*POINT_KEY, "tick.price", "next")
 
 
 def price_jump_alerts(
-    messages: DataFrame, alerts: ParquetTable, last_taken: ParquetTable, checkpoint: str, tolerance: float
+    messages: DataFrame, alerts: Table, last_taken: Table, checkpoint: str, tolerance: float
 ) -> Output:
-    """Append an alert for each jump. Batches must follow each other in order of arrival.
+    """Append an alert for each jump between taken ticks. Batches must follow each other in order of arrival.
 
     Each symbol's last taken tick is kept in a table rather than in per-key state, which would pass all ticks
-    of a busy symbol through one task. That table is written last, so a repeated batch sees it unchanged.
+    of a busy symbol through one task. That table is written last, so a batch that is repeated after a failure
+    raises the same alerts.
     """
+    is_last = F.col("next").isNull()
+    ratio = F.col("next.price") / F.col("price")
+    is_jump = leaves_band(ratio, tolerance)
+    alert = ["symbol", "next.event_timestamp", "next.price", F.col("price").alias("previous_price")]
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        before = last_taken.read()
-        with cached(rows) as ticks, cached(taken_ticks(ticks, before)) as taken:
-            alerts.append(price_jumps(taken.unionByName(before), tolerance), batch)
-            newest = F.max("event_timestamp").alias("event_timestamp")
-            last_taken.upsert(taken.groupBy("symbol").agg(newest, F.max_by("price", "event_timestamp").alias("price")))
+        taken = taken_ticks(rows.unionByName(last_taken.read(), allowMissingColumns=True))
+        with cached(taken.where(is_last | is_jump)) as notable:
+            alerts.append(notable.where(is_jump).select(*alert, ratio.alias("price_ratio")), batch)
+            last_taken.upsert(notable.where(is_last))
 
     ticks = message_ticks(messages).where(is_usable("price"))
-    return for_each_batch(ticks.select(*POINT_KEY, "price", "broker_time", "msg_partition", "msg_offset"), apply, checkpoint)
+    return for_each_batch(ticks.select(*POINT_KEY, "price", *_ARRIVAL), apply, checkpoint)

@@ -17,7 +17,7 @@ from tickloom.schemas import TableSpec, joined, required
 from tickloom.sources.tables import Batch, ParquetTable, Table
 from tickloom.sources.workspace import cached
 from tickloom.streaming.event_time import LATENESS, WATERMARKED, with_watermark
-from tickloom.streaming.queries import Output, for_each_batch
+from tickloom.streaming.queries import Output, for_each_batch, to_folder
 
 # A candle's count rises with every revision, so it tells the revisions apart.
 REVISION_LOG = TableSpec(
@@ -77,8 +77,7 @@ def closed_candles(
 ) -> Output:
     """Append each candle to a Parquet folder once, when the watermark has passed it."""
     dated = live_candles(messages, width, lateness).withColumn("candle_date", utc_date("window_start"))
-    writer = dated.writeStream.format("parquet").option("path", path).partitionBy("candle_date")
-    return Output(messages.sparkSession, writer, checkpoint, waits_for_watermark=True)
+    return Output(messages.sparkSession, to_folder(dated, path, ["candle_date"]), checkpoint, waits_for_watermark=True)
 
 
 def hourly_candles(revisions: DataFrame, minutes: ParquetTable, hours: ParquetTable, checkpoint: str) -> Output:

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tickloom.functions.times import MINUTE, SECOND
 from tickloom.operators.ticks import message_ticks
@@ -15,13 +15,13 @@ from tickloom.sources.tables import ParquetTable, Table
 from tickloom.sources.topics import Position, Start, Topic
 from tickloom.streaming.candles import candle_upserts
 from tickloom.streaming.event_time import LATENESS
-from tickloom.streaming.queries import Output, for_each_batch, run_together
+from tickloom.streaming.queries import Job, Output, archiving, for_each_batch
 
 _START_FILE = "start.json"
 
 
 @dataclass(frozen=True)
-class IngestJob:
+class IngestJob(Job):
     """Where messages come from, where they go, and how often.
 
     Every output is optional and is a streaming query of its own, with its own checkpoint, so that a slow
@@ -58,15 +58,7 @@ class IngestJob:
         }
         return cls(spark, topic, **{**usual, **settings})
 
-    def run(self) -> None:
-        """Follow the topic until an output fails or is stopped, then stop the others."""
-        run_together(self._outputs(), continuous=True)
-
-    def catch_up(self) -> None:
-        """Handle the messages that have arrived since the last run, then stop."""
-        run_together(self._outputs(), continuous=False)
-
-    def _outputs(self) -> Iterator[Output]:
+    def outputs(self) -> Iterator[Output]:
         messages = self.topic.stream(self.spark, self._position())
         if self.candle_table:
             self.candle_table.create()
@@ -80,10 +72,7 @@ class IngestJob:
             yield for_each_batch(message_ticks(messages), self.tick_table.append, checkpoint, self.tables_every)
         for archive in (self.clean_archive, self.raw_archive, self.reject_archive):
             if archive:
-                yield self._archiving(messages, archive)
-
-    def _archiving(self, messages: DataFrame, archive: Archive) -> Output:
-        return Output(self.spark, archive.writer(messages), archive.checkpoint, self.archives_every)
+                yield archiving(messages, archive, self.archives_every)
 
     def _position(self) -> Position:
         """The start, looked up once and then kept: "latest" must mean the same to every output and every run."""

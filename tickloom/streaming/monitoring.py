@@ -12,7 +12,7 @@ from tickloom.operators.topic_audits import add_up_traffic, message_traffic
 from tickloom.schemas import DOUBLE, LONG, STRING, TIMESTAMP, TableSpec, required
 from tickloom.sources.tables import Batch, ParquetTable
 from tickloom.streaming.event_time import WATERMARKED, with_watermark
-from tickloom.streaming.queries import Output, for_each_batch
+from tickloom.streaming.queries import Output, for_each_batch, to_folder
 
 TRAFFIC_TABLE = TableSpec(
     required(
@@ -60,5 +60,4 @@ def quote_deliveries(
     )
     same_stamp = [WATERMARKED, "event_timestamp", "symbol"]
     pairs = with_watermark(quotes, lateness).join(with_watermark(ticks, lateness), same_stamp)
-    writer = pairs.select(DELIVERIES.names).writeStream.format("parquet").option("path", path)
-    return Output(messages.sparkSession, writer, checkpoint)
+    return Output(messages.sparkSession, to_folder(pairs.select(DELIVERIES.names), path), checkpoint)

@@ -1,15 +1,19 @@
 """Starting streaming queries, and running several as one job."""
 
-from collections.abc import Callable, Iterable
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.functions.times import MINUTE, interval
 from tickloom.session import SKIPPABLE_TIMESTAMPS, scoped_settings
+from tickloom.sources.archives import Archive
+from tickloom.sources.files import Folder
 from tickloom.sources.tables import Batch
 
 _POLL_SECONDS = 0.1
@@ -47,6 +51,18 @@ class Output:
         run_together([self], continuous=False)
 
 
+def to_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataStreamWriter:
+    """A writer that appends to a Parquet folder exactly once."""
+    writer = rows.writeStream.format("parquet").option("path", path)
+    return writer.partitionBy(*partition_by) if partition_by else writer
+
+
+def archiving(stream: DataFrame, archive: Archive, every: timedelta) -> Output:
+    """An output that appends a stream's records to an archive."""
+    writer = to_folder(archive.records(stream), archive.path, archive.partition_by)
+    return Output(stream.sparkSession, writer, archive.checkpoint, every)
+
+
 def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, Batch], None], checkpoint: str, every: timedelta = MINUTE
 ) -> Output:
@@ -55,8 +71,7 @@ def for_each_batch(
 
     def deliver(rows: DataFrame, number: int) -> None:
         # The query's id lives in its checkpoint, so a fresh checkpoint's batch 0 isn't mistaken for an old one.
-        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or checkpoint
-        handle(rows, Batch(query_id, number))
+        handle(rows, Batch(Folder(spark, checkpoint).read_json("metadata")["id"], number))
 
     return Output(spark, stream.writeStream.outputMode("update").foreachBatch(deliver), checkpoint, every)
 
@@ -77,3 +92,22 @@ def run_together(outputs: Iterable[Output], continuous: bool) -> None:
             if continuous and len(active) < len(running):
                 return
             running = active
+
+
+class Job(ABC):
+    """Several outputs that start and stop together."""
+
+    @abstractmethod
+    def outputs(self) -> Iterable[Output]: ...
+
+    @cached_property
+    def _prepared(self) -> list[Output]:
+        return list(self.outputs())
+
+    def run(self) -> None:
+        """Follow the input until an output fails or is stopped, then stop the others."""
+        run_together(self._prepared, continuous=True)
+
+    def catch_up(self) -> None:
+        """Handle the input that has arrived since the last run, then stop."""
+        run_together(self._prepared, continuous=False)
