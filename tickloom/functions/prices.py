@@ -1,18 +1,24 @@
-"""Tests on prices. Spark ranks NaN above infinity, so plain comparisons rule it out and reach the scan."""
+"""Tests on prices.
 
-import math
+Spark ranks NaN above infinity, so plain comparisons with finite bounds rule out both. Unlike ``isnan`` they
+reach the scan, and unlike an infinite bound every database can read them.
+"""
+
+import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_LARGEST = sys.float_info.max
+
 
 def is_finite(price: str) -> Column:
-    return (F.col(price) > -math.inf) & (F.col(price) < math.inf)
+    return F.col(price).between(-_LARGEST, _LARGEST)
 
 
 def is_usable(price: str) -> Column:
     """Whether a price is finite and positive, so that ratios and logarithms of it mean something."""
-    return (F.col(price) > 0.0) & (F.col(price) < math.inf)
+    return (F.col(price) > 0.0) & (F.col(price) <= _LARGEST)
 
 
 def leaves_band(ratio: Column, tolerance: float) -> Column:
