@@ -1,15 +1,17 @@
 """Reading untrusted text. Bad input gives null or false, whether or not the session is in ANSI mode."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 _JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\.)*+"'
 
-# A JSON string whose value is the text between its quotes. Invalid bytes reach a pattern as U+FFFD.
-PLAIN_JSON_STRING = r'"[^"\\\x00-\x1f\ufffd]*"'
-JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+# A JSON string that needs no unescaping. Java matches listed characters several times faster than ranges.
+PLAIN_JSON_STRING = f'"[-./_{string.ascii_letters}{string.digits}]*"'
+JSON_NUMBER = r"-?(?!0\d)\d+(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
 
 def utf8_text(data: Column) -> Column:
@@ -43,8 +45,12 @@ def piece(text: Column, separator: str, number: int) -> Column:
 
 
 def to_double(text: Column) -> Column:
-    """A number, NaN or an infinity, blanks allowed. A bare cast would also take forms such as ``1d``."""
-    return F.when(text.rlike(rf"\A\s*(?:{_DECIMAL}|NaN|[+-]?Infinity)\s*\z"), text.try_cast("double"))
+    """A number, NaN or an infinity, blanks allowed. A bare cast would also take forms such as ``1d``.
+
+    Spark's JSON parser hands over a number too large for a double as an infinity in quotes.
+    """
+    plain = F.when(text.rlike(rf"\A\s*(?:{_DECIMAL}|NaN|[+-]?Infinity)\s*\z"), text)
+    return plain.when(text.isin('"Infinity"', '"-Infinity"'), piece(text, '"', 2)).try_cast("double")
 
 
 def to_whole_number(text: Column) -> Column:

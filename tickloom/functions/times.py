@@ -70,6 +70,12 @@ def utc_date(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(period_number(timestamp, DAY).cast("int"))
 
 
+def utc_hour_label(timestamp: Column | str) -> Column:
+    """The UTC hour as ISO text, such as ``2024-02-29T13``."""
+    hour = F.pmod(period_number(timestamp, HOUR), F.lit(DAY // HOUR))
+    return F.concat_ws("T", utc_date(timestamp).cast("string"), F.lpad(hour.cast("string"), 2, "0"))
+
+
 def nearest_epoch_second(timestamp: Column | str) -> Column:
     """Epoch seconds with halves rounded away from zero, as a SQL cast of the fractional epoch gives them."""
     return floor_div(F.round(F.unix_micros(timestamp), -6), micros(SECOND))

@@ -70,11 +70,12 @@ def undelivered(quotes: DataFrame, ticks: DataFrame) -> DataFrame:
     collapses copies before the shuffle and leaves only the few lost stamps to be joined.
     """
     stamp = ["symbol", "event_time"]
-    sightings = quotes.select(*stamp, F.lit(False).alias("arrived")).unionByName(
+    sent = materialize(quotes.select("response_id", "client_id", *stamp))
+    sightings = sent.select(*stamp, F.lit(False).alias("arrived")).unionByName(
         ticks.select(*stamp, F.lit(True).alias("arrived"))
     )
     lost = materialize(sightings.groupBy(stamp).agg(F.bool_or("arrived").alias("arrived")).where("not arrived"))
-    return quotes.join(lost, stamp, "left_semi").select("response_id", "client_id", *stamp)
+    return sent.join(lost, stamp, "left_semi").select(sent.columns)
 
 
 def against_stored_prices(quotes: DataFrame, ticks: DataFrame) -> DataFrame:
@@ -83,12 +84,8 @@ def against_stored_prices(quotes: DataFrame, ticks: DataFrame) -> DataFrame:
     This is an as-of join: the moments asked about are sorted in among the stored points, and each takes the
     last point at or before it.
     """
-    asked = quotes.select(
-        "response_id",
-        "symbol",
-        F.col("received_at").alias("event_timestamp"),
-        F.col("price").cast("double").alias("quote_price"),
-    )
+    moment, quote_price = F.col("received_at").alias("event_timestamp"), F.col("price").cast("double")
+    asked = materialize(quotes.select("response_id", "symbol", moment, quote_price.alias("quote_price")))
     stored = ticks.where(is_usable("price")).select(*POINT_KEY, "price")
     mixed = stored.unionByName(asked.select(POINT_KEY), allowMissingColumns=True)
     instants = mixed.groupBy(*POINT_KEY, F.isnull("price").alias("is_asked")).agg(F.max("price").alias("price"))

@@ -8,8 +8,13 @@ from tickloom import schemas
 from tickloom.functions import text
 from tickloom.functions.times import MAX_EPOCH_MS, MIN_EPOCH_MS, utc_date
 
+# The order in which a consumer of all partitions meets messages.
+ARRIVAL_ORDER = ("broker_time", "msg_partition", "msg_offset")
+
 # The layout in which producers write a tick.
-_COMPACT_TICK = rf'\A\{{"symbol":{text.PLAIN_JSON_STRING},"price":{text.JSON_NUMBER},"eventTime":[1-9]\d{{0,17}}\}}\z'
+_COMPACT_TICK = (
+    rf'\A\{{"symbol":{text.PLAIN_JSON_STRING},"price":{text.JSON_NUMBER},"eventTime":[1-9]\d{{0,17}}\}}\z'
+)
 
 
 def parse_payloads(rows: DataFrame) -> DataFrame:
@@ -18,8 +23,8 @@ def parse_payloads(rows: DataFrame) -> DataFrame:
     A member that is missing or unusable becomes null, and the reason names the first such fault. Values
     aren't judged: an empty symbol or a NaN price is a tick, and ``eventTime`` always means milliseconds.
 
-    Nearly all payloads have the producers' compact layout. Cutting those apart takes half as long as
-    parsing them, so only the others reach the JSON parser.
+    Nearly all payloads have the producers' compact layout. Cutting those apart takes a fraction of the time
+    that checking and parsing them would, so only the others reach the JSON parser.
     """
     payload, compact, is_object = F.col("payload"), F.col("_compact"), F.col("_is_object")
     judged = rows.withColumn("_compact", payload.rlike(_COMPACT_TICK)).withColumn(

@@ -1,15 +1,15 @@
-"""Checks on a topic's messages: what is missing, out of order, late or unevenly spread."""
+"""Checks on a topic's messages: what is missing, out of order, delayed or unevenly spread."""
 
 import math
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.text import utf8_text
-from tickloom.functions.times import DAY, HOUR, MINUTE, period_start, shifted
+from tickloom.functions.times import HOUR, MINUTE, period_start
+from tickloom.operators.candles import CANDLE_KEY, TOPIC_ORDER, candle_values
 from tickloom.operators.series import Series
-from tickloom.operators.ticks import message_ticks, parse_messages
+from tickloom.operators.ticks import ARRIVAL_ORDER, message_ticks, parse_messages
 from tickloom.sources.workspace import materialize
 
 # Offsets are unique within a partition, so this is also the most rows that a slice can hold.
@@ -37,8 +37,8 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
 def symbol_ordering(messages: DataFrame) -> DataFrame:
     """Per symbol, how far the topic is from holding its ticks under its key, in one partition, in time order."""
-    wrong_key = ~F.col("msg_key").eqNullSafe(F.col("symbol").cast("binary"))
-    ticks = message_ticks(messages).select("symbol", "msg_partition", "msg_offset", "event_time", wrong_key.alias("wrong"))
+    wrong = (~F.col("msg_key").eqNullSafe(F.col("symbol").cast("binary"))).alias("wrong")
+    ticks = materialize(message_ticks(messages).select("symbol", "msg_partition", "msg_offset", "event_time", wrong))
     by_offset = Series(("symbol", "msg_partition"), ("msg_offset",), _OFFSETS_PER_SLICE)
     compared = by_offset.running(ticks, newest_before=(F.max, F.col("event_time")))
     per_partition = compared.groupBy("symbol", "msg_partition").agg(
@@ -54,21 +54,17 @@ def symbol_ordering(messages: DataFrame) -> DataFrame:
     )
 
 
-def late_ticks(messages: DataFrame, cadence: timedelta, lateness: timedelta, width: timedelta = MINUTE) -> DataFrame:
-    """The ticks that a candle stream would drop if it took one batch per ``cadence`` of broker time.
-
-    The watermarks, one per batch, are written down first. Knowing their size, Spark sends them to the ticks
-    while they are small, and the ticks aren't shuffled at all.
-    """
-    ticks = message_ticks(messages).withColumn("batch", period_start("broker_time", cadence))
-    batches = ticks.groupBy("batch").agg(F.max("event_timestamp").alias("newest"))
-    seen = Series((), ("batch",), DAY).running(batches, newest_before=(F.max, F.col("newest")))
-    watermarks = materialize(seen.select("batch", shifted("newest_before", -lateness).alias("watermark_at")))
-    window_end = shifted(period_start("event_timestamp", width), width)
-    late = ticks.join(watermarks, "batch").where(window_end <= F.col("watermark_at"))
-    return late.select(
-        "msg_partition", "msg_offset", "symbol", "event_timestamp", window_end.alias("window_end"), "watermark_at"
+def arrival_order_differences(messages: DataFrame) -> DataFrame:
+    """The one-minute candles whose first or last price by arrival isn't their open or close by event time."""
+    arrival = F.struct(*ARRIVAL_ORDER, "price")
+    minutes = message_ticks(messages).groupBy(period_start("event_timestamp", MINUTE).alias("window_start"), "symbol")
+    candles = minutes.agg(
+        *candle_values(TOPIC_ORDER),
+        F.min(arrival)["price"].alias("arrival_open"),
+        F.max(arrival)["price"].alias("arrival_close"),
     )
+    differing = candles.where("open_price <> arrival_open OR close_price <> arrival_close")
+    return differing.select(*CANDLE_KEY, "trade_count", "open_price", "arrival_open", "close_price", "arrival_close")
 
 
 def ingest_lag(messages: DataFrame) -> DataFrame:

@@ -100,15 +100,18 @@ class TableSpec:
     Attributes:
         schema: The columns. Those that aren't nullable are enforced on every write.
         key: The columns that identify a row for upserts.
-        time_column: The timestamp by whose UTC day the table is divided, if it grows with time.
-        day_column: The name under which that day appears in folder names.
+        time_column: The timestamp by which the table is divided into periods, if it grows with time.
+        period_column: The name under which the period appears in folder names.
+        hourly: Whether a period is a UTC hour and not a day. An upsert rewrites the periods that it touches,
+            so this suits a large table that a stream revises every minute.
         order: The columns that reads filter on: the order within files, or the index in a database.
     """
 
     schema: T.StructType
     key: tuple[str, ...]
     time_column: str | None = None
-    day_column: str = "event_date"
+    period_column: str = "event_date"
+    hourly: bool = False
     order: tuple[str, ...] = ()
 
     @property
@@ -116,7 +119,7 @@ class TableSpec:
         return self.order or self.key
 
 
-CANDLE_TABLE = TableSpec(CANDLES, ("symbol", "window_start"), "window_start", "candle_date")
+CANDLE_TABLE = TableSpec(CANDLES, ("symbol", "window_start"), "window_start", "candle_hour", hourly=True)
 TICK_TABLE = TableSpec(TICKS, ("symbol", "event_timestamp", "price"), "event_timestamp")
 
 # Rows that were entered by hand, or before the stream was connected, have no position in the topic.

@@ -1,5 +1,6 @@
-"""The input tables, each a Parquet file or folder called ``<name>.parquet`` in one data folder."""
+"""The six input tables that the ready-made jobs read, and where to find them."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,21 +8,41 @@ from pyspark.sql.types import StructType
 
 from tickloom import schemas
 from tickloom.sources import parquet
+from tickloom.sources.tables import Table
+
+# Either a folder in which each table is a Parquet file or folder called <name>.parquet, or, for each table's
+# name, a Parquet path or a serving table. The second form lets jobs read what the ingest job writes.
+Inputs = str | Mapping[str, str | Table]
 
 
 @dataclass(frozen=True)
 class Dataset:
+    """An input table. Its schema is declared and never inferred, and any further columns are ignored."""
+
     name: str
     schema: StructType
 
-    def path(self, data_dir: str) -> str:
-        return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
+    def locate(self, inputs: Inputs) -> str | Table:
+        if not isinstance(inputs, Mapping):
+            return f"{str(inputs).rstrip('/')}/{self.name}.parquet"
+        if self.name not in inputs:
+            raise ValueError(f"the job reads {self.name}, but the inputs are {sorted(inputs)}")
+        return inputs[self.name]
+
+    def path(self, inputs: Inputs) -> str:
+        place = self.locate(inputs)
+        if not isinstance(place, str):
+            raise ValueError(f"the job follows {self.name} as a stream of files, so it needs a Parquet path")
+        return place
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return parquet.read(spark, self.schema, self.path(data_dir))
+    def read(self, spark: SparkSession, inputs: Inputs) -> DataFrame:
+        place = self.locate(inputs)
+        if isinstance(place, str):
+            return parquet.read_below(spark, self.schema, place)
+        return place.read().select(self.schema.names)
 
-    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return parquet.stream(spark, self.schema, self.path(data_dir))
+    def stream(self, spark: SparkSession, inputs: Inputs) -> DataFrame:
+        return parquet.stream(spark, self.schema, self.path(inputs))
 
 
 TICK_MESSAGES = Dataset("tick_messages", schemas.MESSAGES)
@@ -30,3 +51,12 @@ RAW_PAYLOADS = Dataset("raw_payloads", schemas.PAYLOADS)
 STORED_TICKS = Dataset("stored_ticks", schemas.TICKS)
 CANDLE_LOG = Dataset("candle_log", schemas.CANDLES)
 PRODUCER_SETTINGS = Dataset("producer_settings", schemas.PRODUCER_SETTINGS)
+
+DATASETS = (TICK_MESSAGES, QUOTE_RESPONSES, RAW_PAYLOADS, STORED_TICKS, CANDLE_LOG, PRODUCER_SETTINGS)
+
+
+def register_views(spark: SparkSession, inputs: Inputs) -> None:
+    """Make the given tables available to ``spark.sql`` under their names."""
+    for dataset in DATASETS:
+        if not isinstance(inputs, Mapping) or dataset.name in inputs:
+            dataset.read(spark, inputs).createOrReplaceTempView(dataset.name)

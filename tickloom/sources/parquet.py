@@ -17,6 +17,11 @@ def read(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths)
 
 
+def read_below(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+    """The rows of a file, or of all files anywhere below a folder."""
+    return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+
+
 def stream(spark: SparkSession, schema: StructType, path: str, max_bytes_per_batch: int | None = None) -> DataFrame:
     """Follow a file, or all files that appear anywhere below a folder."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)

@@ -1,8 +1,9 @@
 """Serving tables on plain Parquet, with all-or-nothing appends, replacements and upserts.
 
-Spark's overwrite mode empties a folder before it fills it, so a failed job loses the table. Here every
-write goes to a new folder, and a small numbered commit file then lists the folders that make up each UTC
-day. Until that file appears readers see the table as it was, and a change rewrites only its own days.
+Spark's overwrite mode empties a folder before it fills it, so a failed job loses the table. Here every write
+is an ordinary partitioned Parquet write to a new folder, and a small numbered commit file then lists the
+folders that make up each period, a UTC day or hour. Until that file appears readers see the table as it was,
+and a change rewrites only its own periods.
 """
 
 from collections.abc import Callable, Iterable
@@ -14,21 +15,24 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import as_utc, in_range, utc_date
+from tickloom.functions.times import as_utc, in_range, utc_date, utc_hour_label
 from tickloom.schemas import TableSpec, conform, reporting_nulls
 from tickloom.sources import parquet
 from tickloom.sources.files import Folder
 
-_WRITERS_PER_DAY = 16
+_WRITERS_PER_PERIOD = 16
 
-# A day that appends have left in more folders than this is rewritten as one.
-_MOST_PIECES = 256
+# A period that appends have left in more folders than this is rewritten as one.
+_MOST_FOLDERS = 256
 
 # A reader may fall this many commits behind before the files of its version can disappear.
 _KEPT_VERSIONS = 60
 
-# The folders of each day, by ISO date.
-Days = dict[str, list[str]]
+# The folders of each period, under its ISO label such as 2024-02-29 or 2024-02-29T13.
+Periods = dict[str, list[str]]
+
+# A function of the stored rows and the offered ones.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class Batch(NamedTuple):
@@ -39,7 +43,7 @@ class Batch(NamedTuple):
 
 
 class Table(Protocol):
-    """What the ingest job needs from a serving table, in files or in a database."""
+    """What jobs need from a serving table, in files or in a database."""
 
     def exists(self) -> bool: ...
 
@@ -59,18 +63,25 @@ class ConcurrentWrite(RuntimeError):
 @dataclass(frozen=True)
 class _Commit:
     version: int = 0
-    days: Days = field(default_factory=dict)
+    periods: Periods = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
 
     def holds(self, batch: Batch | None) -> bool:
         return batch is not None and batch.number <= self.last_batches.get(batch.query_id, -1)
 
-    def only(self, days: Iterable[str]) -> Days:
-        return {day: self.days[day] for day in days if day in self.days}
+    def only(self, labels: Iterable[str]) -> Periods:
+        return {label: self.periods[label] for label in labels if label in self.periods}
+
 
+def _together(first: Periods, second: Periods) -> Periods:
+    return {label: first.get(label, []) + second.get(label, []) for label in sorted({*first, *second})}
 
-def _together(first: Days, second: Days) -> Days:
-    return {day: first.get(day, []) + second.get(day, []) for day in sorted({*first, *second})}
+
+def _touches(label: str, start: datetime | None, end: datetime | None) -> bool:
+    """Whether a period may hold times of a range. A label is a prefix of the ISO form of all its times."""
+    ends_before = start is not None and label < as_utc(start).isoformat()[: len(label)]
+    begins_after = end is not None and label > as_utc(end).isoformat()
+    return not (ends_before or begins_after)
 
 
 class ParquetTable:
@@ -91,17 +102,14 @@ class ParquetTable:
             self._commit(_Commit(), {})
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-        """The rows as of now, optionally those of a time range, whose other days aren't even listed."""
-        days = self._latest().days
-        if start is not None:
-            days = {day: folders for day, folders in days.items() if day >= as_utc(start).date().isoformat()}
-        if end is not None:
-            days = {day: folders for day, folders in days.items() if day <= as_utc(end).date().isoformat()}
-        return self._scan(days).where(in_range(self.spec.time_column, start, end))
-
-    def read_days_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of those days on which the given rows fall."""
-        return self._scan(self._stored_days_of(self._latest(), rows))
+        """The rows as of now, optionally those of a time range, whose other periods aren't even listed."""
+        commit = self._latest()
+        wanted = commit.only(label for label in commit.periods if _touches(label, start, end))
+        return self._scan(wanted).where(in_range(self.spec.time_column, start, end))
+
+    def read_periods_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of those periods in which the given rows fall."""
+        return self._scan(self._stored_periods_of(self._latest(), rows))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows without shuffling them. A micro-batch that is already in the table adds nothing."""
@@ -111,28 +119,26 @@ class ParquetTable:
             rows.write.format("noop").mode("append").save()
             return
         self._commit(base, self._write(base, rows), batch=batch)
-        self.compact(_MOST_PIECES)
+        self.compact(_MOST_FOLDERS)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows, giving each file its own range of the sort order so that reads can skip files."""
         base = self._latest()
-        self._commit(base, self._write(base, self._clustered(rows)), dropped=base.days)
+        self._commit(base, self._write(base, self._clustered(rows)), dropped=base.periods)
 
-    def compact(self, most_pieces: int = 1) -> None:
-        """Rewrite, in sort order, the days that lie in more than so many folders."""
+    def compact(self, most_folders: int = 1) -> None:
+        """Rewrite, in sort order, the periods that lie in more than so many folders."""
         base = self._latest()
-        scattered = {day: folders for day, folders in base.days.items() if len(folders) > most_pieces}
+        scattered = base.only(label for label, folders in base.periods.items() if len(folders) > most_folders)
         if scattered:
             self._commit(base, self._write(base, self._clustered(self._scan(scattered))), dropped=scattered)
 
     def upsert(self, changes: DataFrame) -> None:
-        """Insert rows, one per key, in place of stored rows with those keys. A key must keep to one day."""
+        """Insert rows, one per key, in place of stored rows with those keys. A key must keep to one period."""
         self.merge(changes, lambda stored, new: self._without_keys(stored, new).unionByName(new))
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: Batch | None = None
-    ) -> None:
-        """Store ``combine(stored, changes)`` on the days that have both, and the bare changes on new days.
+    def merge(self, changes: DataFrame, combine: Combine, batch: Batch | None = None) -> None:
+        """Store ``combine(stored, changes)`` in the periods that have both, and the bare changes in new ones.
 
         If merging the changes twice would do harm, name the micro-batch that they come from.
         """
@@ -150,71 +156,72 @@ class ParquetTable:
         base = self._latest()
         written, _ = self._write_against(base, candidates, missing)
         self._commit(base, written)
-        self.compact(_MOST_PIECES)
+        self.compact(_MOST_FOLDERS)
         return self._scan(written)
 
     def exchange(self, outdated: DataFrame, successors: DataFrame, batch: Batch | None = None) -> None:
-        """Delete some stored rows and add others in one step, for changes that alter a row's key or day."""
+        """Delete some stored rows and add others in one step, for changes that alter a row's key or period."""
         base = self._latest()
         if not base.holds(batch):
-            touched = self._stored_days_of(base, outdated)
+            touched = self._stored_periods_of(base, outdated)
             rows = self._without_keys(self._scan(touched), outdated).unionByName(successors)
             self._commit(base, self._write(base, self._gathered(rows)), dropped=touched, batch=batch)
 
     @cached_property
-    def _day(self) -> Column:
-        return utc_date(self.spec.time_column) if self.spec.time_column else F.lit("all")
+    def _period(self) -> Column:
+        if not self.spec.time_column:
+            return F.lit("all")
+        return (utc_hour_label if self.spec.hourly else utc_date)(self.spec.time_column)
 
     def _without_keys(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         return rows.join(others, list(self.spec.key), "left_anti")
 
-    def _stored_days_of(self, commit: _Commit, rows: DataFrame) -> Days:
-        if not commit.days:
+    def _stored_periods_of(self, commit: _Commit, rows: DataFrame) -> Periods:
+        if not commit.periods:
             return {}
-        return commit.only(day for (day,) in rows.select(self._day.cast("string")).distinct().collect())
+        return commit.only(label for (label,) in rows.select(self._period.cast("string")).distinct().collect())
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Bring each day to a few writers. After a hash shuffle every task would write a file for every day.
+        """Bring each period to a few writers. After a hash shuffle every task would write a file for each.
 
         Adaptive execution splits any writer's share that is still too large.
         """
-        writer = F.pmod(F.xxhash64(*self.spec.key), F.lit(_WRITERS_PER_DAY))
-        return rows.withColumns({"_day": self._day, "_writer": writer}).hint("rebalance", "_day", "_writer")
+        writer = F.pmod(F.xxhash64(*self.spec.key), F.lit(_WRITERS_PER_PERIOD))
+        return rows.withColumns({"_period": self._period, "_writer": writer}).hint("rebalance", "_period", "_writer")
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Range-partition by day and sort order. The source partition splits a flood of equal rows."""
-        marked = rows.withColumn("_source", F.spark_partition_id())
-        return marked.repartitionByRange(self._day, *self.spec.sort_columns, "_source")
+        """Range-partition by period and sort order. The source partition splits a flood of equal rows."""
+        marked = rows.withColumns({"_period": self._period, "_source": F.spark_partition_id()})
+        return marked.repartitionByRange("_period", *self.spec.sort_columns, "_source")
 
-    def _scan(self, days: Days) -> DataFrame:
-        paths = [self._folder.uri(folder) for folders in days.values() for folder in folders]
+    def _scan(self, periods: Periods) -> DataFrame:
+        paths = [self._folder.uri(folder) for folders in periods.values() for folder in folders]
         return parquet.read(self.spark, self.spec.schema, *paths)
 
-    def _write(self, base: _Commit, rows: DataFrame) -> Days:
-        day_column = self.spec.day_column
-        dated = conform(rows, self.spec.schema).withColumn(day_column, self._day)
-        ordered = dated.sortWithinPartitions(day_column, *self.spec.sort_columns)
+    def _write(self, base: _Commit, rows: DataFrame) -> Periods:
+        column = self.spec.period_column
+        labelled = conform(rows, self.spec.schema).withColumn(column, self._period)
+        ordered = labelled.sortWithinPartitions(column, *self.spec.sort_columns)
         name = self._folder.new_name("write")
         try:
             with reporting_nulls():
-                parquet.write(ordered, self._folder.uri(name), [day_column])
+                parquet.write(ordered, self._folder.uri(name), [column])
         except Exception:
             self._folder.remove(name)
             raise
         self._last_needed[name] = base.version
-        return {day.partition("=")[2]: [f"{name}/{day}"] for day in self._folder.names(f"{name}/{day_column}=*")}
+        return {entry.partition("=")[2]: [f"{name}/{entry}"] for entry in self._folder.names(f"{name}/{column}=*")}
 
-    def _write_against(
-        self, base: _Commit, rows: DataFrame, settle: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> tuple[Days, Days]:
-        """Write rows, with ``settle(stored, rows)`` in their place on stored days. Returns what was written and met.
+    def _write_against(self, base: _Commit, rows: DataFrame, settle: Combine) -> tuple[Periods, Periods]:
+        """Write rows, with ``settle(stored, rows)`` in their place wherever they meet a stored period.
 
-        Writing first computes the rows only once, and tells their days and size without another pass.
+        Returns what was written and what was met. Writing first computes the rows only once, and tells their
+        periods and size without another pass.
         """
         written = self._write(base, self._gathered(rows))
         met = base.only(written)
         if met:
-            settled = settle(self._scan(met), self._scan({day: written.pop(day) for day in met}))
+            settled = settle(self._scan(met), self._scan({label: written.pop(label) for label in met}))
             written = _together(written, self._write(base, self._gathered(settled)))
         return written, met
 
@@ -222,11 +229,12 @@ class ParquetTable:
         name = self._folder.last_name("_commit-*.json")
         return _Commit(**self._folder.read_json(name)) if name else _Commit()
 
-    def _commit(self, base: _Commit, added: Days, dropped: Iterable[str] = (), batch: Batch | None = None) -> None:
+    def _commit(self, base: _Commit, added: Periods, dropped: Iterable[str] = (), batch: Batch | None = None) -> None:
         if self._latest().version != base.version:
             raise ConcurrentWrite(f"{self._folder.uri()} has changed since version {base.version}")
-        days = _together(base.only(base.days.keys() - set(dropped)), added)
-        commit = _Commit(base.version + 1, days, base.last_batches | ({batch.query_id: batch.number} if batch else {}))
+        periods = _together(base.only(base.periods.keys() - set(dropped)), added)
+        last_batches = base.last_batches | ({batch.query_id: batch.number} if batch else {})
+        commit = _Commit(base.version + 1, periods, last_batches)
         name = f"_commit-{commit.version:010}.json"
         self._folder.create_json(name, asdict(commit))
         self._last_needed[name] = commit.version
@@ -234,7 +242,7 @@ class ParquetTable:
 
     def _remove_own_leftovers(self, commit: _Commit) -> None:
         """Remove what this object wrote and no recent version needs, so a long stream doesn't fill the disk."""
-        in_use = {folder.partition("/")[0] for folders in commit.days.values() for folder in folders}
+        in_use = {folder.partition("/")[0] for folders in commit.periods.values() for folder in folders}
         for name, version in list(self._last_needed.items()):
             if name in in_use:
                 self._last_needed[name] = commit.version

@@ -109,7 +109,7 @@ class FolderTopic:
         return _fixed_position(self.name, start)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(schemas.MESSAGES).parquet(self.path, recursiveFileLookup=True)
+        return parquet.read_below(spark, schemas.MESSAGES, self.path)
 
     def stream(self, spark: SparkSession, position: Position = EARLIEST) -> DataFrame:
         """Follow the folder. Partitions that the position doesn't name are read from their beginning."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.prices import is_usable, leaves_band
 from tickloom.operators.points import POINT_KEY, POINT_SERIES
-from tickloom.operators.ticks import message_ticks
+from tickloom.operators.ticks import ARRIVAL_ORDER, message_ticks
 from tickloom.schemas import DOUBLE, STRING, TIMESTAMP, TableSpec, joined, required
 from tickloom.sources.tables import Batch, Table
 from tickloom.sources.workspace import cached
@@ -18,8 +18,6 @@ ALERT_TABLE = TableSpec(
     time_column="event_timestamp",
 )
 
-_ARRIVAL = ("broker_time", "msg_partition", "msg_offset")
-
 
 def taken_ticks(ticks: DataFrame) -> DataFrame:
     """The ticks that were their symbol's newest on arrival, each with the ``next`` such tick, if any.
@@ -28,7 +26,7 @@ def taken_ticks(ticks: DataFrame) -> DataFrame:
     arrive is taken next. In that form the question is asked along event time, where resent copies collapse
     before the shuffle and slices are of bounded size. A tick with no arrival counts as the first to arrive.
     """
-    first = F.min(F.struct(*_ARRIVAL, "event_timestamp", "price"))
+    first = F.min(F.struct(*ARRIVAL_ORDER, "event_timestamp", "price"))
     instants = ticks.groupBy("event_timestamp", "symbol").agg(first.alias("tick"))
     compared = POINT_SERIES.remaining(instants, next=(F.min, F.col("tick")))
     taken = compared.where(F.col("next").isNull() | (F.col("tick") < F.col("next")))
@@ -56,4 +54,4 @@ def price_jump_alerts(
             last_taken.upsert(notable.where(is_last))
 
     ticks = message_ticks(messages).where(is_usable("price"))
-    return for_each_batch(ticks.select(*POINT_KEY, "price", *_ARRIVAL), apply, checkpoint)
+    return for_each_batch(ticks.select(*POINT_KEY, "price", *ARRIVAL_ORDER), apply, checkpoint)

@@ -24,7 +24,7 @@ REVISION_LOG = TableSpec(
     joined(required(batch_day=schemas.DATE), schemas.CANDLES),
     key=("symbol", "window_start", "trade_count"),
     time_column="window_start",
-    day_column="candle_date",
+    period_column="candle_date",
 )
 HOURLY_TABLE = TableSpec(
     joined(
@@ -34,7 +34,7 @@ HOURLY_TABLE = TableSpec(
     ),
     key=("symbol", "hour_start"),
     time_column="hour_start",
-    day_column="candle_date",
+    period_column="candle_date",
 )
 
 
@@ -91,7 +91,7 @@ def hourly_candles(revisions: DataFrame, minutes: ParquetTable, hours: ParquetTa
     def apply(rows: DataFrame, batch: Batch) -> None:
         with cached(current_candles(rows)) as changed:
             minutes.merge(changed, lambda stored, new: current_candles(stored.unionByName(new)), batch)
-            recomputed = widen(minutes.read_days_of(changed), HOUR, "hour_start")
+            recomputed = widen(minutes.read_periods_of(changed), HOUR, "hour_start")
             touched = changed.select("symbol", hour_start).distinct()
             hours.upsert(recomputed.join(touched, ["symbol", "hour_start"], "left_semi"))
 

@@ -25,7 +25,7 @@ TRAFFIC_TABLE = TableSpec(
     ),
     key=("msg_partition", "minute_start"),
     time_column="minute_start",
-    day_column="broker_date",
+    period_column="broker_date",
 )
 DELIVERIES = required(response_id=LONG, msg_partition=LONG, msg_offset=LONG, symbol=STRING, delay_ms=LONG)
 

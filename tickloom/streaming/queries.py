@@ -22,6 +22,18 @@ _POLL_SECONDS = 0.1
 # operators. No query here has more than one, so a tick is late as soon as any earlier batch makes it so.
 _PROMPT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
+# Used unless the session says otherwise. Spark's default store keeps all state on the heap, which the candles
+# of a long backlog would overflow; RocksDB spills to disk, and uploads only each batch's changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 @dataclass(frozen=True)
 class Output:
@@ -43,7 +55,8 @@ class Output:
         """Start or resume the query. Unless continuous, it ends once it has handled what is there now."""
         trigger = {"processingTime": interval(self.every)} if continuous else {"availableNow": True}
         empty_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.waits_for_watermark).lower()}
-        with scoped_settings(self.spark, {**SKIPPABLE_TIMESTAMPS, **_PROMPT_WATERMARK, **empty_batches}):
+        state_store = {name: self.spark.conf.get(name, default) for name, default in _STATE_ON_DISK.items()}
+        with scoped_settings(self.spark, SKIPPABLE_TIMESTAMPS | _PROMPT_WATERMARK | empty_batches | state_store):
             return self.writer.trigger(**trigger).option("checkpointLocation", self.checkpoint).start()
 
     def catch_up(self) -> None:
@@ -71,7 +84,11 @@ def for_each_batch(
 
     def deliver(rows: DataFrame, number: int) -> None:
         # The query's id lives in its checkpoint, so a fresh checkpoint's batch 0 isn't mistaken for an old one.
-        handle(rows, Batch(Folder(spark, checkpoint).read_json("metadata")["id"], number))
+        batch = Batch(Folder(spark, checkpoint).read_json("metadata")["id"], number)
+        # Spark plans a stateful stream without adaptive execution. That plan is made by now, and the handler
+        # needs the setting back to size its files and split skewed joins.
+        with scoped_settings(rows.sparkSession, {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}):
+            handle(rows, batch)
 
     return Output(spark, stream.writeStream.outputMode("update").foreachBatch(deliver), checkpoint, every)
 

@@ -35,6 +35,8 @@ SLIDING_STATS_TABLE = TableSpec(
     ),
     key=("symbol", "window_start"),
     time_column="window_start",
+    period_column="window_hour",
+    hourly=True,
 )
 
 # Divided by the day on which a session ends, so that all sessions that can still grow lie in the newest days.
@@ -42,7 +44,7 @@ SESSION_TABLE = TableSpec(
     required(symbol=STRING, first_at=TIMESTAMP, last_at=TIMESTAMP, tick_count=LONG),
     key=("symbol", "first_at"),
     time_column="last_at",
-    day_column="end_date",
+    period_column="end_date",
 )
 
 
@@ -100,7 +102,8 @@ def feed_sessions(ticks: DataFrame, table: ParquetTable, checkpoint: str, pause:
             if earliest is None:
                 return
             reach = fragments.groupBy("symbol").agg(
-                shifted(F.min("first_at"), -pause).alias("reach_from"), shifted(F.max("last_at"), pause).alias("reach_to")
+                shifted(F.min("first_at"), -pause).alias("reach_from"),
+                shifted(F.max("last_at"), pause).alias("reach_to"),
             )
             since = EPOCH + timedelta(microseconds=earliest) - pause if earliest > micros(pause) else None
             within_reach = (F.col("last_at") >= F.col("reach_from")) & (F.col("first_at") <= F.col("reach_to"))
