@@ -1,23 +1,43 @@
 """Audits of the topic and of the price feeds behind it."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.functions.times import MINUTE
+from tickloom.functions.times import DAY, HOUR, MINUTE, SECOND
 from tickloom.operators import activity, tick_quality, topic_audits
+from tickloom.operators.freshness import serving_lag
+from tickloom.operators.lateness import fast_clocks, late_ticks, losses_by_limit
 from tickloom.operators.points import price_points
+from tickloom.operators.ticks import message_ticks
 from tickloom.sources import parquet
-from tickloom.sources.datasets import STORED_TICKS, TICK_MESSAGES
+from tickloom.sources.datasets import CANDLE_LOG, STORED_TICKS, TICK_MESSAGES
 from tickloom.sources.workspace import output_folder
 from tickloom.streaming.event_time import LATENESS
 
+TRIAL_LIMITS = (0 * SECOND, 30 * SECOND, LATENESS, 5 * MINUTE, 15 * MINUTE, HOUR, DAY)
+
 
 def late_tick_audit(
     spark: SparkSession, data_dir: str, *, cadence: timedelta = MINUTE, lateness: timedelta = LATENESS
 ) -> DataFrame:
     """List the ticks that a live candle stream with this cadence and lateness limit would have dropped."""
-    return topic_audits.late_ticks(TICK_MESSAGES.read(spark, data_dir), cadence, lateness)
+    return late_ticks(message_ticks(TICK_MESSAGES.read(spark, data_dir)), cadence, lateness)
+
+
+def lateness_limit_losses(
+    spark: SparkSession, data_dir: str, *, cadence: timedelta = MINUTE, limits: Sequence[timedelta] = TRIAL_LIMITS
+) -> DataFrame:
+    """Count the ticks that a live candle stream would lose under each of several lateness limits."""
+    return losses_by_limit(message_ticks(TICK_MESSAGES.read(spark, data_dir)), cadence, limits)
+
+
+def fast_clock_audit(
+    spark: SparkSession, data_dir: str, *, cadence: timedelta = MINUTE, lateness: timedelta = LATENESS
+) -> DataFrame:
+    """Name the symbols whose producers' clocks run ahead, and count the punctual ticks that they made late."""
+    return fast_clocks(message_ticks(TICK_MESSAGES.read(spark, data_dir)), cadence, lateness)
 
 
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +50,17 @@ def symbol_ordering_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_audits.symbol_ordering(TICK_MESSAGES.read(spark, data_dir))
 
 
+def arrival_order_candle_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the candles that a consumer gets wrong if it opens and closes them in the order of arrival."""
+    return topic_audits.arrival_order_differences(TICK_MESSAGES.read(spark, data_dir))
+
+
+def serving_table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per symbol how far the tick table and the candle table trail the topic."""
+    ticks = message_ticks(TICK_MESSAGES.read(spark, data_dir))
+    return serving_lag(ticks, STORED_TICKS.read(spark, data_dir), CANDLE_LOG.read(spark, data_dir))
+
+
 def approx_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate hourly percentiles of the delay from tick to broker, from which to choose a lateness limit."""
     return topic_audits.ingest_lag(TICK_MESSAGES.read(spark, data_dir))

@@ -1,13 +1,57 @@
 """The exact audits of the topic and the feeds, as DuckDB SQL."""
 
-from tickloom.plans.common_sql import TICKS, TOPIC, judged_by_watermark
+from tickloom.plans.common_sql import CANDLES, TICKS, TOPIC, candles_of, judged_by_watermark
+
+_MINUTE_BATCHES = judged_by_watermark("date_trunc('minute', broker_time)")
 
 LATE_TICKS = f"""
-WITH {TOPIC}, {judged_by_watermark("date_trunc('minute', broker_time)")}
+WITH {TOPIC}, {_MINUTE_BATCHES}
 SELECT msg_partition, msg_offset, symbol, event_timestamp,
        date_trunc('minute', event_timestamp) + INTERVAL 1 MINUTE AS window_end, watermark_at
 FROM judged WHERE is_late"""
 
+LOSSES_BY_LATENESS_LIMIT = f"""
+WITH {TOPIC}, {_MINUTE_BATCHES}
+SELECT CAST(seconds AS DOUBLE) AS lateness_seconds, count(*) AS tick_count,
+       count(*) FILTER (date_trunc('minute', event_timestamp) + INTERVAL 1 MINUTE
+                        <= watermark_at + INTERVAL 2 MINUTE - to_seconds(seconds)) AS dropped_ticks,
+       dropped_ticks / tick_count AS dropped_share
+FROM (SELECT *, unnest([0, 30, 120, 300, 900, 3600, 86400]) AS seconds FROM judged)
+GROUP BY seconds"""
+
+FAST_CLOCKS = f"""
+WITH {TOPIC}, {_MINUTE_BATCHES},
+leaders AS (
+    SELECT watermarks.batch, event_timestamp AS leader_at, max(symbol) AS leader
+    FROM watermarks JOIN batched
+      ON batched.batch < watermarks.batch AND event_timestamp = watermark_at + INTERVAL 2 MINUTE
+    GROUP BY ALL)
+SELECT leader AS symbol, count(DISTINCT batch) AS batches_ahead,
+       max(epoch_ms(leader_at) - epoch_ms(batch)) AS max_lead_ms,
+       count(*) FILTER (is_late AND date_trunc('minute', event_timestamp) + INTERVAL 3 MINUTE > batch) AS lost_ticks
+FROM judged JOIN leaders USING (batch)
+WHERE leader_at > batch
+GROUP BY leader"""
+
+ARRIVAL_ORDER_DIFFERENCES = f"""
+WITH {TOPIC},
+arrivals AS (
+    SELECT symbol, date_trunc('minute', event_timestamp) AS window_start,
+           first(price ORDER BY broker_time, msg_partition, msg_offset) AS arrival_open,
+           last(price ORDER BY broker_time, msg_partition, msg_offset) AS arrival_close
+    FROM topic_ticks GROUP BY ALL)
+SELECT symbol, window_start, trade_count, open_price, arrival_open, close_price, arrival_close
+FROM ({candles_of("topic_ticks", "msg_offset, msg_partition")}) JOIN arrivals USING (symbol, window_start)
+WHERE open_price <> arrival_open OR close_price <> arrival_close"""
+
+SERVING_LAG = f"""
+WITH {TOPIC}, {TICKS}, {CANDLES}
+SELECT *, (epoch_us(topic_at) - epoch_us(tick_table_at)) / 1e6 AS tick_lag_seconds,
+       (epoch_us(topic_at) - epoch_us(candle_table_at)) / 1e6 AS candle_lag_seconds
+FROM (SELECT symbol, max(event_timestamp) AS topic_at FROM topic_ticks GROUP BY symbol)
+FULL JOIN (SELECT symbol, max(event_timestamp) AS tick_table_at FROM ticks GROUP BY symbol) USING (symbol)
+FULL JOIN (SELECT symbol, max(window_end) AS candle_table_at FROM log GROUP BY symbol) USING (symbol)"""
+
 OFFSET_GAPS = f"""
 WITH {TOPIC}
 SELECT msg_partition, lag(msg_offset) OVER by_offset + 1 AS first_missing, msg_offset - 1 AS last_missing,
