@@ -25,7 +25,12 @@ def is_json(text: Column) -> Column:
     Spark's parser stops after the first value and forgives single quotes and raw control characters.
     Parsing the text as an array element exposes the first; quotes outside proper strings expose the rest.
     """
-    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))).eqNullSafe(2)
+
+    def array_length(ending: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), text, F.lit(ending)))
+
+    # Text that closes the array itself gives one length whatever the ending.
+    is_one_value = array_length(",0]").eqNullSafe(2) & (~text.contains("]") | array_length("]").eqNullSafe(1))
     return is_one_value & ~F.regexp_replace(text, _JSON_STRING, "").rlike("['\"]")
 
 
@@ -54,8 +59,12 @@ def to_double(text: Column) -> Column:
 
 
 def to_whole_number(text: Column) -> Column:
-    """A 64-bit integer, blanks allowed. A plain fraction is cut off; an exponent makes the text unusable."""
-    return F.when(text.rlike(r"\A\s*[+-]?\d++(?:\.\d*+)?\s*\z"), piece(text, ".", 1).try_cast("long"))
+    """A 64-bit integer, blanks allowed. A plain fraction is cut off; an exponent makes the text unusable.
+
+    The one exception is the form in which Spark's JSON parser hands over a fraction below a thousandth.
+    """
+    plain = F.when(text.rlike(r"\A\s*[+-]?\d++(?:\.\d*+)?\s*\z"), piece(text, ".", 1).try_cast("long"))
+    return plain.when(text.rlike(r"\A-?\d\.\d+E-[1-9]\d*\z"), 0)
 
 
 def to_decimal(text: Column, kind: DecimalType) -> Column:

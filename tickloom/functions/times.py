@@ -5,6 +5,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROSECOND = timedelta(microseconds=1)
 MILLISECOND = timedelta(milliseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
@@ -19,7 +20,7 @@ MAX_EPOCH_MS = 253_402_300_799_999
 
 
 def micros(span: timedelta) -> int:
-    return span // timedelta(microseconds=1)
+    return span // MICROSECOND
 
 
 def interval(span: timedelta) -> str:
@@ -89,3 +90,13 @@ def in_range(timestamp: str, start: datetime | None, end: datetime | None) -> Co
     if end is not None:
         inside &= F.col(timestamp) < instant(end)
     return inside
+
+
+def on_days_of(date: str, start: datetime | None, end: datetime | None) -> Column:
+    """Whether a UTC date has a part in ``[start, end)``. On a partition column this spares whole folders."""
+    inside = F.lit(True)
+    if start is not None:
+        inside &= F.col(date) >= utc_date(instant(start))
+    if end is not None:
+        inside &= F.col(date) <= utc_date(instant(end - MICROSECOND))
+    return inside

@@ -14,30 +14,24 @@ from tickloom.operators.candles import CANDLE_KEY, CANDLE_SERIES
 from tickloom.operators.returns import with_returns
 from tickloom.sources.workspace import materialize
 
-# Keeps the test finite where neither side varies at all.
-_LEAST_NOISE = 1e-12
+# A return so many times the geometric mean of those around it, about five standard deviations, is a bad price.
+_OUTLIER = 10
+
+# Returns tend to carry on from one minute to the next, which can double the variance of their mean.
+_PERSISTENCE = 2
+
+# Keeps the tests finite where a price doesn't move at all.
+_LEAST_VARIANCE = 1e-14
 
 
 def regimes(closing: DataFrame, span: int, threshold: float) -> DataFrame:
     """One row for each stretch of a symbol's closes between two changes; together they cover all closes.
 
-    ``span`` candles on either side are compared, and no stretch is shorter unless it is the only one.
-    Without a change the ``change_score`` is roughly chi-squared with two degrees of freedom. It and
-    ``change_kind`` describe how a stretch began, and are null for a symbol's first.
+    ``span`` candles on either side are compared, and two changes are at least so many apart. Without a change
+    the ``change_score`` is at most chi-squared with two degrees of freedom. It and ``change_kind`` describe
+    how a stretch began, and are null for a symbol's first.
     """
-    returns = with_returns(closing, log_return=0)
-    steps = [partial(step, span=span) for step in (_moments, _evidence, _peaks)]
-    tested = CANDLE_SERIES.rolling(returns, *steps, before=2 * span, after=2 * span)
-    is_change = F.col("is_peak") & (F.col("score") >= threshold)
-    marked = materialize(
-        tested.select(
-            *CANDLE_KEY,
-            "close_price",
-            "log_return",
-            F.when(is_change, F.col("score")).alias("change_score"),
-            F.when(is_change, F.col("mostly_drift")).alias("mostly_drift"),
-        )
-    )
+    marked = materialize(_marked_changes(closing, span, threshold))
     begins = F.col("change_score").isNotNull().cast("long")
     counted = CANDLE_SERIES.running(marked, earlier_changes=(F.sum, begins))
     regime_no = F.coalesce("earlier_changes", F.lit(0)) + begins + 1
@@ -48,46 +42,60 @@ def regimes(closing: DataFrame, span: int, threshold: float) -> DataFrame:
         F.count("*").alias("candle_count"),
         F.min_by("close_price", "window_start").alias("first_close"),
         F.max_by("close_price", "window_start").alias("last_close"),
-        F.avg("log_return").alias("drift"),
-        F.stddev_pop("log_return").alias("volatility"),
+        F.avg("sound_return").alias("drift"),
+        F.stddev_pop("sound_return").alias("volatility"),
         F.max("change_score").alias("change_score"),
         F.when(mostly_drift, "drift").when(~mostly_drift, "volatility").alias("change_kind"),
     )
 
 
-def _moments(window: WindowSpec, span: int) -> dict[str, Column]:
-    """Moments of the returns that end with each row.
+def _marked_changes(closing: DataFrame, span: int, threshold: float) -> DataFrame:
+    steps = [partial(step, span=span) for step in (_sound_returns, _moments, _sides)]
+    steps += [lambda _: _evidence(), partial(_peaks, span=span)]
+    tested = CANDLE_SERIES.rolling(with_returns(closing, log_return=0), *steps, before=3 * span, after=3 * span)
+    is_change = F.col("is_peak") & (F.col("score") >= threshold)
+    return tested.select(
+        *CANDLE_KEY,
+        "close_price",
+        "sound_return",
+        F.when(is_change, F.col("score")).alias("change_score"),
+        F.when(is_change, F.col("drift_score") > F.col("volatility_score")).alias("mostly_drift"),
+    )
 
-    Square roots bring heavy-tailed returns close to normal, so that one bad price isn't taken for a regime.
-    """
+
+def _sound_returns(window: WindowSpec, span: int) -> dict[str, Column]:
+    """The returns without outliers, so that one bad price isn't taken for a regime."""
+    size = F.abs("log_return")
+    usual = F.exp(F.avg(F.log(size)).over(window.rowsBetween(-span, span)))
+    return {"sound_return": F.when(size > _OUTLIER * usual, None).otherwise(F.col("log_return"))}
+
+
+def _moments(window: WindowSpec, span: int) -> dict[str, Column]:
+    """The moments of the ``span`` rows that end with each one, unless most of them lack a return."""
     frame = window.rowsBetween(1 - span, 0)
-    root = F.sqrt(F.abs("log_return"))
-    moments = F.struct(
-        F.count("log_return").over(frame).alias("count"),
-        F.avg(root).over(frame).alias("size"),
-        F.avg(F.signum("log_return") * root).over(frame).alias("direction"),
-        F.avg(F.abs("log_return")).over(frame).alias("square"),
-    )
-    return {"moments": F.when(F.row_number().over(window) >= span, moments)}
+    count, mean, variance = (measure("sound_return").over(frame) for measure in (F.count, F.avg, F.var_samp))
+    moments = F.struct(count.alias("count"), mean.alias("mean"), (variance + _LEAST_VARIANCE).alias("variance"))
+    return {"moments": F.when(count >= max(span // 2, 2), moments)}
 
 
-def _evidence(window: WindowSpec, span: int) -> dict[str, Column]:
-    """Welch's squared t statistics for the direction and the size of returns, before a row against from it on."""
-    before, after = F.lag("moments").over(window), F.lead("moments", span - 1).over(window)
+def _sides(window: WindowSpec, span: int) -> dict[str, Column]:
+    return {"before": F.lag("moments").over(window), "after": F.lead("moments", span - 1).over(window)}
 
-    def squared_t(mean: str) -> Column:
-        noise = sum((side["square"] - side[mean] ** 2) / (side["count"] - 1) for side in (before, after))
-        return (after[mean] - before[mean]) ** 2 / F.greatest(noise, F.lit(_LEAST_NOISE))
 
-    fewest = max(span // 2, 2)
-    enough = (before["count"] >= fewest) & (after["count"] >= fewest)
-    drift, volatility = squared_t("direction"), squared_t("size")
+def _evidence() -> dict[str, Column]:
+    """Welch's test of the means and Bartlett's test of the variances, both as squared normal deviates."""
+    sides = F.col("before"), F.col("after")
+    freedom = sum(side["count"] - 1 for side in sides)
+    noise = _PERSISTENCE * sum(side["variance"] / side["count"] for side in sides)
+    squared_t = (F.col("after.mean") - F.col("before.mean")) ** 2 / noise
+    pooled = sum((side["count"] - 1) * side["variance"] for side in sides) / freedom
     return {
-        "score": F.when(enough, drift + volatility).otherwise(0.0),
-        "mostly_drift": F.when(enough, drift > volatility),
+        "drift_score": (freedom - 0.5) * F.log1p(squared_t / freedom),
+        "volatility_score": sum((side["count"] - 1) * F.log(pooled / side["variance"]) for side in sides),
     }
 
 
 def _peaks(window: WindowSpec, span: int) -> dict[str, Column]:
-    earlier, later = (F.max("score").over(window.rowsBetween(*frame)) for frame in ((1 - span, -1), (0, span - 1)))
-    return {"is_peak": (F.col("score") > earlier) & (F.col("score") >= later)}
+    score = F.coalesce(F.col("drift_score") + F.col("volatility_score"), F.lit(0.0))
+    earlier, later = (F.max(score).over(window.rowsBetween(*frame)) for frame in ((1 - span, -1), (0, span - 1)))
+    return {"score": score, "is_peak": (score > earlier) & (score >= later)}

@@ -3,11 +3,11 @@
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import MINUTE, instant
+from tickloom.models.linear import fitted_sum
 from tickloom.operators.returns import with_returns
 from tickloom.sources.workspace import materialize
 
@@ -44,8 +44,4 @@ def _fit(training: DataFrame) -> Column:
     features = [name for name, needed in zip(_FEATURES, _EXAMPLES_FOR_FEATURE) if examples >= needed]
     if not features or rises in (0, examples):
         return _ASSUMED_MOMENTUM * F.col("last_move")
-    labelled = training.select(
-        array_to_vector(F.array(*features)).alias("features"), F.col("went_up").cast("double").alias("label")
-    )
-    model = LogisticRegression(regParam=1 / examples).fit(labelled)
-    return sum((float(weight) * F.col(name) for name, weight in zip(features, model.coefficients)), F.lit(model.intercept))
+    return fitted_sum(LogisticRegression(regParam=1 / examples), training, features, "went_up")

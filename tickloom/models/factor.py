@@ -70,7 +70,8 @@ def factor_loadings(returns: DataFrame, min_returns: int) -> DataFrame:
 
 
 def _loadings(state: DataFrame, loading: Column, share: float) -> DataFrame:
-    return state.select("symbol", "return_count", loading.alias("loading"), F.lit(float(share)).alias("explained_share"))
+    explained_share = F.lit(float(share)).alias("explained_share")
+    return state.select("symbol", "return_count", loading.alias("loading"), explained_share)
 
 
 def _first_vectors() -> Column:

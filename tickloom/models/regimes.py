@@ -26,8 +26,8 @@ def cluster_regimes(returns: DataFrame) -> DataFrame:
     rows = materialize(_quarter_hours(returns))
     scaled = _standardized(rows)
     centres = _centres(rows, scaled)
-    distances = [sum((axis - float(at)) ** 2 for axis, at in zip(scaled, centre)) for centre in centres]
-    return rows.withColumn("regime", (F.array_position(F.array(distances), F.array_min(F.array(distances))) - 1).cast("int"))
+    distances = F.array([sum((axis - float(at)) ** 2 for axis, at in zip(scaled, centre)) for centre in centres])
+    return rows.withColumn("regime", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
 
 def _quarter_hours(returns: DataFrame) -> DataFrame:
@@ -57,7 +57,8 @@ def _centres(rows: DataFrame, scaled: list[Column]) -> np.ndarray:
     cells, weights, means = map(np.array, zip(*sorted(grid)))
     groups = (cells > 0) @ [2, 1]
     for _ in range(_MAX_ITERATIONS):
-        centres = np.array([np.average(means[groups == g], axis=0, weights=weights[groups == g]) for g in np.unique(groups)])
+        members = [groups == group for group in np.unique(groups)]
+        centres = np.array([np.average(means[chosen], axis=0, weights=weights[chosen]) for chosen in members])
         nearest = ((means[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
         if (nearest == groups).all():
             break

@@ -6,12 +6,12 @@ the short horizons follow the current regime, the long one knows the symbol's us
 
 from datetime import datetime
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, HOUR, MINUTE, instant, micros, period_start, shifted
+from tickloom.models.linear import fitted_sum
 from tickloom.operators.returns import sum_of_squares
 from tickloom.operators.series import Series
 from tickloom.sources.workspace import materialize
@@ -59,6 +59,4 @@ def _fit(training: DataFrame) -> Column:
     examples, spread = training.agg(F.count("*"), F.max("level") - F.min("level")).first()
     if examples < _MIN_EXAMPLES or not spread:
         return sum(F.col(name) for name in _HORIZONS) / len(_HORIZONS)
-    labelled = training.select(array_to_vector(F.array(*_HORIZONS)).alias("features"), F.col("level").alias("label"))
-    model = LinearRegression(solver="normal", regParam=1 / examples).fit(labelled)
-    return sum((float(weight) * F.col(name) for name, weight in zip(_HORIZONS, model.coefficients)), F.lit(model.intercept))
+    return fitted_sum(LinearRegression(solver="normal", regParam=1 / examples), training, list(_HORIZONS), "level")

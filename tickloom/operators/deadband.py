@@ -62,7 +62,8 @@ def _last_kept(prices: np.ndarray, slice_ends: np.ndarray, tolerance: float) ->
     stretches = [(1, prices, prices)]
     while 2 * stretches[-1][0] <= (slice_ends - own).max():
         length, low, high = stretches[-1]
-        stretches.append((2 * length, np.minimum(low[:-length], low[length:]), np.maximum(high[:-length], high[length:])))
+        lower, higher = np.minimum(low[:-length], low[length:]), np.maximum(high[:-length], high[length:])
+        stretches.append((2 * length, lower, higher))
     following = own + 1
     for length, low, high in reversed(stretches):
         at = np.minimum(following, len(low) - 1)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.prices import is_usable
 from tickloom.operators.candles import CANDLE_KEY, CANDLE_SERIES
+from tickloom.sources.workspace import materialize
 
 
 def moving_average_bands(closing: DataFrame, length: int, deviations: float) -> DataFrame:
@@ -55,32 +56,33 @@ def _smoothed(rows: DataFrame, warm_up: int, **averages: tuple[Column, float]) -
 def trend_lines(closing: DataFrame, fast: int, slow: int, signal: int) -> DataFrame:
     """Two exponential averages of the closes, their difference (MACD), and the average of that difference.
 
-    An exponential average of another is a fixed blend of the two plain averages with the same spans. The
-    signal line therefore follows from a third average of the closes, and one pass yields everything.
+    An exponential average of another is a fixed blend of the two plain averages with the same spans, unless
+    those are equal. The signal line then follows from a third average of the closes, and one pass yields all.
     """
-    if min(fast, slow, signal) < 2 or len({fast, slow, signal}) < 3:
-        raise ValueError("the three spans must differ from each other and be at least 2")
+    if min(fast, slow, signal) < 2:
+        raise ValueError("a span must be at least 2")
     spans = {"fast": fast, "slow": slow, "base": signal}
-    averages = {name: (F.col("close_price"), 1 - 2 / (span + 1)) for name, span in spans.items()}
+    decays = {name: 1 - 2 / (span + 1) for name, span in spans.items()}
+    averaged = _smoothed(_with_history(closing, 1), 1, **{name: (F.col("close_price"), decays[name]) for name in spans})
+    macd = F.col("fast") - F.col("slow")
 
     def smoothed_lead_over_base(name: str) -> Column:
         return (F.col(name) - F.col("base")) * ((spans[name] - 1) / (spans[name] - signal))
 
-    return _smoothed(_with_history(closing, 1), 1, **averages).select(
-        *CANDLE_KEY,
-        F.col("fast").alias(f"ema_{fast}"),
-        F.col("slow").alias(f"ema_{slow}"),
-        (F.col("fast") - F.col("slow")).alias("macd"),
-        (smoothed_lead_over_base("fast") - smoothed_lead_over_base("slow")).alias("signal_line"),
-    )
+    if signal in (fast, slow):
+        lines = _smoothed(materialize(averaged), 1, signal_line=(macd, decays["base"]))
+    else:
+        lines = averaged.withColumn("signal_line", smoothed_lead_over_base("fast") - smoothed_lead_over_base("slow"))
+    averages = [F.col(name).alias(f"ema_{spans[name]}") for name in ("fast", "slow")]
+    return lines.select(*CANDLE_KEY, *averages, macd.alias("macd"), "signal_line")
 
 
 def relative_strength(closing: DataFrame, length: int) -> DataFrame:
     """Wilder's relative strength index: the smoothed rises as a percentage of all smoothed movement."""
     change = F.col("close_price") - F.col("previous_close")
     changes = _with_history(closing, length + 1).where("position > 1").withColumn("position", F.col("position") - 1)
-    decay, zero = 1 - 1 / length, F.lit(0.0)
-    smoothed = _smoothed(changes, length, gain=(F.greatest(change, zero), decay), loss=(F.greatest(-change, zero), decay))
+    gain, loss = F.greatest(change, F.lit(0.0)), F.greatest(-change, F.lit(0.0))
+    smoothed = _smoothed(changes, length, gain=(gain, 1 - 1 / length), loss=(loss, 1 - 1 / length))
     movement = F.col("gain") + F.col("loss")
     rsi = F.when(movement > 0, 100 * (F.col("gain") / movement)).otherwise(50.0)
     return smoothed.where(F.col("position") >= length).select(*CANDLE_KEY, "close_price", rsi.alias("rsi"))

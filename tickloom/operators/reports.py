@@ -1,24 +1,21 @@
 """Standing reports and the series behind dashboards."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.functions.times import MINUTE, QUARTER_HOUR, in_range, period_start
+from tickloom.functions.times import MINUTE, QUARTER_HOUR, period_start
 from tickloom.operators.candles import current_candles
 from tickloom.operators.series import Series
 
 _COPIES_PER_ROW = 1024
 
 
-def select_range(
-    rows: DataFrame, time_column: str, symbol: str | None, start: datetime | None, end: datetime | None
-) -> DataFrame:
-    """Narrow rows to a symbol and to ``[start, end)``, each optional, with filters that reach the scan."""
-    in_time = rows.where(in_range(time_column, start, end))
-    return in_time if symbol is None else in_time.where(F.col("symbol") == symbol)
+def of_symbol(rows: DataFrame, symbol: str | None) -> DataFrame:
+    """The rows of exactly one symbol, or of all if there is none."""
+    return rows if symbol is None else rows.where(F.col("symbol") == symbol)
 
 
 def minute_averages(ticks: DataFrame) -> DataFrame:

@@ -158,9 +158,15 @@ class Series:
         """Copy the last rows of each slice to the slices that begin within ``count`` rows after them."""
         from_the_edge = Window.partitionBy(_SLICE, *self.keys).orderBy(*map(backwards, self.order))
         edges = sliced.withColumn("_depth", F.row_number().over(from_the_edge)).where(F.col("_depth") <= count)
-        following = Window.partitionBy(*self.keys).orderBy(*map(forwards, self.order)).rowsBetween(1, count)
-        reached = F.array_remove(F.array_distinct(F.collect_list(_SLICE).over(following)), F.col(_SLICE))
-        return edges.withColumn("_reached", reached).withColumn(_SLICE, F.explode("_reached")).select(sliced.columns)
+        row = F.struct(sliced.drop(_SLICE, *self.keys).columns)
+        packed = edges.groupBy(_SLICE, *self.keys).agg(F.collect_list(row).alias("_edge"))
+
+        in_turn = self._across_slices(forwards)
+        placed = packed.withColumn("_end", F.sum(F.size("_edge")).over(in_turn))
+        beginning = F.struct(_SLICE, (F.col("_end") - F.size("_edge")).alias("start"))
+        linked = placed.withColumn("_following", F.collect_list(beginning).over(in_turn.rowsBetween(1, count)))
+        reached = F.filter("_following", lambda later: later["start"] - F.col("_end") < count)[_SLICE]
+        return linked.withColumn(_SLICE, F.explode(reached)).select(_SLICE, *self.keys, F.inline("_edge"))
 
     def _in_context(
         self, sliced: DataFrame, contexts: list[DataFrame], *steps: WindowColumns, direction: Direction = F.asc

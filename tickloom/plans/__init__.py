@@ -1,7 +1,8 @@
-"""Ready-made jobs over a folder of input tables.
+"""Ready-made jobs over the input tables.
 
-Every job takes ``(spark, data_dir)`` plus keyword settings and returns a DataFrame. A job that writes
-takes ``output_dir``; without one it uses a new folder in the cluster's shared folder.
+Every job takes ``(spark, inputs)`` plus keyword settings and returns a DataFrame. ``inputs`` is the folder that
+holds the tables, or says where each one is. A job that writes takes ``output_dir``; without one it uses a new
+folder in the cluster's shared folder.
 
 Each ``*_sql`` module restates the results of its neighbour as plain DuckDB SQL, for the tests.
 """

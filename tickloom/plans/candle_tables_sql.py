@@ -4,9 +4,10 @@ from tickloom.plans.common_sql import ARCHIVE, CANDLE_COLUMNS, CANDLES, TICKS, c
 
 TICK_CANDLES = f"WITH {TICKS} {candles_of('ticks')}"
 
-FINITE_TICK_CANDLES = f"""
+STORABLE_TICK_CANDLES = f"""
 SELECT * FROM ({TICK_CANDLES})
-WHERE isfinite(open_price) AND isfinite(high_price) AND isfinite(low_price) AND isfinite(close_price)"""
+WHERE isfinite(open_price) AND isfinite(high_price) AND isfinite(low_price) AND isfinite(close_price)
+  AND (window_end < TIMESTAMP '1582-10-05' OR window_start >= TIMESTAMP '1582-10-15')"""
 
 ARCHIVE_CANDLES = f"WITH {ARCHIVE} {candles_of('archive_ticks')}"
 
@@ -48,13 +49,15 @@ WITH {CANDLES},
 checked AS (
     SELECT *, isfinite(open_price) AND isfinite(high_price) AND isfinite(low_price) AND isfinite(close_price) AS finite
     FROM log)
-SELECT {CANDLE_COLUMNS}, 'unaligned' AS broken_rule FROM checked WHERE window_start <> date_trunc('minute', window_start)
+SELECT {CANDLE_COLUMNS}, 'unaligned' AS broken_rule FROM checked
+WHERE window_start <> date_trunc('minute', window_start)
 UNION ALL SELECT {CANDLE_COLUMNS}, 'wrong_width' FROM checked WHERE window_start <> window_end - INTERVAL 1 MINUTE
 UNION ALL SELECT {CANDLE_COLUMNS}, 'bad_count' FROM checked WHERE trade_count < 1
 UNION ALL SELECT {CANDLE_COLUMNS}, 'bad_price' FROM checked
           WHERE NOT finite OR least(open_price, high_price, low_price, close_price) <= 0
 UNION ALL SELECT {CANDLE_COLUMNS}, 'bad_range' FROM checked
-          WHERE finite AND (least(open_price, close_price) < low_price OR greatest(open_price, close_price) > high_price)"""
+          WHERE finite AND (least(open_price, close_price) < low_price
+                            OR greatest(open_price, close_price) > high_price)"""
 
 CANDLE_ROLLUPS = f"""
 WITH {CANDLES}

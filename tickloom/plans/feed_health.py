@@ -12,7 +12,7 @@ from tickloom.operators.lateness import fast_clocks, late_ticks, losses_by_limit
 from tickloom.operators.points import price_points
 from tickloom.operators.ticks import message_ticks
 from tickloom.sources import parquet
-from tickloom.sources.datasets import CANDLE_LOG, STORED_TICKS, TICK_MESSAGES
+from tickloom.sources.datasets import CANDLE_LOG, STORED_TICKS, TICK_MESSAGES, Inputs
 from tickloom.sources.workspace import output_folder
 from tickloom.streaming.event_time import LATENESS
 
@@ -20,73 +20,73 @@ TRIAL_LIMITS = (0 * SECOND, 30 * SECOND, LATENESS, 5 * MINUTE, 15 * MINUTE, HOUR
 
 
 def late_tick_audit(
-    spark: SparkSession, data_dir: str, *, cadence: timedelta = MINUTE, lateness: timedelta = LATENESS
+    spark: SparkSession, inputs: Inputs, *, cadence: timedelta = MINUTE, lateness: timedelta = LATENESS
 ) -> DataFrame:
     """List the ticks that a live candle stream with this cadence and lateness limit would have dropped."""
-    return late_ticks(message_ticks(TICK_MESSAGES.read(spark, data_dir)), cadence, lateness)
+    return late_ticks(message_ticks(TICK_MESSAGES.read(spark, inputs)), cadence, lateness)
 
 
 def lateness_limit_losses(
-    spark: SparkSession, data_dir: str, *, cadence: timedelta = MINUTE, limits: Sequence[timedelta] = TRIAL_LIMITS
+    spark: SparkSession, inputs: Inputs, *, cadence: timedelta = MINUTE, limits: Sequence[timedelta] = TRIAL_LIMITS
 ) -> DataFrame:
     """Count the ticks that a live candle stream would lose under each of several lateness limits."""
-    return losses_by_limit(message_ticks(TICK_MESSAGES.read(spark, data_dir)), cadence, limits)
+    return losses_by_limit(message_ticks(TICK_MESSAGES.read(spark, inputs)), cadence, limits)
 
 
 def fast_clock_audit(
-    spark: SparkSession, data_dir: str, *, cadence: timedelta = MINUTE, lateness: timedelta = LATENESS
+    spark: SparkSession, inputs: Inputs, *, cadence: timedelta = MINUTE, lateness: timedelta = LATENESS
 ) -> DataFrame:
     """Name the symbols whose producers' clocks run ahead, and count the punctual ticks that they made late."""
-    return fast_clocks(message_ticks(TICK_MESSAGES.read(spark, data_dir)), cadence, lateness)
+    return fast_clocks(message_ticks(TICK_MESSAGES.read(spark, inputs)), cadence, lateness)
 
 
-def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def offset_gap_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the offset ranges that are missing from each partition, as evidence of lost messages."""
-    return topic_audits.offset_gaps(TICK_MESSAGES.read(spark, data_dir))
+    return topic_audits.offset_gaps(TICK_MESSAGES.read(spark, inputs))
 
 
-def symbol_ordering_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def symbol_ordering_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show per symbol whether a consumer could trust the order of arrival for opens and closes."""
-    return topic_audits.symbol_ordering(TICK_MESSAGES.read(spark, data_dir))
+    return topic_audits.symbol_ordering(TICK_MESSAGES.read(spark, inputs))
 
 
-def arrival_order_candle_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrival_order_candle_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the candles that a consumer gets wrong if it opens and closes them in the order of arrival."""
-    return topic_audits.arrival_order_differences(TICK_MESSAGES.read(spark, data_dir))
+    return topic_audits.arrival_order_differences(TICK_MESSAGES.read(spark, inputs))
 
 
-def serving_table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def serving_table_freshness(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show per symbol how far the tick table and the candle table trail the topic."""
-    ticks = message_ticks(TICK_MESSAGES.read(spark, data_dir))
-    return serving_lag(ticks, STORED_TICKS.read(spark, data_dir), CANDLE_LOG.read(spark, data_dir))
+    ticks = message_ticks(TICK_MESSAGES.read(spark, inputs))
+    return serving_lag(ticks, STORED_TICKS.read(spark, inputs), CANDLE_LOG.read(spark, inputs))
 
 
-def approx_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_ingest_lag(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimate hourly percentiles of the delay from tick to broker, from which to choose a lateness limit."""
-    return topic_audits.ingest_lag(TICK_MESSAGES.read(spark, data_dir))
+    return topic_audits.ingest_lag(TICK_MESSAGES.read(spark, inputs))
 
 
-def approx_busiest_keys(spark: SparkSession, data_dir: str, *, share: float = 0.05) -> DataFrame:
+def approx_busiest_keys(spark: SparkSession, inputs: Inputs, *, share: float = 0.05) -> DataFrame:
     """Find the keys that dominate each partition, in order to plan a more even partitioning."""
-    return topic_audits.busiest_keys(TICK_MESSAGES.read(spark, data_dir), share)
+    return topic_audits.busiest_keys(TICK_MESSAGES.read(spark, inputs), share)
 
 
-def approx_distinct_ticks(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def approx_distinct_ticks(spark: SparkSession, inputs: Inputs, *, output_dir: str | None = None) -> DataFrame:
     """Store a small summary per hour, and estimate active symbols and distinct ticks from the summaries."""
-    summaries = activity.hourly_summaries(STORED_TICKS.read(spark, data_dir))
+    summaries = activity.hourly_summaries(STORED_TICKS.read(spark, inputs))
     return activity.estimate_activity(parquet.store(summaries, f"{output_folder(spark, output_dir)}/hourly_summaries"))
 
 
-def feed_outages(spark: SparkSession, data_dir: str, *, silence: timedelta = 3 * MINUTE) -> DataFrame:
+def feed_outages(spark: SparkSession, inputs: Inputs, *, silence: timedelta = 3 * MINUTE) -> DataFrame:
     """List the periods in which a symbol's feed fell silent, and whether other feeds kept running."""
-    return tick_quality.outages(STORED_TICKS.read(spark, data_dir), silence)
+    return tick_quality.outages(STORED_TICKS.read(spark, inputs), silence)
 
 
-def frozen_price_runs(spark: SparkSession, data_dir: str, *, min_points: int = 10) -> DataFrame:
+def frozen_price_runs(spark: SparkSession, inputs: Inputs, *, min_points: int = 10) -> DataFrame:
     """Find the stretches in which a feed kept reporting one price, the sign of a stale source."""
-    return tick_quality.frozen_runs(price_points(STORED_TICKS.read(spark, data_dir)), min_points)
+    return tick_quality.frozen_runs(price_points(STORED_TICKS.read(spark, inputs)), min_points)
 
 
-def price_spikes(spark: SparkSession, data_dir: str, *, neighbours: int = 5, tolerance: float = 0.02) -> DataFrame:
+def price_spikes(spark: SparkSession, inputs: Inputs, *, neighbours: int = 5, tolerance: float = 0.02) -> DataFrame:
     """Flag isolated prices, far from their neighbours' median, that would distort a candle's high or low."""
-    return tick_quality.spikes(price_points(STORED_TICKS.read(spark, data_dir)), neighbours, tolerance)
+    return tick_quality.spikes(price_points(STORED_TICKS.read(spark, inputs)), neighbours, tolerance)

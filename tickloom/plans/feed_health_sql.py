@@ -66,7 +66,8 @@ WITH {TOPIC}
 SELECT symbol, count(*) AS tick_count, count(DISTINCT msg_partition) AS partition_count,
        count(*) FILTER (msg_key IS DISTINCT FROM encode(symbol)) AS wrong_keys,
        count(*) FILTER (event_time < newest) AS out_of_order
-FROM (SELECT *, max(event_time) OVER (PARTITION BY symbol, msg_partition ORDER BY msg_offset) AS newest FROM topic_ticks)
+FROM (SELECT *, max(event_time) OVER (PARTITION BY symbol, msg_partition ORDER BY msg_offset) AS newest
+      FROM topic_ticks)
 GROUP BY symbol"""
 
 FEED_OUTAGES = f"""

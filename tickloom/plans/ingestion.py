@@ -10,31 +10,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, MINUTE, instant, period_number
-from tickloom.operators.candle_upkeep import recompute_short_candles
 from tickloom.schemas import CANDLE_TABLE, LOADED_TICK_TABLE
 from tickloom.sources.archives import Archive
-from tickloom.sources.datasets import QUOTE_RESPONSES, STORED_TICKS, TICK_MESSAGES
+from tickloom.sources.datasets import QUOTE_RESPONSES, STORED_TICKS, TICK_MESSAGES, Inputs
 from tickloom.sources.replay import Replay
 from tickloom.sources.tables import ParquetTable
 from tickloom.sources.topics import FolderTopic, start_offsets
-from tickloom.sources.workspace import materialize, output_folder
-from tickloom.streaming import candles, verification
+from tickloom.sources.workspace import output_folder
+from tickloom.streaming import verification
+from tickloom.streaming.candles import REVISION_LOG
 from tickloom.streaming.event_time import LATENESS
 from tickloom.streaming.ingest import IngestJob
 from tickloom.streaming.publish import PublishJob
+from tickloom.streaming.repair import repair_candles
 
 
-def _captured_topic(data_dir: str) -> FolderTopic:
-    return FolderTopic(TICK_MESSAGES.path(data_dir))
+def _captured_topic(spark: SparkSession, inputs: Inputs) -> FolderTopic:
+    return FolderTopic(TICK_MESSAGES.path(spark, inputs))
 
 
-def _day_by_day(spark: SparkSession, data_dir: str, folder: str) -> Replay:
-    return Replay(TICK_MESSAGES.read(spark, data_dir), period_number("broker_time", DAY), f"{folder}/topic")
+def _day_by_day(spark: SparkSession, inputs: Inputs, folder: str) -> Replay:
+    return Replay(TICK_MESSAGES.read(spark, inputs), period_number("broker_time", DAY), f"{folder}/topic")
 
 
 def stream_ingest_job(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     *,
     width: timedelta = MINUTE,
     lateness: timedelta = LATENESS,
@@ -42,14 +43,14 @@ def stream_ingest_job(
 ) -> DataFrame:
     """Feed the raw archive, the clean archive and the candle table from the topic, and return the candles."""
     folder = output_folder(spark, output_dir)
-    job = IngestJob.in_folder(spark, _captured_topic(data_dir), folder, candle_width=width, lateness=lateness)
+    job = IngestJob.in_folder(spark, _captured_topic(spark, inputs), folder, candle_width=width, lateness=lateness)
     job.catch_up()
     return job.candle_table.read()
 
 
 def stream_ingest_restart(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     *,
     stop_at: datetime = datetime(2024, 3, 1, 0, 0, 30),
     output_dir: str | None = None,
@@ -57,105 +58,99 @@ def stream_ingest_restart(
     """Rehearse a restart: stop the ingest job at a broker time, resume it, and compare its outputs by minute."""
     folder = output_folder(spark, output_dir)
     after_stop = F.col("broker_time") >= instant(stop_at)
-    replay = Replay(TICK_MESSAGES.read(spark, data_dir), after_stop, f"{folder}/topic")
+    replay = Replay(TICK_MESSAGES.read(spark, inputs), after_stop, f"{folder}/topic")
     job = IngestJob.in_folder(spark, replay.topic, folder)
     replay.feed(job.catch_up)
     return verification.minute_ledger(job)
 
 
-def stream_raw_archive(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_raw_archive(spark: SparkSession, inputs: Inputs, *, output_dir: str | None = None) -> DataFrame:
     """Archive every payload as text, valid or not, so that all else can be rebuilt from it."""
     folder = output_folder(spark, output_dir)
     archive = Archive.raw(f"{folder}/raw")
-    IngestJob(spark, _captured_topic(data_dir), f"{folder}/checkpoints", raw_archive=archive).catch_up()
+    IngestJob(spark, _captured_topic(spark, inputs), f"{folder}/checkpoints", raw_archive=archive).catch_up()
     return archive.read(spark)
 
 
-def stream_clean_archive(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_clean_archive(spark: SparkSession, inputs: Inputs, *, output_dir: str | None = None) -> DataFrame:
     """Archive every tick in typed form, divided by its UTC day."""
     folder = output_folder(spark, output_dir)
     archive = Archive.clean(f"{folder}/clean")
-    IngestJob(spark, _captured_topic(data_dir), f"{folder}/checkpoints", clean_archive=archive).catch_up()
+    IngestJob(spark, _captured_topic(spark, inputs), f"{folder}/checkpoints", clean_archive=archive).catch_up()
     return archive.read(spark)
 
 
 def stream_candle_upserts(
-    spark: SparkSession, data_dir: str, *, lateness: timedelta = LATENESS, output_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, *, lateness: timedelta = LATENESS, output_dir: str | None = None
 ) -> DataFrame:
     """Replay the topic one broker day at a time into a table with one current row per candle."""
     folder = output_folder(spark, output_dir)
     table = ParquetTable(spark, f"{folder}/candles", CANDLE_TABLE)
-    replay = _day_by_day(spark, data_dir, folder)
-    output = candles.candle_upserts(replay.topic.stream(spark), table, f"{folder}/checkpoint", lateness=lateness)
-    replay.feed(output.catch_up)
+    replay = _day_by_day(spark, inputs, folder)
+    replay.feed(IngestJob(spark, replay.topic, f"{folder}/checkpoints", candle_table=table, lateness=lateness).catch_up)
     return table.read()
 
 
 def stream_candle_revisions(
-    spark: SparkSession, data_dir: str, *, lateness: timedelta = LATENESS, output_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, *, lateness: timedelta = LATENESS, output_dir: str | None = None
 ) -> DataFrame:
     """Replay the topic one broker day at a time into a log that keeps every revision of every candle."""
     folder = output_folder(spark, output_dir)
-    log = ParquetTable(spark, f"{folder}/candle_revisions", candles.REVISION_LOG)
-    replay = _day_by_day(spark, data_dir, folder)
-    output = candles.candle_revisions(replay.topic.stream(spark), log, f"{folder}/checkpoint", lateness=lateness)
-    replay.feed(output.catch_up)
+    log = ParquetTable(spark, f"{folder}/candle_revisions", REVISION_LOG)
+    replay = _day_by_day(spark, inputs, folder)
+    replay.feed(IngestJob(spark, replay.topic, f"{folder}/checkpoints", revision_log=log, lateness=lateness).catch_up)
     return log.read()
 
 
 def repair_late_candles(
-    spark: SparkSession, data_dir: str, *, lateness: timedelta = LATENESS, output_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, *, lateness: timedelta = LATENESS, output_dir: str | None = None
 ) -> DataFrame:
     """Replay the topic day by day, then mend from the clean archive the candles that missed late ticks."""
     folder = output_folder(spark, output_dir)
-    replay = _day_by_day(spark, data_dir, folder)
+    replay = _day_by_day(spark, inputs, folder)
     job = IngestJob.in_folder(spark, replay.topic, folder, raw_archive=None, lateness=lateness)
     replay.feed(job.catch_up)
-    repaired = materialize(recompute_short_candles(job.clean_archive.read(spark), job.candle_table.read()))
-    job.candle_table.upsert(repaired)
-    return repaired
+    return repair_candles(spark, job.clean_archive, job.candle_table)
 
 
-def load_tick_table(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def load_tick_table(spark: SparkSession, inputs: Inputs, *, output_dir: str | None = None) -> DataFrame:
     """Stream the topic's ticks into a serving table that begins with the stored ticks."""
     folder = output_folder(spark, output_dir)
     table = ParquetTable(spark, f"{folder}/ticks", LOADED_TICK_TABLE)
     if not table.exists():
-        table.append(STORED_TICKS.read(spark, data_dir).withColumns(dict.fromkeys(table.spec.key, F.lit(None))))
-    IngestJob(spark, _captured_topic(data_dir), f"{folder}/checkpoints", tick_table=table).catch_up()
+        table.append(STORED_TICKS.read(spark, inputs).withColumns(dict.fromkeys(table.spec.key, F.lit(None))))
+    IngestJob(spark, _captured_topic(spark, inputs), f"{folder}/checkpoints", tick_table=table).catch_up()
     return table.read()
 
 
 def stream_from_latest_offsets(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     *,
     subscribed_at: datetime = datetime(2024, 2, 29, 12),
     output_dir: str | None = None,
 ) -> DataFrame:
     """Archive the topic from the offsets that were the latest at a given moment, and report each partition."""
-    topic = _captured_topic(data_dir)
+    topic = _captured_topic(spark, inputs)
     job = IngestJob.in_folder(spark, topic, output_folder(spark, output_dir), candle_table=None, start=subscribed_at)
     job.catch_up()
     return verification.partition_progress(job, start_offsets(topic.read(spark), subscribed_at))
 
 
-def ingest_balance_check(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def ingest_balance_check(spark: SparkSession, inputs: Inputs, *, output_dir: str | None = None) -> DataFrame:
     """Ingest the topic, measure the outputs, and fail unless they account for every message."""
     folder = output_folder(spark, output_dir)
     rejects = Archive.rejects(f"{folder}/rejects")
-    job = IngestJob.in_folder(spark, _captured_topic(data_dir), folder, reject_archive=rejects)
+    job = IngestJob.in_folder(spark, _captured_topic(spark, inputs), folder, reject_archive=rejects)
     job.catch_up()
-    measures = materialize(verification.measure_outputs(job))
-    verification.check_balance(dict(measures.collect()))
-    return measures
+    return verification.balance(spark, job.topic, job.raw_archive, job.clean_archive, rejects, job.candle_table)
 
 
-def quotes_to_candles(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def quotes_to_candles(spark: SparkSession, inputs: Inputs, *, output_dir: str | None = None) -> DataFrame:
     """Run the whole chain: publish captured quotes, ingest the topic, and return the candles."""
     folder = output_folder(spark, output_dir)
     topic = FolderTopic(f"{folder}/topic")
-    PublishJob.in_folder(QUOTE_RESPONSES.stream(spark, data_dir), topic, folder).catch_up()
+    PublishJob.in_folder(QUOTE_RESPONSES.stream(spark, inputs), topic, folder).catch_up()
     job = IngestJob.in_folder(spark, topic, folder)
     job.catch_up()
     return job.candle_table.read()

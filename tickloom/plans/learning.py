@@ -6,43 +6,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.models import anomalies, autoregression, change_points, direction, factor, regimes, volatility
 from tickloom.operators.returns import closes, minute_returns
-from tickloom.sources.datasets import CANDLE_LOG, STORED_TICKS
+from tickloom.sources.datasets import CANDLE_LOG, STORED_TICKS, Inputs
 
 TRAINING_END = datetime(2024, 2, 29)
 
 
 def fit_return_autoregression(
-    spark: SparkSession, data_dir: str, *, training_end: datetime = TRAINING_END, min_examples: int = 20
+    spark: SparkSession, inputs: Inputs, *, training_end: datetime = TRAINING_END, min_examples: int = 20
 ) -> DataFrame:
     """Fit per symbol how a minute's return depends on the one before, and test the fit on later data."""
-    return autoregression.fit_autoregression(closes(CANDLE_LOG.read(spark, data_dir)), training_end, min_examples)
+    return autoregression.fit_autoregression(closes(CANDLE_LOG.read(spark, inputs)), training_end, min_examples)
 
 
-def predict_next_direction(spark: SparkSession, data_dir: str, *, training_end: datetime = TRAINING_END) -> DataFrame:
+def predict_next_direction(spark: SparkSession, inputs: Inputs, *, training_end: datetime = TRAINING_END) -> DataFrame:
     """Give each later minute the probability that the next one closes up, beside what happened."""
-    return direction.predict_direction(closes(CANDLE_LOG.read(spark, data_dir)), training_end)
+    return direction.predict_direction(closes(CANDLE_LOG.read(spark, inputs)), training_end)
 
 
-def forecast_volatility(spark: SparkSession, data_dir: str, *, training_end: datetime = TRAINING_END) -> DataFrame:
+def forecast_volatility(spark: SparkSession, inputs: Inputs, *, training_end: datetime = TRAINING_END) -> DataFrame:
     """Forecast each later five minutes' volatility, beside what it turned out to be."""
-    return volatility.forecast_volatility(minute_returns(CANDLE_LOG.read(spark, data_dir)), training_end)
+    return volatility.forecast_volatility(minute_returns(CANDLE_LOG.read(spark, inputs)), training_end)
 
 
-def cluster_market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_market_regimes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Sort every symbol's quarter hours into four regimes by volatility and trend."""
-    return regimes.cluster_regimes(minute_returns(CANDLE_LOG.read(spark, data_dir)))
+    return regimes.cluster_regimes(minute_returns(CANDLE_LOG.read(spark, inputs)))
 
 
-def market_factor_loadings(spark: SparkSession, data_dir: str, *, min_returns: int = 20) -> DataFrame:
+def market_factor_loadings(spark: SparkSession, inputs: Inputs, *, min_returns: int = 20) -> DataFrame:
     """Find the common factor that explains most of all symbols' returns, and each symbol's weight in it."""
-    return factor.factor_loadings(minute_returns(CANDLE_LOG.read(spark, data_dir)), min_returns)
+    return factor.factor_loadings(minute_returns(CANDLE_LOG.read(spark, inputs)), min_returns)
 
 
-def score_tick_anomalies(spark: SparkSession, data_dir: str, *, threshold: float = 6.0) -> DataFrame:
+def score_tick_anomalies(spark: SparkSession, inputs: Inputs, *, threshold: float = 6.0) -> DataFrame:
     """Learn each feed's normal price steps and timing, and score every tick by how far it strays from them."""
-    return anomalies.score_ticks(STORED_TICKS.read(spark, data_dir), threshold)
+    return anomalies.score_ticks(STORED_TICKS.read(spark, inputs), threshold)
 
 
-def detect_regime_changes(spark: SparkSession, data_dir: str, *, span: int = 20, threshold: float = 16.0) -> DataFrame:
+def detect_regime_changes(spark: SparkSession, inputs: Inputs, *, span: int = 20, threshold: float = 16.0) -> DataFrame:
     """Split each symbol's history at the candles where its drift or its volatility changes."""
-    return change_points.regimes(closes(CANDLE_LOG.read(spark, data_dir)), span, threshold)
+    return change_points.regimes(closes(CANDLE_LOG.read(spark, inputs)), span, threshold)

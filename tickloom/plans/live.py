@@ -1,7 +1,8 @@
 """Tables that follow a stream.
 
 Each job catches up with its input and returns its table as read back. Run again with the same ``output_dir``,
-it resumes from its checkpoint and handles only the files that have appeared since.
+it resumes from its checkpoint and handles only the files that have appeared since. Given ``every``, it keeps
+running at that cadence until it is stopped.
 """
 
 from datetime import timedelta
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.functions.times import MINUTE
 from tickloom.schemas import CANDLE_TABLE, CANDLES, TICK_TABLE
 from tickloom.sources import parquet
-from tickloom.sources.datasets import CANDLE_LOG, QUOTE_RESPONSES, STORED_TICKS, TICK_MESSAGES
+from tickloom.sources.datasets import CANDLE_LOG, QUOTE_RESPONSES, STORED_TICKS, TICK_MESSAGES, Inputs
 from tickloom.sources.tables import ParquetTable
 from tickloom.sources.workspace import output_folder
 from tickloom.streaming import alerts, candles, monitoring, ticks
@@ -19,92 +20,121 @@ from tickloom.streaming.event_time import LATENESS
 
 
 def stream_closed_candles(
-    spark: SparkSession, data_dir: str, *, lateness: timedelta = LATENESS, output_dir: str | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    lateness: timedelta = LATENESS,
+    every: timedelta | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Publish each candle once, when it can no longer change, for readers that can't handle revisions."""
     folder = output_folder(spark, output_dir)
-    messages = TICK_MESSAGES.stream(spark, data_dir)
-    candles.closed_candles(messages, f"{folder}/closed_candles", f"{folder}/checkpoint", lateness=lateness).catch_up()
+    messages = TICK_MESSAGES.stream(spark, inputs)
+    candles.closed_candles(messages, f"{folder}/closed_candles", f"{folder}/checkpoint", lateness=lateness).run(every)
     return parquet.read(spark, CANDLES, f"{folder}/closed_candles").select(CANDLES.names)
 
 
-def stream_hourly_candles(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_hourly_candles(
+    spark: SparkSession, inputs: Inputs, *, every: timedelta | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Follow the candle log and keep hourly candles in which every revision replaces its predecessor."""
     folder = output_folder(spark, output_dir)
     minutes = ParquetTable(spark, f"{folder}/current_candles", CANDLE_TABLE)
     hours = ParquetTable(spark, f"{folder}/hourly_candles", candles.HOURLY_TABLE)
-    candles.hourly_candles(CANDLE_LOG.stream(spark, data_dir), minutes, hours, f"{folder}/checkpoint").catch_up()
+    candles.hourly_candles(CANDLE_LOG.stream(spark, inputs), minutes, hours, f"{folder}/checkpoint").run(every)
     return hours.read()
 
 
-def stream_dedupe_ticks(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_dedupe_ticks(
+    spark: SparkSession, inputs: Inputs, *, every: timedelta | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Keep a table of the topic's ticks without resent copies."""
     folder = output_folder(spark, output_dir)
     table = ParquetTable(spark, f"{folder}/distinct_ticks", TICK_TABLE)
-    ticks.distinct_ticks(TICK_MESSAGES.stream(spark, data_dir), table, f"{folder}/checkpoint").catch_up()
+    ticks.distinct_ticks(TICK_MESSAGES.stream(spark, inputs), table, f"{folder}/checkpoint").run(every)
     return table.read()
 
 
-def stream_latest_prices(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_latest_prices(
+    spark: SparkSession, inputs: Inputs, *, every: timedelta | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Keep a table of each symbol's latest price, which a late tick never sets back."""
     folder = output_folder(spark, output_dir)
     table = ParquetTable(spark, f"{folder}/latest_prices", ticks.LATEST_PRICE_TABLE)
-    ticks.latest_prices(TICK_MESSAGES.stream(spark, data_dir), table, f"{folder}/checkpoint").catch_up()
+    ticks.latest_prices(TICK_MESSAGES.stream(spark, inputs), table, f"{folder}/checkpoint").run(every)
     return table.read()
 
 
 def stream_sliding_stats(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     *,
     length: timedelta = 5 * MINUTE,
     step: timedelta = MINUTE,
     lateness: timedelta = LATENESS,
+    every: timedelta | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Follow the tick files and keep price statistics over overlapping windows."""
     folder = output_folder(spark, output_dir)
     table = ParquetTable(spark, f"{folder}/sliding_stats", ticks.SLIDING_STATS_TABLE)
-    stream = STORED_TICKS.stream(spark, data_dir)
-    ticks.sliding_stats(stream, table, f"{folder}/checkpoint", length, step, lateness).catch_up()
+    stream = STORED_TICKS.stream(spark, inputs)
+    ticks.sliding_stats(stream, table, f"{folder}/checkpoint", length, step, lateness).run(every)
     return table.read()
 
 
 def stream_feed_sessions(
-    spark: SparkSession, data_dir: str, *, pause: timedelta = MINUTE, output_dir: str | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    pause: timedelta = MINUTE,
+    every: timedelta | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Follow the tick files and keep each symbol's unbroken stretches of collection."""
     folder = output_folder(spark, output_dir)
     table = ParquetTable(spark, f"{folder}/sessions", ticks.SESSION_TABLE)
-    ticks.feed_sessions(STORED_TICKS.stream(spark, data_dir), table, f"{folder}/checkpoint", pause).catch_up()
+    ticks.feed_sessions(STORED_TICKS.stream(spark, inputs), table, f"{folder}/checkpoint", pause).run(every)
     return table.read()
 
 
 def stream_price_jump_alerts(
-    spark: SparkSession, data_dir: str, *, tolerance: float = 0.01, output_dir: str | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    tolerance: float = 0.01,
+    every: timedelta | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Raise an alert whenever a symbol's newest price jumps away from its previous one."""
     folder = output_folder(spark, output_dir)
     raised = ParquetTable(spark, f"{folder}/alerts", alerts.ALERT_TABLE)
     last_taken = ParquetTable(spark, f"{folder}/last_taken", alerts.LAST_TAKEN_TABLE)
-    messages = TICK_MESSAGES.stream(spark, data_dir)
-    alerts.price_jump_alerts(messages, raised, last_taken, f"{folder}/checkpoint", tolerance).catch_up()
+    messages = TICK_MESSAGES.stream(spark, inputs)
+    alerts.price_jump_alerts(messages, raised, last_taken, f"{folder}/checkpoint", tolerance).run(every)
     return raised.read()
 
 
 def stream_quote_deliveries(
-    spark: SparkSession, data_dir: str, *, longest_delay: timedelta = 5 * MINUTE, output_dir: str | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    longest_delay: timedelta = 5 * MINUTE,
+    every: timedelta | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Match captured quotes with the topic's messages to measure how long each took to reach the broker."""
     folder = output_folder(spark, output_dir)
-    streams = QUOTE_RESPONSES.stream(spark, data_dir), TICK_MESSAGES.stream(spark, data_dir)
-    monitoring.quote_deliveries(*streams, f"{folder}/deliveries", f"{folder}/checkpoint", longest_delay).catch_up()
+    streams = QUOTE_RESPONSES.stream(spark, inputs), TICK_MESSAGES.stream(spark, inputs)
+    monitoring.quote_deliveries(*streams, f"{folder}/deliveries", f"{folder}/checkpoint", longest_delay).run(every)
     return parquet.read(spark, monitoring.DELIVERIES, f"{folder}/deliveries")
 
 
-def stream_ingest_monitor(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_ingest_monitor(
+    spark: SparkSession, inputs: Inputs, *, every: timedelta | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Keep each partition's throughput and rejects per minute, so that dropped messages don't go unseen."""
     folder = output_folder(spark, output_dir)
     table = ParquetTable(spark, f"{folder}/traffic", monitoring.TRAFFIC_TABLE)
-    monitoring.ingest_monitor(TICK_MESSAGES.stream(spark, data_dir), table, f"{folder}/checkpoint").catch_up()
+    monitoring.ingest_monitor(TICK_MESSAGES.stream(spark, inputs), table, f"{folder}/checkpoint").run(every)
     return table.read()

@@ -11,85 +11,87 @@ from tickloom.operators.correlation import correlated_pairs
 from tickloom.operators.groups import connected_groups
 from tickloom.operators.points import price_points
 from tickloom.plans.reports import LEAD_SYMBOL
-from tickloom.sources.datasets import CANDLE_LOG, STORED_TICKS
+from tickloom.sources.datasets import CANDLE_LOG, STORED_TICKS, Inputs
 from tickloom.sources.workspace import materialize
 
 
-def ticker_24h(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticker_24h(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show each symbol's last price, and its range and change over the latest 24 hours of data."""
-    return price_stats.ticker(STORED_TICKS.read(spark, data_dir), DAY)
+    return price_stats.ticker(STORED_TICKS.read(spark, inputs), DAY)
 
 
-def daily_top_movers(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
+def daily_top_movers(spark: SparkSession, inputs: Inputs, *, count: int = 10) -> DataFrame:
     """Rank each day's biggest gainers and losers."""
-    return price_stats.top_movers(STORED_TICKS.read(spark, data_dir), count)
+    return price_stats.top_movers(STORED_TICKS.read(spark, inputs), count)
 
 
-def time_weighted_prices(spark: SparkSession, data_dir: str, *, longest_hold: timedelta = MINUTE) -> DataFrame:
+def time_weighted_prices(spark: SparkSession, inputs: Inputs, *, longest_hold: timedelta = MINUTE) -> DataFrame:
     """Average prices per hour by how long they held, which uneven polling and resent ticks can't bias."""
-    return price_stats.time_weighted(price_points(STORED_TICKS.read(spark, data_dir)), longest_hold)
+    return price_stats.time_weighted(price_points(STORED_TICKS.read(spark, inputs)), longest_hold)
 
 
-def trailing_tick_stats(spark: SparkSession, data_dir: str, *, span: timedelta = 5 * MINUTE) -> DataFrame:
+def trailing_tick_stats(spark: SparkSession, inputs: Inputs, *, span: timedelta = 5 * MINUTE) -> DataFrame:
     """Give every point the average, high and low of the span that leads up to it."""
-    return price_stats.trailing_stats(price_points(STORED_TICKS.read(spark, data_dir)), span)
+    return price_stats.trailing_stats(price_points(STORED_TICKS.read(spark, inputs)), span)
 
 
-def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def max_drawdown(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find each symbol's deepest fall from an earlier peak."""
-    return price_stats.max_drawdown(price_points(STORED_TICKS.read(spark, data_dir)))
+    return price_stats.max_drawdown(price_points(STORED_TICKS.read(spark, inputs)))
 
 
-def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_price_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimate each symbol's daily price quantiles, a range that spikes don't distort."""
-    return price_stats.daily_quantiles(STORED_TICKS.read(spark, data_dir))
+    return price_stats.daily_quantiles(STORED_TICKS.read(spark, inputs))
 
 
-def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def realized_volatility(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Measure each symbol's hourly volatility from its one-minute returns."""
-    return returns.realized_volatility(returns.minute_returns(CANDLE_LOG.read(spark, data_dir)))
+    return returns.realized_volatility(returns.minute_returns(CANDLE_LOG.read(spark, inputs)))
 
 
-def moving_average_bands(spark: SparkSession, data_dir: str, *, length: int = 20, deviations: float = 2.0) -> DataFrame:
+def moving_average_bands(
+    spark: SparkSession, inputs: Inputs, *, length: int = 20, deviations: float = 2.0
+) -> DataFrame:
     """Draw a moving average of every symbol's closes, with bands some standard deviations wide."""
-    return indicators.moving_average_bands(returns.closes(CANDLE_LOG.read(spark, data_dir)), length, deviations)
+    return indicators.moving_average_bands(returns.closes(CANDLE_LOG.read(spark, inputs)), length, deviations)
 
 
 def exponential_trend_lines(
-    spark: SparkSession, data_dir: str, *, fast: int = 12, slow: int = 26, signal: int = 9
+    spark: SparkSession, inputs: Inputs, *, fast: int = 12, slow: int = 26, signal: int = 9
 ) -> DataFrame:
     """Draw two exponential averages of every symbol's closes, their difference (MACD) and its signal line."""
-    return indicators.trend_lines(returns.closes(CANDLE_LOG.read(spark, data_dir)), fast, slow, signal)
+    return indicators.trend_lines(returns.closes(CANDLE_LOG.read(spark, inputs)), fast, slow, signal)
 
 
-def relative_strength_index(spark: SparkSession, data_dir: str, *, length: int = 14) -> DataFrame:
+def relative_strength_index(spark: SparkSession, inputs: Inputs, *, length: int = 14) -> DataFrame:
     """Compute every symbol's relative strength index."""
-    return indicators.relative_strength(returns.closes(CANDLE_LOG.read(spark, data_dir)), length)
+    return indicators.relative_strength(returns.closes(CANDLE_LOG.read(spark, inputs)), length)
 
 
-def average_true_range(spark: SparkSession, data_dir: str, *, length: int = 14) -> DataFrame:
+def average_true_range(spark: SparkSession, inputs: Inputs, *, length: int = 14) -> DataFrame:
     """Compute every symbol's smoothed trading range from its highs, lows and closes."""
-    return indicators.average_true_range(current_candles(CANDLE_LOG.read(spark, data_dir)), length)
+    return indicators.average_true_range(current_candles(CANDLE_LOG.read(spark, inputs)), length)
 
 
 def beta_to_lead_symbol(
-    spark: SparkSession, data_dir: str, *, lead_symbol: str = LEAD_SYMBOL, min_minutes: int = 10
+    spark: SparkSession, inputs: Inputs, *, lead_symbol: str = LEAD_SYMBOL, min_minutes: int = 10
 ) -> DataFrame:
     """Measure per day how strongly each symbol follows the lead symbol."""
-    return returns.daily_beta(returns.minute_returns(CANDLE_LOG.read(spark, data_dir)), lead_symbol, min_minutes)
+    return returns.daily_beta(returns.minute_returns(CANDLE_LOG.read(spark, inputs)), lead_symbol, min_minutes)
 
 
 def correlated_symbol_pairs(
-    spark: SparkSession, data_dir: str, *, min_minutes: int = 20, min_strength: float = 0.5
+    spark: SparkSession, inputs: Inputs, *, min_minutes: int = 20, min_strength: float = 0.5
 ) -> DataFrame:
     """Find all pairs of symbols whose minute returns move with or against each other."""
-    return correlated_pairs(returns.minute_returns(CANDLE_LOG.read(spark, data_dir)), min_minutes, min_strength)
+    return correlated_pairs(returns.minute_returns(CANDLE_LOG.read(spark, inputs)), min_minutes, min_strength)
 
 
 def correlated_symbol_groups(
-    spark: SparkSession, data_dir: str, *, min_minutes: int = 20, min_correlation: float = 0.6
+    spark: SparkSession, inputs: Inputs, *, min_minutes: int = 20, min_correlation: float = 0.6
 ) -> DataFrame:
     """Group the symbols that are linked, directly or through others, by returns that move together."""
-    moves = materialize(returns.minute_returns(CANDLE_LOG.read(spark, data_dir)))
+    moves = materialize(returns.minute_returns(CANDLE_LOG.read(spark, inputs)))
     links = correlated_pairs(moves, min_minutes, min_correlation).where("correlation > 0")
     return connected_groups(moves.select("symbol").distinct(), links)

@@ -49,7 +49,8 @@ WITH {TICKS},
 troughs AS (
     SELECT * FROM (SELECT *, max(price) OVER (PARTITION BY symbol ORDER BY event_timestamp) AS peak_price FROM points)
     QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY price / peak_price, event_timestamp) = 1)
-SELECT symbol, (SELECT min(event_timestamp) FROM points p WHERE p.symbol = t.symbol AND p.price = peak_price) AS peak_at,
+SELECT symbol,
+       (SELECT min(event_timestamp) FROM points p WHERE p.symbol = t.symbol AND p.price = peak_price) AS peak_at,
        peak_price, event_timestamp AS trough_at, price AS trough_price, 1 - price / peak_price AS drawdown
 FROM troughs t"""
 

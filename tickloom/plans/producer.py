@@ -9,58 +9,58 @@ from tickloom.operators.quotes import accepted_quotes, failed_responses
 from tickloom.operators.tick_quality import repair_epochs
 from tickloom.operators.ticks import encode_messages, message_ticks, show_published
 from tickloom.sources import parquet
-from tickloom.sources.datasets import PRODUCER_SETTINGS, QUOTE_RESPONSES, STORED_TICKS, TICK_MESSAGES
+from tickloom.sources.datasets import PRODUCER_SETTINGS, QUOTE_RESPONSES, STORED_TICKS, TICK_MESSAGES, Inputs
 from tickloom.sources.topics import FolderTopic
 from tickloom.sources.workspace import output_folder
 from tickloom.streaming.publish import PublishJob
 
 
 def publish_quotes(
-    spark: SparkSession, data_dir: str, *, topic_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, *, topic_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Publish captured quotes to a folder topic, where a response's id becomes its offset, and show the topic."""
     folder = output_folder(spark, output_dir)
     topic = FolderTopic(topic_dir or f"{folder}/topic")
-    PublishJob.in_folder(QUOTE_RESPONSES.stream(spark, data_dir), topic, folder).catch_up()
+    PublishJob.in_folder(QUOTE_RESPONSES.stream(spark, inputs), topic, folder).catch_up()
     return show_published(topic.read(spark), schemas.EXACT_PRICE, F.col("msg_offset").alias("response_id"))
 
 
-def republish_ticks(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def republish_ticks(spark: SparkSession, inputs: Inputs, *, output_dir: str | None = None) -> DataFrame:
     """Refill a folder topic from the tick table. Times come from the timestamps, whose unit isn't in doubt."""
     topic = FolderTopic(f"{output_folder(spark, output_dir)}/topic")
-    topic.publish(encode_messages(repair_epochs(STORED_TICKS.read(spark, data_dir))))
+    topic.publish(encode_messages(repair_epochs(STORED_TICKS.read(spark, inputs))))
     return show_published(topic.read(spark), schemas.DOUBLE)
 
 
-def decode_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_quotes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Decode the accepted responses into ticks with exact prices, stamped with their time of receipt."""
-    return accepted_quotes(QUOTE_RESPONSES.read(spark, data_dir)).select("response_id", "symbol", "price", "event_time")
+    return accepted_quotes(QUOTE_RESPONSES.read(spark, inputs)).select("response_id", "symbol", "price", "event_time")
 
 
-def rejected_quotes(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def rejected_quotes(spark: SparkSession, inputs: Inputs, *, output_dir: str | None = None) -> DataFrame:
     """Write the responses that hold no quote to a reject table, each with its first fault."""
-    failed = failed_responses(QUOTE_RESPONSES.read(spark, data_dir))
+    failed = failed_responses(QUOTE_RESPONSES.read(spark, inputs))
     return parquet.store(failed, f"{output_folder(spark, output_dir)}/rejected_quotes")
 
 
-def undelivered_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def undelivered_quotes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find the accepted quotes that never reached the topic."""
-    quotes = accepted_quotes(QUOTE_RESPONSES.read(spark, data_dir))
-    return producer_audits.undelivered(quotes, message_ticks(TICK_MESSAGES.read(spark, data_dir)))
+    quotes = accepted_quotes(QUOTE_RESPONSES.read(spark, inputs))
+    return producer_audits.undelivered(quotes, message_ticks(TICK_MESSAGES.read(spark, inputs)))
 
 
-def quotes_vs_stored_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def quotes_vs_stored_prices(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Compare each accepted quote with the price that the tick table held when it was received."""
-    quotes = accepted_quotes(QUOTE_RESPONSES.read(spark, data_dir))
-    return producer_audits.against_stored_prices(quotes, STORED_TICKS.read(spark, data_dir))
+    quotes = accepted_quotes(QUOTE_RESPONSES.read(spark, inputs))
+    return producer_audits.against_stored_prices(quotes, STORED_TICKS.read(spark, inputs))
 
 
-def api_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def api_error_rates(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Count each client's failed polls per hour, by kind of failure."""
-    return producer_audits.error_rates(QUOTE_RESPONSES.read(spark, data_dir))
+    return producer_audits.error_rates(QUOTE_RESPONSES.read(spark, inputs))
 
 
-def poll_cadence_audit(spark: SparkSession, data_dir: str, *, default_interval_ms: int = 5000) -> DataFrame:
+def poll_cadence_audit(spark: SparkSession, inputs: Inputs, *, default_interval_ms: int = 5000) -> DataFrame:
     """Check whether each client polls each symbol as often as its settings say."""
-    responses, settings = QUOTE_RESPONSES.read(spark, data_dir), PRODUCER_SETTINGS.read(spark, data_dir)
+    responses, settings = QUOTE_RESPONSES.read(spark, inputs), PRODUCER_SETTINGS.read(spark, inputs)
     return producer_audits.poll_cadence(responses, settings, default_interval_ms)

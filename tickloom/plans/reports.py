@@ -8,67 +8,66 @@ from tickloom.functions.times import QUARTER_HOUR
 from tickloom.operators import candles, reports
 from tickloom.operators.deadband import deadband
 from tickloom.operators.points import price_points
-from tickloom.sources.datasets import CANDLE_LOG, STORED_TICKS
+from tickloom.sources.datasets import CANDLE_LOG, STORED_TICKS, Inputs
 
 LEAD_SYMBOL = "ZORUDX"
 
 
-def minute_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def minute_averages(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Average every symbol's price per minute over the whole tick history."""
-    return reports.minute_averages(STORED_TICKS.read(spark, data_dir))
+    return reports.minute_averages(STORED_TICKS.read(spark, inputs))
 
 
-def newest_minute_averages(spark: SparkSession, data_dir: str, *, count: int = 100) -> DataFrame:
+def newest_minute_averages(spark: SparkSession, inputs: Inputs, *, count: int = 100) -> DataFrame:
     """Report the newest minute averages across all symbols."""
-    return reports.newest_minute_averages(STORED_TICKS.read(spark, data_dir), count)
+    return reports.newest_minute_averages(STORED_TICKS.read(spark, inputs), count)
 
 
-def newest_candle_rows(spark: SparkSession, data_dir: str, *, count: int = 100) -> DataFrame:
+def newest_candle_rows(spark: SparkSession, inputs: Inputs, *, count: int = 100) -> DataFrame:
     """Report the newest rows of the candle table as they are stored."""
-    return reports.newest_candle_rows(CANDLE_LOG.read(spark, data_dir), count)
+    return reports.newest_candle_rows(CANDLE_LOG.read(spark, inputs), count)
 
 
-def newest_candles_per_symbol(spark: SparkSession, data_dir: str, *, count: int = 100) -> DataFrame:
+def newest_candles_per_symbol(spark: SparkSession, inputs: Inputs, *, count: int = 100) -> DataFrame:
     """List each symbol's newest current candles, with which its chart opens."""
-    return reports.newest_candles_per_symbol(CANDLE_LOG.read(spark, data_dir), count)
+    return reports.newest_candles_per_symbol(CANDLE_LOG.read(spark, inputs), count)
 
 
 def price_series(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     *,
     symbol: str | None = LEAD_SYMBOL,
     start: datetime | None = datetime(2024, 2, 29),
     end: datetime | None = datetime(2024, 3, 2),
 ) -> DataFrame:
     """Number the ticks of a symbol and UTC time range for the price dashboard. None lifts a restriction."""
-    ticks = reports.select_range(STORED_TICKS.read(spark, data_dir), "event_timestamp", symbol, start, end)
-    return reports.numbered_prices(ticks)
+    return reports.numbered_prices(reports.of_symbol(STORED_TICKS.read(spark, inputs, start, end), symbol))
 
 
 def candle_series(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     *,
     symbol: str | None = None,
     start: datetime | None = datetime(2024, 2, 28),
     end: datetime | None = datetime(2024, 2, 29, 12),
 ) -> DataFrame:
     """Give the candle dashboard the close, high and low of current candles. None lifts a restriction."""
-    log = reports.select_range(CANDLE_LOG.read(spark, data_dir), "window_start", symbol, start, end)
+    log = reports.of_symbol(CANDLE_LOG.read(spark, inputs, start, end), symbol)
     return candles.current_candles(log).select("symbol", "window_start", "close_price", "high_price", "low_price")
 
 
-def fill_candle_gaps(spark: SparkSession, data_dir: str, *, longest_gap: int = 60) -> DataFrame:
+def fill_candle_gaps(spark: SparkSession, inputs: Inputs, *, longest_gap: int = 60) -> DataFrame:
     """Give charts a regular series by carrying the last close across gaps of up to so many minutes."""
-    return candles.fill_gaps(candles.current_candles(CANDLE_LOG.read(spark, data_dir)), longest_gap)
+    return candles.fill_gaps(candles.current_candles(CANDLE_LOG.read(spark, inputs)), longest_gap)
 
 
-def downsample_price_series(spark: SparkSession, data_dir: str, *, width: timedelta = QUARTER_HOUR) -> DataFrame:
+def downsample_price_series(spark: SparkSession, inputs: Inputs, *, width: timedelta = QUARTER_HOUR) -> DataFrame:
     """Thin every symbol's prices for a zoomed-out chart, keeping the ends and extremes of each bucket."""
-    return reports.downsample(price_points(STORED_TICKS.read(spark, data_dir)), width)
+    return reports.downsample(price_points(STORED_TICKS.read(spark, inputs)), width)
 
 
-def deadband_price_series(spark: SparkSession, data_dir: str, *, tolerance: float = 0.005) -> DataFrame:
+def deadband_price_series(spark: SparkSession, inputs: Inputs, *, tolerance: float = 0.005) -> DataFrame:
     """Shrink every symbol's prices to those that moved more than the tolerance from the last one kept."""
-    return deadband(price_points(STORED_TICKS.read(spark, data_dir)), tolerance)
+    return deadband(price_points(STORED_TICKS.read(spark, inputs)), tolerance)

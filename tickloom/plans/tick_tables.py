@@ -10,7 +10,7 @@ from tickloom.operators import tick_quality
 from tickloom.operators.ticks import parse_payloads, payload_ticks, reject_records
 from tickloom.schemas import TICK_TABLE, TICKS, NullInRequiredColumn
 from tickloom.sources import parquet
-from tickloom.sources.datasets import RAW_PAYLOADS, STORED_TICKS, TICK_MESSAGES
+from tickloom.sources.datasets import RAW_PAYLOADS, STORED_TICKS, TICK_MESSAGES, Inputs
 from tickloom.sources.tables import ParquetTable
 from tickloom.sources.workspace import output_folder
 
@@ -21,32 +21,32 @@ def _tick_table(spark: SparkSession, output_dir: str | None) -> ParquetTable:
     return ParquetTable(spark, f"{output_folder(spark, output_dir)}/ticks", TICK_TABLE)
 
 
-def clean_ticks(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def clean_ticks(spark: SparkSession, inputs: Inputs, *, output_dir: str | None = None) -> DataFrame:
     """Rebuild a clean archive from the raw one, leaving out the payloads that aren't ticks."""
-    ticks = payload_ticks(RAW_PAYLOADS.read(spark, data_dir)).withColumn("event_date", utc_date("event_timestamp"))
+    ticks = payload_ticks(RAW_PAYLOADS.read(spark, inputs)).withColumn("event_date", utc_date("event_timestamp"))
     return parquet.store(ticks, f"{output_folder(spark, output_dir)}/clean", ["event_date"]).drop("event_date")
 
 
-def rejected_messages(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def rejected_messages(spark: SparkSession, inputs: Inputs, *, output_dir: str | None = None) -> DataFrame:
     """Quarantine the messages that cleaning would drop, each with the reason."""
-    rejects = reject_records(TICK_MESSAGES.read(spark, data_dir))
+    rejects = reject_records(TICK_MESSAGES.read(spark, inputs))
     return parquet.store(rejects, f"{output_folder(spark, output_dir)}/quarantine")
 
 
-def enforce_tick_table_contract(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def enforce_tick_table_contract(spark: SparkSession, inputs: Inputs, *, output_dir: str | None = None) -> DataFrame:
     """Offer every payload to a tick table that refuses nulls, and fall back on the complete rows if it does.
 
     The report has a row per column, with its nulls and the table's size after either attempt.
     """
     table = _tick_table(spark, output_dir)
-    offered = parse_payloads(RAW_PAYLOADS.read(spark, data_dir)).select(TICKS.names)
+    offered = parse_payloads(RAW_PAYLOADS.read(spark, inputs)).select(TICKS.names)
     try:
         table.append(offered)
         after_first = table.read()
     except NullInRequiredColumn as refusal:
         _log.warning("loading only the complete rows, because %s", refusal)
         after_first = table.read()
-        table.append(payload_ticks(RAW_PAYLOADS.read(spark, data_dir)))
+        table.append(payload_ticks(RAW_PAYLOADS.read(spark, inputs)))
 
     nulls = [F.count_if(F.col(name).isNull()).alias(name) for name in TICKS.names]
     counts = offered.agg(F.count("*").alias("offered_rows"), *nulls)
@@ -59,10 +59,10 @@ def enforce_tick_table_contract(spark: SparkSession, data_dir: str, *, output_di
     )
 
 
-def cluster_tick_table(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def cluster_tick_table(spark: SparkSession, inputs: Inputs, *, output_dir: str | None = None) -> DataFrame:
     """Rewrite the ticks by day, symbol and time so that range reads skip data, and summarize the result."""
     table = _tick_table(spark, output_dir)
-    table.replace(STORED_TICKS.read(spark, data_dir))
+    table.replace(STORED_TICKS.read(spark, inputs))
     days = table.read().groupBy(utc_date("event_timestamp").alias("event_date"), "symbol")
     return days.agg(
         F.count("*").alias("row_count"),
@@ -73,22 +73,22 @@ def cluster_tick_table(spark: SparkSession, data_dir: str, *, output_dir: str |
     )
 
 
-def repair_epoch_times(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def repair_epoch_times(spark: SparkSession, inputs: Inputs, *, output_dir: str | None = None) -> DataFrame:
     """Write a copy of the ticks whose epoch numbers agree with their timestamps, and list what was wrong."""
-    ticks = STORED_TICKS.read(spark, data_dir)
+    ticks = STORED_TICKS.read(spark, inputs)
     parquet.write(tick_quality.repair_epochs(ticks), f"{output_folder(spark, output_dir)}/repaired_ticks")
     return tick_quality.epoch_faults(ticks)
 
 
-def merge_archive_into_ticks(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def merge_archive_into_ticks(spark: SparkSession, inputs: Inputs, *, output_dir: str | None = None) -> DataFrame:
     """Add to a copy of the tick table the archived ticks that never reached it, and return those."""
     table = _tick_table(spark, output_dir)
     if not table.exists():
-        table.append(STORED_TICKS.read(spark, data_dir))
-    return table.insert_missing(payload_ticks(RAW_PAYLOADS.read(spark, data_dir)).distinct())
+        table.append(STORED_TICKS.read(spark, inputs))
+    return table.insert_missing(payload_ticks(RAW_PAYLOADS.read(spark, inputs)).distinct())
 
 
-def dedupe_stored_ticks(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def dedupe_stored_ticks(spark: SparkSession, inputs: Inputs, *, output_dir: str | None = None) -> DataFrame:
     """Write the ticks without resent copies, flagging instants at which a symbol has several prices."""
-    distinct = tick_quality.dedupe(STORED_TICKS.read(spark, data_dir))
+    distinct = tick_quality.dedupe(STORED_TICKS.read(spark, inputs))
     return parquet.store(distinct, f"{output_folder(spark, output_dir)}/distinct_ticks")

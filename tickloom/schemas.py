@@ -3,7 +3,7 @@
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -108,7 +108,7 @@ class TableSpec:
     """
 
     schema: T.StructType
-    key: tuple[str, ...]
+    key: tuple[str, ...] = ()
     time_column: str | None = None
     period_column: str = "event_date"
     hourly: bool = False
@@ -119,9 +119,12 @@ class TableSpec:
         return self.order or self.key
 
 
-CANDLE_TABLE = TableSpec(CANDLES, ("symbol", "window_start"), "window_start", "candle_hour", hourly=True)
 TICK_TABLE = TableSpec(TICKS, ("symbol", "event_timestamp", "price"), "event_timestamp")
 
+# Batch jobs keep candles by the day. The table that the stream revises every minute keeps them by the hour.
+CANDLE_HISTORY = TableSpec(CANDLES, ("symbol", "window_start"), "window_start", "candle_date")
+CANDLE_TABLE = replace(CANDLE_HISTORY, period_column="candle_hour", hourly=True)
+
 # Rows that were entered by hand, or before the stream was connected, have no position in the topic.
 LOADED_TICK_TABLE = TableSpec(
     joined(TICKS, optional(msg_partition=LONG, msg_offset=LONG)),

@@ -10,8 +10,8 @@ SKIPPABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICR
 
 
 def build_session(name: str = "tickloom", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session that shows times in UTC. No job depends on it: any classic session will do."""
-    defaults = {"spark.sql.session.timeZone": "UTC", **SKIPPABLE_TIMESTAMPS}
+    """Return a session that shows times in UTC and serves no web page. Any other classic session will do too."""
+    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **SKIPPABLE_TIMESTAMPS}
     return SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
 

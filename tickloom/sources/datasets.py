@@ -2,16 +2,19 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tickloom import schemas
+from tickloom.functions.times import in_range, on_days_of
+from tickloom.schemas import TableSpec
 from tickloom.sources import parquet
-from tickloom.sources.tables import Table
+from tickloom.sources.files import Folder
+from tickloom.sources.tables import ParquetTable, Table
 
 # Either a folder in which each table is a Parquet file or folder called <name>.parquet, or, for each table's
-# name, a Parquet path or a serving table. The second form lets jobs read what the ingest job writes.
+# name, a path or a serving table. The second form lets jobs read what the ingest job writes.
 Inputs = str | Mapping[str, str | Table]
 
 
@@ -20,7 +23,7 @@ class Dataset:
     """An input table. Its schema is declared and never inferred, and any further columns are ignored."""
 
     name: str
-    schema: StructType
+    spec: TableSpec
 
     def locate(self, inputs: Inputs) -> str | Table:
         if not isinstance(inputs, Mapping):
@@ -29,34 +32,56 @@ class Dataset:
             raise ValueError(f"the job reads {self.name}, but the inputs are {sorted(inputs)}")
         return inputs[self.name]
 
-    def path(self, inputs: Inputs) -> str:
-        place = self.locate(inputs)
+    def read(
+        self, spark: SparkSession, inputs: Inputs, start: datetime | None = None, end: datetime | None = None
+    ) -> DataFrame:
+        """The rows, optionally those of ``[start, end)``. Folders of other days and hours aren't opened."""
+        place = self._opened(spark, inputs)
+        rows = self._read_files(spark, place, start, end) if isinstance(place, str) else place.read(start, end)
+        return rows.select(self.spec.schema.names)
+
+    def path(self, spark: SparkSession, inputs: Inputs) -> str:
+        """The path of files that are only ever added to, and can therefore be followed as a stream."""
+        place = self._opened(spark, inputs)
         if not isinstance(place, str):
-            raise ValueError(f"the job follows {self.name} as a stream of files, so it needs a Parquet path")
+            raise ValueError(f"the job follows {self.name} as a stream, so it needs an archive and not a serving table")
         return place
 
-    def read(self, spark: SparkSession, inputs: Inputs) -> DataFrame:
+    def stream(self, spark: SparkSession, inputs: Inputs) -> DataFrame:
+        return parquet.stream(spark, self.spec.schema, self.path(spark, inputs))
+
+    def _opened(self, spark: SparkSession, inputs: Inputs) -> str | Table:
+        """A serving table's folder also holds superseded files, so it must never be read as plain Parquet."""
         place = self.locate(inputs)
-        if isinstance(place, str):
-            return parquet.read_below(spark, self.schema, place)
-        return place.read().select(self.schema.names)
+        if isinstance(place, str) and (table := ParquetTable(spark, place, self.spec)).exists():
+            return table
+        return place
 
-    def stream(self, spark: SparkSession, inputs: Inputs) -> DataFrame:
-        return parquet.stream(spark, self.schema, self.path(inputs))
+    def _read_files(self, spark: SparkSession, path: str, start: datetime | None, end: datetime | None) -> DataFrame:
+        day = self.spec.period_column
+        if (start or end) and Folder(spark, path).last_name(f"{day}=*"):
+            rows = parquet.read(spark, self.spec.schema, path).where(on_days_of(day, start, end))
+        else:
+            rows = parquet.read_below(spark, self.spec.schema, path)
+        return rows.where(in_range(self.spec.time_column, start, end))
 
 
-TICK_MESSAGES = Dataset("tick_messages", schemas.MESSAGES)
-QUOTE_RESPONSES = Dataset("quote_responses", schemas.QUOTE_RESPONSES)
-RAW_PAYLOADS = Dataset("raw_payloads", schemas.PAYLOADS)
-STORED_TICKS = Dataset("stored_ticks", schemas.TICKS)
-CANDLE_LOG = Dataset("candle_log", schemas.CANDLES)
-PRODUCER_SETTINGS = Dataset("producer_settings", schemas.PRODUCER_SETTINGS)
+TICK_MESSAGES = Dataset("tick_messages", TableSpec(schemas.MESSAGES))
+QUOTE_RESPONSES = Dataset("quote_responses", TableSpec(schemas.QUOTE_RESPONSES))
+RAW_PAYLOADS = Dataset("raw_payloads", TableSpec(schemas.PAYLOADS))
+STORED_TICKS = Dataset("stored_ticks", schemas.TICK_TABLE)
+CANDLE_LOG = Dataset("candle_log", schemas.CANDLE_HISTORY)
+PRODUCER_SETTINGS = Dataset("producer_settings", TableSpec(schemas.PRODUCER_SETTINGS))
 
-DATASETS = (TICK_MESSAGES, QUOTE_RESPONSES, RAW_PAYLOADS, STORED_TICKS, CANDLE_LOG, PRODUCER_SETTINGS)
+DATASETS = {
+    dataset.name: dataset
+    for dataset in (TICK_MESSAGES, QUOTE_RESPONSES, RAW_PAYLOADS, STORED_TICKS, CANDLE_LOG, PRODUCER_SETTINGS)
+}
 
 
 def register_views(spark: SparkSession, inputs: Inputs) -> None:
-    """Make the given tables available to ``spark.sql`` under their names."""
-    for dataset in DATASETS:
-        if not isinstance(inputs, Mapping) or dataset.name in inputs:
-            dataset.read(spark, inputs).createOrReplaceTempView(dataset.name)
+    """Make those of the tables that are there available to ``spark.sql`` under their names."""
+    for name, dataset in DATASETS.items():
+        is_there = name in inputs if isinstance(inputs, Mapping) else Folder(spark, dataset.locate(inputs)).exists()
+        if is_there:
+            dataset.read(spark, inputs).createOrReplaceTempView(name)

@@ -15,7 +15,7 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import as_utc, in_range, utc_date, utc_hour_label
+from tickloom.functions.times import MICROSECOND, as_utc, in_range, utc_date, utc_hour_label
 from tickloom.schemas import TableSpec, conform, reporting_nulls
 from tickloom.sources import parquet
 from tickloom.sources.files import Folder
@@ -66,6 +66,10 @@ class _Commit:
     periods: Periods = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def writes(self) -> set[str]:
+        return {folder.partition("/")[0] for folders in self.periods.values() for folder in folders}
+
     def holds(self, batch: Batch | None) -> bool:
         return batch is not None and batch.number <= self.last_batches.get(batch.query_id, -1)
 
@@ -80,7 +84,7 @@ def _together(first: Periods, second: Periods) -> Periods:
 def _touches(label: str, start: datetime | None, end: datetime | None) -> bool:
     """Whether a period may hold times of a range. A label is a prefix of the ISO form of all its times."""
     ends_before = start is not None and label < as_utc(start).isoformat()[: len(label)]
-    begins_after = end is not None and label > as_utc(end).isoformat()
+    begins_after = end is not None and label > as_utc(end - MICROSECOND).isoformat()
     return not (ends_before or begins_after)
 
 
@@ -148,10 +152,15 @@ class ParquetTable:
             self._commit(base, written, dropped=met, batch=batch)
 
     def insert_missing(self, candidates: DataFrame) -> DataFrame:
-        """Add those rows, one per key, whose key isn't stored yet, and return them. Stored files stay."""
+        """Add those rows, one per key, whose key isn't stored yet, and return them. Stored files stay.
+
+        The stored keys are first narrowed to the offered ones. Where those are few, as in a micro-batch, Spark
+        does that during the scan, and the stored periods aren't shuffled.
+        """
+        key = list(self.spec.key)
 
         def missing(stored: DataFrame, offered: DataFrame) -> DataFrame:
-            return self._without_keys(offered, stored.select(*self.spec.key).distinct())
+            return self._without_keys(offered, stored.select(key).distinct().join(offered, key, "left_semi"))
 
         base = self._latest()
         written, _ = self._write_against(base, candidates, missing)
@@ -167,6 +176,11 @@ class ParquetTable:
             rows = self._without_keys(self._scan(touched), outdated).unionByName(successors)
             self._commit(base, self._write(base, self._gathered(rows)), dropped=touched, batch=batch)
 
+    def unused_folders(self) -> list[str]:
+        """The folders that the current version doesn't need. Those of earlier runs are the owner's to remove."""
+        in_use = self._latest().writes
+        return [self._folder.uri(name) for name in self._folder.names("write-*") if name not in in_use]
+
     @cached_property
     def _period(self) -> Column:
         if not self.spec.time_column:
@@ -242,7 +256,7 @@ class ParquetTable:
 
     def _remove_own_leftovers(self, commit: _Commit) -> None:
         """Remove what this object wrote and no recent version needs, so a long stream doesn't fill the disk."""
-        in_use = {folder.partition("/")[0] for folders in commit.periods.values() for folder in folders}
+        in_use = commit.writes
         for name, version in list(self._last_needed.items()):
             if name in in_use:
                 self._last_needed[name] = commit.version

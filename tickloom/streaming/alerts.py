@@ -22,7 +22,7 @@ ALERT_TABLE = TableSpec(
 def taken_ticks(ticks: DataFrame) -> DataFrame:
     """The ticks that were their symbol's newest on arrival, each with the ``next`` such tick, if any.
 
-    Put the other way round, a tick is taken if it arrived before every newer one, and the first of those to
+    In other words, a tick is taken if it arrived before every newer one, and the first of those to
     arrive is taken next. In that form the question is asked along event time, where resent copies collapse
     before the shuffle and slices are of bounded size. A tick with no arrival counts as the first to arrive.
     """

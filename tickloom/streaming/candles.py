@@ -65,11 +65,16 @@ def candle_upserts(
 
 
 def candle_revisions(
-    messages: DataFrame, log: Table, checkpoint: str, width: timedelta = MINUTE, lateness: timedelta = LATENESS
+    messages: DataFrame,
+    log: Table,
+    checkpoint: str,
+    width: timedelta = MINUTE,
+    lateness: timedelta = LATENESS,
+    every: timedelta = MINUTE,
 ) -> Output:
     """Append every changed candle to a log, with the UTC day on which its newest message reached the broker."""
     revisions = live_candles(messages, width, lateness, batch_day=utc_date(F.max("broker_time")))
-    return for_each_batch(revisions, log.append, checkpoint)
+    return for_each_batch(revisions, log.append, checkpoint, every)
 
 
 def closed_candles(

@@ -11,11 +11,11 @@ LATENESS = 2 * MINUTE
 WATERMARKED = "watermarked_at"
 
 
-def with_watermark(rows: DataFrame, lateness: timedelta) -> DataFrame:
-    """Add `WATERMARKED`, a copy of ``event_timestamp`` that carries the watermark.
+def with_watermark(rows: DataFrame, lateness: timedelta, time_column: str = "event_timestamp") -> DataFrame:
+    """Add `WATERMARKED`, a copy of a time column that carries the watermark.
 
     Spark's watermark begins at the epoch, so even a first batch would silently lose anything older. In the
     copy such times are moved just past the epoch; results must take their times from the original.
     """
-    clamped = F.greatest("event_timestamp", instant(EPOCH + MILLISECOND))
+    clamped = F.greatest(time_column, instant(EPOCH + MILLISECOND))
     return rows.withColumn(WATERMARKED, clamped).withWatermark(WATERMARKED, interval(lateness))

@@ -13,7 +13,7 @@ from tickloom.sources.archives import Archive
 from tickloom.sources.files import Folder
 from tickloom.sources.tables import ParquetTable, Table
 from tickloom.sources.topics import Position, Start, Topic
-from tickloom.streaming.candles import candle_upserts
+from tickloom.streaming.candles import candle_revisions, candle_upserts
 from tickloom.streaming.event_time import LATENESS
 from tickloom.streaming.queries import Job, Output, archiving, for_each_batch
 
@@ -30,6 +30,8 @@ class IngestJob(Job):
     Attributes:
         checkpoints: The folder for the start position and the tables' checkpoints. An archive keeps its
             checkpoint beside its own folder.
+        candle_table: Receives one current row per candle.
+        revision_log: Receives a further row whenever a batch changes a candle.
         start: Where the first run begins. Later runs resume from the checkpoints, whatever this says.
     """
 
@@ -40,6 +42,7 @@ class IngestJob(Job):
     clean_archive: Archive | None = None
     reject_archive: Archive | None = None
     candle_table: Table | None = None
+    revision_log: Table | None = None
     tick_table: Table | None = None
     start: Start = "earliest"
     archives_every: timedelta = 10 * SECOND
@@ -60,19 +63,18 @@ class IngestJob(Job):
 
     def outputs(self) -> Iterator[Output]:
         messages = self.topic.stream(self.spark, self._position())
+        for table in filter(None, (self.candle_table, self.revision_log, self.tick_table)):
+            table.create()
+        timing = {"width": self.candle_width, "lateness": self.lateness, "every": self.tables_every}
         if self.candle_table:
-            self.candle_table.create()
-            checkpoint = f"{self.checkpoints}/candles"
-            yield candle_upserts(
-                messages, self.candle_table, checkpoint, self.candle_width, self.lateness, self.tables_every
-            )
+            yield candle_upserts(messages, self.candle_table, f"{self.checkpoints}/candles", **timing)
+        if self.revision_log:
+            yield candle_revisions(messages, self.revision_log, f"{self.checkpoints}/revisions", **timing)
         if self.tick_table:
-            self.tick_table.create()
-            checkpoint = f"{self.checkpoints}/ticks"
-            yield for_each_batch(message_ticks(messages), self.tick_table.append, checkpoint, self.tables_every)
-        for archive in (self.clean_archive, self.raw_archive, self.reject_archive):
-            if archive:
-                yield archiving(messages, archive, self.archives_every)
+            ticks = message_ticks(messages)
+            yield for_each_batch(ticks, self.tick_table.append, f"{self.checkpoints}/ticks", self.tables_every)
+        for archive in filter(None, (self.clean_archive, self.raw_archive, self.reject_archive)):
+            yield archiving(messages, archive, self.archives_every)
 
     def _position(self) -> Position:
         """The start, looked up once and then kept: "latest" must mean the same to every output and every run."""

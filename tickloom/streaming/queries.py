@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import cached_property
 
@@ -59,9 +59,9 @@ class Output:
         with scoped_settings(self.spark, SKIPPABLE_TIMESTAMPS | _PROMPT_WATERMARK | empty_batches | state_store):
             return self.writer.trigger(**trigger).option("checkpointLocation", self.checkpoint).start()
 
-    def catch_up(self) -> None:
-        """Handle all input that has arrived since the checkpoint, then stop."""
-        run_together([self], continuous=False)
+    def run(self, every: timedelta | None = None) -> None:
+        """Handle the input since the checkpoint. Then stop, or go on with a batch ``every`` so often."""
+        run_together([replace(self, every=every or self.every)], continuous=every is not None)
 
 
 def to_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataStreamWriter:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import is_usable
-from tickloom.functions.times import EPOCH, interval, micros, period_start, shifted
+from tickloom.functions.times import EPOCH, micros, period_start, shifted
 from tickloom.operators.candles import TOPIC_ORDER
 from tickloom.operators.sessions import merge_spans, session_fragments
 from tickloom.operators.ticks import message_ticks
@@ -74,18 +74,18 @@ def sliding_stats(
     """
     if length % step:
         raise ValueError("the length of a window must be a multiple of the step")
-    marked = with_watermark(ticks.where(is_usable("price")), lateness)
-    # Zero, except for the ticks from before the epoch whose watermarked time was moved.
-    moved_by = F.unix_micros(period_start(WATERMARKED, step)) - F.unix_micros(period_start("event_timestamp", step))
-    windows = marked.groupBy(F.window(WATERMARKED, interval(length), interval(step)), "symbol", moved_by.alias("moved"))
+    newest_start = period_start("event_timestamp", step)
+    ends = F.array([shifted(newest_start, length - age * step) for age in range(length // step)])
+    copies = ticks.where(is_usable("price")).withColumn("window_end", F.explode(ends))
+    # The newest window ends a whole length after the newest tick's step began, so the watermark allows for that.
+    windows = with_watermark(copies, lateness + length, "window_end").groupBy("window_end", "symbol", WATERMARKED)
     stats = windows.agg(
         F.count("*").alias("tick_count"),
         F.avg("price").alias("avg_price"),
         F.max("price").alias("high_price"),
         F.min("price").alias("low_price"),
     )
-    start = F.timestamp_micros(F.unix_micros("window.start") - F.col("moved"))
-    bounded = stats.withColumns({"window_start": start, "window_end": shifted(start, length)})
+    bounded = stats.withColumn("window_start", shifted("window_end", -length))
     return for_each_batch(bounded, lambda changed, _: table.upsert(changed), checkpoint)
 
 

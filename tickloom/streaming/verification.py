@@ -3,12 +3,16 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import period_start
 from tickloom.operators.candles import CANDLE_KEY
 from tickloom.operators.ticks import payload_ticks
+from tickloom.sources.archives import Archive
+from tickloom.sources.tables import Table
+from tickloom.sources.topics import Topic
+from tickloom.sources.workspace import materialize
 from tickloom.streaming.ingest import IngestJob
 
 
@@ -16,36 +20,49 @@ class UnbalancedOutputs(RuntimeError):
     """The outputs of an ingest job don't account for its messages."""
 
 
-def _measures(rows: DataFrame, **amounts: Column) -> DataFrame:
-    totals = rows.agg(*[F.coalesce(amount, F.lit(0)).alias(name) for name, amount in amounts.items()])
-    return totals.unpivot([], list(amounts), "measure", "amount")
-
-
-def measure_outputs(job: IngestJob) -> DataFrame:
-    """Rows of ``measure`` and ``amount`` for the topic, the three archives and the candle table."""
-    archives = {"raw archive": job.raw_archive, "clean archive": job.clean_archive, "rejects": job.reject_archive}
-    missing = [name for name, archive in archives.items() if not (archive and archive.exists(job.spark))]
-    if not (job.candle_table and job.candle_table.exists()):
+def balance(
+    spark: SparkSession,
+    topic: Topic,
+    raw_archive: Archive | None,
+    clean_archive: Archive | None,
+    reject_archive: Archive | None,
+    candle_table: Table | None,
+) -> DataFrame:
+    """Rows of ``measure`` and ``amount`` for a topic that has been ingested from its beginning, and its outputs.
+
+    Fails if an output is missing or the amounts don't add up. Late ticks must have been repaired first.
+    """
+    archives = {"raw archive": raw_archive, "clean archive": clean_archive, "rejects": reject_archive}
+    missing = [name for name, archive in archives.items() if not (archive and archive.exists(spark))]
+    if not (candle_table and candle_table.exists()):
         missing.append("candle table")
     if missing:
         raise UnbalancedOutputs(f"missing outputs: {', '.join(missing)}")
     rows = F.count("*")
     parts = [
-        _measures(job.topic.read(job.spark), messages=rows),
-        _measures(job.raw_archive.read(job.spark), raw_rows=rows),
-        _measures(job.clean_archive.read(job.spark), clean_rows=rows, symbols=F.count_distinct("symbol")),
-        _measures(job.reject_archive.read(job.spark), rejected_rows=rows),
-        _measures(job.candle_table.read(), candle_rows=rows, candle_ticks=F.sum("trade_count")),
+        _measures(topic.read(spark), messages=rows),
+        _measures(raw_archive.read(spark), raw_rows=rows),
+        _measures(clean_archive.read(spark), clean_rows=rows, symbols=F.count_distinct("symbol")),
+        _measures(reject_archive.read(spark), rejected_rows=rows),
+        _measures(candle_table.read(), candle_rows=rows, candle_ticks=F.sum("trade_count")),
     ]
-    return reduce(DataFrame.unionByName, parts)
+    measures = materialize(reduce(DataFrame.unionByName, parts))
+    _check_laws(dict(measures.collect()))
+    return measures
+
+
+def _measures(rows: DataFrame, **amounts: Column) -> DataFrame:
+    totals = rows.agg(*[F.coalesce(amount, F.lit(0)).alias(name) for name, amount in amounts.items()])
+    return totals.unpivot([], list(amounts), "measure", "amount")
 
 
-def check_balance(amounts: Mapping[str, int]) -> None:
+def _check_laws(amounts: Mapping[str, int]) -> None:
     """Fail unless every message is archived, every message is a tick or a reject, and every tick is in a candle."""
+    raw_rows, clean_rows = amounts["raw_rows"], amounts["clean_rows"]
     laws = {
-        "messages = raw_rows": amounts["messages"] == amounts["raw_rows"],
-        "raw_rows = clean_rows + rejected_rows": amounts["raw_rows"] == amounts["clean_rows"] + amounts["rejected_rows"],
-        "candle_ticks = clean_rows": amounts["candle_ticks"] == amounts["clean_rows"],
+        "messages = raw_rows": amounts["messages"] == raw_rows,
+        "raw_rows = clean_rows + rejected_rows": raw_rows == clean_rows + amounts["rejected_rows"],
+        "candle_ticks = clean_rows": amounts["candle_ticks"] == clean_rows,
     }
     broken = [law for law, holds in laws.items() if not holds]
     if broken:
