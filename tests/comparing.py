@@ -8,7 +8,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("tick_messages", "quote_responses", "raw_payloads", "stored_ticks", "candle_log", "producer_settings")
+from tickloom.sources.datasets import DATASETS
 
 
 def _plain(table: pa.Table) -> list[tuple]:
@@ -20,18 +20,18 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return _plain((frame.select(*columns) if columns else frame).toArrow())
 
 
-def run_sql(statement: str, data_dir: str) -> pa.Table:
+def run_sql(statement: str, inputs: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(data_dir) / f"{table}.parquet"
+        for table in DATASETS:
+            path = Path(inputs) / f"{table}.parquet"
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE TABLE {table} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(connection.sql(statement))
 
 
-def sql_rows(statement: str, data_dir: str) -> list[tuple]:
-    return _plain(run_sql(statement, data_dir))
+def sql_rows(statement: str, inputs: str) -> list[tuple]:
+    return _plain(run_sql(statement, inputs))
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -60,7 +60,7 @@ def assert_rows(
     assert len(actual) == len(expected), f"unmatched: {(actual[len(expected) :] or expected[len(actual) :])[:5]}"
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
-    expected = run_sql(statement, data_dir)
+def assert_matches_sql(actual: DataFrame, statement: str, inputs: str) -> None:
+    expected = run_sql(statement, inputs)
     assert actual.columns == expected.column_names
     assert_rows(actual, _plain(expected))

@@ -1,4 +1,4 @@
-"""One Spark session for all tests, and the sample tables."""
+"""One Spark session for all tests, and the tables that they share."""
 
 import os
 from pathlib import Path
@@ -6,6 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests import odd_market
+from tests.building import add_inputs
+from tickloom.sources.datasets import DATASETS
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -26,15 +30,21 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def samples() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def sample_dir(samples) -> str:
-    return str(samples / "sf0.01")
+def odd_dir(tmp_path_factory) -> str:
+    return add_inputs(tmp_path_factory.mktemp("odd"), **odd_market.tables())
 
 
 @pytest.fixture(scope="session")
-def small_sample_dir(samples) -> str:
-    return str(samples / "sf0.001")
+def empty_dir(tmp_path_factory) -> str:
+    return add_inputs(tmp_path_factory.mktemp("empty"), **dict.fromkeys(DATASETS, ()))
+
+
+@pytest.fixture(params=["sample", "odd", "empty"])
+def inputs(request) -> str:
+    """Each of the three sets of input tables in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")
