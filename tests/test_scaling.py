@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.building import at
+from tickloom.operators import skew
 from tickloom.operators.points import POINT_SERIES
 from tickloom.operators.ticks import message_ticks
 from tickloom.plans import candle_tables, feed_health, market, producer, reports, tick_tables
@@ -56,7 +57,9 @@ def test_rows_are_combined_before_the_only_shuffle(spark, sample_dir, plan, job,
 
 
 def test_dashboard_filters_reach_the_scan(spark, sample_dir, plan):
-    found = plan(reports.price_series(spark, sample_dir))
+    with patch.object(skew, "materialize", wraps=skew.materialize) as written:
+        reports.price_series(spark, sample_dir)
+    found = plan(*written.call_args.args)
     assert re.search(r"PushedFilters: .*EqualTo\(symbol,", found)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_timestamp,", found)
     assert "event_time:" not in found

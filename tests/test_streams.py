@@ -102,9 +102,9 @@ def test_a_late_tick_reaches_the_sliding_windows_that_are_still_open(deliver):
     assert_rows(rows(stats, "window_end", "tick_count", "avg_price"), expected)
 
 
-def test_a_quote_and_its_message_meet_in_either_order(deliver):
-    quotes = [response(number, quote_body("A", "1"), received=at(number)) for number in (1, 2)]
-    messages = [tick_message(10 + number, "A", 1, at(number)) for number in (1, 2)]
+def test_a_quote_and_its_message_meet_in_either_order_however_late(deliver):
+    quotes = [response(number, quote_body("A", "1"), received=at(days=number)) for number in (1, 2)]
+    messages = [tick_message(10 + number, "A", 1, at(days=number)) for number in (1, 2)]
     assert_rows(deliver(live.stream_quote_deliveries, quote_responses=quotes[:1], tick_messages=messages[1:]), [])
     pairs = deliver(live.stream_quote_deliveries, quote_responses=quotes[1:], tick_messages=messages[:1])
     assert_rows(pairs, [(1, 0, 11, "A", 0), (2, 0, 12, "A", 0)])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.prices import is_usable
 from tickloom.functions.times import SECOND, micros, micros_between
 from tickloom.operators.points import POINT_KEY, POINT_SERIES
+from tickloom.operators.skew import salted_join
 from tickloom.sources.workspace import materialize
 
 # A price is compared with the nearest of so many before it. The return from a spike is thus no anomaly.
@@ -33,7 +34,8 @@ def score_ticks(ticks: DataFrame, threshold: float) -> DataFrame:
     """
     instants = materialize(_with_recent_past(ticks))
     profiles = materialize(_feed_profiles(instants))
-    placed = ticks.select(*POINT_KEY, "price").join(instants.drop("price"), POINT_KEY).join(profiles, "symbol")
+    backgrounds = salted_join(instants.drop("price"), profiles, ["symbol"])
+    placed = salted_join(ticks.select(*POINT_KEY, "price"), backgrounds, POINT_KEY)
 
     excess_gap = F.log("gap_seconds") - F.col("usual_log_gap")
     # A price wanders with the square root of time, so a longer pause excuses a larger step.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import instant
 from tickloom.operators.returns import slope, with_returns
+from tickloom.operators.skew import salted_join
 from tickloom.sources.workspace import materialize
 
 
@@ -26,7 +27,7 @@ def fit_autoregression(closing: DataFrame, test_from: datetime, min_examples: in
         .where((F.col("train_rows") >= min_examples) & F.col("slope").isNotNull())
     )
     error = F.col("later") - F.col("intercept") - F.col("slope") * F.col("earlier")
-    errors = examples.where("is_test").join(lines, "symbol").groupBy("symbol")
+    errors = salted_join(examples.where("is_test"), lines, ["symbol"]).groupBy("symbol")
     tested = errors.agg(F.count("*").alias("test_rows"), F.sqrt(F.avg(error * error)).alias("test_rmse"))
     fitted = lines.join(tested, "symbol", "left").fillna(0, ["test_rows"])
     return fitted.select("symbol", "train_rows", "test_rows", "intercept", "slope", "test_rmse")

@@ -11,6 +11,7 @@ from tickloom import schemas
 from tickloom.functions.prices import is_finite, is_usable
 from tickloom.functions.times import MINUTE, period_offset, period_start, shifted, utc_date
 from tickloom.operators.candles import CANDLE_KEY, PRICES, TOPIC_ORDER, make_candles
+from tickloom.operators.skew import salted_join
 from tickloom.sources.workspace import materialize
 
 
@@ -77,5 +78,5 @@ def recompute_short_candles(archive: DataFrame, stored: DataFrame, width: timede
         stored.select(*CANDLE_KEY, (-F.col("trade_count")).alias("ticks"))
     )
     shortfalls = materialize(ledger.groupBy(CANDLE_KEY).agg(F.sum("ticks").alias("late_ticks")).where("late_ticks > 0"))
-    candles = make_candles(ticks.join(shortfalls, CANDLE_KEY, "left_semi"), width, TOPIC_ORDER)
+    candles = make_candles(salted_join(ticks, shortfalls, CANDLE_KEY, "left_semi"), width, TOPIC_ORDER)
     return candles.join(shortfalls, CANDLE_KEY).select(*schemas.CANDLES.names, "late_ticks")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, MINUTE, SECOND, micros, micros_between, period_start, shifted
 from tickloom.operators.series import Series
+from tickloom.operators.skew import salted_join
 from tickloom.sources.workspace import materialize
 
 _BATCHES = Series((), ("batch",), DAY)
@@ -22,8 +23,8 @@ def late_ticks(ticks: DataFrame, cadence: timedelta, lateness: timedelta) -> Dat
     """The ticks that the stream drops, each with the end of its candle and the watermark that it met."""
     shown = ["msg_partition", "msg_offset", "symbol", "event_timestamp", "window_end"]
     placed = materialize(_placed(ticks, cadence).select(*shown, "batch"))
-    watermark = shifted("leader.event_timestamp", -lateness)
-    judged = _with_leader(placed, _as_leader())
+    watermark = shifted("leader", -lateness)
+    judged = _with_leader(placed, F.col("event_timestamp"))
     return judged.where(F.col("window_end") <= watermark).select(*shown, watermark.alias("watermark_at"))
 
 
@@ -59,10 +60,6 @@ def _placed(ticks: DataFrame, cadence: timedelta) -> DataFrame:
     return ticks.withColumns({"batch": period_start("broker_time", cadence), "window_end": window_end})
 
 
-def _as_leader() -> Column:
-    return F.struct("event_timestamp", "symbol")
-
-
 def _ticks_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("ticks")).otherwise(0))
 
@@ -70,16 +67,13 @@ def _ticks_where(condition: Column) -> Column:
 def _arrivals(ticks: DataFrame, cadence: timedelta) -> DataFrame:
     """The number of ``ticks`` for each batch and candle end, which all share one fate, with the batch's leader."""
     groups = _placed(ticks, cadence).groupBy("batch", "window_end")
-    counted = materialize(groups.agg(F.count("*").alias("ticks"), F.max(_as_leader()).alias("newest")))
+    newest = F.max(F.struct("event_timestamp", "symbol"))
+    counted = materialize(groups.agg(F.count("*").alias("ticks"), newest.alias("newest")))
     return _with_leader(counted, F.col("newest"))
 
 
 def _with_leader(rows: DataFrame, candidate: Column) -> DataFrame:
-    """Add ``leader``, the time and symbol of the newest tick in all earlier batches; null in the first batch.
-
-    The leaders, one per batch, are written down first. Knowing their size, Spark sends them to the rows as long
-    as they are few, and the rows aren't shuffled at all.
-    """
+    """Add ``leader``, the greatest candidate among the rows of all earlier batches; null in the first batch."""
     batches = rows.groupBy("batch").agg(F.max(candidate).alias("newest"))
     leaders = _BATCHES.running(batches, leader=(F.max, F.col("newest")))
-    return rows.join(materialize(leaders.select("batch", "leader")), "batch")
+    return salted_join(rows, materialize(leaders.select("batch", "leader")), ["batch"])

@@ -10,6 +10,7 @@ from tickloom.functions.times import HOUR, MILLISECOND, QUARTER_HOUR, period_sta
 from tickloom.operators.points import POINT_KEY, POINT_SERIES
 from tickloom.operators.quotes import is_http_success, parse_responses
 from tickloom.operators.series import Series
+from tickloom.operators.skew import salted_join
 from tickloom.sources.workspace import materialize
 
 _TOO_MANY_REQUESTS = 429
@@ -75,7 +76,7 @@ def undelivered(quotes: DataFrame, ticks: DataFrame) -> DataFrame:
         ticks.select(*stamp, F.lit(True).alias("arrived"))
     )
     lost = materialize(sightings.groupBy(stamp).agg(F.bool_or("arrived").alias("arrived")).where("not arrived"))
-    return sent.join(lost, stamp, "left_semi").select(sent.columns)
+    return salted_join(sent, lost, stamp, "left_semi").select(sent.columns)
 
 
 def against_stored_prices(quotes: DataFrame, ticks: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def against_stored_prices(quotes: DataFrame, ticks: DataFrame) -> DataFrame:
     points_first = replace(POINT_SERIES, order=("event_timestamp", "is_asked"))
     point = F.when(~F.col("is_asked"), F.struct("event_timestamp", "price"))
     answers = points_first.running(instants, stored=(F.max, point)).where("is_asked")
-    return asked.join(answers, POINT_KEY, "left").select(
+    return salted_join(asked, answers, POINT_KEY, "left").select(
         "response_id",
         "symbol",
         "quote_price",

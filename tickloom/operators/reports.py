@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.functions.times import MINUTE, QUARTER_HOUR, period_start
+from tickloom.functions.times import MINUTE, period_start
 from tickloom.operators.candles import current_candles
-from tickloom.operators.series import Series
-
-_COPIES_PER_ROW = 1024
+from tickloom.operators.skew import numbered
 
 
 def of_symbol(rows: DataFrame, symbol: str | None) -> DataFrame:
@@ -51,19 +49,9 @@ def newest_candles_per_symbol(log: DataFrame, count: int) -> DataFrame:
 
 
 def numbered_prices(ticks: DataFrame) -> DataFrame:
-    """All ticks, numbered from 1 by time and then price.
-
-    Equal ticks are counted, take a block of numbers, and are expanded again in portions across the cluster.
-    """
-    order = ("event_timestamp", "price", "symbol")
-    distinct = ticks.groupBy(*order).agg(F.count("*").alias("copies"))
-    counted = Series((), order, QUARTER_HOUR).running(distinct, earlier=(F.sum, F.col("copies")))
-    earlier = F.coalesce("earlier", F.lit(0))
-    last = earlier + F.col("copies")
-    first = F.explode(F.sequence(earlier + 1, last, F.lit(_COPIES_PER_ROW)))
-    portions = counted.select(*order, first.alias("first"), last.alias("last")).repartition("first")
-    numbers = F.sequence("first", F.least("last", F.col("first") + _COPIES_PER_ROW - 1))
-    return portions.select(F.explode(numbers).alias("point_no"), "symbol", "event_timestamp", "price")
+    """All ticks, numbered from 1 by time and then price."""
+    shown = ticks.select("symbol", "event_timestamp", "price")
+    return numbered(shown, ("event_timestamp", "price", "symbol"), "point_no")
 
 
 def downsample(points: DataFrame, width: timedelta) -> DataFrame:

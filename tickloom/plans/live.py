@@ -126,8 +126,10 @@ def stream_quote_deliveries(
     """Match captured quotes with the topic's messages to measure how long each took to reach the broker."""
     folder = output_folder(spark, output_dir)
     streams = QUOTE_RESPONSES.stream(spark, inputs), TICK_MESSAGES.stream(spark, inputs)
-    monitoring.quote_deliveries(*streams, f"{folder}/deliveries", f"{folder}/checkpoint", longest_delay).run(every)
-    return parquet.read(spark, monitoring.DELIVERIES, f"{folder}/deliveries")
+    deliveries = ParquetTable(spark, f"{folder}/deliveries", monitoring.DELIVERY_TABLE)
+    stamps = ParquetTable(spark, f"{folder}/stamps", monitoring.STAMP_TABLE)
+    monitoring.quote_deliveries(*streams, deliveries, stamps, f"{folder}/checkpoint", longest_delay).run(every)
+    return deliveries.read().select("response_id", "msg_partition", "msg_offset", "symbol", "delay_ms")
 
 
 def stream_ingest_monitor(

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import MICROSECOND, as_utc, in_range, utc_date, utc_hour_label
+from tickloom.operators.skew import in_ranges
 from tickloom.schemas import TableSpec, conform, reporting_nulls
 from tickloom.sources import parquet
 from tickloom.sources.files import Folder
@@ -204,9 +205,7 @@ class ParquetTable:
         return rows.withColumns({"_period": self._period, "_writer": writer}).hint("rebalance", "_period", "_writer")
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Range-partition by period and sort order. The source partition splits a flood of equal rows."""
-        marked = rows.withColumns({"_period": self._period, "_source": F.spark_partition_id()})
-        return marked.repartitionByRange("_period", *self.spec.sort_columns, "_source")
+        return in_ranges(rows.withColumn("_period", self._period), ["_period", *self.spec.sort_columns])
 
     def _scan(self, periods: Periods) -> DataFrame:
         paths = [self._folder.uri(folder) for folders in periods.values() for folder in folders]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
+from tickloom.functions.literals import number_map
 from tickloom.functions.times import EPOCH, MILLISECOND, as_utc, in_range
 from tickloom.sources import parquet
 from tickloom.sources.files import Folder
@@ -116,8 +117,8 @@ class FolderTopic:
         messages = parquet.stream(spark, schemas.MESSAGES, self.path, self.max_bytes_per_batch)
         if position == EARLIEST:
             return messages
-        by_name = F.from_json(F.lit(position["startingOffsets"]), "map<string, map<string, bigint>>")[self.name]
-        first_offsets = F.map_from_arrays(F.map_keys(by_name).cast("array<bigint>"), F.map_values(by_name))
+        offsets = json.loads(position["startingOffsets"])[self.name]
+        first_offsets = number_map({int(partition): offset for partition, offset in offsets.items()})
         first_offset = F.try_element_at(first_offsets, "msg_partition")
         return messages.where(F.col("msg_offset") >= F.coalesce(first_offset, "msg_offset"))
 

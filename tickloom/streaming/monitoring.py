@@ -4,15 +4,17 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.functions.times import MILLISECOND
 from tickloom.operators.quotes import accepted_quotes
+from tickloom.operators.skew import salted_pairs
 from tickloom.operators.ticks import message_ticks
 from tickloom.operators.topic_audits import add_up_traffic, message_traffic
-from tickloom.schemas import DOUBLE, LONG, STRING, TIMESTAMP, TableSpec, required
+from tickloom.schemas import DOUBLE, LONG, STRING, TIMESTAMP, TableSpec, joined, required
 from tickloom.sources.tables import Batch, ParquetTable
-from tickloom.streaming.event_time import WATERMARKED, with_watermark
-from tickloom.streaming.queries import Output, for_each_batch, to_folder
+from tickloom.sources.workspace import cached
+from tickloom.streaming.queries import Output, for_each_batch
 
 TRAFFIC_TABLE = TableSpec(
     required(
@@ -27,7 +29,19 @@ TRAFFIC_TABLE = TableSpec(
     time_column="minute_start",
     period_column="broker_date",
 )
-DELIVERIES = required(response_id=LONG, msg_partition=LONG, msg_offset=LONG, symbol=STRING, delay_ms=LONG)
+
+_STAMP = required(symbol=STRING, event_timestamp=TIMESTAMP)
+_OF_QUOTE = required(response_id=LONG)
+_OF_MESSAGE = required(msg_partition=LONG, msg_offset=LONG, delay_ms=LONG)
+
+# The stamp of every quote and every message so far. A row has the columns of one or of the other.
+STAMP_TABLE = TableSpec(
+    joined(_STAMP, _OF_QUOTE.toNullable(), _OF_MESSAGE.toNullable()),
+    time_column="event_timestamp",
+    period_column="event_hour",
+    hourly=True,
+)
+DELIVERY_TABLE = TableSpec(joined(_STAMP, _OF_QUOTE, _OF_MESSAGE), time_column="event_timestamp")
 
 
 def ingest_monitor(messages: DataFrame, table: ParquetTable, checkpoint: str) -> Output:
@@ -40,24 +54,39 @@ def ingest_monitor(messages: DataFrame, table: ParquetTable, checkpoint: str) ->
 
 
 def quote_deliveries(
-    responses: DataFrame, messages: DataFrame, path: str, checkpoint: str, longest_delay: timedelta
+    responses: DataFrame,
+    messages: DataFrame,
+    deliveries: ParquetTable,
+    stamps: ParquetTable,
+    checkpoint: str,
+    longest_delay: timedelta,
 ) -> Output:
     """Append a row for each message that carries a quote's symbol and stamp, with the delay to the broker.
 
-    Producers' clocks may be ahead, so the delay may be as far below zero as above. Messages beyond that are
-    dropped before the join, and the rest can be out of order by twice the limit, which sets the watermark.
-    The join key includes the millisecond, so a busy symbol spreads over all partitions.
+    Producers' clocks may be ahead, so the delay may be as far below zero as above. A join of the two streams
+    would lose the captures that are uploaded late, and keep all copies of a message in one task's state. So each
+    batch is matched with itself and with the earlier ``stamps`` of its hours, which are written last.
     """
     limit_ms = longest_delay // MILLISECOND
-    lateness = 2 * longest_delay + MILLISECOND
-    stamp = F.timestamp_millis("event_time").alias("event_timestamp")
-    delay_ms = F.unix_millis("broker_time") - F.col("event_time")
-    quotes = accepted_quotes(responses).select("response_id", "symbol", stamp)
-    ticks = (
-        message_ticks(messages)
-        .where(delay_ms.between(-limit_ms, limit_ms))
-        .select("msg_partition", "msg_offset", "symbol", "event_timestamp", delay_ms.alias("delay_ms"))
-    )
-    same_stamp = [WATERMARKED, "event_timestamp", "symbol"]
-    pairs = with_watermark(quotes, lateness).join(with_watermark(ticks, lateness), same_stamp)
-    return Output(messages.sparkSession, to_folder(pairs.select(DELIVERIES.names), path), checkpoint)
+    quotes = accepted_quotes(responses).withColumn("event_timestamp", F.timestamp_millis("event_time"))
+    ticks = message_ticks(messages).withColumn("delay_ms", F.unix_millis("broker_time") - F.col("event_time"))
+    timely = ticks.where(F.col("delay_ms").between(-limit_ms, limit_ms))
+    both = _only(_OF_QUOTE, quotes).unionByName(_only(_OF_MESSAGE, timely), allowMissingColumns=True)
+
+    def matches(with_quotes: DataFrame, with_messages: DataFrame) -> DataFrame:
+        return salted_pairs(_only(_OF_MESSAGE, with_messages), _only(_OF_QUOTE, with_quotes), _STAMP.names)
+
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows) as new:
+            pairs = matches(new, new)
+            if stamps.exists():
+                earlier = stamps.read_periods_of(new)
+                pairs = pairs.unionByName(matches(new, earlier)).unionByName(matches(earlier, new))
+            deliveries.append(pairs, batch)
+            stamps.append(new, batch)
+
+    return for_each_batch(both, apply, checkpoint)
+
+
+def _only(kind: StructType, stamps: DataFrame) -> DataFrame:
+    return stamps.dropna(subset=kind.names).select(*_STAMP.names, *kind.names)
