@@ -24,7 +24,7 @@ def quotes(*sent: tuple[int, str, float]) -> list[tuple]:
     return [response(number, quote_body("A", price), received=at(second)) for number, price, second in sent]
 
 
-def test_from_quotes_to_reports(spark, tickloom, tmp_path, capsys):
+def test_from_quotes_to_reports(spark, tickloom, tmp_path, capsys, caplog):
     here = tmp_path
     topic, tables = f"--topic-dir {here}/topic", f"--clean {here}/clean --candles {here}/candles"
     outputs = f"{topic} {tables} --raw {here}/raw --rejects {here}/rejects"
@@ -36,6 +36,7 @@ def test_from_quotes_to_reports(spark, tickloom, tmp_path, capsys):
 
     with pytest.raises(RuntimeError, match="candle_ticks = clean_rows"):
         tickloom(f"verify {outputs}")
+    assert "progress/candles: batch 1 dropped late ticks for 1 closed windows" in caplog.text
     tickloom(f"repair {tables} --start 2024-02-29 --end 2024-03-01")
     tickloom(f"verify {outputs}")
 
@@ -77,6 +78,7 @@ def test_sql_over_a_folder_with_only_some_tables(tickloom, tmp_path, capsys):
         ("run ticker_24h", "either the folder"),
         ("run ticker_24h --input ticks=somewhere", "no input called ticks"),
         ("run ticker_24h --input-table stored_ticks=ticks", "needs --database"),
+        ("run ticker_24h --input candle_log=somewhere", "reads stored_ticks"),
         ("compact ticks nowhere", "no table"),
     ],
 )

@@ -65,6 +65,6 @@ def test_busiest_keys(spark, inputs):
 
 
 def test_busiest_keys_among_more_keys_than_the_sketch_holds(spark, tmp_path):
-    keys = 1000 * [b"just enough"] + 790 * [b"too few"] + [str(number).encode() for number in range(18_210)]
+    keys = 1000 * [b"just enough", b""] + 790 * [b"too few"] + [str(number).encode() for number in range(17_210)]
     messages = [message(offset, None, key=key) for offset, key in enumerate(keys)]
     assert_busiest_keys(spark, add_inputs(tmp_path, tick_messages=messages))

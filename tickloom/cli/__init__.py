@@ -1,11 +1,14 @@
 """The command line."""
 
+import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
 import tickloom
 from tickloom.cli import jobs, pipeline, values
 from tickloom.session import build_session
+from tickloom.sources.datasets import UnsuitableInput
+from tickloom.streaming.progress import ProgressLog
 
 
 def build_parser() -> ArgumentParser:
@@ -21,7 +24,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A failed job raises, so the process ends with a status that schedulers notice."""
     parser = build_parser()
     arguments = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(tickloom.__name__).setLevel(logging.INFO)
+    spark, progress = build_session(f"tickloom {arguments.command}", dict(arguments.conf)), ProgressLog()
+    spark.streams.addListener(progress)
     try:
-        arguments.execute(build_session(f"tickloom {arguments.command}", dict(arguments.conf)), arguments)
-    except values.UsageError as mistake:
+        arguments.execute(spark, arguments)
+    except (values.UsageError, UnsuitableInput) as mistake:
         parser.error(str(mistake))
+    finally:
+        spark.streams.removeListener(progress)

@@ -1,13 +1,19 @@
-"""Constants that are too long to hand to Spark one value at a time."""
+"""Constants too long to hand to Spark value by value. They travel as text and are parsed once, during planning."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def number_array(numbers: Iterable[int]) -> Column:
+    return F.from_json(F.lit(json.dumps(list(numbers))), "array<bigint>")
+
+
 def number_map(numbers: Mapping[int, int]) -> Column:
-    """A constant map of 64-bit integers, which travels as text and is parsed once, while the query is planned."""
-    keys, values = (F.from_json(F.lit(json.dumps(list(side))), "array<bigint>") for side in (numbers, numbers.values()))
-    return F.map_from_arrays(keys, values)
+    return F.map_from_arrays(number_array(numbers.keys()), number_array(numbers.values()))
+
+
+def matrix(rows: list[list[float]]) -> Column:
+    return F.from_json(F.lit(json.dumps(rows)), "array<array<double>>")

@@ -40,7 +40,7 @@ def instant(moment: datetime) -> Column:
 
 def floor_div(number: Column, divisor: int) -> Column:
     """Integer division towards minus infinity that, unlike ``floor(a / b)``, is exact beyond 2**53."""
-    return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
+    return F.call_function("div", number, F.lit(divisor)) - (number % divisor < 0).cast("long")
 
 
 def period_number(timestamp: Column | str, width: timedelta) -> Column:

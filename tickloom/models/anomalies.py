@@ -22,7 +22,8 @@ _CENTRAL_90 = 1.645
 _LEAST_STEP_SPREAD = 1e-4
 _LEAST_LOG_GAP_SPREAD = 0.4
 
-_QUANTILE_ACCURACY = 10_000
+# A quantile sketch of this accuracy errs by at most one rank in so many rows.
+_QUANTILE_ACCURACY = 1_000
 
 
 def score_ticks(ticks: DataFrame, threshold: float) -> DataFrame:

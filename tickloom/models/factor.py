@@ -6,13 +6,13 @@ vectors, and each product is one pass over the returns. The vectors stay in a ta
 their inner products, a matrix of at most 32 by 32, are collected.
 """
 
-import json
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.literals import matrix
 from tickloom.operators.returns import sum_of_squares
 from tickloom.sources.workspace import cached, materialize
 
@@ -129,7 +129,8 @@ def _restarted(state: DataFrame, best: _Estimate) -> DataFrame:
 
 def _combined(vectors: Column, weights: np.ndarray) -> Column:
     """An array with one weighted sum of the given array for each row of weights."""
-    matrix = F.from_json(F.lit(json.dumps(weights.tolist())), "array<array<double>>")
-    return F.transform(
-        matrix, lambda row: F.aggregate(F.zip_with(row, vectors, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
-    )
+
+    def weighted_sum(row: Column) -> Column:
+        return F.aggregate(F.zip_with(row, vectors, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+
+    return F.transform(matrix(weights.tolist()), weighted_sum)

@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.literals import number_map
+from tickloom.functions.literals import number_array, number_map
 from tickloom.sources.workspace import materialize
 
 # Hot keys are spotted in a sample. It only steers where rows go, and never what the result is.
@@ -51,7 +51,8 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     ranges = sorted(placed.groupBy("_range").agg(F.min("_id"), F.count("*")).collect())
     starts = accumulate((size for _, _, size in ranges), initial=1)
     shifts = {number: start - first_id for (number, first_id, _), start in zip(ranges, starts)}
-    return placed.select((F.col("_id") + number_map(shifts)[F.col("_range")]).alias(name), *rows.columns)
+    by_range = number_array(shifts.get(number, 0) for number in range(max(shifts, default=0) + 1))
+    return placed.select((F.col("_id") + by_range[F.col("_range")]).alias(name), *rows.columns)
 
 
 def _salted(

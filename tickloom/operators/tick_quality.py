@@ -46,6 +46,14 @@ def dedupe(ticks: DataFrame) -> DataFrame:
     return distinct.join(conflicts, POINT_KEY, "left").withColumn("conflicting", F.col("conflicting").isNotNull())
 
 
+def rare_spellings(ticks: DataFrame) -> DataFrame:
+    """The symbols that differ from a more usual one only in case, outer blanks or Unicode form."""
+    spellings = ticks.groupBy("symbol").agg(F.count("*").alias("tick_count"))
+    alike = Window.partitionBy(F.collate(F.trim("symbol"), "UNICODE_CI")).orderBy(F.desc("tick_count"), "symbol")
+    usual = {"usual_symbol": F.first("symbol").over(alike), "usual_tick_count": F.first("tick_count").over(alike)}
+    return spellings.withColumns(usual).where(F.col("symbol") != F.col("usual_symbol"))
+
+
 def outages(ticks: DataFrame, silence: timedelta) -> DataFrame:
     """Pauses longer than ``silence`` in a symbol's ticks, with the whole minutes in which other feeds ran.
 

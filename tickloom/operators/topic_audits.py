@@ -1,12 +1,13 @@
 """Checks on a topic's messages: what is missing, out of order, delayed or unevenly spread."""
 
 import math
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.text import utf8_text
-from tickloom.functions.times import HOUR, MINUTE, period_start
+from tickloom.functions.times import DAY, HOUR, MINUTE, SECOND, micros, micros_between, period_start
 from tickloom.operators.candles import CANDLE_KEY, TOPIC_ORDER, candle_values
 from tickloom.operators.series import Series
 from tickloom.operators.ticks import ARRIVAL_ORDER, message_ticks, parse_messages
@@ -35,6 +36,30 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     )
 
 
+def partition_stalls(messages: DataFrame, silence: timedelta) -> DataFrame:
+    """The pauses longer than ``silence`` after which a partition delivered ticks that had waited as long.
+
+    A partition that was merely quiet has no such ticks. They are counted in the period of that length in which
+    the partition resumed, so one aggregation per period is all that sees the messages.
+    """
+    waited = micros_between("event_timestamp", "broker_time") > micros(silence)
+    periods = parse_messages(messages).groupBy("msg_partition", period_start("broker_time", silence).alias("period"))
+    spans = periods.agg(
+        F.min("broker_time").alias("resumed_at"),
+        F.max("broker_time").alias("last_at"),
+        F.count_if(F.col("reject_reason").isNull() & waited).alias("held_ticks"),
+    )
+    linked = Series(("msg_partition",), ("period",), DAY).previous(materialize(spans), "last_at")
+    length = micros_between("previous_last_at", "resumed_at")
+    return linked.where((length > micros(silence)) & (F.col("held_ticks") > 0)).select(
+        "msg_partition",
+        F.col("previous_last_at").alias("stalled_from"),
+        "resumed_at",
+        (length / micros(SECOND)).alias("stalled_seconds"),
+        "held_ticks",
+    )
+
+
 def symbol_ordering(messages: DataFrame) -> DataFrame:
     """Per symbol, how far the topic is from holding its ticks under its key, in one partition, in time order."""
     wrong = (~F.col("msg_key").eqNullSafe(F.col("symbol").cast("binary"))).alias("wrong")

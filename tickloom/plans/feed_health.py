@@ -45,6 +45,16 @@ def offset_gap_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return topic_audits.offset_gaps(TICK_MESSAGES.read(spark, inputs))
 
 
+def partition_stall_audit(spark: SparkSession, inputs: Inputs, *, silence: timedelta = MINUTE) -> DataFrame:
+    """List the periods in which a partition held ticks back, which makes them late for their candles."""
+    return topic_audits.partition_stalls(TICK_MESSAGES.read(spark, inputs), silence)
+
+
+def symbol_spelling_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """List the stray spellings that split a symbol's ticks over several series, each with the usual one."""
+    return tick_quality.rare_spellings(STORED_TICKS.read(spark, inputs))
+
+
 def symbol_ordering_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show per symbol whether a consumer could trust the order of arrival for opens and closes."""
     return topic_audits.symbol_ordering(TICK_MESSAGES.read(spark, inputs))

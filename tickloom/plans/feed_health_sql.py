@@ -61,6 +61,18 @@ FROM messages
 WINDOW by_offset AS (PARTITION BY msg_partition ORDER BY msg_offset)
 QUALIFY missing_count > 0"""
 
+PARTITION_STALLS = f"""
+WITH {TOPIC},
+pauses AS (
+    SELECT msg_partition, lag(broker_time) OVER (PARTITION BY msg_partition ORDER BY broker_time) AS stalled_from,
+           broker_time AS resumed_at
+    FROM messages QUALIFY resumed_at > stalled_from + INTERVAL 1 MINUTE)
+SELECT pauses.*, (epoch_us(resumed_at) - epoch_us(stalled_from)) / 1e6 AS stalled_seconds, count(*) AS held_ticks
+FROM pauses JOIN topic_ticks held
+  ON held.msg_partition = pauses.msg_partition AND date_trunc('minute', broker_time) = date_trunc('minute', resumed_at)
+WHERE broker_time > event_timestamp + INTERVAL 1 MINUTE
+GROUP BY ALL"""
+
 SYMBOL_ORDERING = f"""
 WITH {TOPIC}
 SELECT symbol, count(*) AS tick_count, count(DISTINCT msg_partition) AS partition_count,

@@ -1,12 +1,14 @@
 """Building, mending and reorganizing the tables of ticks. No job changes its input."""
 
 import logging
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import utc_date
+from tickloom.functions.times import DAY, utc_date
 from tickloom.operators import tick_quality
+from tickloom.operators.recovery import recover_ticks
 from tickloom.operators.ticks import parse_payloads, payload_ticks, reject_records
 from tickloom.schemas import TICK_TABLE, TICKS, NullInRequiredColumn
 from tickloom.sources import parquet
@@ -33,6 +35,14 @@ def rejected_messages(spark: SparkSession, inputs: Inputs, *, output_dir: str |
     return parquet.store(rejects, f"{output_folder(spark, output_dir)}/quarantine")
 
 
+def recover_rejected_ticks(
+    spark: SparkSession, inputs: Inputs, *, tolerance: timedelta = 2 * DAY, output_dir: str | None = None
+) -> DataFrame:
+    """Write out the rejected ticks whose time has another unit, form or name, where the broker's clock confirms it."""
+    recovered = recover_ticks(TICK_MESSAGES.read(spark, inputs), tolerance)
+    return parquet.store(recovered, f"{output_folder(spark, output_dir)}/recovered_ticks")
+
+
 def enforce_tick_table_contract(spark: SparkSession, inputs: Inputs, *, output_dir: str | None = None) -> DataFrame:
     """Offer every payload to a tick table that refuses nulls, and fall back on the complete rows if it does.
 

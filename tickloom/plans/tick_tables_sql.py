@@ -8,6 +8,21 @@ REJECTED_MESSAGES = f"""
 WITH {TOPIC}
 SELECT msg_partition, msg_offset, reject_reason, payload FROM topic_parsed WHERE reject_reason IS NOT NULL"""
 
+RECOVERED_TICKS = f"""
+WITH {TOPIC},
+rejected AS (
+    SELECT msg_partition, msg_offset, symbol, price, {epoch_ms("broker_time")} AS stored_ms,
+           coalesce(document ->> '$.eventTime', document ->> '$.event_time') AS written,
+           try_cast(floor(try_cast(written AS DECIMAL(38, 8))) AS BIGINT) AS whole
+    FROM topic_parsed WHERE reject_reason = 'bad_time'),
+readings AS (
+    SELECT *, unnest(['milliseconds', 'microseconds', 'nanoseconds', 'iso_date']) AS time_form,
+           unnest([whole, whole // 1000, whole // 1000000, epoch_ms(try_cast(written AS TIMESTAMPTZ))]) AS event_time
+    FROM rejected)
+SELECT msg_partition, msg_offset, symbol, price, event_time, make_timestamp(event_time * 1000) AS event_timestamp,
+       time_form
+FROM readings WHERE event_time BETWEEN stored_ms - 172800000 AND stored_ms + 172800000"""
+
 NULLS_OFFERED = f"""
 WITH {ARCHIVE}
 SELECT unnest(['event_time', 'event_timestamp', 'symbol', 'price']) AS column_name,

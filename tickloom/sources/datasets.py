@@ -18,6 +18,10 @@ from tickloom.sources.tables import ParquetTable, Table
 Inputs = str | Mapping[str, str | Table]
 
 
+class UnsuitableInput(ValueError):
+    """A job needs a table that wasn't given, or not in a form that it can use."""
+
+
 @dataclass(frozen=True)
 class Dataset:
     """An input table. Its schema is declared and never inferred, and any further columns are ignored."""
@@ -29,7 +33,7 @@ class Dataset:
         if not isinstance(inputs, Mapping):
             return f"{str(inputs).rstrip('/')}/{self.name}.parquet"
         if self.name not in inputs:
-            raise ValueError(f"the job reads {self.name}, but the inputs are {sorted(inputs)}")
+            raise UnsuitableInput(f"the job reads {self.name}, but the inputs are {sorted(inputs)}")
         return inputs[self.name]
 
     def read(
@@ -44,7 +48,7 @@ class Dataset:
         """The path of files that are only ever added to, and can therefore be followed as a stream."""
         place = self._opened(spark, inputs)
         if not isinstance(place, str):
-            raise ValueError(f"the job follows {self.name} as a stream, so it needs an archive and not a serving table")
+            raise UnsuitableInput(f"the job follows {self.name} as a stream, which a serving table can't provide")
         return place
 
     def stream(self, spark: SparkSession, inputs: Inputs) -> DataFrame:

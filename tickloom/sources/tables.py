@@ -243,6 +243,8 @@ class ParquetTable:
         return _Commit(**self._folder.read_json(name)) if name else _Commit()
 
     def _commit(self, base: _Commit, added: Periods, dropped: Iterable[str] = (), batch: Batch | None = None) -> None:
+        if base.version and not (added or dropped or batch):
+            return
         if self._latest().version != base.version:
             raise ConcurrentWrite(f"{self._folder.uri()} has changed since version {base.version}")
         periods = _together(base.only(base.periods.keys() - set(dropped)), added)

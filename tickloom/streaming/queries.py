@@ -57,7 +57,7 @@ class Output:
         empty_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.waits_for_watermark).lower()}
         state_store = {name: self.spark.conf.get(name, default) for name, default in _STATE_ON_DISK.items()}
         with scoped_settings(self.spark, SKIPPABLE_TIMESTAMPS | _PROMPT_WATERMARK | empty_batches | state_store):
-            return self.writer.trigger(**trigger).option("checkpointLocation", self.checkpoint).start()
+            return self.writer.trigger(**trigger).start(queryName=self.checkpoint, checkpointLocation=self.checkpoint)
 
     def run(self, every: timedelta | None = None) -> None:
         """Handle the input since the checkpoint. Then stop, or go on with a batch ``every`` so often."""
