@@ -13,9 +13,9 @@ from tickloom.sources.datasets import DATASETS
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The session's time zone is far from UTC and has an odd offset, because no result may depend on it."""
+    """Tasks get a second attempt, as on a cluster. The time zone is an odd one, because no result may depend on it."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")

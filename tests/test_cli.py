@@ -6,12 +6,13 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.building import add_inputs, at, quote_body, response
+from tests.building import add_inputs, at, quote_body, response, tick
 from tests.comparing import assert_rows, rows
 from tickloom import cli
 from tickloom.cli import values
 from tickloom.plans.catalog import JOBS
 from tickloom.sources.database import Database
+from tickloom.sources.topics import FolderTopic
 
 
 @pytest.fixture
@@ -64,6 +65,12 @@ def test_reports_read_what_was_exported_to_a_database(tickloom, odd_dir, capsys)
     assert capsys.readouterr().out.count("ONCE") == 1
 
 
+def test_a_job_publishes_to_the_topic_that_it_is_given(spark, tickloom, tmp_path):
+    inputs = add_inputs(tmp_path, stored_ticks=[tick("A", 1, at(0))])
+    tickloom(f"run republish_ticks --inputs {inputs} --topic-dir {tmp_path}/topic --topic refilled")
+    assert_rows(rows(FolderTopic(f"{tmp_path}/topic").read(spark), "topic", "msg_key"), [("refilled", b"A")])
+
+
 def test_sql_over_a_folder_with_only_some_tables(tickloom, tmp_path, capsys):
     inputs = add_inputs(tmp_path, raw_payloads=[("made up",)])
     tickloom(f"sql 'SELECT upper(payload) FROM raw_payloads' --inputs {inputs}")

@@ -153,6 +153,11 @@ def test_a_running_job_follows_its_topic_and_ends_with_any_of_its_outputs(spark,
         running.result(timeout=60)
     assert not spark.streams.active
 
+    add_inputs(tmp_path, tick_messages=[tick_message(2, "A", 2, at(1))])
+    job.catch_up()
+    assert_rows(job.candle_table.read(), [candle("A", at(0), 1, 2, 1, 2, count=2), candle("A", at(60), 1)])
+    assert job.raw_archive.read(spark).count() == 3
+
 
 def test_a_failed_output_stops_the_others(spark, tmp_path, topic, monkeypatch):
     def fail(_):

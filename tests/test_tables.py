@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.building import NAN, at, candle, frame, tick
@@ -73,11 +74,29 @@ def test_a_batch_is_appended_once(table, candles):
     assert_rows(table.read(), [candle("A", at(0), 1), candle("B", at(0), 1)])
 
 
-def test_rows_that_a_retried_task_sends_again_are_stored_once(database_table, candles):
-    database_table.upsert(candles(*2 * [candle("A", at(0), 1)]))
+def test_tasks_that_die_halfway_leave_every_row_once(table, candles):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    written = [candle("A", at(minutes=minute), 1) for minute in range(100)]
+    table.append(candles(*written).repartition(3).mapInArrow(dying_once, CANDLES.toNullable()))
+    assert_rows(table.read(), written)
+
+
+@pytest.mark.parametrize("load", [DatabaseTable.upsert, DatabaseTable.sync])
+def test_rows_that_a_retried_task_sends_again_are_stored_once(database_table, candles, load):
+    load(database_table, candles(*2 * [candle("A", at(0), 1)]))
     assert database_table.read().count() == 1
 
 
+def test_an_export_creates_its_table_and_later_brings_it_up_to_date(database_table, candles):
+    database_table.sync(candles(candle("A", at(0), 1), candle("B", at(0), 1), candle("C", at(0), 1)))
+    database_table.sync(candles(candle("B", at(0), 1), candle("C", at(0), 2), candle("D", at(0), 2)))
+    assert_rows(database_table.read(), [candle(symbol, at(0), price) for symbol, price in zip("ABCD", (1, 1, 2, 2))])
+
+
 def test_a_database_has_no_default_login_and_never_shows_its_password():
     assert Database("jdbc:postgresql:market").options == {"url": "jdbc:postgresql:market"}
     # The login is made up for the test.
@@ -119,6 +138,16 @@ def test_the_slower_of_two_writers_is_refused(spark, parquet_table, candles, tmp
     assert_rows(parquet_table.read(), [candle("A", at(0), 3)])
 
 
+def test_writers_of_different_periods_do_not_disturb_each_other(spark, parquet_table, candles, tmp_path):
+    def overtaken(_, changes):
+        ParquetTable(spark, str(tmp_path), CANDLE_TABLE).upsert(candles(candle("A", at(hours=1), 3)))
+        return changes
+
+    parquet_table.upsert(candles(candle("A", at(0), 1)))
+    parquet_table.merge(candles(candle("A", at(0), 2)), overtaken)
+    assert_rows(parquet_table.read(), [candle("A", at(0), 2), candle("A", at(hours=1), 3)])
+
+
 def test_only_missing_rows_are_inserted(spark, tmp_path):
     table = ParquetTable(spark, str(tmp_path), TICK_TABLE)
     stored, missing = 2 * [tick("A", NAN, at(0))], [tick("A", 1, at(0)), tick("A", NAN, at(days=1))]

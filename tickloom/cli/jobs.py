@@ -34,6 +34,8 @@ def run(spark: SparkSession, arguments: Namespace) -> None:
     """Run a ready-made report, audit, model or piece of upkeep."""
     job = JOBS[arguments.job]
     given = vars(arguments) | {"database": values.database(arguments)}
+    if "topic" in given:
+        given["topic"] = values.topic(arguments)
     settings = {setting.name: given[setting.name] for setting in _settings(job)}
     values.deliver(job(spark, _inputs(spark, arguments), **settings), arguments)
 
@@ -71,9 +73,11 @@ def _settings(job: Callable) -> list[inspect.Parameter]:
 
 
 def _add_settings(parser: ArgumentParser, job: Callable) -> None:
-    """Give every keyword setting of a job an option of the same name. The database has options of its own."""
+    """Give every keyword setting of a job an option of the same name. A topic or a database takes several."""
     for setting in _settings(job):
-        if setting.name != "database":
+        if setting.name == "topic":
+            values.add_topic(parser, required=False)
+        elif setting.name != "database":
             option, shown = f"--{setting.name.replace('_', '-')}", f"default: {values.written(setting.default)}"
             parser.add_argument(option, type=_reader(setting.annotation), default=setting.default, help=shown)
 

@@ -71,18 +71,18 @@ def add_pairs(parser: ArgumentParser, option: str, form: str, meaning: str) -> N
     parser.add_argument(option, type=pair, action="append", default=[], metavar=form, help=f"{meaning}; repeatable")
 
 
-def add_topic(parser: ArgumentParser) -> None:
-    place = parser.add_mutually_exclusive_group(required=True)
+def add_topic(parser: ArgumentParser, required: bool = True) -> None:
+    place = parser.add_mutually_exclusive_group(required=required)
     place.add_argument("--kafka", metavar="SERVERS", help="the brokers that hold the topic")
     place.add_argument("--topic-dir", metavar="PATH", help="a Parquet folder that stands in for the topic")
     parser.add_argument("--topic", default=FolderTopic.name, help="the topic's name (default: %(default)s)")
     add_pairs(parser, "--kafka-option", "KEY=VALUE", "an option of Spark's Kafka connector")
 
 
-def topic(arguments: Namespace) -> Topic:
+def topic(arguments: Namespace) -> Topic | None:
     if arguments.kafka:
         return KafkaTopic(arguments.kafka, arguments.topic, dict(arguments.kafka_option))
-    return FolderTopic(arguments.topic_dir, arguments.topic)
+    return FolderTopic(arguments.topic_dir, arguments.topic) if arguments.topic_dir else None
 
 
 def add_database(parser: ArgumentParser) -> None:

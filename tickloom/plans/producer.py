@@ -10,7 +10,7 @@ from tickloom.operators.tick_quality import repair_epochs
 from tickloom.operators.ticks import encode_messages, message_ticks, show_published
 from tickloom.sources import parquet
 from tickloom.sources.datasets import PRODUCER_SETTINGS, QUOTE_RESPONSES, STORED_TICKS, TICK_MESSAGES, Inputs
-from tickloom.sources.topics import FolderTopic
+from tickloom.sources.topics import FolderTopic, Topic
 from tickloom.sources.workspace import output_folder
 from tickloom.streaming.publish import PublishJob
 
@@ -18,16 +18,24 @@ from tickloom.streaming.publish import PublishJob
 def publish_quotes(
     spark: SparkSession, inputs: Inputs, *, topic_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish captured quotes to a folder topic, where a response's id becomes its offset, and show the topic."""
+    """Publish captured quotes as keyed messages, set the failed responses aside, and show the topic.
+
+    A response's id becomes its message's offset, which takes a folder topic. `PublishJob` also sends to Kafka.
+    """
     folder = output_folder(spark, output_dir)
     topic = FolderTopic(topic_dir or f"{folder}/topic")
     PublishJob.in_folder(QUOTE_RESPONSES.stream(spark, inputs), topic, folder).catch_up()
     return show_published(topic.read(spark), schemas.EXACT_PRICE, F.col("msg_offset").alias("response_id"))
 
 
-def republish_ticks(spark: SparkSession, inputs: Inputs, *, output_dir: str | None = None) -> DataFrame:
-    """Refill a folder topic from the tick table. Times come from the timestamps, whose unit isn't in doubt."""
-    topic = FolderTopic(f"{output_folder(spark, output_dir)}/topic")
+def republish_ticks(
+    spark: SparkSession, inputs: Inputs, *, topic: Topic | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Refill a topic, by default a new folder, from the tick table.
+
+    Times come from the timestamps, whose unit isn't in doubt.
+    """
+    topic = topic or FolderTopic(f"{output_folder(spark, output_dir)}/topic")
     topic.publish(encode_messages(repair_epochs(STORED_TICKS.read(spark, inputs))))
     return show_published(topic.read(spark), schemas.DOUBLE)
 

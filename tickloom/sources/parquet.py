@@ -34,10 +34,11 @@ def stream(spark: SparkSession, schema: StructType, path: str, max_bytes_per_bat
     return reader.parquet(f"{parent}{separator}{{{name}}}")
 
 
-def write(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write(rows: DataFrame, path: str, partition_by: Sequence[str] = (), row_group_bytes: int | None = None) -> None:
     """Write a new folder. An existing one is an error and is left alone."""
+    writer = rows.write.option("parquet.block.size", row_group_bytes) if row_group_bytes else rows.write
     with scoped_settings(rows.sparkSession, SKIPPABLE_TIMESTAMPS):
-        rows.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by))
+        writer.parquet(path, mode="errorifexists", partitionBy=list(partition_by))
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

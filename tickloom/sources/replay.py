@@ -8,6 +8,9 @@ from tickloom.sources import parquet
 from tickloom.sources.files import Folder
 from tickloom.sources.topics import FolderTopic
 
+# A delivery may come from only a few tasks. Small row groups still let many tasks parse it.
+_ROW_GROUP_BYTES = 4 * 2**20
+
 
 class Replay:
     """Hands messages, unchanged, to the folder topic ``topic`` in ascending order of a ``delivery`` number.
@@ -27,7 +30,7 @@ class Replay:
         resumed = self._folder.exists("pending")
         if not resumed:
             draft = self._folder.new_name("sorting")
-            parquet.write(self._numbered, self._folder.uri(draft), ["delivery"])
+            parquet.write(self._numbered, self._folder.uri(draft), ["delivery"], _ROW_GROUP_BYTES)
             self._folder.rename(draft, "pending")
         pending = sorted(int(name.partition("=")[2]) for name in self._folder.names("pending/delivery=*"))
         if resumed or not pending:

@@ -58,7 +58,7 @@ class Table(Protocol):
 
 
 class ConcurrentWrite(RuntimeError):
-    """Another writer changed the table first. Nothing was committed, and the write can be made again."""
+    """Another writer changed one of the periods first. Nothing was committed, and the write can be made again."""
 
 
 @dataclass(frozen=True)
@@ -77,6 +77,10 @@ class _Commit:
     def only(self, labels: Iterable[str]) -> Periods:
         return {label: self.periods[label] for label in labels if label in self.periods}
 
+    def view(self, labels: Iterable[str]) -> Periods:
+        """Like `only`, but it also records which of the periods are absent."""
+        return {label: self.periods.get(label, []) for label in labels}
+
 
 def _together(first: Periods, second: Periods) -> Periods:
     return {label: first.get(label, []) + second.get(label, []) for label in sorted({*first, *second})}
@@ -90,7 +94,7 @@ def _touches(label: str, start: datetime | None, end: datetime | None) -> bool:
 
 
 class ParquetTable:
-    """A table with one writer at a time and any number of readers. It is empty until it is first written."""
+    """A table with one writer at a time for each period, and any number of readers. It begins empty."""
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
@@ -103,8 +107,7 @@ class ParquetTable:
 
     def create(self) -> None:
         """Record the table as empty, unless it exists."""
-        if not self.exists():
-            self._commit(_Commit(), {})
+        self._commit({}, dropped=(), seen={})
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The rows as of now, optionally those of a time range, whose other periods aren't even listed."""
@@ -123,20 +126,21 @@ class ParquetTable:
             # A stateful query saves its state only while the batch is computed, even if nobody wants the rows.
             rows.write.format("noop").mode("append").save()
             return
-        self._commit(base, self._write(base, rows), batch=batch)
+        self._commit(self._write(base, rows), dropped=(), seen={}, batch=batch)
         self.compact(_MOST_FOLDERS)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows, giving each file its own range of the sort order so that reads can skip files."""
         base = self._latest()
-        self._commit(base, self._write(base, self._clustered(rows)), dropped=base.periods)
+        written = self._write(base, self._clustered(rows))
+        self._commit(written, dropped=base.periods, seen=base.view(base.periods | written))
 
     def compact(self, most_folders: int = 1) -> None:
         """Rewrite, in sort order, the periods that lie in more than so many folders."""
         base = self._latest()
         scattered = base.only(label for label, folders in base.periods.items() if len(folders) > most_folders)
         if scattered:
-            self._commit(base, self._write(base, self._clustered(self._scan(scattered))), dropped=scattered)
+            self._commit(self._write(base, self._clustered(self._scan(scattered))), dropped=scattered, seen=scattered)
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert rows, one per key, in place of stored rows with those keys. A key must keep to one period."""
@@ -150,7 +154,7 @@ class ParquetTable:
         base = self._latest()
         if not base.holds(batch):
             written, met = self._write_against(base, changes, combine)
-            self._commit(base, written, dropped=met, batch=batch)
+            self._commit(written, dropped=met, seen=base.view(met | written), batch=batch)
 
     def insert_missing(self, candidates: DataFrame) -> DataFrame:
         """Add those rows, one per key, whose key isn't stored yet, and return them. Stored files stay.
@@ -164,8 +168,8 @@ class ParquetTable:
             return self._without_keys(offered, stored.select(key).distinct().join(offered, key, "left_semi"))
 
         base = self._latest()
-        written, _ = self._write_against(base, candidates, missing)
-        self._commit(base, written)
+        written, met = self._write_against(base, candidates, missing)
+        self._commit(written, dropped=(), seen=base.view(met | written))
         self.compact(_MOST_FOLDERS)
         return self._scan(written)
 
@@ -175,7 +179,7 @@ class ParquetTable:
         if not base.holds(batch):
             touched = self._stored_periods_of(base, outdated)
             rows = self._without_keys(self._scan(touched), outdated).unionByName(successors)
-            self._commit(base, self._write(base, self._gathered(rows)), dropped=touched, batch=batch)
+            self._commit(self._write(base, self._gathered(rows)), dropped=touched, seen=touched, batch=batch)
 
     def unused_folders(self) -> list[str]:
         """The folders that the current version doesn't need. Those of earlier runs are the owner's to remove."""
@@ -242,14 +246,16 @@ class ParquetTable:
         name = self._folder.last_name("_commit-*.json")
         return _Commit(**self._folder.read_json(name)) if name else _Commit()
 
-    def _commit(self, base: _Commit, added: Periods, dropped: Iterable[str] = (), batch: Batch | None = None) -> None:
-        if base.version and not (added or dropped or batch):
+    def _commit(self, added: Periods, dropped: Iterable[str], seen: Periods, batch: Batch | None = None) -> None:
+        """Make a write visible, provided that the periods which it has ``seen`` are still as they were."""
+        latest = self._latest()
+        if latest.version and not (added or dropped or batch):
             return
-        if self._latest().version != base.version:
-            raise ConcurrentWrite(f"{self._folder.uri()} has changed since version {base.version}")
-        periods = _together(base.only(base.periods.keys() - set(dropped)), added)
-        last_batches = base.last_batches | ({batch.query_id: batch.number} if batch else {})
-        commit = _Commit(base.version + 1, periods, last_batches)
+        if latest.holds(batch) or latest.view(seen) != seen:
+            raise ConcurrentWrite(f"another writer has changed the same part of {self._folder.uri()}")
+        periods = _together(latest.only(latest.periods.keys() - set(dropped)), added)
+        last_batches = latest.last_batches | ({batch.query_id: batch.number} if batch else {})
+        commit = _Commit(latest.version + 1, periods, last_batches)
         name = f"_commit-{commit.version:010}.json"
         self._folder.create_json(name, asdict(commit))
         self._last_needed[name] = commit.version

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.functions.times import MINUTE, interval
-from tickloom.session import SKIPPABLE_TIMESTAMPS, scoped_settings
+from tickloom.session import SKIPPABLE_TIMESTAMPS, is_local, scoped_settings
 from tickloom.sources.archives import Archive
 from tickloom.sources.files import Folder
 from tickloom.sources.tables import Batch
@@ -22,19 +22,27 @@ _POLL_SECONDS = 0.1
 # operators. No query here has more than one, so a tick is late as soon as any earlier batch makes it so.
 _PROMPT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
-# Used unless the session says otherwise. Spark's default store keeps all state on the heap, which the candles
-# of a long backlog would overflow; RocksDB spills to disk, and uploads only each batch's changes.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
+def _state_settings(spark: SparkSession, continuous: bool) -> dict[str, str]:
+    """How state is kept, unless the session says otherwise.
+
+    It goes to RocksDB, because a long backlog would overflow the heap of the default store. A continuous query
+    uploads only each batch's changes and leaves snapshots to the background, which a short run never gets to.
+    On one machine, more stores than cores would only multiply that work.
+    """
+    store = "spark.sql.streaming.stateStore"
+    defaults = {
+        f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{store}.rocksdb.changelogCheckpointing.enabled": str(continuous).lower(),
+        f"{store}.rocksdb.trackTotalNumberOfRows": "false",
+    }
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {name: spark.conf.get(name, default) for name, default in defaults.items()}
+
+
 @dataclass(frozen=True)
 class Output:
     """A streaming query that is ready to start.
@@ -55,7 +63,7 @@ class Output:
         """Start or resume the query. Unless continuous, it ends once it has handled what is there now."""
         trigger = {"processingTime": interval(self.every)} if continuous else {"availableNow": True}
         empty_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.waits_for_watermark).lower()}
-        state_store = {name: self.spark.conf.get(name, default) for name, default in _STATE_ON_DISK.items()}
+        state_store = _state_settings(self.spark, continuous)
         with scoped_settings(self.spark, SKIPPABLE_TIMESTAMPS | _PROMPT_WATERMARK | empty_batches | state_store):
             return self.writer.trigger(**trigger).start(queryName=self.checkpoint, checkpointLocation=self.checkpoint)
 
