@@ -3,6 +3,7 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -86,6 +87,29 @@ def test_open_candles_and_the_lateness_limit_survive_crashes(spark, tmp_path, to
     assert [output.count() for output in kept_whole] == [6, 6, 6]
 
 
+def test_live_tables_follow_what_the_ingest_job_writes(spark, tmp_path, topic):
+    log = ParquetTable(spark, f"{tmp_path}/log", REVISION_LOG)
+    job = IngestJob.in_folder(spark, topic, str(tmp_path), raw_archive=None, candle_table=None, revision_log=log)
+    written = {"candle_log": log.path, "stored_ticks": job.clean_archive.path}
+    for seconds in ([1, 2], [3, 62]):
+        add_inputs(tmp_path, tick_messages=[tick_message(second, "A", second, at(second)) for second in seconds])
+        job.catch_up()
+        log.compact()
+        hours = live.stream_hourly_candles(spark, written, output_dir=f"{tmp_path}/hours")
+        sessions = live.stream_feed_sessions(spark, written, output_dir=f"{tmp_path}/sessions")
+    assert_rows(hours, [("A", at(0), 1.0, 62.0, 1.0, 62.0, 4, 2)])
+    assert_rows(sessions, [("A", at(1), at(62), 4)])
+
+
+def test_a_backlog_can_be_worked_off_in_steps(spark, tmp_path, topic):
+    for offset in range(2):
+        add_inputs(tmp_path, tick_messages=[tick_message(offset, "A", 1, at(offset))])
+    log = ParquetTable(spark, f"{tmp_path}/log", REVISION_LOG)
+    in_steps = replace(topic, options={"maxFilesPerTrigger": "1"})
+    IngestJob(spark, in_steps, f"{tmp_path}/checkpoints", revision_log=log).catch_up()
+    assert_rows(rows(log.read(), "trade_count"), [(1,), (2,)])
+
+
 def test_a_candle_is_published_once_and_only_when_closed(deliver):
     first = [tick_message(0, "A", 1, at(5)), tick_message(1, "B", 2, at(179.999))]
     second = [tick_message(2, "A", 3, at(6)), tick_message(3, "B", 2, at(180))]

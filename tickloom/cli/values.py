@@ -76,13 +76,14 @@ def add_topic(parser: ArgumentParser, required: bool = True) -> None:
     place.add_argument("--kafka", metavar="SERVERS", help="the brokers that hold the topic")
     place.add_argument("--topic-dir", metavar="PATH", help="a Parquet folder that stands in for the topic")
     parser.add_argument("--topic", default=FolderTopic.name, help="the topic's name (default: %(default)s)")
-    add_pairs(parser, "--kafka-option", "KEY=VALUE", "an option of Spark's Kafka connector")
+    add_pairs(parser, "--topic-option", "KEY=VALUE", "an option of Spark's Kafka connector or file source")
 
 
 def topic(arguments: Namespace) -> Topic | None:
+    options = dict(arguments.topic_option)
     if arguments.kafka:
-        return KafkaTopic(arguments.kafka, arguments.topic, dict(arguments.kafka_option))
-    return FolderTopic(arguments.topic_dir, arguments.topic) if arguments.topic_dir else None
+        return KafkaTopic(arguments.kafka, arguments.topic, options)
+    return FolderTopic(arguments.topic_dir, arguments.topic, options=options) if arguments.topic_dir else None
 
 
 def add_database(parser: ArgumentParser) -> None:

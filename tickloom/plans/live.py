@@ -41,7 +41,8 @@ def stream_hourly_candles(
     folder = output_folder(spark, output_dir)
     minutes = ParquetTable(spark, f"{folder}/current_candles", CANDLE_TABLE)
     hours = ParquetTable(spark, f"{folder}/hourly_candles", candles.HOURLY_TABLE)
-    candles.hourly_candles(CANDLE_LOG.stream(spark, inputs), minutes, hours, f"{folder}/checkpoint").run(every)
+    revisions = CANDLE_LOG.stream_with_repeats(spark, inputs)
+    candles.hourly_candles(revisions, minutes, hours, f"{folder}/checkpoint").run(every)
     return hours.read()
 
 

@@ -54,6 +54,13 @@ class Dataset:
     def stream(self, spark: SparkSession, inputs: Inputs) -> DataFrame:
         return parquet.stream(spark, self.spec.schema, self.path(spark, inputs))
 
+    def stream_with_repeats(self, spark: SparkSession, inputs: Inputs) -> DataFrame:
+        """Like `stream`, but a serving table's folder will do: its rows come again whenever they are rewritten."""
+        place = self._opened(spark, inputs)
+        if isinstance(place, ParquetTable):
+            return parquet.stream(spark, self.spec.schema, place.path, ignoreMissingFiles=True)
+        return self.stream(spark, inputs)
+
     def _opened(self, spark: SparkSession, inputs: Inputs) -> str | Table:
         """A serving table's folder also holds superseded files, so it must never be read as plain Parquet."""
         place = self.locate(inputs)

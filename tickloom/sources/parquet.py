@@ -22,11 +22,9 @@ def read_below(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 
 
-def stream(spark: SparkSession, schema: StructType, path: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """Follow a file, or all files that appear anywhere below a folder."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+def stream(spark: SparkSession, schema: StructType, path: str, **options) -> DataFrame:
+    """Follow a file, or all files that appear anywhere below a folder. Options go to Spark's file source."""
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
     if not Folder(spark, path).is_file():
         return reader.parquet(path)
     # The file source refuses the path of a single file, but accepts a pattern that matches only that file.

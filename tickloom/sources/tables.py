@@ -98,6 +98,7 @@ class ParquetTable:
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
+        self.path = path
         self.spec = spec
         self._folder = Folder(spark, path)
         self._last_needed: dict[str, int] = {}
@@ -182,7 +183,7 @@ class ParquetTable:
             self._commit(self._write(base, self._gathered(rows)), dropped=touched, seen=touched, batch=batch)
 
     def unused_folders(self) -> list[str]:
-        """The folders that the current version doesn't need. Those of earlier runs are the owner's to remove."""
+        """The folders that the current version doesn't need. While nothing is being written, they can go."""
         in_use = self._latest().writes
         return [self._folder.uri(name) for name in self._folder.names("write-*") if name not in in_use]
 

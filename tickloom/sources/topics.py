@@ -95,12 +95,15 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages in Parquet: a capture of a topic, or the topic itself where there is no broker."""
+    """Messages in Parquet: a capture of a topic, or the topic itself where there is no broker.
+
+    ``options`` go to Spark's file source unchanged, such as ``maxBytesPerTrigger`` to work off a backlog in steps.
+    """
 
     path: str
     name: str = "ticks"
     partitions: int = 8
-    max_bytes_per_batch: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def locate(self, spark: SparkSession, start: Start) -> Position:
         """Fix a start, so that all queries of one job begin at the same messages."""
@@ -114,7 +117,7 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession, position: Position = EARLIEST) -> DataFrame:
         """Follow the folder. Partitions that the position doesn't name are read from their beginning."""
-        messages = parquet.stream(spark, schemas.MESSAGES, self.path, self.max_bytes_per_batch)
+        messages = parquet.stream(spark, schemas.MESSAGES, self.path, **self.options)
         if position == EARLIEST:
             return messages
         offsets = json.loads(position["startingOffsets"])[self.name]
