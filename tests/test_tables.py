@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.building import NAN, at, candle, frame, tick
 from tests.comparing import assert_rows
 from tickloom.schemas import CANDLE_TABLE, CANDLES, TICK_TABLE, TICKS, NullInRequiredColumn
+from tickloom.session import scoped_settings
 from tickloom.sources import tables
 from tickloom.sources.database import Database, DatabaseTable
 from tickloom.sources.files import Folder
@@ -110,6 +111,15 @@ def test_upsert_rewrites_only_its_own_periods(parquet_table, candles):
     assert len(first_hour) == 1 and first_hour[0] in parquet_table.read().inputFiles()
 
 
+def test_a_small_hour_gets_one_file_and_a_large_one_several(spark, parquet_table, candles):
+    sizes = {hour: 10 for hour in range(5)} | {5: 20_000}
+    written = candles(*[candle(str(n), at(hours=hour), n) for hour, size in sizes.items() for n in range(size)])
+    with scoped_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
+        parquet_table.upsert(written.repartitionByRange(8, "window_start", "symbol"))
+    assert len(parquet_table.read(end=at(hours=5)).inputFiles()) == 5
+    assert len(parquet_table.read(start=at(hours=5)).inputFiles()) > 2
+
+
 def test_a_failed_replacement_leaves_the_table_and_no_files(parquet_table, candles, tmp_path):
     parquet_table.replace(candles(candle("A", at(0), 1)))
     before = set(tmp_path.rglob("*"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.literals import matrix
 from tickloom.operators.returns import sum_of_squares
+from tickloom.operators.skew import salted_join
 from tickloom.sources.workspace import cached, materialize
 
 _NEW_VECTORS = 6
@@ -82,7 +83,7 @@ def _first_vectors() -> Column:
 
 def _extended(state: DataFrame, by_minute: DataFrame, count: int) -> DataFrame:
     """Append the new vectors to the basis, and their products with G to its images."""
-    entries = by_minute.join(state.select("symbol", "length", "new"), "symbol")
+    entries = salted_join(by_minute, state.select("symbol", "length", "new"), ["symbol"])
     entry = F.col("log_return") / F.col("length")
     minute = Window.partitionBy("window_start")
     terms = entries.select(

@@ -19,6 +19,7 @@ from tickloom.functions.times import (
 )
 from tickloom.operators.points import POINT_KEY, POINT_SERIES
 from tickloom.operators.series import Series
+from tickloom.operators.skew import salted_join
 from tickloom.sources.workspace import materialize
 
 
@@ -42,8 +43,9 @@ def dedupe(ticks: DataFrame) -> DataFrame:
     """Distinct ticks with their number of ``copies``, and whether their instant also has another price."""
     disagree = (F.min("price") != F.max("price")).alias("conflicting")
     conflicts = materialize(ticks.groupBy(POINT_KEY).agg(disagree).where("conflicting"))
-    distinct = ticks.groupBy(*POINT_KEY, "price").agg(F.count("*").alias("copies"))
-    return distinct.join(conflicts, POINT_KEY, "left").withColumn("conflicting", F.col("conflicting").isNotNull())
+    flagged = salted_join(ticks.select(*POINT_KEY, "price"), conflicts, POINT_KEY, "left")
+    conflicting = F.bool_or(F.col("conflicting").isNotNull()).alias("conflicting")
+    return flagged.groupBy(*POINT_KEY, "price").agg(F.count("*").alias("copies"), conflicting)
 
 
 def rare_spellings(ticks: DataFrame) -> DataFrame:

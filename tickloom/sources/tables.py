@@ -21,7 +21,9 @@ from tickloom.schemas import TableSpec, conform, reporting_nulls
 from tickloom.sources import parquet
 from tickloom.sources.files import Folder
 
-_WRITERS_PER_PERIOD = 16
+# The files that a small period gets from one write. Any more, and a long history drowns in tiny files.
+_WRITERS_PER_DAY = 8
+_WRITERS_PER_HOUR = 1
 
 # A period that appends have left in more folders than this is rewritten as one.
 _MOST_FOLDERS = 256
@@ -206,7 +208,8 @@ class ParquetTable:
 
         Adaptive execution splits any writer's share that is still too large.
         """
-        writer = F.pmod(F.xxhash64(*self.spec.key), F.lit(_WRITERS_PER_PERIOD))
+        writers = _WRITERS_PER_HOUR if self.spec.hourly else _WRITERS_PER_DAY
+        writer = F.pmod(F.xxhash64(*self.spec.key), F.lit(writers))
         return rows.withColumns({"_period": self._period, "_writer": writer}).hint("rebalance", "_period", "_writer")
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
