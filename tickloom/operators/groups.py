@@ -1,44 +1,89 @@
-"""Groups of symbols that are connected by chains of links."""
+"""Groups of nodes, such as symbols, that are connected by chains of links."""
 
+import sys
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.skew import salted_join
 from tickloom.sources.workspace import materialize
 
+# The functions that run in tasks travel with the job, so executors needn't have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def connected_groups(symbols: DataFrame, links: DataFrame) -> DataFrame:
-    """Give every ``symbol`` the least symbol and the size of its group, from links ``symbol_a`` - ``symbol_b``.
+_LINKS_PER_TASK = 250_000
+
+
+def connected_groups(symbols: DataFrame, links: DataFrame, links_per_task: int = _LINKS_PER_TASK) -> DataFrame:
+    """Give every ``symbol`` the least symbol and the size of its group, from links ``symbol_a`` - ``symbol_b``."""
+    linked = connected_components(links.select("symbol_a", "symbol_b"), links_per_task).toDF("symbol", "group_symbol")
+    sizes = linked.groupBy("group_symbol").agg(F.count("*").alias("group_size"))
+    return symbols.join(salted_join(linked, sizes, ["group_symbol"]), "symbol", "left").select(
+        "symbol",
+        F.coalesce("group_symbol", "symbol").alias("group_symbol"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+    )
+
+
+def connected_components(links: DataFrame, links_per_task: int = _LINKS_PER_TASK) -> DataFrame:
+    """Give every ``node`` in the two columns of the links the least node of its ``component``.
 
     In each step every node takes the name of its neighbour, or itself, with the least hash, and nodes with
     one name merge. With a new hash each time a constant share of the nodes disappears per step, so even one
     long chain needs only logarithmically many (Bögeholz, Brand and Todor, "randomised contraction", 2020).
+    One task finishes the graph once it has shrunk to ``links_per_task`` links.
     """
-    members = symbols.select("symbol", F.col("symbol").alias("node"))
-    edges = materialize(links.select("symbol_a", "symbol_b"))
+    edges, renamings = materialize(links.toDF("one", "other")), []
     for step in count():
-        if edges.isEmpty():
+        if edges.count() <= links_per_task:
             break
-        names = materialize(_new_names(edges, step))
-        members = _renamed(members, "node", names)
-        merged = _renamed(_renamed(edges, "symbol_a", names), "symbol_b", names)
-        edges = materialize(merged.where(F.col("symbol_a") != F.col("symbol_b")).distinct())
-    groups = members.groupBy("node").agg(F.min("symbol").alias("group_symbol"), F.count("*").alias("group_size"))
-    return members.join(groups, "node").drop("node")
+        renamings.append(names := materialize(_new_names(edges, step)))
+        merged = _renamed(materialize(_renamed(edges, "one", names)), "other", names)
+        edges = materialize(merged.where("one != other").distinct())
+    rest = edges.toDF("node", "component")
+    components = materialize(rest.coalesce(1).mapInPandas(_finish, rest.schema))
+    for names in reversed(renamings):
+        components = materialize(_renamed(names.toDF("node", "component"), "component", components))
+    return components
+
+
+def least_connected(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ends of some links that fit in memory, and the least node that each is connected to."""
+    ends, nodes = pd.factorize(np.concatenate([one, other]), sort=True)
+    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, above := root[root]):
+            root = above
+        ends = root[ends]
+    return nodes, nodes[root]
+
+
+def _finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    if parts := list(batches):
+        nodes, least = least_connected(*pd.concat(parts).to_numpy().T)
+        yield pd.DataFrame({"node": nodes, "component": least})
 
 
 def _new_names(edges: DataFrame, step: int) -> DataFrame:
+    """Each node beside the least of the nodes that it merges with in this step."""
+
     def ranked(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(step), node).alias("rank"), F.col(node).alias("name"))
 
     ends = edges.select(
-        F.explode(F.array("symbol_a", "symbol_b")).alias("old_name"),
-        F.least(ranked("symbol_a"), ranked("symbol_b")).alias("candidate"),
+        F.explode(F.array("one", "other")).alias("node"), F.least(ranked("one"), ranked("other")).alias("candidate")
     )
-    return ends.groupBy("old_name").agg(F.min("candidate")["name"].alias("new_name"))
+    choices = materialize(ends.groupBy("node").agg(F.min("candidate")["name"].alias("choice")))
+    least = choices.groupBy("choice").agg(F.min("node").alias("new_name"))
+    return salted_join(choices, least, ["choice"]).select("node", "new_name")
 
 
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    joined = rows.join(names, F.col(column) == F.col("old_name"), "left")
+    joined = salted_join(rows, names.toDF(column, "new_name"), [column], "left")
     return joined.withColumn(column, F.coalesce("new_name", column)).select(rows.columns)

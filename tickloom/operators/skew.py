@@ -36,8 +36,8 @@ def salted_pairs(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataF
 
 
 def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Give each task its own range of the order. The partition that rows come from splits a flood of equal ones."""
-    return rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source").drop("_source")
+    """Give each task its own range of the order. A flood of equal rows is split over as many ranges as it fills."""
+    return _told_apart(rows, "_row").repartitionByRange(*order, "_row").drop("_row")
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -55,6 +55,11 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return placed.select((F.col("_id") + by_range[F.col("_range")]).alias(name), *rows.columns)
 
 
+def _told_apart(rows: DataFrame, name: str) -> DataFrame:
+    """Add a number that no two rows share. Sorting first makes a retried task give each row the same one again."""
+    return rows.sortWithinPartitions(F.xxhash64(*rows.columns)).withColumn(name, F.monotonically_increasing_id())
+
+
 def _salted(
     rows: DataFrame, partners: DataFrame, key: Sequence[str], salt: str
 ) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -64,9 +69,8 @@ def _salted(
         return rows, partners, []
     code = F.xxhash64(*key)
     parts = F.when(code.isin(list(hot)), number_map(hot)[code]).otherwise(1)
-    own_part = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), parts)
-    every_part = F.explode(F.sequence(F.lit(0), parts - 1))
-    return rows.withColumn(salt, own_part), partners.withColumn(salt, every_part), [salt]
+    dealt = _told_apart(rows, salt).withColumn(salt, F.pmod(F.xxhash64(salt), parts))
+    return dealt, partners.withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1))), [salt]
 
 
 def _hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:

@@ -1,16 +1,19 @@
 """Working space in the folder that the cluster shares, so that losing an executor loses no data."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.session import is_local
+from tickloom.session import is_local, scoped_settings
 from tickloom.sources import parquet
 from tickloom.sources.files import Folder
 
+# Once rows are written down, nothing reads the shuffles that led to them again.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without that setting."""
@@ -38,6 +41,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Provide a `materialize` for jobs of many large steps, whose tables last only as long as the block.
+
+    Each step's shuffle files go as soon as it is written, so a job needs the disk of its largest step and not that
+    of all steps together. Whatever leaves the block must have been written by `materialize` itself.
+    """
+    shared = Folder(spark, shared_folder(spark))
+    name = shared.new_name("tickloom-scratch")
+    try:
+        with scoped_settings(spark, _RELEASE_SHUFFLES):
+            yield lambda rows: parquet.store(rows, f"{shared.uri(name)}/{uuid4().hex}")
+    finally:
+        shared.remove(name)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost parts are computed again."""
