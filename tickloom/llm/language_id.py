@@ -19,7 +19,11 @@ UNDETERMINED = "und"
 
 _HAS_LETTER = r"\p{L}"
 _EXCERPT_CHARS = 400
-_LEVEL = 3
+_LEVEL = 5
+
+# A text is compressed in chunks of this size. Taken whole, it would soon be its own dictionary, and only its beginning
+# would tell the languages apart.
+_CHUNK_BYTES = 2048
 
 # So many times the sample is drawn before the shuffle, to make up for copies and texts without letters.
 _OVERDRAW = 4
@@ -87,13 +91,17 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=content, compression_params=settings)
 
 
+def _compressed_size(compressor: zstandard.ZstdCompressor, text: bytes) -> int:
+    return sum(len(compressor.compress(text[at : at + _CHUNK_BYTES])) for at in range(0, len(text), _CHUNK_BYTES))
+
+
 def _compare(dictionaries: dict[str, bytes], texts: pa.Array) -> Columns:
     best, margins = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
     lettered = np.flatnonzero(pc.match_substring_regex(texts, _HAS_LETTER))
     if dictionaries and len(lettered):
         normalized = _normalized(texts.take(lettered))
         rivals = [*dictionaries.values(), b""][: max(len(dictionaries), 2)]
-        sizes = np.array([[len(one.compress(text)) for text in normalized] for one in map(_compressor, rivals)])
+        sizes = np.array([[_compressed_size(one, text) for text in normalized] for one in map(_compressor, rivals)])
         winners = sizes[: len(dictionaries)].argmin(axis=0)
         best[lettered] = np.array(list(dictionaries), object)[winners]
         margins[lettered] = 1 - sizes[winners, np.arange(len(winners))] / np.sort(sizes, axis=0)[1]
