@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.arrays import FIRST_BASE, as_lists, flat_values, mixed, owners_of, run_heads, sorted_distinct
 from tickloom.llm.batches import Columns, map_batches, one_row_per_id, valid_text, with_computed
 from tickloom.llm.words import Words
+from tickloom.sources.workspace import materialize
 
 _FEATURE_BITS = 20
 _FEATURES = 1 << _FEATURE_BITS
@@ -55,18 +56,20 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the ``text`` of the documents whose ``doc_id`` has a ``quality`` of 0 or 1 in the labels.
 
-    The model is fitted to a bounded sample: documents in the order of their ids' hashes, up to ``max_examples`` of them
-    and ``max_training_bytes`` of text. ``penalty`` is the cost of a unit of hinge loss, and ``smoothing`` is added to
-    the counts of n-grams.
+    The model is fitted to a bounded sample: documents drawn by their ids' hashes, up to ``max_examples`` of them and
+    ``max_training_bytes`` of text. ``penalty`` is the cost of a unit of hinge loss, and ``smoothing`` is added to the
+    counts of n-grams.
 
     Other labels, and those without a document, teach nothing; of several for one document the lowest counts. Without
     any example the model scores every text 0.5.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     texts = one_row_per_id(docs.select("doc_id", valid_text()))
-    order = [F.xxhash64("doc_id"), "doc_id"]
     sized = texts.select("doc_id", F.octet_length("text").alias("bytes")).where(F.col("bytes") <= max_training_bytes)
-    offered = sized.join(known, "doc_id").orderBy(*order).limit(max_examples).toArrow()
+    labelled = materialize(sized.join(known, "doc_id"))
+    # Lots are drawn before the sort, or every task would send its own first rows to the one that merges them.
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(labelled.count(), 1)))
+    offered = labelled.where(lot < max_examples).orderBy(lot, "doc_id").limit(max_examples).toArrow()
     chosen = offered.filter(np.cumsum(offered["bytes"].to_numpy(), dtype=np.int64) <= max_training_bytes)
     if not chosen.num_rows:
         return QualityModel(*np.zeros((2, _FEATURES), np.float32), 0.0)
