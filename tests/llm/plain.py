@@ -2,9 +2,11 @@
 
 import re
 import string
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import count
 
 Texts = Mapping[int, str | None]
 
@@ -46,10 +48,11 @@ def words_in_repeats(words: Sequence[str], width: int) -> int:
 
 
 def longest_repeat(words: Sequence[str]) -> int:
-    width = 0
-    while len(set(windows := windows_of(words, width + 1))) < len(windows):
-        width += 1
-    return width
+    def all_differ(width: int) -> bool:
+        return len(set(windows := windows_of(words, width))) == len(windows)
+
+    too_long = next(2**power for power in count() if all_differ(2**power))
+    return bisect_left(range(1, too_long), True, key=all_differ)
 
 
 def base_measures(text: str | None) -> tuple:
