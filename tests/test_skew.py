@@ -46,6 +46,14 @@ def test_equal_rows_spread_over_several_ranges(spark):
     assert largest_share(in_ranges(lopsided(spark, 7).select("key"), ["key"])) < 0.2
 
 
+def test_a_flood_of_equal_rows_from_one_partition_is_split(spark):
+    key = F.when(F.col("id") < 10_000, 15_000).otherwise(F.col("id"))
+    flooded = spark.range(0, 30_000, numPartitions=3).select(key.alias("key"))
+    twice_the_mean = 2 / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert largest_share(in_ranges(flooded, ["key"])) < twice_the_mean
+    assert largest_share(salted_join(flooded, spark.range(30_000).toDF("key"), ["key"])) < twice_the_mean
+
+
 def test_numbering_has_no_gaps_and_follows_the_order(spark):
     keys = lopsided(spark, 7001).select("key")
     assert_rows(numbered(keys, ["key"], "number"), enumerate(sorted(key for (key,) in rows(keys)), start=1))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.literals import matrix
 from tickloom.operators.returns import sum_of_squares
-from tickloom.operators.skew import salted_join
+from tickloom.operators.skew import hot_keys, salted_join
 from tickloom.sources.workspace import cached, materialize
 
 _NEW_VECTORS = 6
@@ -58,9 +58,9 @@ def factor_loadings(returns: DataFrame, min_returns: int) -> DataFrame:
         )
         if state.isEmpty():
             return _loadings(state, F.lit(0.0), 0.0)
-        new_vectors = _NEW_VECTORS
+        new_vectors, hot_symbols = _NEW_VECTORS, hot_keys(by_minute, ["symbol"])
         for _ in range(_MAX_PASSES):
-            state = materialize(_extended(state, by_minute, new_vectors))
+            state = materialize(_extended(state, by_minute, hot_symbols, new_vectors))
             symbols, best = _estimate(state)
             if best.converged:
                 leading = best.vectors[:1] * (1 if best.leading_sum >= 0 else -1)
@@ -81,9 +81,9 @@ def _first_vectors() -> Column:
     return F.array(1 + noise[0] / 10, *noise[1:])
 
 
-def _extended(state: DataFrame, by_minute: DataFrame, count: int) -> DataFrame:
+def _extended(state: DataFrame, by_minute: DataFrame, hot_symbols: dict[int, int], count: int) -> DataFrame:
     """Append the new vectors to the basis, and their products with G to its images."""
-    entries = salted_join(by_minute, state.select("symbol", "length", "new"), ["symbol"])
+    entries = salted_join(by_minute, state.select("symbol", "length", "new"), ["symbol"], hot=hot_symbols)
     entry = F.col("log_return") / F.col("length")
     minute = Window.partitionBy("window_start")
     terms = entries.select(

@@ -5,7 +5,7 @@ nothing, so they slip through and end up in a single task. The functions here go
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -19,12 +19,14 @@ _SAMPLED = 0.01
 _FEWEST_SIGHTINGS = 10
 
 
-def salted_join(rows: DataFrame, entries: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, entries: DataFrame, key: Sequence[str], how: str = "inner", hot: Mapping[int, int] | None = None
+) -> DataFrame:
     """An inner, left, semi or anti join in which the ``rows`` of a hot key are spread over many tasks.
 
-    The rows' keys are read once beforehand, so the rows should be stored or cached.
+    Unless their `hot_keys` are given, the rows' keys are read once beforehand, so the rows should be stored or cached.
     """
-    rows, entries, salt = _salted(rows, entries, key, "_salt")
+    rows, entries, salt = _salted(rows, entries, key, "_salt", hot)
     return rows.join(entries, [*key, *salt], how).drop(*salt)
 
 
@@ -61,10 +63,10 @@ def _told_apart(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _salted(
-    rows: DataFrame, partners: DataFrame, key: Sequence[str], salt: str
+    rows: DataFrame, partners: DataFrame, key: Sequence[str], salt: str, hot: Mapping[int, int] | None = None
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Deal each hot key's rows into parts, and copy its partners to every part. Also returns the added columns."""
-    hot = _hot_keys(rows, key)
+    hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return rows, partners, []
     code = F.xxhash64(*key)
@@ -73,7 +75,7 @@ def _salted(
     return dealt, partners.withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1))), [salt]
 
 
-def _hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     """The hashes of the keys that fill more than a quarter of a task, each with its number of such parts.
 
     There can't be more than four of them for each shuffle partition.
