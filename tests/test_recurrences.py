@@ -4,11 +4,14 @@ import math
 import random
 from itertools import accumulate, pairwise
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from tests import histories
 from tests.building import INF, add_inputs, at, candle, tick
 from tests.comparing import assert_rows, rows
+from tickloom.operators import deadband
 from tickloom.plans import market, reports
 
 
@@ -104,3 +107,19 @@ def test_deadband(spark, inputs):
             kept[-1][3] += 1
         expected += map(tuple, kept)
     assert_rows(reports.deadband_price_series(spark, inputs), expected, tolerance=0)
+
+
+@pytest.mark.parametrize(
+    "prices, most_entries",
+    [
+        (walk(1, 90_000, 1e-6), 1_500),
+        (90_000 * [100.0], 1),
+        (45_000 * [100.0, 100.1], 2),
+        (np.linspace(100, 100.4, 90_000).round(2), 41),
+        (np.linspace(100, 200, 90_000), 1_000),
+    ],
+    ids=["calm walk", "frozen", "swinging", "ramp within the band", "ramp through many bands"],
+)
+def test_few_of_a_slices_points_reach_the_pass_over_its_symbol(prices, most_entries):
+    one_slice = pd.DataFrame([{"symbol": "A", "slice": 0, "times": np.arange(90_000), "prices": np.array(prices)}])
+    assert len(deadband._summarize(one_slice, 0.005)["lows"][0]) <= most_entries

@@ -77,8 +77,9 @@ def _last_kept(prices: np.ndarray, slice_ends: np.ndarray, tolerance: float) ->
 def _summarize(slices: pd.DataFrame, tolerance: float) -> pd.DataFrame:
     """For each slice, a list of widening price ranges and the exit for an anchor that first fails each one.
 
-    Neighbouring points with the same exit share an entry, and the list ends at the first range too wide for
-    any band, so it is a handful of entries however many points there are.
+    Only a new low or high can be the first point outside a band, and a random walk of n points sets about the square
+    root of n of those. Neighbours with the same exit share an entry, and the list ends at the first range too wide for
+    any band. The worst case is a steady ramp within one band, which costs an entry for each of its distinct prices.
     """
     sizes = slices["prices"].map(len).to_numpy()
     prices, times = np.concatenate(slices["prices"].to_numpy()), np.concatenate(slices["times"].to_numpy())
@@ -87,7 +88,8 @@ def _summarize(slices: pd.DataFrame, tolerance: float) -> pd.DataFrame:
     lows, highs = by_slice.cummin().to_numpy(), by_slice.cummax().to_numpy()
     exits = _last_kept(prices, sizes.cumsum()[owner], tolerance)
 
-    entries = np.flatnonzero(np.diff(exits, append=-1))
+    records = np.flatnonzero(np.diff([owner, lows, highs], prepend=-1).any(axis=0))
+    entries = records[np.diff(exits[records], append=-1) != 0]
     might_fit = highs[entries] * (1 - 1.01 * tolerance) <= lows[entries] * (1 + 1.01 * tolerance)
     entries = entries[(np.diff(owner[entries], prepend=-1) > 0) | np.roll(might_fit, 1)]
     cuts = np.flatnonzero(np.diff(owner[entries])) + 1
@@ -104,10 +106,9 @@ def _hand_on_anchors(batches: Iterator[pd.DataFrame], tolerance: float) -> Itera
             if summary.symbol != symbol:
                 symbol, anchor = summary.symbol, (0, np.inf)
             anchors.append((symbol, summary.slice, *anchor))
-            for low, high, *exit_point in zip(summary.lows, summary.highs, summary.exit_times, summary.exit_prices):
-                if not _stays_inside(low, high, anchor[1], tolerance):
-                    anchor = exit_point
-                    break
+            held = np.count_nonzero(_stays_inside(summary.lows, summary.highs, anchor[1], tolerance))
+            if held < len(summary.lows):
+                anchor = summary.exit_times[held], summary.exit_prices[held]
         yield pd.DataFrame(anchors, columns=[*_SLICE_KEY, "anchor_time", "anchor_price"])
 
 
