@@ -2,24 +2,21 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import MINUTE, instant
-from tickloom.models.linear import fitted_sum
+from tickloom.models.linear import Term, fit_logistic
 from tickloom.operators.returns import with_returns
 from tickloom.sources.workspace import materialize
 
 # Returns are damped beyond this size, so that a few bad prices can't steer the fit.
 _TYPICAL_RETURN = 0.001
 
-# The features, strongest first. Each needs so many examples before its weight is more signal than noise.
-_FEATURES = ("last_move", "move_before", "move_before_that")
-_EXAMPLES_FOR_FEATURE = (100, 2_000, 10_000)
-
-# With too few examples to learn from, assume a slight tendency to go on.
-_ASSUMED_MOMENTUM = 0.1
+# The prior mean and spread of each feature's weight, newest move first: prices have a slight tendency to go on, and
+# older moves have little to add.
+_FEATURES = {"last_move": (0.1, 0.05), "move_before": (0.0, 0.02), "move_before_that": (0.0, 0.01)}
+_DRIFT_SPREAD = 0.2
 
 
 def predict_direction(closing: DataFrame, score_from: datetime) -> DataFrame:
@@ -33,15 +30,9 @@ def predict_direction(closing: DataFrame, score_from: datetime) -> DataFrame:
             *[F.asinh(F.coalesce(name, F.lit(0.0)) / _TYPICAL_RETURN).alias(name) for name in _FEATURES],
         )
     )
+    terms = [Term(F.lit(1.0), 0.0, _DRIFT_SPREAD), *(Term(F.col(name), *prior) for name, prior in _FEATURES.items())]
     # The outcome comes from the next minute's candle, which must lie before the cut as well.
-    log_odds = _fit(examples.where(F.col("window_start") < instant(score_from - MINUTE)))
+    training = examples.where(F.col("window_start") < instant(score_from - MINUTE))
+    probability_up = fit_logistic(training, terms, F.col("went_up")).alias("probability_up")
     scored = examples.where(F.col("window_start") >= instant(score_from))
-    return scored.select("symbol", "window_start", "went_up", (1 / (1 + F.exp(-log_odds))).alias("probability_up"))
-
-
-def _fit(training: DataFrame) -> Column:
-    examples, rises = training.agg(F.count("*"), F.count_if("went_up")).first()
-    features = [name for name, needed in zip(_FEATURES, _EXAMPLES_FOR_FEATURE) if examples >= needed]
-    if not features or rises in (0, examples):
-        return _ASSUMED_MOMENTUM * F.col("last_move")
-    return fitted_sum(LogisticRegression(regParam=1 / examples), training, features, "went_up")
+    return scored.select("symbol", "window_start", "went_up", probability_up)

@@ -1,21 +1,64 @@
-"""Fitting a linear model with MLlib, and applying it as a plain column expression."""
+"""Linear and logistic models whose weights are drawn towards what is believed before any example is seen.
+
+The same model is fitted to any number of examples. A few move the weights a little, and many outweigh the prior.
+"""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MOST_STEPS = 25
+
+# Newton's method doubles the correct digits with each step, so the one after this would change next to nothing.
+_LAST_STEP = 1e-4
+
+
+class Term(NamedTuple):
+    """A feature, and the mean and standard deviation of the normal prior of its weight."""
+
+    feature: Column
+    mean: float
+    spread: float
+
+
+def fit_linear(examples: DataFrame, terms: Sequence[Term], label: Column, noise: float) -> Column:
+    """The most probable weighted sum, for a label that strays from it with the standard deviation ``noise``."""
+    weights = np.array([term.mean for term in terms])
+    error = _weighted_sum(terms, weights) - label
+    return _weighted_sum(terms, weights - _newton_step(examples, terms, weights, error / noise**2, F.lit(noise**-2)))
+
+
+def fit_logistic(examples: DataFrame, terms: Sequence[Term], label: Column) -> Column:
+    """The probability that a label is true, under the most probable weights. Each step is one pass of sums."""
+    weights = np.array([term.mean for term in terms])
+    for _ in range(_MOST_STEPS):
+        chance = _sigmoid(_weighted_sum(terms, weights))
+        step = _newton_step(examples, terms, weights, chance - label.cast("double"), chance * (1 - chance))
+        weights = weights - step
+        if np.abs(step).max() < _LAST_STEP:
+            break
+    return _sigmoid(_weighted_sum(terms, weights))
+
+
+def _sigmoid(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def _weighted_sum(terms: Sequence[Term], weights: np.ndarray) -> Column:
+    return sum(float(weight) * term.feature for term, weight in zip(terms, weights))
+
 
-def fitted_sum(
-    estimator: LinearRegression | LogisticRegression, examples: DataFrame, features: Sequence[str], label: str
-) -> Column:
-    """The fitted intercept plus the weighted features. Unlike ``transform``, it builds no vector for each row."""
-    labelled = examples.select(
-        array_to_vector(F.array(*features)).alias("features"), F.col(label).cast("double").alias("label")
-    )
-    model = estimator.fit(labelled)
-    terms = (float(weight) * F.col(name) for name, weight in zip(features, model.coefficients))
-    return sum(terms, F.lit(model.intercept))
+def _newton_step(
+    examples: DataFrame, terms: Sequence[Term], weights: np.ndarray, slope: Column, curvature: Column
+) -> np.ndarray:
+    """What to subtract from the weights, given both derivatives of an example's loss by its weighted sum."""
+    names = [f"x{number}" for number in range(len(terms))]
+    rows = examples.select(slope, curvature, *(term.feature for term in terms)).toDF("slope", "curvature", *names)
+    factors = ["slope", *(f"curvature * {name}" for name in names)]
+    sums = rows.selectExpr([f"coalesce(sum({factor} * {name}), 0)" for factor in factors for name in names]).first()
+    gradient, *hessian = np.reshape(sums, (len(factors), -1))
+    means, precisions = np.array([(term.mean, term.spread**-2) for term in terms]).T
+    return np.linalg.solve(hessian + np.diag(precisions), gradient + precisions * (weights - means))

@@ -6,12 +6,11 @@ the short horizons follow the current regime, the long one knows the symbol's us
 
 from datetime import datetime
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, HOUR, MINUTE, instant, micros, period_start, shifted
-from tickloom.models.linear import fitted_sum
+from tickloom.models.linear import Term, fit_linear
 from tickloom.operators.returns import sum_of_squares
 from tickloom.operators.series import Series
 from tickloom.sources.workspace import materialize
@@ -23,14 +22,19 @@ _HORIZONS = {"last_block": _BLOCK, "last_quarter_hour": 3 * _BLOCK, "last_hours"
 # Added before taking logarithms, so that a block without any movement has one.
 _FLOOR = 0.0001
 
-# With fewer examples the horizons simply weigh the same.
-_MIN_EXAMPLES = 200
+# Before any example is seen, the horizons are believed to weigh the same. These are the standard deviations of that
+# belief, of the belief that the intercept is 0, and of a block's logarithm around its forecast.
+_WEIGHT_SPREAD = 0.3
+_INTERCEPT_SPREAD = 2.0
+_NOISE = 0.5
 
 
 def forecast_volatility(returns: DataFrame, forecast_from: datetime) -> DataFrame:
     """Learn from the blocks before ``forecast_from``, then forecast each later block that follows another."""
     examples = materialize(_with_past(_complete_blocks(returns)))
-    level = _fit(examples.where(F.col("block_start") <= instant(forecast_from - _BLOCK)))
+    training = examples.where(F.col("block_start") <= instant(forecast_from - _BLOCK))
+    horizons = [Term(F.col(name), 1 / len(_HORIZONS), _WEIGHT_SPREAD) for name in _HORIZONS]
+    level = fit_linear(training, [Term(F.lit(1.0), 0.0, _INTERCEPT_SPREAD), *horizons], F.col("level"), _NOISE)
     forecast = F.greatest(F.exp(level) - _FLOOR, F.lit(0.0))
     later = examples.where(F.col("block_start") >= instant(forecast_from))
     return later.select("symbol", "block_start", "previous_volatility", "volatility", forecast.alias("forecast"))
@@ -53,10 +57,3 @@ def _with_past(blocks: DataFrame) -> DataFrame:
 
     linked = Series(("symbol",), ("block_start",), 7 * DAY).nearby(blocks, past, before=max(_HORIZONS.values()))
     return linked.where(F.col("previous_volatility").isNotNull())
-
-
-def _fit(training: DataFrame) -> Column:
-    examples, spread = training.agg(F.count("*"), F.max("level") - F.min("level")).first()
-    if examples < _MIN_EXAMPLES or not spread:
-        return sum(F.col(name) for name in _HORIZONS) / len(_HORIZONS)
-    return fitted_sum(LinearRegression(solver="normal", regParam=1 / examples), training, list(_HORIZONS), "level")
