@@ -1,12 +1,17 @@
 """Correlations over several tiles and days, and groups along chains of any length."""
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from tests.building import add_inputs, at, candle, frame
 from tests.comparing import assert_matches_sql, assert_rows
+from tickloom.operators import correlation
 from tickloom.operators.groups import connected_groups
+from tickloom.operators.returns import minute_returns
 from tickloom.plans import market, market_sql
 from tickloom.schemas import STRING, required
+from tickloom.sources.datasets import CANDLE_LOG
 
 
 def test_pairs_across_tiles_and_days(spark, tmp_path):
@@ -22,11 +27,26 @@ def test_pairs_across_tiles_and_days(spark, tmp_path):
     assert_matches_sql(pairs, market_sql.CORRELATED_PAIRS, inputs)
 
 
-def test_groups_of_a_long_chain_a_star_and_a_loner(spark):
+def test_few_symbols_with_a_long_history_keep_all_cores_busy_and_give_a_forest(spark, tmp_path):
+    chance = np.random.default_rng(2)
+    levels = np.cumsum(chance.normal(0, 0.01, 160) + chance.normal(0, 0.003, (30, 160)), axis=1)
+    log = [candle(f"S{s}", at(days=n // 4, minutes=n % 4), np.exp(level)) for (s, n), level in np.ndenumerate(levels)]
+    inputs = add_inputs(tmp_path, candle_log=log)
+    returns = minute_returns(CANDLE_LOG.read(spark, inputs))
+    dealt, _, _ = correlation._dealt_out(returns)
+    assert dealt.select(F.spark_partition_id()).distinct().count() >= min(spark.sparkContext.defaultParallelism, 30)
+    pairs = market.correlated_symbol_pairs(spark, inputs)
+    assert_matches_sql(pairs, market_sql.CORRELATED_PAIRS, inputs)
+    assert (pairs.count(), correlation.correlated_forests(returns, 20, 0.6).count()) == (30 * 29 // 2, 29)
+
+
+@pytest.mark.parametrize("links_per_task", [20, 1000])
+def test_groups_of_a_long_chain_a_star_and_a_loner(spark, links_per_task):
     chain, star = [f"chain {number:03}" for number in range(100)], [f"star {number:02}" for number in range(30)]
     links = [*zip(chain, chain[1:]), *[(member, star[-1]) for member in star[:-1]]]
     found = connected_groups(
         frame(spark, required(symbol=STRING), zip([*chain, *star, ""])),
         frame(spark, required(symbol_a=STRING, symbol_b=STRING), links),
+        links_per_task,
     )
     assert_rows(found, [(member, group[0], len(group)) for group in (chain, star, [""]) for member in group])

@@ -4,11 +4,12 @@ A self-join on the minute would make a row for every pair of symbols in every mi
 are hashed into blocks of bounded size, and each pair of blocks forms a tile of the correlation matrix. A
 task reads its tile's returns one day at a time, folds each day into the tile's moments by matrix products,
 and puts out only the pairs that pass. Its memory depends on neither the history nor the number of symbols.
+Where there are too few tiles to keep the cluster busy, the days are dealt out too, and the moments merged.
 """
 
 import math
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import attrgetter
 
@@ -19,12 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, period_number, period_offset
+from tickloom.operators.groups import least_connected
 from tickloom.sources.workspace import materialize
 
 # The functions that run in tasks travel with the job, so executors needn't have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _PAIRS = "symbol_a string, symbol_b string, shared_minutes long, correlation double"
+_PARTIAL_TILES = "tile int, rows array<string>, columns array<string>, moments binary"
 _SMALLEST_BLOCK = 32
 _LARGEST_BLOCK = 768
 _INSTANTS_PER_PRODUCT = 2048
@@ -35,13 +38,42 @@ _ROUNDING = 1e-13
 
 def correlated_pairs(returns: DataFrame, min_minutes: int, min_strength: float) -> DataFrame:
     """The pairs of symbols that share ``min_minutes`` of returns and correlate, either way, at least so strongly."""
+    return _for_each_tile(returns, lambda tile: tile.pairs(min_minutes, min_strength), _PAIRS)
+
+
+def correlated_forests(returns: DataFrame, min_minutes: int, min_correlation: float) -> DataFrame:
+    """Links that connect the same symbols as the positively `correlated_pairs` do, at most one per symbol and tile."""
+
+    def forest(tile: _Tile) -> pd.DataFrame:
+        links = tile.pairs(min_minutes, min_correlation).query("correlation > 0")
+        symbols, least = least_connected(links["symbol_a"].to_numpy(), links["symbol_b"].to_numpy())
+        return pd.DataFrame({"symbol_a": least, "symbol_b": symbols})[least != symbols]
+
+    return _for_each_tile(returns, forest, "symbol_a string, symbol_b string")
+
+
+def _for_each_tile(returns: DataFrame, finish: Callable[["_Tile"], pd.DataFrame], schema: str) -> DataFrame:
+    """The rows that ``finish`` makes of each tile's moments over the whole history."""
+    dealt, tiles, shares = _dealt_out(returns)
+    if shares == 1:
+        return dealt.mapInPandas(lambda batches: (finish(tile) for _, tile in _folded(batches)), schema)
+    partial = dealt.mapInPandas(lambda batches: (tile.as_row(key) for key, tile in _folded(batches)), _PARTIAL_TILES)
+    gathered = partial.repartitionById(tiles, "tile").sortWithinPartitions("tile")
+    return gathered.mapInPandas(lambda batches: map(finish, _completed(batches)), schema)
+
+
+def _dealt_out(returns: DataFrame) -> tuple[DataFrame, int, int]:
+    """Each symbol's days, in one partition for each tile and share of the days; and the numbers of both."""
     point = F.struct(period_offset("window_start", DAY).alias("instant"), "log_return")
     series = F.sort_array(F.collect_list(point))
     grouped = returns.groupBy(period_number("window_start", DAY).alias("day"), "symbol")
     days = materialize(grouped.agg(series["instant"].alias("instants"), series["log_return"].alias("returns")))
 
-    symbols = days.agg(F.approx_count_distinct("symbol")).first()[0]
-    blocks = _block_count(symbols, returns.sparkSession.sparkContext.defaultParallelism)
+    symbols, day_count = days.agg(F.approx_count_distinct("symbol"), F.approx_count_distinct("day")).first()
+    cores = returns.sparkSession.sparkContext.defaultParallelism
+    blocks = _block_count(symbols, math.ceil(cores / max(day_count, 1)))
+    tile_count = blocks * (blocks + 1) // 2
+    shares = max(min(math.ceil(cores / tile_count), day_count), 1)
     block, partner = F.pmod(F.xxhash64("symbol"), F.lit(blocks)), F.col("partner")
     low, high = F.least(block, partner), F.greatest(block, partner)
     tiles = days.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
@@ -50,8 +82,8 @@ def correlated_pairs(returns: DataFrame, min_minutes: int, min_strength: float)
         (block <= partner).alias("is_row"),
         (block >= partner).alias("is_column"),
     )
-    in_order = tiles.repartitionById(blocks * (blocks + 1) // 2, "tile").sortWithinPartitions("tile", "day")
-    return in_order.mapInPandas(lambda batches: _correlate_tiles(batches, min_minutes, min_strength), _PAIRS)
+    task = (F.col("tile") * shares + F.pmod("day", F.lit(shares))).cast("int")
+    return tiles.repartitionById(tile_count * shares, task).sortWithinPartitions("tile", "day"), tile_count, shares
 
 
 def _block_count(symbols: int, cores: int) -> int:
@@ -60,13 +92,28 @@ def _block_count(symbols: int, cores: int) -> int:
     return max(math.ceil(symbols / _LARGEST_BLOCK), to_fill_cluster, 1)
 
 
-def _correlate_tiles(batches: Iterator[pd.DataFrame], min_minutes: int, min_strength: float) -> Iterator[pd.DataFrame]:
-    rows = (row for batch in batches for row in batch.itertuples())
-    for _, of_tile in groupby(rows, attrgetter("tile")):
+def _by_tile(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, Iterator]]:
+    return groupby((row for batch in batches for row in batch.itertuples()), attrgetter("tile"))
+
+
+def _folded(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, "_Tile"]]:
+    for key, of_tile in _by_tile(batches):
         tile = _Tile()
         for _, of_day in groupby(of_tile, attrgetter("day")):
             tile.add_day(list(of_day))
-        yield tile.pairs(min_minutes, min_strength)
+        yield key, tile
+
+
+def _completed(batches: Iterator[pd.DataFrame]) -> Iterator["_Tile"]:
+    for _, shares in _by_tile(batches):
+        tile = _Tile()
+        for share in shares:
+            tile.add_share(share)
+        yield tile
+
+
+def _slots_of(symbols: Iterable[str], slots: dict[str, int]) -> list[int]:
+    return [slots.setdefault(symbol, len(slots)) for symbol in symbols]
 
 
 class _Side:
@@ -77,7 +124,7 @@ class _Side:
 
     def __init__(self, series: Iterable, slots: dict[str, int]):
         symbols, instants, returns = zip(*[(one.symbol, one.instants, one.returns) for one in series])
-        self.slots = [slots.setdefault(symbol, len(slots)) for symbol in symbols]
+        self.slots = _slots_of(symbols, slots)
         self.centres = np.array([np.sort(values)[len(values) // 2] for values in returns])
         self.owners = np.repeat(np.arange(len(symbols)), [len(values) for values in returns])
         self.instants = np.concatenate(instants)
@@ -106,14 +153,28 @@ class _Tile:
         if not of_rows or not of_columns:
             return
         left, right = _Side(of_rows, self.rows), _Side(of_columns, self.columns)
-        _, height, width = self.moments.shape
-        self.moments = np.pad(self.moments, ((0, 0), (0, len(self.rows) - height), (0, len(self.columns) - width)))
-        cells = (slice(None), *np.ix_(left.slots, right.slots))
+        cells = self._cells(left.slots, right.slots)
         shared = np.intersect1d(pd.unique(left.instants), pd.unique(right.instants))
         for start in range(0, len(shared), _INSTANTS_PER_PRODUCT):
             part = _moments(left, right, shared[start : start + _INSTANTS_PER_PRODUCT])
             self.moments[cells] = _merged(self.moments[cells], part)
 
+    def as_row(self, key: int) -> pd.DataFrame:
+        fields = {"rows": list(self.rows), "columns": list(self.columns), "moments": self.moments.tobytes()}
+        return pd.DataFrame([{"tile": key, **fields}])
+
+    def add_share(self, share) -> None:
+        """Add the moments of other days, from their `as_row`."""
+        cells = self._cells(_slots_of(share.rows, self.rows), _slots_of(share.columns, self.columns))
+        so_far = self.moments[cells]
+        self.moments[cells] = _merged(so_far, np.frombuffer(share.moments).reshape(so_far.shape))
+
+    def _cells(self, rows: list[int], columns: list[int]) -> tuple:
+        """The index of some slots' moments, having made room for any that are new."""
+        _, height, width = self.moments.shape
+        self.moments = np.pad(self.moments, ((0, 0), (0, len(self.rows) - height), (0, len(self.columns) - width)))
+        return slice(None), *np.ix_(rows, columns)
+
     def pairs(self, min_minutes: int, min_strength: float) -> pd.DataFrame:
         count, mean_x, mean_y, spread_x, spread_y, joint = self.moments
         varies = (spread_x > count * (_ROUNDING * mean_x) ** 2) & (spread_y > count * (_ROUNDING * mean_y) ** 2)
