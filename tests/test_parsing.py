@@ -44,6 +44,7 @@ TICKS = {
     written(time="12.9"): ("A", 1.5, 12),
     written(time="-12.9"): ("A", 1.5, -12),
     written(time="0.0001"): ("A", 1.5, 0),
+    written(time='".5"'): ("A", 1.5, 0),
     written(time="0"): ("A", 1.5, 0),
     written(time=str(MIN_EPOCH_MS)): ("A", 1.5, MIN_EPOCH_MS),
     written(time=str(MAX_EPOCH_MS)): ("A", 1.5, MAX_EPOCH_MS),
@@ -70,7 +71,8 @@ FAULTS = {
     "bad_time": [
         written(time=str(time))
         for time in ("null", '"2024-01-01"', 1704067200123.9, MAX_EPOCH_MS + 1, MIN_EPOCH_MS - 1, 10**18, 10**30)
-    ],
+    ]
+    + [written(time='"1.0E-5"'), written(time='"."')],
 }
 
 PRICES = {

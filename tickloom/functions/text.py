@@ -58,13 +58,15 @@ def to_double(text: Column) -> Column:
     return plain.when(text.isin('"Infinity"', '"-Infinity"'), piece(text, '"', 2)).try_cast("double")
 
 
-def to_whole_number(text: Column) -> Column:
-    """A 64-bit integer, blanks allowed. A plain fraction is cut off; an exponent makes the text unusable.
+def to_whole_number(text: Column, document: Column) -> Column:
+    """A JSON document's value as a 64-bit integer, blanks allowed. A plain fraction is cut off.
 
-    The one exception is the form in which Spark's JSON parser hands over a fraction below a thousandth.
+    An exponent makes the text unusable, unless it doesn't stand in the document as a string: Spark's JSON parser hands
+    over a fraction below a thousandth in that form.
     """
     plain = F.when(text.rlike(r"\A\s*[+-]?\d++(?:\.\d*+)?\s*\z"), piece(text, ".", 1).try_cast("long"))
-    return plain.when(text.rlike(r"\A-?\d\.\d+E-[1-9]\d*\z"), 0)
+    is_tiny = text.rlike(r"\A-?\d\.\d+E-[1-9]\d*\z") & ~document.contains(F.concat(F.lit('"'), text, F.lit('"')))
+    return plain.when(text.rlike(r"\A\s*[+-]?\.\d++\s*\z") | is_tiny, 0)
 
 
 def to_decimal(text: Column, kind: DecimalType) -> Column:

@@ -12,7 +12,7 @@ from tickloom.functions.times import MAX_EPOCH_MS, MIN_EPOCH_MS, utc_date
 ARRIVAL_ORDER = ("broker_time", "msg_partition", "msg_offset")
 
 # The layout in which producers write a tick.
-_COMPACT_TICK = (
+COMPACT_TICK = (
     rf'\A\{{"symbol":{text.PLAIN_JSON_STRING},"price":{text.JSON_NUMBER},"eventTime":[1-9]\d{{0,17}}\}}\z'
 )
 
@@ -27,7 +27,7 @@ def parse_payloads(rows: DataFrame) -> DataFrame:
     that checking and parsing them would, so only the others reach the JSON parser.
     """
     payload, compact, is_object = F.col("payload"), F.col("_compact"), F.col("_is_object")
-    judged = rows.withColumn("_compact", payload.rlike(_COMPACT_TICK)).withColumn(
+    judged = rows.withColumn("_compact", payload.rlike(COMPACT_TICK)).withColumn(
         "_is_object", compact | text.is_json_object(payload)
     )
     unusual = text.utf8_text(F.when(is_object & ~compact, payload))
@@ -40,7 +40,7 @@ def parse_payloads(rows: DataFrame) -> DataFrame:
         text.computed_once(
             symbol=F.when(compact, text.piece(payload, '"', 4)).otherwise(F.col("_symbol")),
             price=F.when(compact, compact_price).otherwise(text.to_double(F.col("_price"))),
-            _epoch_ms=F.when(compact, compact_time).otherwise(text.to_whole_number(F.col("_time"))),
+            _epoch_ms=F.when(compact, compact_time).otherwise(text.to_whole_number(F.col("_time"), payload)),
         ),
     )
     event_time = F.when(F.col("_epoch_ms").between(MIN_EPOCH_MS, MAX_EPOCH_MS), F.col("_epoch_ms"))

@@ -31,7 +31,8 @@ def _parsed(payloads: str, name: str) -> str:
            try_cast(document ->> '$.price' AS DOUBLE) AS price,
            CASE WHEN json_type(document, '$.eventTime') <> 'DOUBLE'
                   OR abs(try_cast(document ->> '$.eventTime' AS DOUBLE)) < 1e7
-                THEN try_cast(regexp_extract(document ->> '$.eventTime', '^\s*([+-]?\d+)(\.\d*)?\s*$', 1) AS BIGINT)
+                THEN try_cast(regexp_extract(regexp_replace(document ->> '$.eventTime', '^\s*[+-]?\.\d', '0.'),
+                                             '^\s*([+-]?\d+)(\.\d*)?\s*$', 1) AS BIGINT)
            END AS number
     FROM (SELECT *, CASE WHEN try(json_type(payload)) = 'OBJECT' THEN payload END AS document FROM {payloads})),
 {name}_parsed AS (
