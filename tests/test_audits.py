@@ -4,7 +4,7 @@ import json
 import unicodedata
 from collections import defaultdict
 
-from tests.building import add_inputs, at, epoch_ms, message, payload
+from tests.building import add_inputs, at, epoch_ms, message, payload, tick
 from tests.comparing import assert_rows, rows, sql_rows
 from tickloom.functions.times import MINUTE
 from tickloom.plans import feed_health, tick_tables
@@ -22,16 +22,29 @@ def topic(folder, *sent: tuple[str, float, float, int]) -> str:
 def test_a_fast_clock_makes_the_ticks_of_other_symbols_late(spark, tmp_path):
     inputs = topic(tmp_path, ("FAST", 240, 0, 0), ("A", 10, 10, 0), ("A", 70, 70, 1), ("A", 130, 130, 1))
     assert_rows(feed_health.late_tick_audit(spark, inputs), [(1, 2, "A", at(70), at(120), at(120))])
-    assert_rows(feed_health.fast_clock_audit(spark, inputs), [("FAST", 2, 180_000, 1)])
+    assert_rows(feed_health.fast_clock_audit(spark, inputs), [("FAST", 1, 240_000, 1)])
     losses = feed_health.lateness_limit_losses(spark, inputs, limits=[MINUTE, 2 * MINUTE, 3 * MINUTE])
     assert_rows(losses, [(60.0, 4, 2, 0.5), (120.0, 4, 1, 0.25), (180.0, 4, 0, 0.0)])
 
 
+def test_a_clock_is_named_with_its_whole_lead_if_it_puts_the_watermark_ahead(spark, tmp_path):
+    inputs = topic(tmp_path, ("SLIGHTLY", 61, 59, 0), ("A", 70, 70, 0), ("FAST", 410, 110, 0), ("A", 130, 130, 0))
+    assert_rows(feed_health.fast_clock_audit(spark, inputs), [("FAST", 1, 300_000, 1)])
+
+
+def test_every_lateness_limit_has_a_row_even_without_ticks(spark, empty_dir):
+    losses = feed_health.lateness_limit_losses(spark, empty_dir, limits=[MINUTE, 2 * MINUTE])
+    assert_rows(losses, [(60.0, 0, 0, 0.0), (120.0, 0, 0, 0.0)])
+
+
 def test_a_stalled_partition_is_told_from_a_quiet_one(spark, tmp_path):
     quiet = [("A", 0, 0, 0), ("A", 300, 300, 0)]
     stalled = [("B", 0, 0, 1), ("B", 100, 300, 1), ("B", 200, 301, 1), ("B", 300, 302, 1)]
-    stalls = feed_health.partition_stall_audit(spark, topic(tmp_path, *quiet, *stalled))
-    assert_rows(stalls, [(1, at(0), at(300), 300.0, 2)])
+    one_straggler = [("C", 0, 0, 2), ("C", 100, 300, 2)]
+    from_before_the_pause = [("D", 50, 50, 3), ("D", 10, 300, 3), ("D", 20, 300, 3)]
+    after_a_busy_session = [("E", second, second, 4) for second in range(30)] + 2 * [("E", 3500, 3600, 4)]
+    inputs = topic(tmp_path, *quiet, *stalled, *one_straggler, *from_before_the_pause, *after_a_busy_session)
+    assert_rows(feed_health.partition_stall_audit(spark, inputs), [(1, at(0), at(300), 300.0, 4.0, 2)])
 
 
 def test_only_times_that_the_broker_confirms_are_recovered(spark, tmp_path):
@@ -60,3 +73,25 @@ def test_stray_spellings(spark, inputs):
         alike[unicodedata.normalize("NFKC", symbol).strip(" ").casefold()].append((symbol, count))
     expected = [(*stray, *usual) for usual, *strays in alike.values() for stray in strays]
     assert_rows(feed_health.symbol_spelling_audit(spark, inputs), expected)
+
+
+def test_only_case_outer_blanks_and_unicode_form_make_a_stray_spelling(spark, tmp_path):
+    usual = "\N{LATIN CAPITAL LETTER E WITH ACUTE}1"
+    strays = [usual.lower(), f" {usual}  ", "E\N{COMBINING ACUTE ACCENT}1", f"{usual[0]}\N{FULLWIDTH DIGIT ONE}"]
+    others = [f"{usual[0]}\N{ARABIC-INDIC DIGIT ONE}", f"{usual}\x01", f"{usual}\N{ZERO WIDTH SPACE}", "E1", "\xc9 1"]
+    inputs = add_inputs(tmp_path, stored_ticks=[tick(symbol, 1, at(0)) for symbol in [usual, usual, *strays, *others]])
+    assert_rows(feed_health.symbol_spelling_audit(spark, inputs), [(stray, 1, usual, 2) for stray in strays])
+
+
+def test_payload_members_are_told_by_name_and_type(spark, tmp_path):
+    odd = r'{ "a\"\x41" : "1", "": null, "n": 1e999, "n": -2, "o": {"inner": "x"}, "l": ["]"], "t": true, "q": "{" }'
+    values = [odd.replace("x41", "u0041"), "{}", "[{}]", '{"cut": 1', None, payload("A", 1, at(0))]
+    sent = [message(offset, value, at(offset)) for offset, value in enumerate(values)]
+    inputs = add_inputs(tmp_path, tick_messages=[*sent, message(9, '{"n": 0, "t": "true"}', at(days=1))])
+    of_odd = {'a"A': "string", "": "null", "n": "number", "o": "object", "l": "array", "t": "boolean", "q": "string"}
+    of_tick = {"symbol": "string", "price": "number", "eventTime": "number"}
+    today, tomorrow = at(0).date(), at(days=1).date()
+    expected = [(today, *member, 1, 1 / 3, at(0)) for member in of_odd.items()]
+    expected += [(today, *member, 1, 1 / 3, at(5)) for member in of_tick.items()]
+    expected += [(tomorrow, "n", "number", 1, 1.0, at(0)), (tomorrow, "t", "string", 1, 1.0, at(days=1))]
+    assert_rows(feed_health.payload_schema_drift(spark, inputs), expected)

@@ -50,10 +50,12 @@ def test_distinct_ticks(spark, inputs):
 
 def assert_busiest_keys(spark, inputs: str) -> None:
     counts = """
-        SELECT msg_partition, decode(msg_key), count(*), CAST(sum(count(*)) OVER (PARTITION BY msg_partition) AS BIGINT)
+        SELECT msg_partition, hex(msg_key), count(*), CAST(sum(count(*)) OVER (PARTITION BY msg_partition) AS BIGINT)
         FROM tick_messages WHERE msg_key IS NOT NULL GROUP BY msg_partition, msg_key"""
     exact = {row[:2]: row[2:] for row in sql_rows(counts, inputs)}
-    found = {row[:2]: row[2:] for row in rows(feed_health.approx_busiest_keys(spark, inputs))}
+    listed = rows(feed_health.approx_busiest_keys(spark, inputs))
+    assert all(symbol == bytes.fromhex(key_hex).decode(errors="replace") for _, key_hex, symbol, *_ in listed)
+    found = {row[:2]: row[3:] for row in listed}
     assert found.keys() >= {key for key, (count, total) in exact.items() if count >= 0.05 * total}
     for key, (estimate, total) in found.items():
         count = exact[key][0]
@@ -68,3 +70,9 @@ def test_busiest_keys_among_more_keys_than_the_sketch_holds(spark, tmp_path):
     keys = 1000 * [b"just enough", b""] + 790 * [b"too few"] + [str(number).encode() for number in range(17_210)]
     messages = [message(offset, None, key=key) for offset, key in enumerate(keys)]
     assert_busiest_keys(spark, add_inputs(tmp_path, tick_messages=messages))
+
+
+def test_keys_that_show_as_one_symbol_are_listed_apart(spark, tmp_path):
+    # Both keys are deliberately invalid as UTF-8.
+    messages = [message(offset, None, key=key) for offset, key in enumerate([b"\xfe", b"\xff", b"\xff"])]
+    assert_busiest_keys(spark, add_inputs(tmp_path, tick_messages=messages))

@@ -29,28 +29,29 @@ def late_ticks(ticks: DataFrame, cadence: timedelta, lateness: timedelta) -> Dat
 
 
 def losses_by_limit(ticks: DataFrame, cadence: timedelta, limits: Sequence[timedelta]) -> DataFrame:
-    """For each lateness limit, the number and the share of ticks that the stream drops."""
+    """For each lateness limit, the number and the share of ticks that the stream drops; 0 if there are no ticks."""
     limit = F.explode(F.array([F.lit(micros(span)).cast("long") for span in sorted(set(limits))]))
     is_dropped = micros_between("window_end", "leader.event_timestamp") >= F.col("limit")
-    trials = _arrivals(ticks, cadence).withColumn("limit", limit)
+    no_ticks = ticks.sparkSession.range(1).toDF("ticks")
+    trials = _arrivals(ticks, cadence).unionByName(no_ticks, allowMissingColumns=True).withColumn("limit", limit)
     losses = trials.groupBy((F.col("limit") / micros(SECOND)).alias("lateness_seconds")).agg(
         F.sum("ticks").alias("tick_count"), _ticks_where(is_dropped).alias("dropped_ticks")
     )
-    return losses.withColumn("dropped_share", F.col("dropped_ticks") / F.col("tick_count"))
+    return losses.withColumn("dropped_share", F.col("dropped_ticks") / F.greatest("tick_count", F.lit(1)))
 
 
 def fast_clocks(ticks: DataFrame, cadence: timedelta, lateness: timedelta) -> DataFrame:
-    """The symbols whose ticks moved the watermark further than the broker's clock would have, and the harm done.
+    """The symbols whose ticks held the watermark ahead of the broker's clock as a batch began, and the harm done.
 
-    ``lost_ticks`` counts the ticks, of any symbol, that were dropped only for that reason.
+    ``max_lead_ms`` is how far such a tick was stamped ahead of its own arrival. ``lost_ticks`` counts the ticks of
+    those batches, of any symbol, that a watermark which followed the broker's clock wouldn't have dropped.
     """
-    lead_ms = F.unix_millis("leader.event_timestamp") - F.unix_millis("batch")
-    deadline = shifted("window_end", lateness)
-    is_lost = (deadline <= F.col("leader.event_timestamp")) & (deadline > F.col("batch"))
-    ahead = _arrivals(ticks, cadence).where(lead_ms > 0)
+    watermark = shifted("leader.event_timestamp", -lateness)
+    is_lost = (F.col("window_end") <= watermark) & (F.col("window_end") > shifted("batch", -lateness))
+    ahead = _arrivals(ticks, cadence).where(watermark > F.col("batch"))
     return ahead.groupBy(F.col("leader.symbol").alias("symbol")).agg(
         F.count_distinct("batch").alias("batches_ahead"),
-        F.max(lead_ms).alias("max_lead_ms"),
+        F.max("leader.lead_ms").alias("max_lead_ms"),
         _ticks_where(is_lost).alias("lost_ticks"),
     )
 
@@ -67,7 +68,8 @@ def _ticks_where(condition: Column) -> Column:
 def _arrivals(ticks: DataFrame, cadence: timedelta) -> DataFrame:
     """The number of ``ticks`` for each batch and candle end, which all share one fate, with the batch's leader."""
     groups = _placed(ticks, cadence).groupBy("batch", "window_end")
-    newest = F.max(F.struct("event_timestamp", "symbol"))
+    lead_ms = (F.col("event_time") - F.unix_millis("broker_time")).alias("lead_ms")
+    newest = F.max(F.struct("event_timestamp", "symbol", lead_ms))
     counted = materialize(groups.agg(F.count("*").alias("ticks"), newest.alias("newest")))
     return _with_leader(counted, F.col("newest"))
 

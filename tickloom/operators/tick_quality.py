@@ -1,7 +1,9 @@
 """Finding and mending faults in stored ticks."""
 
+import unicodedata
 from datetime import timedelta
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -49,9 +51,19 @@ def dedupe(ticks: DataFrame) -> DataFrame:
 
 
 def rare_spellings(ticks: DataFrame) -> DataFrame:
-    """The symbols that differ from a more usual one only in case, outer blanks or Unicode form."""
+    """The symbols that differ from a more usual one only in case, outer blanks or Unicode form.
+
+    Two symbols are alike if they are equal in the form NFKC, case-folded and without outer blanks. Spark has no such
+    function, and its collations equate far more, so Python computes it, once for each distinct symbol.
+    """
+
+    @F.pandas_udf("string")
+    def plain_form(symbols: pd.Series) -> pd.Series:
+        folded = (unicodedata.normalize("NFKC", symbol).casefold() for symbol in symbols)
+        return pd.Series([unicodedata.normalize("NFKC", symbol).strip(" ") for symbol in folded])
+
     spellings = ticks.groupBy("symbol").agg(F.count("*").alias("tick_count"))
-    alike = Window.partitionBy(F.collate(F.trim("symbol"), "UNICODE_CI")).orderBy(F.desc("tick_count"), "symbol")
+    alike = Window.partitionBy(plain_form("symbol")).orderBy(F.desc("tick_count"), "symbol")
     usual = {"usual_symbol": F.first("symbol").over(alike), "usual_tick_count": F.first("tick_count").over(alike)}
     return spellings.withColumns(usual).where(F.col("symbol") != F.col("usual_symbol"))
 

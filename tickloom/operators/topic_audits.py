@@ -36,28 +36,37 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     )
 
 
-def partition_stalls(messages: DataFrame, silence: timedelta) -> DataFrame:
-    """The pauses longer than ``silence`` after which a partition delivered ticks that had waited as long.
+def partition_stalls(messages: DataFrame, silence: timedelta, min_share: float) -> DataFrame:
+    """The pauses longer than ``silence`` after which a partition delivered the ticks that it had held back.
 
-    A partition that was merely quiet has no such ticks. They are counted in the period of that length in which
-    the partition resumed, so one aggregation per period is all that sees the messages.
+    ``held_ticks`` were stamped inside the pause, waited longer than ``silence``, and came in the period of that length
+    in which the partition resumed. ``expected_ticks`` is how many there would be at the rate of the last period before
+    the pause. A partition that was merely quiet may deliver a straggler, so a stall must have held more than one tick,
+    and at least ``min_share`` of the expected ones.
     """
-    waited = micros_between("event_timestamp", "broker_time") > micros(silence)
-    periods = parse_messages(messages).groupBy("msg_partition", period_start("broker_time", silence).alias("period"))
-    spans = periods.agg(
-        F.min("broker_time").alias("resumed_at"),
-        F.max("broker_time").alias("last_at"),
-        F.count_if(F.col("reject_reason").isNull() & waited).alias("held_ticks"),
+    key = ["msg_partition", "period"]
+    waited = F.col("reject_reason").isNull() & (micros_between("event_timestamp", "broker_time") > micros(silence))
+    placed = parse_messages(messages).withColumn("period", period_start("broker_time", silence))
+    arrivals = materialize(
+        placed.groupBy(*key, F.when(waited, F.col("event_timestamp")).alias("waiting_since")).agg(
+            F.min("broker_time").alias("first_at"), F.max("broker_time").alias("last_at"), F.count("*").alias("sent")
+        )
+    )
+    periods = arrivals.groupBy(key).agg(
+        F.min("first_at").alias("resumed_at"), F.max("last_at").alias("last_at"), F.sum("sent").alias("rate")
     )
-    linked = Series(("msg_partition",), ("period",), DAY).previous(materialize(spans), "last_at")
+    linked = Series(("msg_partition",), ("period",), DAY).previous(periods, "last_at", "rate")
     length = micros_between("previous_last_at", "resumed_at")
-    return linked.where((length > micros(silence)) & (F.col("held_ticks") > 0)).select(
-        "msg_partition",
+    pauses = linked.where(length > micros(silence)).select(
+        *key,
         F.col("previous_last_at").alias("stalled_from"),
         "resumed_at",
         (length / micros(SECOND)).alias("stalled_seconds"),
-        "held_ticks",
+        (F.col("previous_rate") * (length / micros(silence) - 1)).alias("expected_ticks"),
     )
+    held = pauses.join(arrivals, key).where("waiting_since > stalled_from")
+    counted = held.groupBy(pauses.drop("period").columns).agg(F.sum("sent").alias("held_ticks"))
+    return counted.where((F.col("held_ticks") > 1) & (F.col("held_ticks") >= min_share * F.col("expected_ticks")))
 
 
 def symbol_ordering(messages: DataFrame) -> DataFrame:
@@ -123,6 +132,7 @@ def busiest_keys(messages: DataFrame, share: float) -> DataFrame:
         .where(F.col("count") >= cut * F.col("keyed_messages"))
         .select(
             "msg_partition",
+            F.col("item").alias("key_hex"),
             utf8_text(F.unhex("item")).alias("symbol"),
             F.col("count").alias("estimated_messages"),
             "keyed_messages",

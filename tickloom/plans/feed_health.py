@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.times import DAY, HOUR, MINUTE, SECOND
 from tickloom.operators import activity, tick_quality, topic_audits
+from tickloom.operators.drift import member_profile
 from tickloom.operators.freshness import serving_lag
 from tickloom.operators.lateness import fast_clocks, late_ticks, losses_by_limit
 from tickloom.operators.points import price_points
@@ -45,9 +46,16 @@ def offset_gap_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return topic_audits.offset_gaps(TICK_MESSAGES.read(spark, inputs))
 
 
-def partition_stall_audit(spark: SparkSession, inputs: Inputs, *, silence: timedelta = MINUTE) -> DataFrame:
+def partition_stall_audit(
+    spark: SparkSession, inputs: Inputs, *, silence: timedelta = MINUTE, min_share: float = 0.25
+) -> DataFrame:
     """List the periods in which a partition held ticks back, which makes them late for their candles."""
-    return topic_audits.partition_stalls(TICK_MESSAGES.read(spark, inputs), silence)
+    return topic_audits.partition_stalls(TICK_MESSAGES.read(spark, inputs), silence, min_share)
+
+
+def payload_schema_drift(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Profile the members and types of each day's payloads, to reveal changes that the tick parser ignores or drops."""
+    return member_profile(TICK_MESSAGES.read(spark, inputs))
 
 
 def symbol_spelling_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:

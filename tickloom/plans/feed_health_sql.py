@@ -1,6 +1,6 @@
 """The exact audits of the topic and the feeds, as DuckDB SQL."""
 
-from tickloom.plans.common_sql import CANDLES, TICKS, TOPIC, candles_of, judged_by_watermark
+from tickloom.plans.common_sql import CANDLES, TICKS, TOPIC, candles_of, epoch_ms, judged_by_watermark
 
 _MINUTE_BATCHES = judged_by_watermark("date_trunc('minute', broker_time)")
 
@@ -11,26 +11,26 @@ SELECT msg_partition, msg_offset, symbol, event_timestamp,
 FROM judged WHERE is_late"""
 
 LOSSES_BY_LATENESS_LIMIT = f"""
-WITH {TOPIC}, {_MINUTE_BATCHES}
-SELECT CAST(seconds AS DOUBLE) AS lateness_seconds, count(*) AS tick_count,
-       count(*) FILTER (date_trunc('minute', event_timestamp) + INTERVAL 1 MINUTE
-                        <= watermark_at + INTERVAL 2 MINUTE - to_seconds(seconds)) AS dropped_ticks,
-       dropped_ticks / tick_count AS dropped_share
-FROM (SELECT *, unnest([0, 30, 120, 300, 900, 3600, 86400]) AS seconds FROM judged)
-GROUP BY seconds"""
+WITH {TOPIC}, {_MINUTE_BATCHES},
+losses AS (
+    SELECT CAST(seconds AS DOUBLE) AS lateness_seconds, (SELECT count(*) FROM judged) AS tick_count,
+           (SELECT count(*) FROM judged
+            WHERE date_trunc('minute', event_timestamp) + INTERVAL 1 MINUTE
+                  <= watermark_at + INTERVAL 2 MINUTE - to_seconds(seconds)) AS dropped_ticks
+    FROM (SELECT unnest([0, 30, 120, 300, 900, 3600, 86400]) AS seconds))
+SELECT *, dropped_ticks / greatest(tick_count, 1) AS dropped_share FROM losses"""
 
 FAST_CLOCKS = f"""
 WITH {TOPIC}, {_MINUTE_BATCHES},
 leaders AS (
-    SELECT watermarks.batch, event_timestamp AS leader_at, max(symbol) AS leader
+    SELECT watermarks.batch, symbol AS leader, event_time - {epoch_ms("broker_time")} AS lead_ms
     FROM watermarks JOIN batched
       ON batched.batch < watermarks.batch AND event_timestamp = watermark_at + INTERVAL 2 MINUTE
-    GROUP BY ALL)
-SELECT leader AS symbol, count(DISTINCT batch) AS batches_ahead,
-       max(epoch_ms(leader_at) - epoch_ms(batch)) AS max_lead_ms,
+    QUALIFY row_number() OVER (PARTITION BY watermarks.batch ORDER BY symbol DESC, lead_ms DESC) = 1)
+SELECT leader AS symbol, count(DISTINCT batch) AS batches_ahead, max(lead_ms) AS max_lead_ms,
        count(*) FILTER (is_late AND date_trunc('minute', event_timestamp) + INTERVAL 3 MINUTE > batch) AS lost_ticks
 FROM judged JOIN leaders USING (batch)
-WHERE leader_at > batch
+WHERE watermark_at > batch
 GROUP BY leader"""
 
 ARRIVAL_ORDER_DIFFERENCES = f"""
@@ -66,12 +66,33 @@ WITH {TOPIC},
 pauses AS (
     SELECT msg_partition, lag(broker_time) OVER (PARTITION BY msg_partition ORDER BY broker_time) AS stalled_from,
            broker_time AS resumed_at
-    FROM messages QUALIFY resumed_at > stalled_from + INTERVAL 1 MINUTE)
-SELECT pauses.*, (epoch_us(resumed_at) - epoch_us(stalled_from)) / 1e6 AS stalled_seconds, count(*) AS held_ticks
-FROM pauses JOIN topic_ticks held
+    FROM messages QUALIFY resumed_at > stalled_from + INTERVAL 1 MINUTE),
+rates AS (
+    SELECT msg_partition, date_trunc('minute', broker_time) AS minute, count(*) AS rate FROM messages GROUP BY ALL)
+SELECT pauses.*, (epoch_us(resumed_at) - epoch_us(stalled_from)) / 1e6 AS stalled_seconds,
+       rate * ((epoch_us(resumed_at) - epoch_us(stalled_from)) / 6e7 - 1) AS expected_ticks, count(*) AS held_ticks
+FROM pauses
+JOIN rates ON rates.msg_partition = pauses.msg_partition AND minute = date_trunc('minute', stalled_from)
+JOIN topic_ticks held
   ON held.msg_partition = pauses.msg_partition AND date_trunc('minute', broker_time) = date_trunc('minute', resumed_at)
-WHERE broker_time > event_timestamp + INTERVAL 1 MINUTE
-GROUP BY ALL"""
+WHERE broker_time > event_timestamp + INTERVAL 1 MINUTE AND event_timestamp > stalled_from
+GROUP BY ALL HAVING held_ticks > 1 AND held_ticks >= 0.25 * expected_ticks"""
+
+PAYLOAD_MEMBERS = f"""
+WITH {TOPIC},
+objects AS (
+    SELECT broker_time, CAST(broker_time AS DATE) AS broker_date, CAST(json(document) AS MAP(TEXT, JSON)) AS members,
+           count(*) OVER (PARTITION BY broker_date) AS of_day
+    FROM topic_members WHERE document IS NOT NULL),
+typed AS (
+    SELECT *, member.key AS member_name,
+           CASE coalesce(json_type(member.value), 'NULL')
+                WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type
+    FROM (SELECT *, unnest(map_entries(members)) AS member FROM objects))
+SELECT broker_date, member_name, json_type, count(*) AS message_count, count(*) / any_value(of_day) AS message_share,
+       min(min(broker_time)) OVER (PARTITION BY member_name, json_type) AS first_seen_at
+FROM typed GROUP BY broker_date, member_name, json_type"""
 
 SYMBOL_ORDERING = f"""
 WITH {TOPIC}
