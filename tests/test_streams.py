@@ -9,13 +9,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import odd_market
-from tests.building import add_inputs, at, candle, lose_last_commits, quote_body, response, tick, tick_message
+from tests.building import add_inputs, at, candle, frame, lose_last_commits, quote_body, response, tick, tick_message
 from tests.comparing import assert_matches_sql, assert_rows, rows
 from tickloom.functions.times import MILLISECOND, MINUTE, SECOND
 from tickloom.plans import ingestion, ingestion_sql, live, live_sql, producer
 from tickloom.schemas import CANDLE_TABLE, CANDLES, LOADED_TICK_TABLE
 from tickloom.sources.archives import Archive
 from tickloom.sources.database import Database, DatabaseTable
+from tickloom.sources.datasets import UnsuitableInput
 from tickloom.sources.tables import ParquetTable
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.candles import REVISION_LOG
@@ -101,13 +102,24 @@ def test_live_tables_follow_what_the_ingest_job_writes(spark, tmp_path, topic):
     assert_rows(sessions, [("A", at(1), at(62), 4)])
 
 
-def test_a_backlog_can_be_worked_off_in_steps(spark, tmp_path, topic):
-    for offset in range(2):
-        add_inputs(tmp_path, tick_messages=[tick_message(offset, "A", 1, at(offset))])
-    log = ParquetTable(spark, f"{tmp_path}/log", REVISION_LOG)
-    in_steps = replace(topic, options={"maxFilesPerTrigger": "1"})
-    IngestJob(spark, in_steps, f"{tmp_path}/checkpoints", revision_log=log).catch_up()
-    assert_rows(rows(log.read(), "trade_count"), [(1,), (2,)])
+def test_hourly_candles_refuse_a_log_whose_rows_were_replaced(spark, tmp_path):
+    log = ParquetTable(spark, f"{tmp_path}/log", CANDLE_TABLE)
+    log.append(frame(spark, CANDLES, [candle("A", at(0), 999)]))
+    assert live.stream_hourly_candles(spark, {"candle_log": log.path}, output_dir=f"{tmp_path}/hours").count() == 1
+    log.replace(frame(spark, CANDLES, [candle("A", at(0), 10)]))
+    with pytest.raises(UnsuitableInput, match="get replaced"):
+        live.stream_hourly_candles(spark, {"candle_log": log.path}, output_dir=f"{tmp_path}/hours")
+
+
+def test_a_backlog_that_is_archived_in_steps_loses_no_tick_of_its_candles(spark, tmp_path, topic):
+    for partition in range(3):
+        sent = [tick_message(minute, "A", 1, at(minutes=minute), partition) for minute in range(30)]
+        add_inputs(tmp_path, tick_messages=sent)
+    job = IngestJob.in_folder(spark, replace(topic, options={"maxFilesPerTrigger": "1"}), str(tmp_path))
+    job.catch_up()
+    assert len(list(tmp_path.glob("clean_checkpoint/commits/[0-9]"))) == 3
+    assert job.clean_archive.read(spark).count() == 90
+    assert_rows(job.candle_table.read(), [candle("A", at(minutes=minute), 1, count=3) for minute in range(30)])
 
 
 def test_a_candle_is_published_once_and_only_when_closed(deliver):

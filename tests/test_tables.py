@@ -1,6 +1,8 @@
 """Serving tables: what both kinds promise, and what Parquet tables promise beyond that."""
 
+from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,12 +11,22 @@ from pyspark.sql import functions as F
 
 from tests.building import NAN, at, candle, frame, tick
 from tests.comparing import assert_rows
-from tickloom.schemas import CANDLE_TABLE, CANDLES, TICK_TABLE, TICKS, NullInRequiredColumn
+from tickloom.schemas import (
+    CANDLE_TABLE,
+    CANDLES,
+    LOADED_TICK_TABLE,
+    TICK_TABLE,
+    TICKS,
+    NullInRequiredColumn,
+    WrongColumns,
+)
 from tickloom.session import scoped_settings
-from tickloom.sources import tables
+from tickloom.sources import parquet, tables
+from tickloom.sources.commits import Batch, CommitLog, Part
 from tickloom.sources.database import Database, DatabaseTable
 from tickloom.sources.files import Folder
-from tickloom.sources.tables import Batch, ConcurrentWrite, ParquetTable
+from tickloom.sources.tables import ConcurrentWrite, ParquetTable
+from tickloom.streaming.ticks import DISTINCT_TICK_TABLE
 
 
 @pytest.fixture
@@ -98,6 +110,44 @@ def test_an_export_creates_its_table_and_later_brings_it_up_to_date(database_tab
     assert_rows(database_table.read(), [candle(symbol, at(0), price) for symbol, price in zip("ABCD", (1, 1, 2, 2))])
 
 
+@pytest.fixture
+def jvm_with_daylight_saving(spark):
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Europe/Paris"))
+    yield
+    zones.setDefault(usual)
+
+
+def test_instants_and_symbols_survive_the_database(jvm_with_daylight_saving, database_table, candles):
+    repeated_hour = [datetime(2024, 10, 27, 0, 30), datetime(2024, 10, 27, 1, 30)]
+    moments = [*repeated_hour, datetime(1582, 10, 10), datetime(1, 1, 1), datetime(9999, 12, 31, 23, 58)]
+    sent = candles(
+        *[candle("A", moment, price) for price, moment in enumerate(moments)],
+        *[candle(20_000 * "L" + ending, at(0), 1) for ending in ("", " ", "M")],
+    )
+    # The last minute of the year 9999 ends at a time that Python can't name.
+    later = {name: F.col(name) + F.expr("INTERVAL 1 MINUTE") for name in ("window_start", "window_end")}
+    sent = sent.withColumns(later)
+    for load in (database_table.sync, database_table.sync, database_table.upsert):
+        load(sent)
+        assert database_table.read().count() == 8 and sent.exceptAll(database_table.read()).isEmpty()
+
+
+def test_an_export_reads_back_only_its_own_times(database_table, candles):
+    database_table.sync(candles(candle("A", at(days=-1), 1)))
+    with patch.object(database_table, "read", wraps=database_table.read) as read:
+        database_table.sync(candles(candle("A", at(0), 1), candle("A", at(60), 1)))
+    assert [bound.replace(tzinfo=None) for bound in read.call_args.args] == [at(0), at(60.000001)]
+
+
+def test_a_table_without_the_needed_columns_is_refused_by_their_names(spark):
+    database = Database.in_process()
+    DatabaseTable(spark, database, "ticks", TICK_TABLE).create()
+    with pytest.raises(WrongColumns, match="msg_partition is missing.*msg_offset is missing"):
+        DatabaseTable(spark, database, "ticks", LOADED_TICK_TABLE).create()
+
+
 def test_a_database_has_no_default_login_and_never_shows_its_password():
     assert Database("jdbc:postgresql:market").options == {"url": "jdbc:postgresql:market"}
     # The login is made up for the test.
@@ -111,6 +161,47 @@ def test_upsert_rewrites_only_its_own_periods(parquet_table, candles):
     assert len(first_hour) == 1 and first_hour[0] in parquet_table.read().inputFiles()
 
 
+def rows_on_disk(folder: Path) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
+def test_new_minutes_are_written_once_and_their_hour_once_more(parquet_table, candles, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_KEPT_VERSIONS", 1000)
+    for minute in range(61):
+        parquet_table.upsert(candles(candle("A", at(minutes=minute), 1)))
+    assert parquet_table.read().count() == 61 and rows_on_disk(tmp_path) == 61 + 60
+    assert len({Path(file).parent for file in parquet_table.read().inputFiles()}) == 2
+
+
+def test_revising_the_open_minute_leaves_the_closed_ones_alone(parquet_table, candles, tmp_path):
+    costs = []
+    for minute in range(1, 7):
+        parquet_table.upsert(candles(candle("A", at(minutes=minute - 1), 2), candle("A", at(minutes=minute), 1)))
+        costs.append(rows_on_disk(tmp_path) - sum(costs))
+    assert costs[-1] == costs[2]
+    assert_rows(parquet_table.read(), [candle("A", at(minutes=minute), 1 if minute == 6 else 2) for minute in range(7)])
+
+
+def test_a_batch_of_ticks_opens_only_the_folders_of_its_own_times(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path), DISTINCT_TICK_TABLE)
+    stored = [table.insert_missing(frame(spark, TICKS, [tick("A", 1, at(minutes=m))])) for m in (0, 60, 90)]
+    folders = [Path(inserted.inputFiles()[0]).parents[1].name for inserted in stored]
+    with patch.object(parquet, "read", wraps=parquet.read) as read:
+        assert table.insert_missing(frame(spark, TICKS, [tick("A", 1, at(minutes=90))])).isEmpty()
+    assert [folder in str(read.call_args_list) for folder in folders] == [False, False, True]
+
+
+def test_commits_stay_small_and_the_newest_is_found_without_a_listing(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Folder, "_matches")
+    writer, follower = (CommitLog(Folder(spark, str(tmp_path))) for _ in range(2))
+    for number in range(1, 112):
+        written = writer.commit(writer.latest(), {str(number): [Part("folder")], str(number - 50): []}, None, False)
+        if number % 37 == 0:
+            assert follower.latest() == CommitLog(Folder(spark, str(tmp_path))).latest() == written
+    assert written.periods.keys() == set(map(str, range(62, 112)))
+    assert sum(file.stat().st_size > 200 for file in tmp_path.rglob("*.json")) == 1
+
+
 def test_a_small_hour_gets_one_file_and_a_large_one_several(spark, parquet_table, candles):
     sizes = {hour: 10 for hour in range(5)} | {5: 20_000}
     written = candles(*[candle(str(n), at(hours=hour), n) for hour, size in sizes.items() for n in range(size)])

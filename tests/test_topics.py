@@ -15,6 +15,7 @@ from tickloom.operators.ticks import encode_messages
 from tickloom.schemas import BINARY, INT, LONG, MESSAGES, STRING, TICKS, TIMESTAMP, optional
 from tickloom.sources.replay import Replay
 from tickloom.sources.topics import FolderTopic, KafkaTopic
+from tickloom.streaming.ingest import IngestJob
 
 # The address is made up for the tests, and nothing connects to it.
 KAFKA = KafkaTopic("broker.invalid:9092", "ticks", {"minPartitions": "64"})
@@ -41,6 +42,12 @@ def test_messages_become_keyed_kafka_records(spark):
     assert_rows(rows(writer._df, "key", "value"), [("A", '{"symbol":"A","price":1.5,"eventTime":1000}')])
 
 
+def test_a_job_joins_kafka_at_the_latest_offsets_unless_told_otherwise(spark, tmp_path):
+    with patch.object(DataStreamReader, "load", return_value=frame(spark, RECORDS, [])) as load:
+        assert not list(IngestJob(spark, KAFKA, str(tmp_path)).outputs())
+    assert load.call_args.kwargs["startingOffsetsByTimestampStrategy"] == "latest"
+
+
 def test_latest_is_fixed_as_a_moment_that_all_outputs_share(spark):
     assert KAFKA.locate(spark, datetime(1970, 1, 1, 0, 0, 2))["startingTimestamp"] == "2000"
     assert KAFKA.locate(spark, "latest").keys() == {"startingTimestamp", "startingOffsetsByTimestampStrategy"}

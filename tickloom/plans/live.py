@@ -6,11 +6,12 @@ running at that cadence until it is stopped.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.times import MINUTE
-from tickloom.schemas import CANDLE_TABLE, CANDLES, TICK_TABLE
+from tickloom.schemas import CANDLE_TABLE, CANDLES
 from tickloom.sources import parquet
 from tickloom.sources.datasets import CANDLE_LOG, QUOTE_RESPONSES, STORED_TICKS, TICK_MESSAGES, Inputs
 from tickloom.sources.tables import ParquetTable
@@ -42,7 +43,8 @@ def stream_hourly_candles(
     minutes = ParquetTable(spark, f"{folder}/current_candles", CANDLE_TABLE)
     hours = ParquetTable(spark, f"{folder}/hourly_candles", candles.HOURLY_TABLE)
     revisions = CANDLE_LOG.stream_with_repeats(spark, inputs)
-    candles.hourly_candles(revisions, minutes, hours, f"{folder}/checkpoint").run(every)
+    check_log = partial(CANDLE_LOG.check_only_grows, spark, inputs)
+    candles.hourly_candles(revisions, minutes, hours, f"{folder}/checkpoint", check_log).run(every)
     return hours.read()
 
 
@@ -51,7 +53,7 @@ def stream_dedupe_ticks(
 ) -> DataFrame:
     """Keep a table of the topic's ticks without resent copies."""
     folder = output_folder(spark, output_dir)
-    table = ParquetTable(spark, f"{folder}/distinct_ticks", TICK_TABLE)
+    table = ParquetTable(spark, f"{folder}/distinct_ticks", ticks.DISTINCT_TICK_TABLE)
     ticks.distinct_ticks(TICK_MESSAGES.stream(spark, inputs), table, f"{folder}/checkpoint").run(every)
     return table.read()
 

@@ -45,6 +45,24 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     return rows.selectExpr(*map(checked, schema))
 
 
+class WrongColumns(ValueError):
+    """A table that was made elsewhere isn't what a job needs."""
+
+
+def check_columns(table: str, found: T.StructType, wanted: T.StructType, others_allowed: bool = False) -> None:
+    """Fail, naming every mismatch, unless a table has the wanted columns and types. Order and case don't matter."""
+    types = {field.name.lower(): field.dataType.simpleString() for field in found}
+    faults = []
+    for field in wanted:
+        kind, needed = types.pop(field.name, None), field.dataType.simpleString()
+        if kind != needed:
+            faults.append(f"column {field.name} is {kind or 'missing'} and must be {needed}")
+    if not others_allowed:
+        faults += [f"column {name} is one too many" for name in types]
+    if faults:
+        raise WrongColumns(f"in {table}, {'; '.join(faults)}")
+
+
 class NullInRequiredColumn(ValueError):
     """A write was refused as a whole, because a row lacked a required value."""
 

@@ -55,12 +55,19 @@ class Dataset:
         return parquet.stream(spark, self.spec.schema, self.path(spark, inputs))
 
     def stream_with_repeats(self, spark: SparkSession, inputs: Inputs) -> DataFrame:
-        """Like `stream`, but a serving table's folder will do: its rows come again whenever they are rewritten."""
+        """Like `stream`, but a serving table that only grows will do: its rows come again when they are compacted."""
+        self.check_only_grows(spark, inputs)
         place = self._opened(spark, inputs)
         if isinstance(place, ParquetTable):
-            return parquet.stream(spark, self.spec.schema, place.path, ignoreMissingFiles=True)
+            return parquet.stream(spark, self.spec.schema, place.path)
         return self.stream(spark, inputs)
 
+    def check_only_grows(self, spark: SparkSession, inputs: Inputs) -> None:
+        """Refuse a serving table whose rows are replaced or removed, which a stream of its files wouldn't notice."""
+        place = self._opened(spark, inputs)
+        if isinstance(place, ParquetTable) and not place.only_grows():
+            raise UnsuitableInput(f"the job follows {self.name} as a stream, but rows of that table get replaced")
+
     def _opened(self, spark: SparkSession, inputs: Inputs) -> str | Table:
         """A serving table's folder also holds superseded files, so it must never be read as plain Parquet."""
         place = self.locate(inputs)

@@ -34,6 +34,8 @@ def stream(spark: SparkSession, schema: StructType, path: str, **options) -> Dat
 
 def write(rows: DataFrame, path: str, partition_by: Sequence[str] = (), row_group_bytes: int | None = None) -> None:
     """Write a new folder. An existing one is an error and is left alone."""
+    if Folder(rows.sparkSession, path).exists():
+        raise FileExistsError(f"{path} exists already and is left as it is; choose a new folder")
     writer = rows.write.option("parquet.block.size", row_group_bytes) if row_group_bytes else rows.write
     with scoped_settings(rows.sparkSession, SKIPPABLE_TIMESTAMPS):
         writer.parquet(path, mode="errorifexists", partitionBy=list(partition_by))

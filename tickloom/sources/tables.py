@@ -1,16 +1,16 @@
 """Serving tables on plain Parquet, with all-or-nothing appends, replacements and upserts.
 
 Spark's overwrite mode empties a folder before it fills it, so a failed job loses the table. Here every write
-is an ordinary partitioned Parquet write to a new folder, and a small numbered commit file then lists the
+is an ordinary partitioned Parquet write to a new folder, and a commit file (see `commits`) then names the
 folders that make up each period, a UTC day or hour. Until that file appears readers see the table as it was,
-and a change rewrites only its own periods.
+and a change rewrites only the folders whose times it meets.
 """
 
-from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
-from datetime import datetime
+from collections.abc import Callable
+from contextlib import suppress
+from datetime import date, datetime
 from functools import cached_property
-from typing import NamedTuple, Protocol
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,39 +19,45 @@ from tickloom.functions.times import MICROSECOND, as_utc, in_range, utc_date, ut
 from tickloom.operators.skew import in_ranges
 from tickloom.schemas import TableSpec, conform, reporting_nulls
 from tickloom.sources import parquet
+from tickloom.sources.commits import Batch, CommitLog, Part, Periods, Version, together
 from tickloom.sources.files import Folder
 
 # The files that a small period gets from one write. Any more, and a long history drowns in tiny files.
 _WRITERS_PER_DAY = 8
 _WRITERS_PER_HOUR = 1
 
-# A period that appends have left in more folders than this is rewritten as one.
+# A period in more folders than this is rewritten as one: while it is being written to, and once the writer moves on.
 _MOST_FOLDERS = 256
+_MOST_FOLDERS_AT_REST = 32
 
 # A reader may fall this many commits behind before the files of its version can disappear.
 _KEPT_VERSIONS = 60
 
-# The folders of each period, under its ISO label such as 2024-02-29 or 2024-02-29T13.
-Periods = dict[str, list[str]]
+# Ends the name of a folder that takes the rows before a change, so that the next change doesn't meet them again.
+_EARLIER = "_earlier"
+
+# The name under which a table counts how often rows were moved out of it.
+_MOVES = "moves"
 
 # A function of the stored rows and the offered ones.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-class Batch(NamedTuple):
-    """One micro-batch of one streaming query."""
+class GrowingTable(Protocol):
+    """What a stream needs from a table that it only adds to."""
+
+    def create(self) -> None: ...
 
-    query_id: str
-    number: int
+    def read(self) -> DataFrame: ...
 
+    def append(self, rows: DataFrame, batch: Batch) -> None: ...
 
-class Table(Protocol):
+
+class Table(GrowingTable, Protocol):
     """What jobs need from a serving table, in files or in a database."""
 
     def exists(self) -> bool: ...
 
-    def create(self) -> None: ...
-
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame: ...
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None: ...
@@ -63,31 +69,6 @@ class ConcurrentWrite(RuntimeError):
     """Another writer changed one of the periods first. Nothing was committed, and the write can be made again."""
 
 
-@dataclass(frozen=True)
-class _Commit:
-    version: int = 0
-    periods: Periods = field(default_factory=dict)
-    last_batches: dict[str, int] = field(default_factory=dict)
-
-    @property
-    def writes(self) -> set[str]:
-        return {folder.partition("/")[0] for folders in self.periods.values() for folder in folders}
-
-    def holds(self, batch: Batch | None) -> bool:
-        return batch is not None and batch.number <= self.last_batches.get(batch.query_id, -1)
-
-    def only(self, labels: Iterable[str]) -> Periods:
-        return {label: self.periods[label] for label in labels if label in self.periods}
-
-    def view(self, labels: Iterable[str]) -> Periods:
-        """Like `only`, but it also records which of the periods are absent."""
-        return {label: self.periods.get(label, []) for label in labels}
-
-
-def _together(first: Periods, second: Periods) -> Periods:
-    return {label: first.get(label, []) + second.get(label, []) for label in sorted({*first, *second})}
-
-
 def _touches(label: str, start: datetime | None, end: datetime | None) -> bool:
     """Whether a period may hold times of a range. A label is a prefix of the ISO form of all its times."""
     ends_before = start is not None and label < as_utc(start).isoformat()[: len(label)]
@@ -103,61 +84,73 @@ class ParquetTable:
         self.path = path
         self.spec = spec
         self._folder = Folder(spark, path)
+        self._log = CommitLog(self._folder)
         self._last_needed: dict[str, int] = {}
+        self._last_written: set[str] = set()
 
     def exists(self) -> bool:
-        return self._latest().version > 0
+        return self._log.latest().number > 0
+
+    def only_grows(self) -> bool:
+        """Whether the table has only been appended to, so that none of its files holds a superseded row."""
+        return self._log.latest().only_grows
 
     def create(self) -> None:
         """Record the table as empty, unless it exists."""
-        self._commit({}, dropped=(), seen={})
+        self._commit({}, dropped={}, seen={})
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The rows as of now, optionally those of a time range, whose other periods aren't even listed."""
-        commit = self._latest()
-        wanted = commit.only(label for label in commit.periods if _touches(label, start, end))
+        version = self._log.latest()
+        wanted = version.only(label for label in version.periods if _touches(label, start, end))
         return self._scan(wanted).where(in_range(self.spec.time_column, start, end))
 
     def read_periods_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of those periods in which the given rows fall."""
-        return self._scan(self._stored_periods_of(self._latest(), rows))
+        return self._scan(self._stored_periods_of(self._log.latest(), rows))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows without shuffling them. A micro-batch that is already in the table adds nothing."""
-        base = self._latest()
+        base = self._log.latest()
         if base.holds(batch):
             # A stateful query saves its state only while the batch is computed, even if nobody wants the rows.
             rows.write.format("noop").mode("append").save()
             return
-        self._commit(self._write(base, rows), dropped=(), seen={}, batch=batch)
-        self.compact(_MOST_FOLDERS)
+        self._commit(written := self._write(base, rows), dropped={}, seen={}, batch=batch)
+        self._tidy(written)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows, giving each file its own range of the sort order so that reads can skip files."""
-        base = self._latest()
+        base = self._log.latest()
         written = self._write(base, self._clustered(rows))
-        self._commit(written, dropped=base.periods, seen=base.view(base.periods | written))
+        self._commit(written, dropped=base.periods, seen=base.view(base.periods | written), revises=True)
 
-    def compact(self, most_folders: int = 1) -> None:
-        """Rewrite, in sort order, the periods that lie in more than so many folders."""
-        base = self._latest()
-        scattered = base.only(label for label, folders in base.periods.items() if len(folders) > most_folders)
-        if scattered:
-            self._commit(self._write(base, self._clustered(self._scan(scattered))), dropped=scattered, seen=scattered)
+    def compact(self) -> None:
+        """Rewrite, in sort order, the periods that lie in several folders."""
+        base = self._log.latest()
+        self._compact(base, [label for label, parts in base.periods.items() if len(parts) > 1])
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert rows, one per key, in place of stored rows with those keys. A key must keep to one period."""
         self.merge(changes, lambda stored, new: self._without_keys(stored, new).unionByName(new))
 
     def merge(self, changes: DataFrame, combine: Combine, batch: Batch | None = None) -> None:
-        """Store ``combine(stored, changes)`` in the periods that have both, and the bare changes in new ones.
+        """Store ``combine(stored, changes)`` where the changes may meet stored keys, and the bare changes elsewhere.
 
         If merging the changes twice would do harm, name the micro-batch that they come from.
         """
-        base = self._latest()
-        if not base.holds(batch):
-            written, met = self._write_against(base, changes, combine)
-            self._commit(written, dropped=met, seen=base.view(met | written), batch=batch)
+        base = self._log.latest()
+        if base.holds(batch):
+            return
+        written, met = self._write_beside(base, changes)
+        if met:
+            offered = {label: written.pop(label) for label in met}
+            combined = self._gathered(combine(self._scan(met), self._scan(offered)))
+            newest_start = max(part.first for (part,) in offered.values())
+            is_earlier = F.unix_micros(self.spec.time_column) < newest_start if self._time_is_in_key else None
+            written = together(written, self._timed(self._write(base, combined, is_earlier)))
+        self._commit(written, dropped=met, seen=base.view(met | written), batch=batch, revises=True)
+        self._tidy(written)
 
     def insert_missing(self, candidates: DataFrame) -> DataFrame:
         """Add those rows, one per key, whose key isn't stored yet, and return them. Stored files stay.
@@ -165,28 +158,40 @@ class ParquetTable:
         The stored keys are first narrowed to the offered ones. Where those are few, as in a micro-batch, Spark
         does that during the scan, and the stored periods aren't shuffled.
         """
-        key = list(self.spec.key)
-
-        def missing(stored: DataFrame, offered: DataFrame) -> DataFrame:
-            return self._without_keys(offered, stored.select(key).distinct().join(offered, key, "left_semi"))
-
-        base = self._latest()
-        written, met = self._write_against(base, candidates, missing)
-        self._commit(written, dropped=(), seen=base.view(met | written))
-        self.compact(_MOST_FOLDERS)
+        base, key = self._log.latest(), list(self.spec.key)
+        written, met = self._write_beside(base, candidates)
+        if met:
+            doubtful = {label: written.pop(label) for label in met}
+            offered, stored = self._scan(doubtful), self._scan(met).where(self._within_times_of(doubtful))
+            missing = self._without_keys(offered, stored.select(key).distinct().join(offered, key, "left_semi"))
+            written = together(written, self._timed(self._write(base, self._gathered(missing))))
+        self._commit(written, dropped={}, seen=base.view(met | written))
+        self._tidy(written)
         return self._scan(written)
 
     def exchange(self, outdated: DataFrame, successors: DataFrame, batch: Batch | None = None) -> None:
         """Delete some stored rows and add others in one step, for changes that alter a row's key or period."""
-        base = self._latest()
+        base = self._log.latest()
         if not base.holds(batch):
             touched = self._stored_periods_of(base, outdated)
             rows = self._without_keys(self._scan(touched), outdated).unionByName(successors)
-            self._commit(self._write(base, self._gathered(rows)), dropped=touched, seen=touched, batch=batch)
+            written = self._write(base, self._gathered(rows))
+            self._commit(written, dropped=touched, seen=touched, batch=batch, revises=True)
+
+    def move_out(self, first_kept: date, receive: Callable[[DataFrame, int], None]) -> None:
+        """Hand the rows of earlier days to ``receive``, and delete them unless it raises or they change meanwhile.
+
+        It also gets the number of the move, which stays the same for every attempt until one has succeeded.
+        """
+        base = self._log.latest()
+        if leaving := base.only(label for label in base.periods if label < first_kept.isoformat()):
+            move = Batch(_MOVES, base.last_batches.get(_MOVES, 0) + 1)
+            receive(self._scan(leaving), move.number)
+            self._commit({}, dropped=leaving, seen=leaving, batch=move, revises=True)
 
     def unused_folders(self) -> list[str]:
         """The folders that the current version doesn't need. While nothing is being written, they can go."""
-        in_use = self._latest().writes
+        in_use = self._log.latest().writes
         return [self._folder.uri(name) for name in self._folder.names("write-*") if name not in in_use]
 
     @cached_property
@@ -195,13 +200,24 @@ class ParquetTable:
             return F.lit("all")
         return (utc_hour_label if self.spec.hourly else utc_date)(self.spec.time_column)
 
+    @property
+    def _time_is_in_key(self) -> bool:
+        """Only then do a folder's times tell which keys it can't hold."""
+        return self.spec.time_column in self.spec.key
+
+    def _within_times_of(self, periods: Periods) -> Column:
+        if not self._time_is_in_key:
+            return F.lit(True)
+        bounds = [time for parts in periods.values() for part in parts for time in (part.first, part.last)]
+        return F.col(self.spec.time_column).between(*(F.timestamp_micros(F.lit(end(bounds))) for end in (min, max)))
+
     def _without_keys(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         return rows.join(others, list(self.spec.key), "left_anti")
 
-    def _stored_periods_of(self, commit: _Commit, rows: DataFrame) -> Periods:
-        if not commit.periods:
+    def _stored_periods_of(self, version: Version, rows: DataFrame) -> Periods:
+        if not version.periods:
             return {}
-        return commit.only(label for (label,) in rows.select(self._period.cast("string")).distinct().collect())
+        return version.only(label for (label,) in rows.select(self._period.cast("string")).distinct().collect())
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each period to a few writers. After a hash shuffle every task would write a file for each.
@@ -216,12 +232,13 @@ class ParquetTable:
         return in_ranges(rows.withColumn("_period", self._period), ["_period", *self.spec.sort_columns])
 
     def _scan(self, periods: Periods) -> DataFrame:
-        paths = [self._folder.uri(folder) for folders in periods.values() for folder in folders]
+        paths = [self._folder.uri(part.folder) for parts in periods.values() for part in parts]
         return parquet.read(self.spark, self.spec.schema, *paths)
 
-    def _write(self, base: _Commit, rows: DataFrame) -> Periods:
+    def _write(self, base: Version, rows: DataFrame, is_earlier: Column | None = None) -> Periods:
         column = self.spec.period_column
-        labelled = conform(rows, self.spec.schema).withColumn(column, self._period)
+        label = self._period if is_earlier is None else F.concat_ws("", self._period, F.when(is_earlier, _EARLIER))
+        labelled = conform(rows, self.spec.schema).withColumn(column, label)
         ordered = labelled.sortWithinPartitions(column, *self.spec.sort_columns)
         name = self._folder.new_name("write")
         try:
@@ -230,47 +247,67 @@ class ParquetTable:
         except Exception:
             self._folder.remove(name)
             raise
-        self._last_needed[name] = base.version
-        return {entry.partition("=")[2]: [f"{name}/{entry}"] for entry in self._folder.names(f"{name}/{column}=*")}
-
-    def _write_against(self, base: _Commit, rows: DataFrame, settle: Combine) -> tuple[Periods, Periods]:
-        """Write rows, with ``settle(stored, rows)`` in their place wherever they meet a stored period.
-
-        Returns what was written and what was met. Writing first computes the rows only once, and tells their
-        periods and size without another pass.
+        self._last_needed[name] = base.number
+        written: Periods = {}
+        for entry in self._folder.names(f"{name}/{column}=*"):
+            written.setdefault(entry.partition("=")[2].removesuffix(_EARLIER), []).append(Part(f"{name}/{entry}"))
+        return written
+
+    def _timed(self, written: Periods) -> Periods:
+        """The folders of one write, each with its first and last time."""
+        if not (written and self._time_is_in_key):
+            return written
+        time, entry = F.unix_micros(self.spec.time_column), F.element_at(F.split("file_path", "/"), -2)
+        files = self._scan(written).groupBy("_metadata.file_path").agg(F.min(time).alias("a"), F.max(time).alias("z"))
+        times = {name: bounds for name, *bounds in files.groupBy(entry).agg(F.min("a"), F.max("z")).collect()}
+        return {
+            label: [Part(part.folder, *times[part.folder.partition("/")[2]]) for part in parts]
+            for label, parts in written.items()
+        }
+
+    def _write_beside(self, base: Version, rows: DataFrame) -> tuple[Periods, Periods]:
+        """Write rows, one folder for each period. Also returns the stored folders whose times those meet.
+
+        Writing first computes the rows only once, and tells their periods, times and size.
         """
-        written = self._write(base, self._gathered(rows))
-        met = base.only(written)
-        if met:
-            settled = settle(self._scan(met), self._scan({label: written.pop(label) for label in met}))
-            written = _together(written, self._write(base, self._gathered(settled)))
-        return written, met
-
-    def _latest(self) -> _Commit:
-        name = self._folder.last_name("_commit-*.json")
-        return _Commit(**self._folder.read_json(name)) if name else _Commit()
-
-    def _commit(self, added: Periods, dropped: Iterable[str], seen: Periods, batch: Batch | None = None) -> None:
+        written = self._timed(self._write(base, self._gathered(rows)))
+        met = {label: list(filter(new.meets, base.periods.get(label, []))) for label, (new,) in written.items()}
+        return written, {label: parts for label, parts in met.items() if parts}
+
+    def _tidy(self, written: Periods) -> None:
+        """Compact what this writer has scattered. If another writer is at work there, that can wait."""
+        base = self._log.latest()
+        limits = dict.fromkeys(self._last_written, _MOST_FOLDERS_AT_REST) | dict.fromkeys(written, _MOST_FOLDERS)
+        self._last_written = set(written)
+        with suppress(ConcurrentWrite):
+            self._compact(base, [label for label, parts in base.only(limits).items() if len(parts) > limits[label]])
+
+    def _compact(self, base: Version, labels: list[str]) -> None:
+        if scattered := base.only(labels):
+            written = self._timed(self._write(base, self._clustered(self._scan(scattered))))
+            self._commit(written, dropped=scattered, seen=scattered)
+
+    def _commit(
+        self, added: Periods, dropped: Periods, seen: Periods, batch: Batch | None = None, revises: bool = False
+    ) -> None:
         """Make a write visible, provided that the periods which it has ``seen`` are still as they were."""
-        latest = self._latest()
-        if latest.version and not (added or dropped or batch):
+        latest = self._log.latest()
+        if latest.number and not (added or dropped or batch):
             return
         if latest.holds(batch) or latest.view(seen) != seen:
             raise ConcurrentWrite(f"another writer has changed the same part of {self._folder.uri()}")
-        periods = _together(latest.only(latest.periods.keys() - set(dropped)), added)
-        last_batches = latest.last_batches | ({batch.query_id: batch.number} if batch else {})
-        commit = _Commit(latest.version + 1, periods, last_batches)
-        name = f"_commit-{commit.version:010}.json"
-        self._folder.create_json(name, asdict(commit))
-        self._last_needed[name] = commit.version
-        self._remove_own_leftovers(commit)
-
-    def _remove_own_leftovers(self, commit: _Commit) -> None:
+        staying = {
+            label: [part for part in parts if part not in dropped.get(label, [])]
+            for label, parts in latest.view(added | dropped).items()
+        }
+        self._remove_own_leftovers(self._log.commit(latest, together(staying, added), batch, revises))
+
+    def _remove_own_leftovers(self, version: Version) -> None:
         """Remove what this object wrote and no recent version needs, so a long stream doesn't fill the disk."""
-        in_use = commit.writes
-        for name, version in list(self._last_needed.items()):
+        in_use = version.writes
+        for name, number in list(self._last_needed.items()):
             if name in in_use:
-                self._last_needed[name] = commit.version
-            elif commit.version - version > _KEPT_VERSIONS:
+                self._last_needed[name] = version.number
+            elif version.number - number > _KEPT_VERSIONS:
                 self._folder.remove(name)
                 del self._last_needed[name]

@@ -2,9 +2,9 @@
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
-from typing import Literal
+from typing import ClassVar, Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +13,8 @@ from tickloom import schemas
 from tickloom.functions.literals import number_map
 from tickloom.functions.times import EPOCH, MILLISECOND, as_utc, in_range
 from tickloom.sources import parquet
+from tickloom.sources.commits import Batch
 from tickloom.sources.files import Folder
-from tickloom.sources.tables import Batch
 
 # Where a subscription begins. A moment means "latest, as of then"; a mapping gives each partition's first offset.
 Start = Literal["earliest", "latest"] | datetime | Mapping[int, int]
@@ -27,6 +27,9 @@ EARLIEST: Position = {"startingOffsets": "earliest"}
 # Kafka's code for a timestamp that the broker assigned.
 _LOG_APPEND_TIME = 1
 
+# The options of Spark's sources that cap the size of a batch. Spark ignores the case of their names.
+_BATCH_CAPS = {"maxoffsetspertrigger", "maxfilespertrigger", "maxbytespertrigger"}
+
 
 def _fixed_position(topic: str, start: Start) -> Position:
     if start == "earliest":
@@ -60,9 +63,11 @@ class KafkaTopic:
     """A topic on Kafka brokers. The ``spark-sql-kafka-0-10`` package must be on the class path.
 
     ``options`` go to the connector unchanged: ``kafka.client.id``, security settings, ``maxOffsetsPerTrigger``
-    to work off a backlog in steps, or ``minPartitions`` to split a partition that one symbol dominates.
+    to archive a backlog in steps, or ``minPartitions`` to split a partition that one symbol dominates.
     """
 
+    usual_start: ClassVar[Start] = "latest"
+
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
@@ -97,9 +102,11 @@ class KafkaTopic:
 class FolderTopic:
     """Messages in Parquet: a capture of a topic, or the topic itself where there is no broker.
 
-    ``options`` go to Spark's file source unchanged, such as ``maxBytesPerTrigger`` to work off a backlog in steps.
+    ``options`` go to Spark's file source unchanged, such as ``maxBytesPerTrigger`` to archive a backlog in steps.
     """
 
+    usual_start: ClassVar[Start] = "earliest"
+
     path: str
     name: str = "ticks"
     partitions: int = 8
@@ -157,3 +164,9 @@ class FolderTopic:
 
 
 Topic = KafkaTopic | FolderTopic
+
+
+def uncapped(topic: Topic) -> Topic:
+    """The same topic, from which every batch takes all messages that are waiting."""
+    options = {name: value for name, value in topic.options.items() if name.lower() not in _BATCH_CAPS}
+    return replace(topic, options=options)

@@ -7,7 +7,8 @@ from tickloom.functions.prices import is_usable, leaves_band
 from tickloom.operators.points import POINT_KEY, POINT_SERIES
 from tickloom.operators.ticks import ARRIVAL_ORDER, message_ticks
 from tickloom.schemas import DOUBLE, STRING, TIMESTAMP, TableSpec, joined, required
-from tickloom.sources.tables import Batch, Table
+from tickloom.sources.commits import Batch
+from tickloom.sources.tables import Table
 from tickloom.sources.workspace import cached
 from tickloom.streaming.queries import Output, for_each_batch
 

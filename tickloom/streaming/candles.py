@@ -4,6 +4,7 @@ State is kept per symbol and window and is released by the watermark. Ticks are
 so a busy symbol costs the state store no more than a quiet one.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,8 @@ from tickloom.functions.times import HOUR, MINUTE, interval, period_start, shift
 from tickloom.operators.candles import TOPIC_ORDER, candle_values, current_candles, widen
 from tickloom.operators.ticks import message_ticks
 from tickloom.schemas import TableSpec, joined, required
-from tickloom.sources.tables import Batch, ParquetTable, Table
+from tickloom.sources.commits import Batch
+from tickloom.sources.tables import ParquetTable, Table
 from tickloom.sources.workspace import cached
 from tickloom.streaming.event_time import LATENESS, WATERMARKED, with_watermark
 from tickloom.streaming.queries import Output, for_each_batch, to_folder
@@ -85,15 +87,19 @@ def closed_candles(
     return Output(messages.sparkSession, to_folder(dated, path, ["candle_date"]), checkpoint, waits_for_watermark=True)
 
 
-def hourly_candles(revisions: DataFrame, minutes: ParquetTable, hours: ParquetTable, checkpoint: str) -> Output:
+def hourly_candles(
+    revisions: DataFrame, minutes: ParquetTable, hours: ParquetTable, checkpoint: str, check_source: Callable[[], None]
+) -> Output:
     """Keep hourly candles from revisions of minute candles that arrive in any order, however late.
 
     A high that a newer revision withdraws can't be taken out of an aggregate. So the current minutes are
     kept in a table of their own, and each hour that a batch touches is recomputed from it.
+    ``check_source`` is called before each batch, and ends the stream by raising.
     """
     hour_start = period_start("window_start", HOUR).alias("hour_start")
 
     def apply(rows: DataFrame, batch: Batch) -> None:
+        check_source()
         with cached(current_candles(rows)) as changed:
             minutes.merge(changed, lambda stored, new: current_candles(stored.unionByName(new)), batch)
             recomputed = widen(minutes.read_periods_of(changed), HOUR, "hour_start")

@@ -11,8 +11,8 @@ from tickloom.operators.ticks import message_ticks
 from tickloom.schemas import CANDLE_TABLE
 from tickloom.sources.archives import Archive
 from tickloom.sources.files import Folder
-from tickloom.sources.tables import ParquetTable, Table
-from tickloom.sources.topics import Position, Start, Topic
+from tickloom.sources.tables import GrowingTable, ParquetTable, Table
+from tickloom.sources.topics import Position, Start, Topic, uncapped
 from tickloom.streaming.candles import candle_revisions, candle_upserts
 from tickloom.streaming.event_time import LATENESS
 from tickloom.streaming.queries import Job, Output, archiving, for_each_batch
@@ -27,12 +27,17 @@ class IngestJob(Job):
     Every output is optional and is a streaming query of its own, with its own checkpoint, so that a slow
     database doesn't hold up the archives. Late ticks miss only the candles.
 
+    A cap on the topic's batches applies to the archives and the tick table. Candles take a backlog in one batch,
+    because between steps the watermark would pass the ticks that other partitions still hold. Ticks are combined
+    before they are shuffled, so that batch needs room only for the backlog's candles.
+
     Attributes:
         checkpoints: The folder for the start position and the tables' checkpoints. An archive keeps its
             checkpoint beside its own folder.
         candle_table: Receives one current row per candle.
         revision_log: Receives a further row whenever a batch changes a candle.
-        start: Where the first run begins. Later runs resume from the checkpoints, whatever this says.
+        start: Where the first run begins: by default after a Kafka topic's latest message, and at a folder's
+            first. Later runs resume from the checkpoints, whatever this says.
     """
 
     spark: SparkSession
@@ -43,8 +48,8 @@ class IngestJob(Job):
     reject_archive: Archive | None = None
     candle_table: Table | None = None
     revision_log: Table | None = None
-    tick_table: Table | None = None
-    start: Start = "earliest"
+    tick_table: GrowingTable | None = None
+    start: Start | None = None
     archives_every: timedelta = 10 * SECOND
     tables_every: timedelta = MINUTE
     candle_width: timedelta = MINUTE
@@ -61,15 +66,23 @@ class IngestJob(Job):
         }
         return cls(spark, topic, **{**usual, **settings})
 
+    @classmethod
+    def taking_over(
+        cls, spark: SparkSession, topic: Topic, table: GrowingTable, checkpoints: str, **settings
+    ) -> "IngestJob":
+        """The job that goes on filling another system's tick table, from the latest offsets unless told otherwise."""
+        return cls(spark, topic, checkpoints, tick_table=table, **{"start": "latest", **settings})
+
     def outputs(self) -> Iterator[Output]:
-        messages = self.topic.stream(self.spark, self._position())
         for table in filter(None, (self.candle_table, self.revision_log, self.tick_table)):
             table.create()
+        position = self._position()
+        messages, backlog = (topic.stream(self.spark, position) for topic in (self.topic, uncapped(self.topic)))
         timing = {"width": self.candle_width, "lateness": self.lateness, "every": self.tables_every}
         if self.candle_table:
-            yield candle_upserts(messages, self.candle_table, f"{self.checkpoints}/candles", **timing)
+            yield candle_upserts(backlog, self.candle_table, f"{self.checkpoints}/candles", **timing)
         if self.revision_log:
-            yield candle_revisions(messages, self.revision_log, f"{self.checkpoints}/revisions", **timing)
+            yield candle_revisions(backlog, self.revision_log, f"{self.checkpoints}/revisions", **timing)
         if self.tick_table:
             ticks = message_ticks(messages)
             yield for_each_batch(ticks, self.tick_table.append, f"{self.checkpoints}/ticks", self.tables_every)
@@ -80,5 +93,6 @@ class IngestJob(Job):
         """The start, looked up once and then kept: "latest" must mean the same to every output and every run."""
         folder = Folder(self.spark, self.checkpoints)
         if not folder.exists(_START_FILE):
-            folder.create_json(_START_FILE, self.topic.locate(self.spark, self.start))
+            start = self.topic.usual_start if self.start is None else self.start
+            folder.create_json(_START_FILE, self.topic.locate(self.spark, start))
         return folder.read_json(_START_FILE)

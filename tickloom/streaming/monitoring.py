@@ -12,7 +12,8 @@ from tickloom.operators.skew import salted_pairs
 from tickloom.operators.ticks import message_ticks
 from tickloom.operators.topic_audits import add_up_traffic, message_traffic
 from tickloom.schemas import DOUBLE, LONG, STRING, TIMESTAMP, TableSpec, joined, required
-from tickloom.sources.tables import Batch, ParquetTable
+from tickloom.sources.commits import Batch
+from tickloom.sources.tables import ParquetTable
 from tickloom.sources.workspace import cached
 from tickloom.streaming.queries import Output, for_each_batch
 

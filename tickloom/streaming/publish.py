@@ -9,7 +9,7 @@ from tickloom.functions.times import SECOND
 from tickloom.operators.quotes import accepted_quotes
 from tickloom.operators.ticks import encode_messages
 from tickloom.sources.archives import Archive
-from tickloom.sources.tables import Batch
+from tickloom.sources.commits import Batch
 from tickloom.sources.topics import Topic
 from tickloom.streaming.queries import Job, Output, archiving, for_each_batch
 

@@ -13,8 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tickloom.functions.times import MINUTE, interval
 from tickloom.session import SKIPPABLE_TIMESTAMPS, is_local, scoped_settings
 from tickloom.sources.archives import Archive
+from tickloom.sources.commits import Batch
 from tickloom.sources.files import Folder
-from tickloom.sources.tables import Batch
 
 _POLL_SECONDS = 0.1
 

@@ -1,9 +1,10 @@
 """Streams that keep tables about ticks.
 
 Where a result must allow for input of any lateness, a watermark can't bound the state. Those streams keep
-their memory in the day-divided table itself, and a batch reads only the days that it touches.
+their memory in the table itself, and a batch reads only the days or hours that it touches.
 """
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -14,12 +15,14 @@ from tickloom.functions.times import EPOCH, micros, period_start, shifted
 from tickloom.operators.candles import TOPIC_ORDER
 from tickloom.operators.sessions import merge_spans, session_fragments
 from tickloom.operators.ticks import message_ticks
-from tickloom.schemas import DOUBLE, LONG, STRING, TICKS, TIMESTAMP, TableSpec, required
-from tickloom.sources.tables import Batch, ParquetTable, Table
+from tickloom.schemas import DOUBLE, LONG, STRING, TICK_TABLE, TICKS, TIMESTAMP, TableSpec, required
+from tickloom.sources.commits import Batch
+from tickloom.sources.tables import ParquetTable, Table
 from tickloom.sources.workspace import cached
 from tickloom.streaming.event_time import LATENESS, WATERMARKED, with_watermark
 from tickloom.streaming.queries import Output, for_each_batch
 
+DISTINCT_TICK_TABLE = replace(TICK_TABLE, period_column="event_hour", hourly=True)
 LATEST_PRICE_TABLE = TableSpec(
     required(symbol=STRING, event_timestamp=TIMESTAMP, price=DOUBLE, tick_count=LONG), key=("symbol",)
 )
