@@ -9,7 +9,7 @@ import random
 from datetime import datetime, timedelta
 
 from tests.building import INF, NAN, at, candle, epoch_ms, message, payload, quote_body, tick
-from tickloom.plans.reports import LEAD_SYMBOL
+from tickloom.plans.samples import LEAD_SYMBOL
 
 # The two accented letters differ only in Unicode form. The last two symbols sort differently in UTF-16.
 SYMBOLS = [LEAD_SYMBOL, "A", "A ", "a", "", 'Q"\\', "L" * 400, "\xe9", "e\u0301", "\uff21", "\U0001f600"]

@@ -56,6 +56,15 @@ def test_from_quotes_to_reports(spark, tickloom, tmp_path, capsys, caplog):
     total = f"sql 'SELECT sum(price) AS total FROM stored_ticks' --input stored_ticks={here}/ticks"
     assert_rows(saved("total", total), [(60.0,)])
 
+    cold = f"--cold-ticks {here}/cold --cold-candles {here}/cold_candles"
+    tickloom(f"expire --ticks {here}/ticks --first-kept 2024-03-01 {cold}")
+    assert_rows(saved("kept", total), [(None,)])
+    assert_rows(saved("expired", total.replace("/ticks", "/cold")), [(60.0,)])
+
+    add_inputs(here, stored_ticks=[tick("A", 1, at(0))])
+    tickloom(f"take_over {topic} --ticks {here}/stored_ticks.parquet --checkpoints {here}/new --start earliest --once")
+    assert spark.read.parquet(f"{here}/stored_ticks.parquet").count() == 4
+
 
 def test_reports_read_what_was_exported_to_a_database(tickloom, odd_dir, capsys):
     database = f"--database '{Database.in_process().url}'"
@@ -86,6 +95,7 @@ def test_sql_over_a_folder_with_only_some_tables(tickloom, tmp_path, capsys):
         ("run ticker_24h --input ticks=somewhere", "no input called ticks"),
         ("run ticker_24h --input-table stored_ticks=ticks", "needs --database"),
         ("run ticker_24h --input candle_log=somewhere", "reads stored_ticks"),
+        ("run beta_to_lead_symbol --inputs somewhere", "required: --lead-symbol"),
         ("compact ticks nowhere", "no table"),
     ],
 )
@@ -95,6 +105,15 @@ def test_mistakes_are_explained(tickloom, capsys, line, complaint):
     assert complaint in capsys.readouterr().err
 
 
+@pytest.mark.parametrize("job", ["clean_ticks", "enforce_tick_table_contract"])
+def test_a_second_run_into_one_folder_is_refused(tickloom, tmp_path, capsys, job):
+    line = f"run {job} --inputs {add_inputs(tmp_path, raw_payloads=[(None,)])} --output-dir {tmp_path}/out"
+    tickloom(line)
+    with pytest.raises(SystemExit):
+        tickloom(line)
+    assert "choose a new folder" in capsys.readouterr().err
+
+
 def test_settings_are_read_by_their_types():
     parse = cli.build_parser().parse_args
     losses = parse("run lateness_limit_losses --cadence 500ms --limits 0s,2h".split())

@@ -9,13 +9,15 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests import histories
 from tests.building import NAN, add_inputs, at, candle, tick
 from tests.comparing import assert_rows, rows, sql_rows
-from tickloom.plans import learning
+from tickloom.models.linear import Term, fit_linear, fit_logistic
+from tickloom.plans import learning, samples
 from tickloom.plans.common_sql import CANDLES, TICKS
-from tickloom.plans.learning import TRAINING_END
+from tickloom.plans.samples import TRAINING_END
 
 MINUTE = timedelta(minutes=1)
 
@@ -44,7 +46,7 @@ def test_direction_is_at_least_as_good_as_momentum(spark, inputs, sample_dir):
         for time, move in history:
             if time >= TRAINING_END and moves.get(time + MINUTE):
                 examples[symbol, time, moves[time + MINUTE] > 0] = move
-    found = sorted(rows(learning.predict_next_direction(spark, inputs)))
+    found = sorted(rows(samples.predict_next_direction(spark, inputs)))
     assert [row[:3] for row in found] == list(examples)
     assert all(0 <= row[3] <= 1 for row in found)
     if inputs == sample_dir:
@@ -60,7 +62,7 @@ def test_volatility_forecast_beats_the_previous_block(spark, inputs, sample_dir)
         for (symbol, start), volatility in blocks.items()
         if start >= TRAINING_END and (symbol, start - block) in blocks
     ]
-    found = rows(learning.forecast_volatility(spark, inputs))
+    found = rows(samples.forecast_volatility(spark, inputs))
     assert_rows([row[:4] for row in found], expected)
     assert all(0 <= row[4] < math.inf for row in found)
     if inputs == sample_dir:
@@ -68,7 +70,31 @@ def test_volatility_forecast_beats_the_previous_block(spark, inputs, sample_dir)
         assert np.mean((forecast - actual) ** 2) < np.mean((previous - actual) ** 2)
 
 
-@pytest.mark.parametrize("job", [learning.predict_next_direction, learning.forecast_volatility])
+@pytest.mark.parametrize("training_rows", [20, 199])
+def test_volatility_is_learned_from_few_examples_too(spark, tmp_path, training_rows):
+    chance, log = random.Random(1), []
+    for number in range(400):
+        for hour in (1, -1)[: 1 + (number < training_rows)]:
+            levels = accumulate(chance.gauss(0, 0.002) for _ in range(11))
+            log += [candle(f"S{number}", at(hours=hour, minutes=m - 1), math.exp(x)) for m, x in enumerate(levels)]
+    found = rows(samples.forecast_volatility(spark, add_inputs(tmp_path, candle_log=log)))
+    previous, actual, forecast = np.log(np.array([row[2:] for row in found]) + 0.0001).T
+    assert len(found) == 400 and np.mean((forecast - actual) ** 2) < 0.9 * np.mean((previous - actual) ** 2)
+
+
+@pytest.mark.parametrize("examples, slope", [(0, 1.0), (1, 2.0), (99, 2.98)])
+def test_weights_move_from_the_prior_to_the_examples_without_a_jump(spark, examples, slope):
+    fitted = fit_linear(spark.range(examples), [Term(F.lit(1.0), 1.0, 1.0)], F.lit(3.0), noise=1.0)
+    assert spark.range(1).select(fitted).first()[0] == pytest.approx(slope)
+
+
+@pytest.mark.parametrize("true_of_four, chance", [(1, 0.25), (4, 1.0)])
+def test_a_logistic_model_finds_the_rate_even_if_all_labels_agree(spark, true_of_four, chance):
+    fitted = fit_logistic(spark.range(4000), [Term(F.lit(1.0), 0.0, 1.0)], F.col("id") % 4 < true_of_four)
+    assert spark.range(1).select(fitted).first()[0] == pytest.approx(chance, abs=0.002)
+
+
+@pytest.mark.parametrize("job", [samples.predict_next_direction, samples.forecast_volatility])
 def test_later_candles_change_no_prediction(spark, sample_dir, tmp_path, job):
     until = TRAINING_END + 20 * MINUTE
     early_log = sql_rows(f"WITH {CANDLES} SELECT * FROM log WHERE window_start < TIMESTAMP '{until}'", sample_dir)

@@ -11,7 +11,7 @@ from tests.building import at
 from tickloom.operators import skew
 from tickloom.operators.points import POINT_SERIES
 from tickloom.operators.ticks import message_ticks
-from tickloom.plans import candle_tables, feed_health, market, producer, reports, tick_tables
+from tickloom.plans import candle_tables, feed_health, market, producer, reports, samples, tick_tables
 from tickloom.schemas import TICK_TABLE
 from tickloom.session import scoped_settings
 from tickloom.sources import workspace
@@ -43,7 +43,7 @@ def test_parsing_runs_once_per_message_in_generated_code(spark, sample_dir, plan
         (candle_tables.candle_integrity_audit, 0),
         (candle_tables.candles_from_ticks, 1),
         (reports.minute_averages, 1),
-        (reports.candle_series, 1),
+        (samples.candle_series, 1),
         (producer.api_error_rates, 1),
         (feed_health.approx_ingest_lag, 1),
         (feed_health.serving_table_freshness, 1),
@@ -58,7 +58,7 @@ def test_rows_are_combined_before_the_only_shuffle(spark, sample_dir, plan, job,
 
 def test_dashboard_filters_reach_the_scan(spark, sample_dir, plan):
     with patch.object(skew, "materialize", wraps=skew.materialize) as written:
-        reports.price_series(spark, sample_dir)
+        samples.price_series(spark, sample_dir)
     found = plan(*written.call_args.args)
     assert re.search(r"PushedFilters: .*EqualTo\(symbol,", found)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_timestamp,", found)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 import tickloom
 from tickloom.cli import jobs, pipeline, values
+from tickloom.schemas import WrongColumns
 from tickloom.session import build_session
 from tickloom.sources.datasets import UnsuitableInput
 from tickloom.streaming.progress import ProgressLog
@@ -30,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark.streams.addListener(progress)
     try:
         arguments.execute(spark, arguments)
-    except (values.UsageError, UnsuitableInput) as mistake:
+    except (values.UsageError, UnsuitableInput, WrongColumns, FileExistsError) as mistake:
         parser.error(str(mistake))
     finally:
         spark.streams.removeListener(progress)

@@ -3,7 +3,7 @@
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from types import UnionType
 from typing import Any, get_args, get_origin
 
@@ -14,7 +14,7 @@ from tickloom.plans.catalog import JOBS
 from tickloom.sources.database import DatabaseTable
 from tickloom.sources.datasets import DATASETS, Inputs, register_views
 
-_READERS = {timedelta: values.duration, datetime: values.moment}
+_READERS = {timedelta: values.duration, datetime: values.moment, date: date.fromisoformat}
 
 
 def add_commands(commands) -> None:
@@ -78,8 +78,10 @@ def _add_settings(parser: ArgumentParser, job: Callable) -> None:
         if setting.name == "topic":
             values.add_topic(parser, required=False)
         elif setting.name != "database":
-            option, shown = f"--{setting.name.replace('_', '-')}", f"default: {values.written(setting.default)}"
-            parser.add_argument(option, type=_reader(setting.annotation), default=setting.default, help=shown)
+            option, required = f"--{setting.name.replace('_', '-')}", setting.default is setting.empty
+            shown = None if required else f"default: {values.written(setting.default)}"
+            reader = _reader(setting.annotation)
+            parser.add_argument(option, type=reader, required=required, default=setting.default, help=shown)
 
 
 def _reader(kind: Any) -> Callable[[str], Any]:

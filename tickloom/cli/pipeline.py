@@ -2,15 +2,17 @@
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
 from tickloom.cli import values
-from tickloom.schemas import CANDLE_TABLE, LOADED_TICK_TABLE, QUOTE_RESPONSES, TableSpec
+from tickloom.schemas import CANDLE_HISTORY, CANDLE_TABLE, LOADED_TICK_TABLE, QUOTE_RESPONSES, TableSpec
 from tickloom.sources import parquet
 from tickloom.sources.archives import Archive
 from tickloom.sources.database import DatabaseTable
+from tickloom.sources.keyless import keyless_table
+from tickloom.sources.retention import ColdArchive, expire_ticks
 from tickloom.sources.tables import ParquetTable, Table
 from tickloom.streaming.candles import REVISION_LOG
 from tickloom.streaming.ingest import IngestJob
@@ -31,9 +33,11 @@ def add_commands(commands) -> None:
 
     _publish_options(command(publish))
     _ingest_options(command(ingest, _TABLE_NOTE))
+    _take_over_options(command(take_over, _TABLE_NOTE))
     _repair_options(command(repair, _TABLE_NOTE))
     _output_options(command(verify, _TABLE_NOTE))
     _compact_options(command(compact))
+    _expire_options(command(expire))
 
 
 def publish(spark: SparkSession, arguments: Namespace) -> None:
@@ -65,6 +69,13 @@ def ingest(spark: SparkSession, arguments: Namespace) -> None:
     _run(job, arguments)
 
 
+def take_over(spark: SparkSession, arguments: Namespace) -> None:
+    """Go on filling another system's tick table, which has four columns and no key."""
+    table = keyless_table(spark, arguments.ticks, values.database(arguments))
+    settings = {"start": arguments.start, "tables_every": arguments.every}
+    _run(IngestJob.taking_over(spark, values.topic(arguments), table, arguments.checkpoints, **settings), arguments)
+
+
 def repair(spark: SparkSession, arguments: Namespace) -> None:
     """Recompute from the clean archive the candles that missed late ticks."""
     candles = _table(spark, arguments, arguments.candles, CANDLE_TABLE)
@@ -79,10 +90,27 @@ def verify(spark: SparkSession, arguments: Namespace) -> None:
 
 def compact(spark: SparkSession, arguments: Namespace) -> None:
     """Sort and merge the small files of a table in a folder, and list the folders that it no longer needs."""
-    table = ParquetTable(spark, arguments.path, _TABLE_KINDS[arguments.kind])
-    if not table.exists():
-        raise values.UsageError(f"there is no table in {arguments.path}")
+    table = _existing_table(spark, arguments.path, _TABLE_KINDS[arguments.kind])
     table.compact()
+    _list_unused(table)
+
+
+def expire(spark: SparkSession, arguments: Namespace) -> None:
+    """Move a tick table's old days to a cold archive and to candles, and list the folders that it no longer needs."""
+    ticks = _existing_table(spark, arguments.ticks, LOADED_TICK_TABLE)
+    candles = ParquetTable(spark, arguments.cold_candles, CANDLE_HISTORY)
+    expire_ticks(ticks, ColdArchive(spark, arguments.cold_ticks), candles, arguments.first_kept)
+    _list_unused(ticks)
+
+
+def _existing_table(spark: SparkSession, path: str, spec: TableSpec) -> ParquetTable:
+    table = ParquetTable(spark, path, spec)
+    if not table.exists():
+        raise values.UsageError(f"there is no table in {path}")
+    return table
+
+
+def _list_unused(table: ParquetTable) -> None:
     for folder in table.unused_folders():
         print(folder)
 
@@ -132,13 +160,7 @@ def _ingest_options(parser: ArgumentParser) -> None:
     _output_options(parser)
     parser.add_argument("--revisions", metavar="TABLE", help="the log of every revision of every candle")
     parser.add_argument("--ticks", metavar="TABLE", help="the tick serving table")
-    parser.add_argument("--checkpoints", required=True, metavar="PATH", help="where the job keeps its progress")
-    parser.add_argument(
-        "--start",
-        type=values.start,
-        default=IngestJob.start,
-        help="where the first run begins: earliest (default), latest, a moment, or offsets as in 0=15,1=20",
-    )
+    _add_progress(parser, None, "latest for Kafka and earliest for a folder")
     _add_span(parser, "--archives-every", IngestJob.archives_every, "the time between the archives' batches")
     _add_span(parser, "--tables-every", IngestJob.tables_every, "the time between the tables' batches")
     _add_span(parser, "--width", IngestJob.candle_width, "the width of a candle")
@@ -146,6 +168,15 @@ def _ingest_options(parser: ArgumentParser) -> None:
     _add_once(parser)
 
 
+def _take_over_options(parser: ArgumentParser) -> None:
+    values.add_topic(parser)
+    values.add_database(parser)
+    parser.add_argument("--ticks", required=True, metavar="TABLE", help="the existing tick table")
+    _add_progress(parser, "latest", "latest")
+    _add_span(parser, "--every", IngestJob.tables_every, "the time between batches")
+    _add_once(parser)
+
+
 def _repair_options(parser: ArgumentParser) -> None:
     parser.add_argument("--clean", required=True, metavar="PATH", help="the archive of typed ticks")
     parser.add_argument("--candles", required=True, metavar="TABLE", help="the table to mend")
@@ -161,6 +192,19 @@ def _compact_options(parser: ArgumentParser) -> None:
     parser.add_argument("path", help="the table's folder")
 
 
+def _expire_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--ticks", required=True, metavar="PATH", help="the tick table's folder")
+    parser.add_argument("--first-kept", required=True, type=date.fromisoformat, help="the first UTC day that stays")
+    parser.add_argument("--cold-ticks", required=True, metavar="PATH", help="the archive of expired ticks")
+    parser.add_argument("--cold-candles", required=True, metavar="PATH", help="a table for their candles alone")
+
+
+def _add_progress(parser: ArgumentParser, start: str | None, shown: str) -> None:
+    parser.add_argument("--checkpoints", required=True, metavar="PATH", help="where the job keeps its progress")
+    meaning = f"where the first run begins: earliest, latest, a moment, or offsets as in 0=15,1=20 (default: {shown})"
+    parser.add_argument("--start", type=values.start, default=start, help=meaning)
+
+
 def _add_span(parser: ArgumentParser, option: str, default: timedelta, meaning: str) -> None:
     explained = f"{meaning} (default: {values.written(default)})"
     parser.add_argument(option, type=values.duration, default=default, metavar="SPAN", help=explained)

@@ -9,10 +9,15 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.literals import number_map
 from tickloom.functions.times import DAY, MINUTE, instant, period_number
 from tickloom.schemas import CANDLE_TABLE, LOADED_TICK_TABLE
+from tickloom.sources import parquet
 from tickloom.sources.archives import Archive
+from tickloom.sources.database import Database
 from tickloom.sources.datasets import QUOTE_RESPONSES, STORED_TICKS, TICK_MESSAGES, Inputs
+from tickloom.sources.files import Folder
+from tickloom.sources.keyless import keyless_table
 from tickloom.sources.replay import Replay
 from tickloom.sources.tables import ParquetTable
 from tickloom.sources.topics import FolderTopic, start_offsets
@@ -49,11 +54,7 @@ def stream_ingest_job(
 
 
 def stream_ingest_restart(
-    spark: SparkSession,
-    inputs: Inputs,
-    *,
-    stop_at: datetime = datetime(2024, 3, 1, 0, 0, 30),
-    output_dir: str | None = None,
+    spark: SparkSession, inputs: Inputs, *, stop_at: datetime, output_dir: str | None = None
 ) -> DataFrame:
     """Rehearse a restart: stop the ingest job at a broker time, resume it, and compare its outputs by minute."""
     folder = output_folder(spark, output_dir)
@@ -123,12 +124,41 @@ def load_tick_table(spark: SparkSession, inputs: Inputs, *, output_dir: str | No
     return table.read()
 
 
-def stream_from_latest_offsets(
+def take_over_tick_table(
     spark: SparkSession,
     inputs: Inputs,
     *,
-    subscribed_at: datetime = datetime(2024, 2, 29, 12),
+    subscribed_at: datetime,
+    stop_at: datetime,
+    table: str | None = None,
+    database: Database | None = None,
     output_dir: str | None = None,
+) -> DataFrame:
+    """Rehearse taking over a keyless tick table: join the topic at one broker time, and restart at a later one.
+
+    The table is a folder, or with a database the name of a table there. By default it is a copy of the stored ticks.
+    """
+    folder = Folder(spark, output_folder(spark, output_dir))
+    if not (table or database or folder.exists("ticks")):
+        parquet.write(STORED_TICKS.read(spark, inputs), folder.uri("ticks"))
+    target = keyless_table(spark, table or ("ticks" if database else folder.uri("ticks")), database)
+
+    messages = TICK_MESSAGES.read(spark, inputs)
+    first_offset = number_map(dict(start_offsets(messages, subscribed_at).collect()))[F.col("msg_partition")]
+    is_earlier, is_after_stop = F.col("msg_offset") < first_offset, F.col("broker_time") >= instant(stop_at)
+    replay = Replay(messages, F.when(is_earlier, 0).when(is_after_stop, 2).otherwise(1), folder.uri("topic"))
+
+    def run_again() -> None:
+        IngestJob.taking_over(spark, replay.topic, target, folder.uri("checkpoints")).catch_up()
+
+    if messages.where(is_earlier).isEmpty():
+        run_again()
+    replay.feed(run_again)
+    return target.read()
+
+
+def stream_from_latest_offsets(
+    spark: SparkSession, inputs: Inputs, *, subscribed_at: datetime, output_dir: str | None = None
 ) -> DataFrame:
     """Archive the topic from the offsets that were the latest at a given moment, and report each partition."""
     topic = _captured_topic(spark, inputs)

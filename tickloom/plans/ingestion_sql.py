@@ -49,6 +49,16 @@ SELECT event_time, event_timestamp, symbol, price, msg_partition, msg_offset FRO
 UNION ALL
 SELECT event_time, event_timestamp, symbol, price, NULL, NULL FROM ticks"""
 
+TICKS_AFTER_TAKE_OVER = f"""
+WITH {TOPIC}, {TICKS},
+skipped AS (
+    SELECT msg_partition, max(msg_offset) AS last_offset FROM messages
+    WHERE broker_time < TIMESTAMP '2024-02-29 12:00:00' GROUP BY msg_partition)
+SELECT event_time, event_timestamp, symbol, price FROM topic_ticks LEFT JOIN skipped USING (msg_partition)
+WHERE last_offset IS NULL OR msg_offset > last_offset
+UNION ALL
+SELECT event_time, event_timestamp, symbol, price FROM ticks"""
+
 PROGRESS_FROM_LATEST_OFFSETS = f"""
 WITH {TOPIC},
 starts AS (

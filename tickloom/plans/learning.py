@@ -8,22 +8,20 @@ from tickloom.models import anomalies, autoregression, change_points, direction,
 from tickloom.operators.returns import closes, minute_returns
 from tickloom.sources.datasets import CANDLE_LOG, STORED_TICKS, Inputs
 
-TRAINING_END = datetime(2024, 2, 29)
-
 
 def fit_return_autoregression(
-    spark: SparkSession, inputs: Inputs, *, training_end: datetime = TRAINING_END, min_examples: int = 20
+    spark: SparkSession, inputs: Inputs, *, training_end: datetime, min_examples: int = 20
 ) -> DataFrame:
     """Fit per symbol how a minute's return depends on the one before, and test the fit on later data."""
     return autoregression.fit_autoregression(closes(CANDLE_LOG.read(spark, inputs)), training_end, min_examples)
 
 
-def predict_next_direction(spark: SparkSession, inputs: Inputs, *, training_end: datetime = TRAINING_END) -> DataFrame:
+def predict_next_direction(spark: SparkSession, inputs: Inputs, *, training_end: datetime) -> DataFrame:
     """Give each later minute the probability that the next one closes up, beside what happened."""
     return direction.predict_direction(closes(CANDLE_LOG.read(spark, inputs)), training_end)
 
 
-def forecast_volatility(spark: SparkSession, inputs: Inputs, *, training_end: datetime = TRAINING_END) -> DataFrame:
+def forecast_volatility(spark: SparkSession, inputs: Inputs, *, training_end: datetime) -> DataFrame:
     """Forecast each later five minutes' volatility, beside what it turned out to be."""
     return volatility.forecast_volatility(minute_returns(CANDLE_LOG.read(spark, inputs)), training_end)
 

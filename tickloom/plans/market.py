@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.times import DAY, MINUTE
 from tickloom.operators import indicators, price_stats, returns
+from tickloom.operators.backtest import crossover_trades
 from tickloom.operators.candles import current_candles
-from tickloom.operators.correlation import correlated_pairs
+from tickloom.operators.correlation import correlated_forests, correlated_pairs
+from tickloom.operators.currencies import convert_prices
 from tickloom.operators.groups import connected_groups
 from tickloom.operators.points import price_points
-from tickloom.plans.reports import LEAD_SYMBOL
 from tickloom.sources.datasets import CANDLE_LOG, STORED_TICKS, Inputs
 from tickloom.sources.workspace import materialize
 
@@ -74,9 +75,21 @@ def average_true_range(spark: SparkSession, inputs: Inputs, *, length: int = 14)
     return indicators.average_true_range(current_candles(CANDLE_LOG.read(spark, inputs)), length)
 
 
-def beta_to_lead_symbol(
-    spark: SparkSession, inputs: Inputs, *, lead_symbol: str = LEAD_SYMBOL, min_minutes: int = 10
+def backtest_average_crossover(
+    spark: SparkSession, inputs: Inputs, *, fast: int = 5, slow: int = 20, fee: float = 0.001
 ) -> DataFrame:
+    """List the trades that a moving-average crossover rule would have made, with fees and compounded equity."""
+    return crossover_trades(returns.closes(CANDLE_LOG.read(spark, inputs)), fast, slow, fee)
+
+
+def convert_to_common_currency(
+    spark: SparkSession, inputs: Inputs, *, currency: str, oldest_rate: timedelta = 5 * MINUTE
+) -> DataFrame:
+    """Express every tick's price in one currency, at the rate of its moment."""
+    return convert_prices(STORED_TICKS.read(spark, inputs), currency, oldest_rate)
+
+
+def beta_to_lead_symbol(spark: SparkSession, inputs: Inputs, *, lead_symbol: str, min_minutes: int = 10) -> DataFrame:
     """Measure per day how strongly each symbol follows the lead symbol."""
     return returns.daily_beta(returns.minute_returns(CANDLE_LOG.read(spark, inputs)), lead_symbol, min_minutes)
 
@@ -93,5 +106,4 @@ def correlated_symbol_groups(
 ) -> DataFrame:
     """Group the symbols that are linked, directly or through others, by returns that move together."""
     moves = materialize(returns.minute_returns(CANDLE_LOG.read(spark, inputs)))
-    links = correlated_pairs(moves, min_minutes, min_correlation).where("correlation > 0")
-    return connected_groups(moves.select("symbol").distinct(), links)
+    return connected_groups(moves.select("symbol").distinct(), correlated_forests(moves, min_minutes, min_correlation))

@@ -69,6 +69,36 @@ FROM closes
 WINDOW recent AS (PARTITION BY symbol ORDER BY window_start ROWS 19 PRECEDING)
 QUALIFY count(*) OVER recent = 20"""
 
+CROSSOVER_TRADES = f"""
+WITH {CANDLES},
+signals AS (
+    SELECT *, row_number() OVER in_order >= 20 AND avg(close_price) OVER (in_order ROWS 4 PRECEDING)
+              > 1.000000001 * avg(close_price) OVER (in_order ROWS 19 PRECEDING) AS is_on,
+           arg_max(close_price, window_start) OVER (PARTITION BY symbol) AS last_close
+    FROM closes WINDOW in_order AS (PARTITION BY symbol ORDER BY window_start)),
+turns AS (
+    SELECT *, lag(is_on, 1, false) OVER in_order AS buys FROM signals
+    WINDOW in_order AS (PARTITION BY symbol ORDER BY window_start)
+    QUALIFY buys <> lag(is_on, 2, false) OVER in_order),
+trades AS (
+    SELECT symbol, window_start AS entry_at, lead(window_start) OVER in_order AS exit_at, close_price AS entry_price,
+           coalesce(lead(close_price) OVER in_order, last_close) AS exit_price
+    FROM turns WINDOW in_order AS (PARTITION BY symbol ORDER BY window_start) QUALIFY buys)
+SELECT *, exit_price / entry_price * 0.999 * 0.999 AS growth,
+       product(growth) OVER (PARTITION BY symbol ORDER BY entry_at) AS equity
+FROM trades"""
+
+CONVERTED_PRICES = f"""
+WITH {TICKS},
+rated AS (
+    SELECT ticks.*, right(ticks.symbol, 3) = 'UDX' AS is_native,
+           if(ticks.event_timestamp <= rates.event_timestamp + INTERVAL 5 MINUTE, rates, NULL) AS found
+    FROM ticks ASOF LEFT JOIN (SELECT * FROM points WHERE length(symbol) = 6) rates
+      ON right(ticks.symbol, 3) || 'UDX' = rates.symbol AND ticks.event_timestamp >= rates.event_timestamp)
+SELECT symbol, event_timestamp, price, if(is_native, 1, found.price) AS rate,
+       if(is_native, event_timestamp, found.event_timestamp) AS rate_at, price * rate AS converted_price
+FROM rated"""
+
 DAILY_BETA = f"""
 WITH {CANDLES}
 SELECT own.symbol, CAST(window_start AS DATE) AS candle_date, count(*) AS shared_minutes,

@@ -10,8 +10,6 @@ from tickloom.operators.deadband import deadband
 from tickloom.operators.points import price_points
 from tickloom.sources.datasets import CANDLE_LOG, STORED_TICKS, Inputs
 
-LEAD_SYMBOL = "ZORUDX"
-
 
 def minute_averages(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Average every symbol's price per minute over the whole tick history."""
@@ -37,11 +35,11 @@ def price_series(
     spark: SparkSession,
     inputs: Inputs,
     *,
-    symbol: str | None = LEAD_SYMBOL,
-    start: datetime | None = datetime(2024, 2, 29),
-    end: datetime | None = datetime(2024, 3, 2),
+    symbol: str | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
 ) -> DataFrame:
-    """Number the ticks of a symbol and UTC time range for the price dashboard. None lifts a restriction."""
+    """Number the ticks for the price dashboard, optionally those of one symbol and UTC time range."""
     return reports.numbered_prices(reports.of_symbol(STORED_TICKS.read(spark, inputs, start, end), symbol))
 
 
@@ -50,10 +48,10 @@ def candle_series(
     inputs: Inputs,
     *,
     symbol: str | None = None,
-    start: datetime | None = datetime(2024, 2, 28),
-    end: datetime | None = datetime(2024, 2, 29, 12),
+    start: datetime | None = None,
+    end: datetime | None = None,
 ) -> DataFrame:
-    """Give the candle dashboard the close, high and low of current candles. None lifts a restriction."""
+    """Give the candle dashboard the close, high and low of current candles, optionally of one symbol and range."""
     log = reports.of_symbol(CANDLE_LOG.read(spark, inputs, start, end), symbol)
     return candles.current_candles(log).select("symbol", "window_start", "close_price", "high_price", "low_price")
 

@@ -1,7 +1,7 @@
 """Building, mending and reorganizing the tables of ticks. No job changes its input."""
 
 import logging
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +10,10 @@ from tickloom.functions.times import DAY, utc_date
 from tickloom.operators import tick_quality
 from tickloom.operators.recovery import recover_ticks
 from tickloom.operators.ticks import parse_payloads, payload_ticks, reject_records
-from tickloom.schemas import TICK_TABLE, TICKS, NullInRequiredColumn
+from tickloom.schemas import CANDLE_HISTORY, TICK_TABLE, TICKS, NullInRequiredColumn
 from tickloom.sources import parquet
 from tickloom.sources.datasets import RAW_PAYLOADS, STORED_TICKS, TICK_MESSAGES, Inputs
+from tickloom.sources.retention import ColdArchive, expire_ticks, retention_balance
 from tickloom.sources.tables import ParquetTable
 from tickloom.sources.workspace import output_folder
 
@@ -49,6 +50,8 @@ def enforce_tick_table_contract(spark: SparkSession, inputs: Inputs, *, output_d
     The report has a row per column, with its nulls and the table's size after either attempt.
     """
     table = _tick_table(spark, output_dir)
+    if table.exists():
+        raise FileExistsError(f"{table.path} exists already, and a second load would double it; choose a new folder")
     offered = parse_payloads(RAW_PAYLOADS.read(spark, inputs)).select(TICKS.names)
     try:
         table.append(offered)
@@ -98,6 +101,19 @@ def merge_archive_into_ticks(spark: SparkSession, inputs: Inputs, *, output_dir:
     return table.insert_missing(payload_ticks(RAW_PAYLOADS.read(spark, inputs)).distinct())
 
 
+def expire_old_ticks(
+    spark: SparkSession, inputs: Inputs, *, first_kept: date, output_dir: str | None = None
+) -> DataFrame:
+    """In a copy of the tick table, move old days to a cold archive and to candles, and balance the three."""
+    folder = output_folder(spark, output_dir)
+    table, archive = _tick_table(spark, folder), ColdArchive(spark, f"{folder}/cold_ticks")
+    candles = ParquetTable(spark, f"{folder}/candles", CANDLE_HISTORY)
+    if not table.exists():
+        table.append(STORED_TICKS.read(spark, inputs))
+    expire_ticks(table, archive, candles, first_kept)
+    return retention_balance(table.read(), archive.read(), candles.read())
+
+
 def dedupe_stored_ticks(spark: SparkSession, inputs: Inputs, *, output_dir: str | None = None) -> DataFrame:
     """Write the ticks without resent copies, flagging instants at which a symbol has several prices."""
     distinct = tick_quality.dedupe(STORED_TICKS.read(spark, inputs))

@@ -55,3 +55,13 @@ WITH {TICKS}
 SELECT symbol, event_timestamp, price, count(*) AS copies,
        count(*) OVER (PARTITION BY symbol, event_timestamp) > 1 AS conflicting
 FROM ticks GROUP BY symbol, event_timestamp, price"""
+
+RETENTION_BALANCE = f"""
+WITH {TICKS}
+SELECT symbol, CAST(event_timestamp AS DATE) AS event_date, count(*) FILTER (NOT expires) AS kept_rows,
+       count(*) FILTER (expires) AS archived_rows,
+       count(DISTINCT date_trunc('minute', event_timestamp)) FILTER (expires) AS candle_rows,
+       archived_rows AS candle_ticks,
+       min(price) FILTER (expires) AS low_price, max(price) FILTER (expires) AS high_price
+FROM (SELECT *, event_timestamp < TIMESTAMP '2024-03-01' AS expires FROM ticks)
+GROUP BY symbol, event_date"""
