@@ -66,6 +66,7 @@ def test_encoding_and_decoding_odd_rows(spark, tokenizer, library):
     given_rows = [*enumerate(TEXTS), (None, "no id"), (3, TEXTS[3])]
     docs = with_clashes(frame(spark, DOCUMENTS, given_rows), "token_ids", "decoded")
     found = rows(bpe.decode(bpe.encode(docs, tokenizer), tokenizer), "doc_id", "token_ids", "decoded")
+    assert found == rows(bpe.round_trip(docs, tokenizer), "doc_id", "token_ids", "decoded")
     encoded = [(doc_id, ids_of(library, text)) for doc_id, text in given_rows]
     assert_rows(found, [(key, packed(ids), library.decode(ids, skip_special_tokens=False)) for key, ids in encoded])
 

@@ -60,14 +60,14 @@ def with_computed(
     schema = to_arrow_schema(result_type)
 
     @F.arrow_udf(result_type)
-    def run(*columns: pa.Array) -> pa.Array:
-        batch = pa.record_batch(list(columns), names=[str(number) for number in range(len(columns))])
-        parts = [_as_batch(compute(*part.columns), schema).to_struct_array() for part in _bounded(batch)]
-        return pa.concat_arrays(parts)
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for part in _bounded(pa.RecordBatch.from_struct_array(batch)):
+                yield _as_batch(compute(*part.columns), schema).to_struct_array()
 
     # Behind a generator the function runs once, even if a later filter and a later projection both use its result.
     result = unused_name(rows, "computed")
-    computed = rows.withColumn(result, F.explode(F.array(run(*inputs))))
+    computed = rows.withColumn(result, F.explode(F.array(run(F.struct(*inputs)))))
     return computed.withColumns({name: F.col(result)[name] for name in result_type.names}).drop(result)
 
 

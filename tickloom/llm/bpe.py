@@ -8,6 +8,7 @@ path, and decoding is writing out the labels of its arcs. No merge is applied to
 import json
 from array import array
 from bisect import bisect_right
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,8 +28,8 @@ def encode(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     No special tokens are added, and a null text has no ids, like an empty one. Every row is encoded alone, so repeated
     rows stay repeated and an empty table stays empty. Other columns pass through; ``token_ids`` is replaced.
     """
-    encoder = Encoder(tokenizer, TokenAutomaton(json.loads(tokenizer.source)["model"]).path)
-    return with_computed(docs, [valid_text()], "token_ids binary", lambda texts: [encoder.encode(texts)])
+    to_ids = _encoding(tokenizer)
+    return with_computed(docs, [valid_text()], "token_ids binary", lambda texts: [to_ids(texts)])
 
 
 def decode(rows: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
@@ -37,15 +38,34 @@ def decode(rows: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     A tokenizer with a byte-level decoder gives back the bytes, with U+FFFD where they aren't UTF-8. One without a
     decoder gives its tokens with blanks between them. Null ids give an empty text, and unknown ids are skipped.
     """
+    to_texts = _decoding(tokenizer)
+    return with_computed(rows, [F.col("token_ids")], "decoded string", lambda ids: [to_texts(ids)])
+
+
+def round_trip(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
+    """Give the result of `encode` followed by `decode`, with one Python process for each task instead of two."""
+    to_ids, to_texts = _encoding(tokenizer), _decoding(tokenizer)
+
+    def there_and_back(texts: pa.Array) -> Columns:
+        return [ids := to_ids(texts), to_texts(ids)]
+
+    return with_computed(docs, [valid_text()], "token_ids binary, decoded string", there_and_back)
+
+
+def _encoding(tokenizer: TokenizerFile) -> Callable[[pa.Array], pa.Array]:
+    return Encoder(tokenizer, TokenAutomaton(json.loads(tokenizer.source)["model"]).path).encode
+
+
+def _decoding(tokenizer: TokenizerFile) -> Callable[[pa.Array], list[str]]:
     labels, separator = _arc_labels(tokenizer)
 
-    def emit(packed: pa.Array) -> Columns:
+    def emit(packed: pa.Array) -> list[str]:
         data, bounds = flat_bytes(packed)
         text, label_bounds = flat_bytes(labels.take(data.view("<u4").clip(max=len(labels) - 1)))
         emitted = as_binaries(text, label_bounds[bounds // 4]).to_pylist()
-        return [[one.removeprefix(separator).decode(errors="replace") for one in emitted]]
+        return [one.removeprefix(separator).decode(errors="replace") for one in emitted]
 
-    return with_computed(rows, [F.col("token_ids")], "decoded string", emit)
+    return emit
 
 
 class TokenAutomaton:

@@ -49,7 +49,7 @@ def token_counts(
 def bpe_round_trip(spark: SparkSession, corpus_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests of the ids and of the decoded text."""
     tokenizer = load_tokenizer(WORD_TOKENIZER, tokenizer_dir)
-    return bpe.decode(bpe.encode(_texts(spark, corpus_dir), tokenizer), tokenizer).select(
+    return bpe.round_trip(_texts(spark, corpus_dir), tokenizer).select(
         "doc_id",
         (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
