@@ -61,7 +61,7 @@ def test_tasks_that_die_once_change_no_result(spark, sample_dir):
 
 @pytest.mark.parametrize("stage", [corpus_pipeline.keep_good_quality, corpus_pipeline.keep_within_rules])
 def test_a_filter_judges_each_text_once_and_shuffles_nothing(spark, sample_dir, capsys, stage):
-    stage(spark, queries.read_table(spark, sample_dir, "documents"), sample_dir).explain()
+    stage(spark, spark.read.parquet(f"{sample_dir}/documents.parquet"), sample_dir).explain()
     plan = capsys.readouterr().out
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 

@@ -117,7 +117,10 @@ def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{str(corpus_dir).rstrip('/')}/{name}.parquet")
+    """A table of the folder. One that is too small to give every core a split is dealt out by its first column."""
+    table = spark.read.parquet(f"{str(corpus_dir).rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    return table.repartition(cores, table[0]) if table.rdd.getNumPartitions() < cores else table
 
 
 def load_tokenizer(name: str, folder: str | None = None) -> TokenizerFile:
