@@ -117,7 +117,7 @@ def test_a_backlog_that_is_archived_in_steps_loses_no_tick_of_its_candles(spark,
         add_inputs(tmp_path, tick_messages=sent)
     job = IngestJob.in_folder(spark, replace(topic, options={"maxFilesPerTrigger": "1"}), str(tmp_path))
     job.catch_up()
-    assert len(list(tmp_path.glob("clean_checkpoint/commits/[0-9]"))) == 3
+    assert len(list(tmp_path.glob("clean_checkpoint/commits/[0-9]"))) == len(topic.read(spark).inputFiles())
     assert job.clean_archive.read(spark).count() == 90
     assert_rows(job.candle_table.read(), [candle("A", at(minutes=minute), 1, count=3) for minute in range(30)])
 
