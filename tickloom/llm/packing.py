@@ -27,7 +27,9 @@ _ID_BYTES = 4
 # A sequence's id is the number of its task, then one bit for the pass, then its number within the task.
 _TASK_SHIFT = 33
 _SECOND_PASS = 1 << 32
-_PARTITIONS_PER_MERGE = 32
+
+# The leftovers of so many partitions are merged together, and those of more where Spark finds them small.
+_PARTITIONS_PER_MERGE = 4
 
 
 class Piece(NamedTuple):
