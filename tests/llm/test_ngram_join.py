@@ -1,6 +1,7 @@
 """Near duplicates, against comparing all documents that share a shingle."""
 
 from fractions import Fraction
+from itertools import combinations
 from unittest.mock import patch
 
 import numpy as np
@@ -14,7 +15,7 @@ from tests.llm import plain
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, assert_matches_sql, documents, edited, prose, text_of, with_clashes
 from tickloom.llm import ngram_join, queries, queries_sql
 from tickloom.llm.arrays import mixed
-from tickloom.llm.ngram_join import drop_near_duplicates, near_duplicate_groups
+from tickloom.llm.ngram_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tickloom.llm.partition_index import BlockIndex, Partitioning
 
 
@@ -46,6 +47,16 @@ def test_groups_do_not_depend_on_the_blocks(spark, width, threshold, block_shing
     assert_rows(found, plain.duplicate_groups(texts, width, threshold))
 
 
+def test_every_link_between_different_sets_is_listed_once(spark):
+    texts, firsts = families(), {}
+    sets = [frozenset(plain.windows_of(text.split(), min(5, len(text.split())))) for text in texts]
+    members = [(doc_id, firsts.setdefault(own, doc_id)) for doc_id, own in enumerate(sets)]
+    compared = [(firsts[a], firsts[b], len(a & b) / len(a | b)) for a, b in combinations(firsts, 2)]
+    links, copies = similar_pairs(documents(spark, texts), block_shingles=700)
+    assert_rows(links, [pair for pair in compared if pair[2] >= 0.8])
+    assert_rows(copies, [(doc_id, first) for doc_id, first in members if doc_id != first])
+
+
 def test_very_long_texts_and_a_similarity_of_exactly_the_threshold(spark):
     long, words = prose(2, 400_000), [f"w{number}" for number in range(104)]
     texts = [long, edited(long, 3, 500), words, words[:84], words[21:]]

@@ -19,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -28,6 +28,7 @@ from tickloom.llm.batches import Columns, map_batches, one_row_per_id, valid_tex
 from tickloom.llm.partition_index import BlockIndex, Partitioning
 from tickloom.llm.words import Words
 from tickloom.operators.groups import connected_components
+from tickloom.operators.skew import salted_join
 from tickloom.sources.workspace import materialize, scratch_tables
 
 _SETS = "doc_id long, size long, digest binary, least long, shingles array<long>"
@@ -53,9 +54,10 @@ def near_duplicate_groups(
         sets = _screened_sets(texts, partitioning, shingle_words, stored)
         distinct = _distinct_sets(sets, block_shingles, stored)
         components = _BlockJoin(sets, distinct, partitioning, block_shingles, stored).components()
-        suspects = sets.where("digest IS NOT NULL").join(components, "digest").select("doc_id", "size", "label")
-        cleared = sets.where("digest IS NULL").select("doc_id", "size", F.col("doc_id").alias("label"))
-        return materialize(suspects.union(cleared).toDF("doc_id", "n_shingles", "component_id"))
+        sized = sets.select("doc_id", "size", "digest")
+        suspects = salted_join(sized.where("digest IS NOT NULL"), components, ["digest"]).drop("digest")
+        cleared = sized.where("digest IS NULL").select("doc_id", "size", F.col("doc_id").alias("label"))
+        return materialize(cleared.unionByName(suspects).toDF("doc_id", "n_shingles", "component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
@@ -65,6 +67,25 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     return docs.join(firsts, "doc_id", "left_semi")
 
 
+def similar_pairs(
+    docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, block_shingles: int = 250_000
+) -> tuple[DataFrame, DataFrame]:
+    """Every link behind the `near_duplicate_groups`, with documents of equal sets represented by their least id.
+
+    Returns the links between representatives as ``doc_a`` < ``doc_b`` and ``jaccard``, and each other document of an
+    equal set as ``doc_id`` and ``representative``. The links of a group can number the square of its size.
+    """
+    texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), valid_text()))
+    partitioning = Partitioning(threshold)
+    with scratch_tables(docs.sparkSession) as stored:
+        sets = _screened_sets(texts, partitioning, shingle_words, stored)
+        distinct = _distinct_sets(sets, block_shingles, stored)
+        links = _BlockJoin(sets, distinct, partitioning, block_shingles, stored).pairs()
+        representatives = distinct.select("digest", F.col("doc_id").alias("representative"))
+        members = salted_join(sets.where("digest IS NOT NULL").select("doc_id", "digest"), representatives, ["digest"])
+        return materialize(links), materialize(members.where("doc_id != representative").drop("digest"))
+
+
 def _screened_sets(texts: DataFrame, partitioning: Partitioning, width: int, stored: Callable) -> DataFrame:
     """Every document's set size and, unless the document is cleared, the set with its digest and least element."""
     subsets = map_batches(texts, "signature long, doc_id long, band int", partial(_subsets, partitioning, width))
@@ -87,7 +108,7 @@ def _distinct_sets(sets: DataFrame, block_shingles: int, stored: Callable) -> Da
     blocks = 1 + (distinct.agg(F.sum("size")).first()[0] or 0) // block_shingles
     groups = distinct.groupBy("least").agg(F.ceil(F.sum("size") / block_shingles).alias("parts"))
     block = F.pmod(F.pmod("least", F.lit(blocks)) + _own_part(), F.lit(blocks)).alias("block")
-    return stored(distinct.join(groups, "least").select("doc_id", "digest", "size", block))
+    return stored(salted_join(distinct, groups, ["least"]).select("doc_id", "digest", "size", block))
 
 
 def _own_part() -> Column:
@@ -103,18 +124,26 @@ class _BlockJoin:
         self._shingles = sets.where("digest IS NOT NULL").select("doc_id", "shingles")
         self._distinct, self._partitioning = distinct, partitioning
         self._block_shingles, self._stored = block_shingles, stored
+        self._entries = stored(self._shared_entries())
+        first_stops = self._entries.where("probes").select("doc_id", F.col("first_stop").alias("block"))
+        self._first_visits = stored(first_stops.distinct())
+        self._apart = distinct.withColumn("label", F.col("doc_id"))
 
     def components(self) -> DataFrame:
         """The ``label`` of each ``digest`` when all links are known."""
-        entries = self._stored(self._shared_entries())
-        first_visits = entries.where("probes").select("doc_id", F.col("first_stop").alias("block")).distinct()
-        members = self._distinct.withColumn("label", F.col("doc_id"))
-        members = self._wave(members, first_visits, residents_probe=True)
-        other_visits = self._stored(self._open_visits(entries, members).subtract(first_visits))
+        members = self._wave(self._apart, self._first_visits, residents_probe=True)
+        other_visits = self._stored(self._open_visits(members).subtract(self._first_visits))
         if not other_visits.isEmpty():
             members = self._wave(members, other_visits, residents_probe=False)
         return members.select("digest", "label")
 
+    def pairs(self) -> DataFrame:
+        """All similar pairs, from a single wave in which no visit is left out."""
+        visits = self._first_visits.union(self._open_visits(self._apart)).distinct()
+        pair = partial(_pair_block, self._partitioning)
+        tasks = self._seated(self._apart, visits, residents_probe=True)
+        return tasks.applyInArrow(lambda seated: pair(seated), "doc_a long, doc_b long, jaccard double")
+
     def _shared_entries(self) -> DataFrame:
         """A row for each set's subset that occurs in several blocks, which says whether the set ``probes`` with it.
 
@@ -127,7 +156,8 @@ class _BlockJoin:
             F.min("block").alias("first"), F.max("block").alias("last"), F.count("*").alias("cost")
         )
         dearest_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("cost"), "signature")
-        return entries.join(lists.where("first < last"), "signature").select(
+        # Adaptive execution splits a join's long lists only if neither side ends in an aggregation.
+        return entries.join(self._stored(lists.where("first < last")), "signature").select(
             "signature",
             "doc_id",
             "block",
@@ -136,13 +166,13 @@ class _BlockJoin:
             (F.col("cost") > 2).alias("may_have_more_stops"),
         )
 
-    def _open_visits(self, entries: DataFrame, members: DataFrame) -> DataFrame:
+    def _open_visits(self, members: DataFrame) -> DataFrame:
         """The blocks in which a set's probes meet sets with another label.
 
         A subset's usual label is the one that has the most of its blocks to itself. Sets with that label aren't
         paired with those blocks, so the rows don't grow with the square of a group that is already connected.
         """
-        labelled = entries.where("may_have_more_stops").join(members.select("doc_id", "label"), "doc_id")
+        labelled = self._entries.where("may_have_more_stops").join(members.select("doc_id", "label"), "doc_id")
         stops = self._stored(
             labelled.groupBy("signature", "block").agg(
                 F.when(F.min("label") == F.max("label"), F.min("label")).alias("label"),
@@ -151,7 +181,7 @@ class _BlockJoin:
         )
         votes = stops.groupBy("signature", "label").agg(F.count("label").alias("votes"))
         usual = votes.groupBy("signature").agg(F.max(F.struct("votes", "label"))["label"].alias("usual"))
-        stops = stops.join(usual, "signature")
+        stops = self._stored(stops.join(self._stored(usual), "signature"))
 
         unusual = F.filter("probers", lambda prober: ~prober["label"].eqNullSafe(F.col("usual")))
         parties = F.create_map(F.lit(False), F.col("probers")["doc_id"], F.lit(True), unusual["doc_id"])
@@ -164,19 +194,25 @@ class _BlockJoin:
         return by_route.select(F.explode("docs").alias("doc_id"), "block")
 
     def _wave(self, members: DataFrame, visits: DataFrame, residents_probe: bool) -> DataFrame:
-        """Make the visits and relabel the members. A block with many visitors is copied into several parts."""
-        visitors = visits.join(members.select("doc_id", "size", "label"), "doc_id")
+        """Make the visits, and give the members the labels of the groups that they then form."""
+        link = partial(_link_block, self._partitioning)
+        tasks = self._seated(members, visits, residents_probe)
+        merged = connected_components(tasks.applyInArrow(lambda seated: link(seated), "one long, other long"))
+        relabelled = salted_join(members, merged.toDF("label", "component"), ["label"], "left")
+        return self._stored(relabelled.withColumn("label", F.coalesce("component", "label")).select(members.columns))
+
+    def _seated(self, members: DataFrame, visits: DataFrame, residents_probe: bool) -> GroupedData:
+        """The sets of each block's residents and visitors. A block with many visitors is copied into several parts."""
+        visitors = self._stored(visits.join(members.select("doc_id", "size", "label"), "doc_id"))
         parts = visitors.groupBy("block").agg(F.ceil(F.sum("size") / self._block_shingles).alias("parts"))
-        hosts = members.join(parts, "block", "left" if residents_probe else "inner")
-        every_part = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part")
-        seats = hosts.select("doc_id", "label", "block", every_part, F.lit(True).alias("resides")).union(
-            visitors.join(parts, "block").select("doc_id", "label", "block", _own_part(), F.lit(False))
+        every_part = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
+        hosts = members.join(parts, "block", "left" if residents_probe else "inner").withColumn("part", every_part)
+        roles = {"resides": F.lit(True), "probes": (F.col("part") == 0) & residents_probe}
+        guests = salted_join(visitors, parts, ["block"])
+        seats = hosts.select("doc_id", "label", "block", "part").withColumns(roles).union(
+            guests.select("doc_id", "label", "block", _own_part(), F.lit(False), F.lit(True))
         )
-        link = partial(_link_block, self._partitioning, residents_probe)
-        tasks = seats.join(self._shingles, "doc_id").groupBy("block", "part")
-        links = tasks.applyInArrow(lambda seated: link(seated), "one long, other long")
-        relabelled = members.join(connected_components(links), F.col("label") == F.col("node"), "left")
-        return self._stored(relabelled.withColumn("label", F.coalesce("component", "label")).select(members.columns))
+        return seats.join(self._shingles, "doc_id").groupBy("block", "part")
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -236,13 +272,32 @@ def _entries(partitioning: Partitioning, ids: pa.Array, blocks: pa.Array, shingl
     return [np.concatenate(signatures).view(np.int64), *owners, bands, np.repeat(spare, counts)]
 
 
-def _link_block(partitioning: Partitioning, residents_probe: bool, seated: pa.Table) -> pa.Table:
-    """Links between labels that connect the same groups as all similar pairs of a prober and a resident do."""
+def _indexed(partitioning: Partitioning, seated: pa.Table) -> tuple[BlockIndex, list, np.ndarray, np.ndarray]:
+    """The index of the residents; all sets and their labels, the residents' first; and the numbers of the probers."""
     seated = seated.sort_by([("resides", "descending"), ("doc_id", "ascending")])
-    sets, residents = _stored_sets(seated["shingles"].combine_chunks()), pc.sum(seated["resides"]).as_py()
-    index, labels = BlockIndex(partitioning, sets[:residents]), seated["label"].to_numpy().copy()
+    sets = _stored_sets(seated["shingles"].combine_chunks())
+    index = BlockIndex(partitioning, sets[: pc.sum(seated["resides"]).as_py()])
+    return index, sets, seated["label"].to_numpy().copy(), np.flatnonzero(seated["probes"])
+
+
+def _pair_block(partitioning: Partitioning, seated: pa.Table) -> pa.Table:
+    """The similar pairs of a prober and a resident. Sets of one size find each other, so only the later one counts."""
+    index, sets, ids, probers = _indexed(partitioning, seated)
+    ends, similarities = [np.empty((0, 2), np.int64)], [np.empty(0)]
+    for prober in probers:
+        own, others = sets[prober], index.candidates(sets[prober])
+        others = index.verified(own, others[(index.sizes[others] < len(own)) | (ids[others] < ids[prober])])
+        shared = index.overlaps(own, others)
+        ends.append(np.column_stack([np.minimum(ids[others], ids[prober]), np.maximum(ids[others], ids[prober])]))
+        similarities.append(shared / (len(own) + index.sizes[others] - shared))
+    return pa.table([*np.concatenate(ends).T, np.concatenate(similarities)], names=["doc_a", "doc_b", "jaccard"])
+
+
+def _link_block(partitioning: Partitioning, seated: pa.Table) -> pa.Table:
+    """Links between labels that connect the same groups as all similar pairs of a prober and a resident do."""
+    index, sets, labels, probers = _indexed(partitioning, seated)
     links = []
-    for prober in range(0 if residents_probe and seated["part"][0].as_py() == 0 else residents, len(sets)):
+    for prober in probers:
         # A few candidates are verified first, because one link to a group makes all its other members moot.
         waiting, step = index.candidates(sets[prober]), 4
         while len(waiting := waiting[labels[waiting] != labels[prober]]):

@@ -89,8 +89,8 @@ class BlockIndex:
 
     def __init__(self, partitioning: Partitioning, sets: Sequence[np.ndarray]):
         self._partitioning = partitioning
-        self._sizes = np.array([len(elements) for elements in sets])
-        self._starts = bounds_of(self._sizes)
+        self.sizes = np.array([len(elements) for elements in sets])
+        self._starts = bounds_of(self.sizes)
         self._universe, self._codes = np.unique(np.concatenate(sets), return_inverse=True)
         self._marks = np.zeros(len(self._universe), bool)
         subsets, deletions = zip(*(self._neighbourhood(elements, len(elements).bit_length())[:2] for elements in sets))
@@ -101,16 +101,21 @@ class BlockIndex:
         size = len(elements)
         lists = [found for band in self._partitioning.bands(size) for found in self._probe(elements, band)]
         found = sorted_distinct(np.concatenate(lists))
-        return found[(self._sizes[found] <= size) & (self._sizes[found] >= self._partitioning.smallest_partner(size))]
+        return found[(self.sizes[found] <= size) & (self.sizes[found] >= self._partitioning.smallest_partner(size))]
 
     def verified(self, elements: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-        """Those of the candidates that are similar, by counting the shared elements."""
+        """Those of the candidates that are similar."""
+        shared = self.overlaps(elements, candidates)
+        return candidates[self._partitioning.are_similar(shared, len(elements), self.sizes[candidates])]
+
+    def overlaps(self, elements: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        """The number of elements that each candidate shares with a set."""
         places = self._universe.searchsorted(elements).clip(max=len(self._universe) - 1)
-        own, sizes = places[self._universe[places] == elements], self._sizes[candidates]
+        own, sizes = places[self._universe[places] == elements], self.sizes[candidates]
         self._marks[own] = True
         shared = sums_between(self._marks[self._codes[ranges(self._starts[candidates], sizes)]], bounds_of(sizes))
         self._marks[own] = False
-        return candidates[self._partitioning.are_similar(shared, len(elements), sizes)]
+        return shared
 
     def _neighbourhood(self, elements: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The signatures of a set's subsets, those with each element deleted, and each element's segment."""
