@@ -7,6 +7,7 @@ number of the most frequent pre-tokens, which would be its hot keys, are broadca
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from tickloom.sources.workspace import materialize, scratch_tables
 
 _TALLIES = "doc_id long, n_bytes long, n_tokens long, rare array<struct<pre_token: binary, frequency: long>>"
 _LONGEST_BROADCAST = 32
+_LEVELS_PER_DOUBLING = 8
 
 
 def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, *, broadcast_pre_tokens: int = 250_000) -> DataFrame:
@@ -39,11 +41,7 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, *, broadcast_pre_tok
         fields = "pre_token binary, uses long, pieces long"
         vocabulary = stored(map_partitions(distinct, fields, partial(_count_pieces, tokenizer)))
 
-        short = vocabulary.where(F.length("pre_token") <= _LONGEST_BROADCAST)
-        top = short.orderBy(F.desc("uses")).limit(broadcast_pre_tokens).toArrow()
-        frequent = docs.sparkSession.sparkContext.broadcast(
-            dict(zip(top["pre_token"].to_pylist(), top["pieces"].to_pylist()))
-        )
+        frequent = docs.sparkSession.sparkContext.broadcast(_most_used(vocabulary, broadcast_pre_tokens))
         tallies = stored(map_batches(texts, _TALLIES, partial(_tally, tokenizer, frequent)))
         frequent.unpersist()
 
@@ -53,6 +51,17 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, *, broadcast_pre_tok
         return materialize(tallies.drop("rare").union(of_rare).groupBy("doc_id").agg(*sums))
 
 
+def _most_used(vocabulary: DataFrame, most: int) -> dict[bytes, int]:
+    """The pieces of up to so many short pre-tokens. A histogram of their uses finds the cut without a sort."""
+    level = F.floor(_LEVELS_PER_DOUBLING * F.log2("uses"))
+    short = vocabulary.where(F.length("pre_token") <= _LONGEST_BROADCAST)
+    histogram = sorted(short.groupBy(level).count().collect(), reverse=True)
+    so_far = accumulate(pre_tokens for _, pre_tokens in histogram)
+    cut = next((low for (low, _), pre_tokens in zip(histogram, so_far) if pre_tokens > most), -1)
+    top = short.where(level > cut).toArrow()
+    return dict(zip(top["pre_token"].to_pylist(), top["pieces"].to_pylist()))
+
+
 def _uses(tokenizer: TokenizerFile, texts: pa.Array) -> Columns:
     codes, distinct, _ = tokenizer.pre_tokens(texts)
     return [distinct, np.bincount(codes)]
