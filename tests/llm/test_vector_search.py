@@ -1,5 +1,7 @@
 """Top-k search, against scoring every pair."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -11,7 +13,7 @@ from tests.building import INF, NAN, frame
 from tests.comparing import assert_rows
 from tests.llm import plain
 from tests.llm.corpus import assert_matches_sql, with_clashes
-from tickloom.llm import queries, queries_sql
+from tickloom.llm import queries, queries_sql, vector_search
 from tickloom.llm.cover_tree import DualTreeSearch, build_tree
 from tickloom.llm.vector_search import quantized, top_inner_products
 from tickloom.schemas import DOUBLE, LONG, optional
@@ -48,6 +50,17 @@ def test_most_pairs_are_pruned_where_the_vectors_cluster():
     assert searched(points, 5, 4, step=10).pairs_scored < 0.1 * 200 * 2000
 
 
+def test_blocks_of_different_clusters_never_meet(spark):
+    chance = np.random.default_rng(2)
+    points = 1000 * np.eye(8, dtype=int)[chance.integers(0, 8, 4000)] + chance.integers(-20, 20, (4000, 8))
+    vectors = dict(enumerate(points.tolist()))
+    data, blocks = frame(spark, VECTORS, vectors.items()), {"query_block_values": 32, "data_block_values": 400}
+    with patch.object(vector_search, "_meetings", wraps=vector_search._meetings) as meetings:
+        found = top_inner_products(data.where("vec_id % 20 = 0"), data, 5, **blocks)
+    assert_rows(found, plain.top_products({key: vectors[key] for key in range(0, 4000, 20)}, vectors, 5))
+    assert sum(call.args[0].count() for call in meetings.call_args_list) < 0.5 * 50 * 80
+
+
 def test_ties_and_a_flood_of_one_vector_across_many_blocks(spark):
     chance = np.random.default_rng(1)
     vectors = dict(enumerate(chance.integers(-2, 3, (400, 4)).tolist() + 200 * [[1, 2, 1, 2]], start=-100))

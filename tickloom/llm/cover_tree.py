@@ -16,7 +16,7 @@ _POINTS_PER_PRODUCT = 2048
 _NO_SCORE = np.iinfo(np.int64).min
 
 # Bounds are widened by this share of their scale, far more than rounding can have narrowed them.
-_SAFETY = 1e-9
+SAFETY = 1e-9
 
 
 class CoverTree(NamedTuple):
@@ -69,11 +69,28 @@ def _cover(offsets: np.ndarray, squares: np.ndarray) -> tuple[np.ndarray, np.nda
     return ball, squares
 
 
+def nearest_leaves(tree: CoverTree, points: np.ndarray) -> np.ndarray:
+    """The start of the leaf that each other point reaches by always taking the child with the nearest centre."""
+    reached, waiting = np.zeros(len(points), np.int64), [(0, np.arange(len(points)))]
+    while waiting:
+        node, members = waiting.pop()
+        reached[members] = tree.starts[node]
+        if len(children := tree.first_children[node] + np.arange(tree.child_counts[node])):
+            centres = tree.points[tree.starts[children]] * 1.0
+            nearest = ((centres**2).sum(axis=1) - 2 * (points[members] @ centres.T)).argmin(axis=1)
+            waiting += [(children[number], members[nearest == number]) for number in np.unique(nearest)]
+    return reached
+
+
 class DualTreeSearch:
-    """The ``k`` best data points for each query, other than the one with its own id. Ties go to the smaller id."""
+    """The ``k`` best data points for each query, other than the one with its own id. Ties go to the smaller id.
 
-    def __init__(self, queries: CoverTree, data: CoverTree, k: int):
+    ``floors`` are kth scores that the queries have reached elsewhere. Nothing below them is looked for.
+    """
+
+    def __init__(self, queries: CoverTree, data: CoverTree, k: int, floors: np.ndarray | None = None):
         self._queries, self._data, self._k = queries, data, k
+        self.floors = np.full(len(queries.ids), _NO_SCORE) if floors is None else floors.copy()
         width = min(queries.points.shape[1], data.points.shape[1])
         self._query_centres, self._data_centres = (tree.points[tree.starts, :width] * 1.0 for tree in (queries, data))
         self._data_lengths = np.linalg.norm(self._data_centres, axis=1)
@@ -98,11 +115,14 @@ class DualTreeSearch:
         rows, places = np.nonzero(self._scores != _NO_SCORE)
         return queries.ids[rows], self._found[rows, places], self._scores[rows, places]
 
+    def _group(self, node: int) -> slice:
+        return slice(self._queries.starts[node], self._queries.starts[node] + self._queries.sizes[node])
+
     def _bounds(self, node: int, rivals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The least and the greatest score that a query of the node can have with a point of each data node."""
         centre, radius = self._query_centres[node], self._queries.radii[node]
         length, lengths, radii = np.linalg.norm(centre), self._data_lengths[rivals], self._data.radii[rivals]
-        slack = radius * lengths + radii * length + radius * radii + _SAFETY * (length + radius) * (lengths + radii)
+        slack = radius * lengths + radii * length + radius * radii + SAFETY * (length + radius) * (lengths + radii)
         middle = self._data_centres[rivals] @ centre
         return middle - slack, middle + slack
 
@@ -114,8 +134,8 @@ class DualTreeSearch:
             best_first = np.argsort(-least)
             # One point more than k is needed for a guarantee, because one may be the query itself.
             enough = np.searchsorted(np.cumsum(data.sizes[rivals[best_first]]), self._k + 1)
-            if enough < len(rivals):
-                rivals = rivals[greatest >= least[best_first[enough]]]
+            assured = least[best_first[enough]] if enough < len(rivals) else -np.inf
+            rivals = rivals[greatest >= max(assured, self.floors[self._group(node)].min())]
             opens = (data.child_counts[rivals] > 0) & (data.radii[rivals] > radius)
             if not opens.any():
                 return rivals
@@ -124,10 +144,9 @@ class DualTreeSearch:
 
     def _score_leaves(self, node: int, leaves: np.ndarray) -> None:
         """Score the most promising leaves first, until the others can't reach the group's worst kth score."""
-        group = slice(self._queries.starts[node], self._queries.starts[node] + self._queries.sizes[node])
-        greatest = self._bounds(node, leaves)[1]
+        group, greatest = self._group(node), self._bounds(node, leaves)[1]
         waiting, wanted = np.argsort(-greatest), self._k + 1
-        while len(waiting := waiting[greatest[waiting] >= self._scores[group, -1].min()]):
+        while len(waiting := waiting[greatest[waiting] >= self.floors[group].min()]):
             taken = 1 + np.searchsorted(np.cumsum(self._data.sizes[leaves[waiting]]), wanted)
             chosen, waiting = leaves[waiting[:taken]], waiting[taken:]
             self._offer(group, ranges(self._data.starts[chosen], self._data.sizes[chosen]))
@@ -136,7 +155,7 @@ class DualTreeSearch:
     def _offer(self, group: slice, points: np.ndarray) -> None:
         scores, found, ids = self._scores[group], self._found[group], self._data.ids[points]
         products = self._query_points[group] @ self._data_points[points].T
-        rows, columns = np.nonzero(products >= scores[:, -1:].astype(products.dtype))
+        rows, columns = np.nonzero(products >= self.floors[group, None].astype(products.dtype))
         is_other = self._queries.ids[group][rows] != ids[columns]
         rows, columns = rows[is_other], columns[is_other]
 
@@ -146,3 +165,4 @@ class DualTreeSearch:
         order = np.lexsort((all_ids, ~all_scores, all_rows))
         best = order[np.searchsorted(all_rows[order], np.arange(len(scores)))[:, None] + np.arange(self._k)]
         scores[:], found[:] = all_scores[best], all_ids[best]
+        self.floors[group] = np.maximum(self.floors[group], scores[:, -1])

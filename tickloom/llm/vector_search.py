@@ -1,24 +1,36 @@
 """Exact search for the highest inner products among integer vectors.
 
-Queries and data are hashed into blocks of bounded size, and each block becomes a cover tree, once. Every query tree
-meets every data tree in a dual-tree search, and the best results of those meetings are merged for each query.
+Queries and data are each divided into blocks of bounded size that keep near vectors together, and every block becomes
+a cover tree, once. A query tree first meets its most promising data tree, which gives each query a kth score. It then
+meets only those others whose covering balls could beat the worst of these scores. Each meeting is a dual-tree search.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.literals import number_array
+from tickloom.functions.times import floor_div
 from tickloom.llm.arrays import as_lists, flat_values
-from tickloom.llm.batches import Columns, map_partitions, one_row_per_id
-from tickloom.llm.cover_tree import CoverTree, DualTreeSearch, build_tree
+from tickloom.llm.batches import Columns, map_partitions, one_row_per_id, with_computed
+from tickloom.llm.cover_tree import SAFETY, CoverTree, DualTreeSearch, build_tree, nearest_leaves
 from tickloom.sources.workspace import materialize
 
-_TREE = ", ".join(f"{name} array<{'double' if name == 'radii' else 'long'}>" for name in CoverTree._fields)
+_TREE = ", ".join(f"{name}: array<{'double' if name == 'radii' else 'long'}>" for name in CoverTree._fields)
+_BLOCK = f"block int, centre array<double>, length double, radius double, tree struct<{_TREE}>"
+_RESULT = ("query_id", "vec_id", "score")
+_MEETING = "query_block int, floors array<long>, found array<struct<query_id: long, vec_id: long, score: long>>"
+
+# The blocks follow a cover tree over a sample, which only steers where vectors go. These bound its rows and its size.
+_SAMPLED_PER_BLOCK = 64
+_MOST_SAMPLED_VALUES = 1 << 22
+_SAMPLED_PER_LEAF = 8
 
 # No inner product of two vectors whose squared lengths are below this overflows a long.
 _LONGEST_SQUARED = 9e18
@@ -50,43 +62,105 @@ def top_inner_products(
     """
     if min(k, leaf_size) < 1:
         raise ValueError("k and leaf_size must be positive")
-    query_trees, query_blocks = _trees(queries, query_block_values, leaf_size)
-    data_trees, data_blocks = _trees(data, data_block_values, leaf_size)
-
-    def copies(trees: DataFrame, side: str, other_side: str, other_blocks: int) -> DataFrame:
-        others = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(f"{other_side}_block")
-        return trees.select(F.col("block").alias(f"{side}_block"), others, F.struct(*CoverTree._fields).alias(side))
-
-    # A meeting is much work for few bytes, so Spark mustn't size these tasks by their bytes.
-    key = ["query_block", "data_block"]
-    tasks = min(query_blocks * data_blocks, int(data.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    left = copies(query_trees, "query", "data", data_blocks).repartition(tasks, *key)
-    right = copies(data_trees, "data", "query", query_blocks).repartition(tasks, *key)
-    meetings = left.join(right.hint("merge"), key).select("query", "data")
-    found = map_partitions(meetings, "query_id long, vec_id long, score long", partial(_search, k))
+    asking, offering = _Blocks(queries, query_block_values, leaf_size), _Blocks(data, data_block_values, leaf_size)
+    pairs = materialize(_block_pairs(asking, offering))
+    unknown = asking.named("query").withColumn("floors", F.lit(None).cast("array<long>"))
+    first = materialize(_meetings(pairs.where("is_first"), unknown, asking.count, offering, k))
+
+    floors = first.select("query_block", "floors")
+    worst = floors.select("query_block", F.array_min("floors").alias("worst"))
+    unpruned = pairs.where("NOT is_first").join(worst, "query_block").where("greatest >= worst")
+    later = _meetings(unpruned, asking.named("query").join(floors, "query_block"), asking.count, offering, k)
+
+    found = first.union(later).select(F.inline("found"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
     return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _trees(rows: DataFrame, block_values: int, leaf_size: int) -> tuple[DataFrame, int]:
-    """One row with a tree for each block that isn't empty, and the number of blocks."""
-    squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    vectors = one_row_per_id(typed, "vec_id", "vector").where(squared < _LONGEST_SQUARED)
-    blocks = math.ceil((vectors.agg(F.sum(F.size("vector") + 1)).first()[0] or 1) / block_values)
-    dealt = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
-    trees = dealt.groupBy("block").applyInArrow(lambda block: _tree_row(block, leaf_size), f"block int, {_TREE}")
-    return materialize(trees), blocks
+class _Blocks:
+    """The usable vectors of a table in ``count`` blocks, each stored as one row with its covering ball and its tree."""
+
+    def __init__(self, rows: DataFrame, block_values: int, leaf_size: int):
+        squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+        typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
+        vectors = materialize(one_row_per_id(typed, "vec_id", "vector").where(squared < _LONGEST_SQUARED))
+        total, width = vectors.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
+        self.count = max(min(math.ceil(total * width / block_values), total), 1)
+        dealt = self._dealt(vectors, total, width) if self.count > 1 else vectors.withColumn("block", F.lit(0))
+        self._rows = materialize(dealt.groupBy("block").applyInArrow(lambda one: _block_row(one, leaf_size), _BLOCK))
+
+    def named(self, side: str) -> DataFrame:
+        return self._rows.toDF(*(f"{side}_{name}" for name in self._rows.columns))
+
+    def _dealt(self, vectors: DataFrame, total: int, width: int) -> DataFrame:
+        """Line the vectors up by their leaf in the sample's tree, at random within a leaf, and cut the line evenly."""
+        wanted = max(min(_SAMPLED_PER_BLOCK * self.count, _MOST_SAMPLED_VALUES // width), 1)
+        drawn = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(total)) < wanted).limit(wanted).toArrow()
+        sample = np.vstack([_matrix(drawn["vector"].combine_chunks(), width), np.zeros(width, np.int64)])
+        guide = build_tree(np.arange(len(sample)), sample, _SAMPLED_PER_LEAF)
+        routed = with_computed(
+            vectors, [F.col("vector")], "leaf int", lambda batch: [nearest_leaves(guide, _matrix(batch, width))]
+        )
+        counted = dict(routed.groupBy("leaf").count().collect())
+        sizes = [counted.get(leaf, 0) for leaf in range(len(sample))]
+        start, size = (number_array(numbers)[F.col("leaf")] for numbers in (accumulate(sizes, initial=0), sizes))
+        place = start + F.pmod(F.xxhash64("vec_id"), F.greatest(size, F.lit(1)))
+        block = F.least(floor_div(place, math.ceil(total / self.count)), F.lit(self.count - 1))
+        return routed.select("vec_id", "vector", block.cast("int").alias("block"))
+
+
+def _block_pairs(asking: _Blocks, offering: _Blocks) -> DataFrame:
+    """For each pair of blocks, the ``greatest`` score that their balls allow, and whether it ``is_first`` to meet."""
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(offering.count - 1)))
+    pairs = asking.named("query").withColumn("data_block", every_block).join(offering.named("data"), "data_block")
+    products = F.zip_with("query_centre", "data_centre", lambda x, y: F.coalesce(x * y, F.lit(0.0)))
+    reach = (F.col("query_length") + F.col("query_radius")) * (F.col("data_length") + F.col("data_radius"))
+    slack = (1 + SAFETY) * reach - F.col("query_length") * F.col("data_length")
+    middle = F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
+    bounded = pairs.select("query_block", "data_block", middle.alias("middle"), slack.alias("slack"))
+    best_first = Window.partitionBy("query_block").orderBy(F.desc("middle"), "data_block")
+    return bounded.withColumns({"greatest": F.expr("middle + slack"), "is_first": F.rank().over(best_first) == 1})
+
+
+def _meetings(pairs: DataFrame, query_trees: DataFrame, query_blocks: int, offering: _Blocks, k: int) -> DataFrame:
+    """A row for each pair, with its results and its queries' kth scores.
+
+    A meeting is much work for few bytes, so Spark mustn't size these tasks by their bytes. Where there are too few
+    query trees for all tasks, each is copied into several lanes that share its meetings.
+    """
+    tasks = min(query_blocks * offering.count, int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    lanes, key = math.ceil(tasks / query_blocks), ["query_block", "lane"]
+    hosts = query_trees.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    guests = pairs.join(offering.named("data"), "data_block").withColumn("lane", F.col("data_block") % lanes)
+    seated = guests.repartition(tasks, *key).join(hosts.repartition(tasks, *key).hint("merge"), key)
+    trees = seated.select("query_block", "query_tree", "data_tree", "floors")
+    return map_partitions(trees, _MEETING, partial(_search, k))
+
+
+def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    values, bounds = flat_values(vectors)
+    points = np.zeros((len(vectors), width), np.int64)
+    points[np.arange(width) < np.diff(bounds)[:, None]] = values
+    return points
+
+
+def _one_list(values: np.ndarray | pa.Array) -> pa.Array:
+    return as_lists(values, [0, len(values)])
 
 
-def _tree_row(block: pa.Table, leaf_size: int) -> pa.Table:
-    values, bounds = flat_values(block["vector"].combine_chunks())
-    widths = np.diff(bounds)
-    points = np.zeros((len(widths), widths.max()), np.int64)
-    points[np.arange(widths.max()) < widths[:, None]] = values
-    tree = build_tree(block["vec_id"].to_numpy(), points, leaf_size)
-    fields = {name: as_lists(field.ravel(), [0, field.size]) for name, field in tree._asdict().items()}
-    return pa.table({"block": block["block"][:1], **fields})
+def _block_row(block: pa.Table, leaf_size: int) -> pa.Table:
+    vectors = block["vector"].combine_chunks()
+    points = _matrix(vectors, vectors.value_lengths().to_numpy().max())
+    tree, centre = build_tree(block["vec_id"].to_numpy(), points, leaf_size), points.mean(axis=0)
+    return pa.table(
+        {
+            "block": block["block"][:1],
+            "centre": _one_list(centre),
+            "length": [np.linalg.norm(centre)],
+            "radius": [np.linalg.norm(points - centre, axis=1).max()],
+            "tree": pa.StructArray.from_arrays([_one_list(field.ravel()) for field in tree], CoverTree._fields),
+        }
+    )
 
 
 def _tree_of(row: pa.StructScalar) -> CoverTree:
@@ -96,5 +170,8 @@ def _tree_of(row: pa.StructScalar) -> CoverTree:
 
 def _search(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        for queries, data in zip(*batch.columns):
-            yield DualTreeSearch(_tree_of(queries), _tree_of(data), k).run()
+        for block, queries, data, floors in zip(*batch.columns):
+            known = floors.values.to_numpy() if floors.is_valid else None
+            search = DualTreeSearch(_tree_of(queries), _tree_of(data), k, known)
+            found = pa.StructArray.from_arrays(search.run(), _RESULT)
+            yield [[block.as_py()], _one_list(search.floors), _one_list(found)]
