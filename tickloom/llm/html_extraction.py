@@ -10,7 +10,6 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickloom.llm import html_tokens as tokens
 from tickloom.llm.batches import Columns, map_batches, valid_text, with_computed
