@@ -61,7 +61,7 @@ def documents(spark: SparkSession, texts: Iterable[str | None] | dict[int, str |
 
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     """Add columns of a type that suits nothing, under the given names and those that operators use for their work."""
-    working = ("computed", "originals", "row", "copies", "count", "label", "block", "size", "band", "odd.name")
+    working = ("computed", "spans", "row", "copies", "count", "label", "block", "size", "band", "odd.name")
     return rows.withColumns(dict.fromkeys([*names, *working], F.array(F.lit("clash"))))
 
 

@@ -24,7 +24,7 @@ from tests.llm.corpus import (
 )
 from tickloom.llm import queries, queries_sql
 from tickloom.llm.arrays import mixed
-from tickloom.llm.recompression import anchored_stretches
+from tickloom.llm.recompression import anchored_stretches, useful_levels
 from tickloom.llm.substring_dedup import remove_repeated_passages
 from tickloom.llm.words import Words
 
@@ -47,19 +47,21 @@ def test_passages_runs_and_odd_texts(spark, width):
         assert n_removed == sum(span["length"] for span in spans) and (n_removed or text == texts[doc_id])
 
 
+@pytest.mark.parametrize("level", [1, 2, 3])
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.integers(0, 5), min_size=20, max_size=60), st.lists(st.integers(0, 5), max_size=30), st.integers(0))
-def test_equal_windows_choose_the_same_anchor_in_any_surroundings(passage, between, seed):
+def test_equal_windows_choose_the_same_anchor_in_any_surroundings(level, passage, between, seed):
     words = passage + between + passage + between[::-1] + passage
     hashes = mixed(np.array(words, np.uint64) + seed % 2**60)
-    _, counts, anchors = anchored_stretches(hashes, np.arange(len(words) - 19), 20)
+    _, counts, anchors = anchored_stretches(hashes, np.arange(len(words) - 19), 20, level)
     chosen = set(zip(plain.windows_of(words, 20), np.repeat(anchors, counts), strict=True))
     assert len(chosen) == len(set(plain.windows_of(words, 20))) and counts.max() <= 20
 
 
-def test_far_fewer_anchors_are_shuffled_than_there_are_windows():
+@pytest.mark.parametrize("level", useful_levels(20))
+def test_far_fewer_anchors_are_shuffled_than_there_are_windows(level):
     words = Words(pa.array([text_of(4, 20_000)]))
-    assert len(anchored_stretches(words.hashes(), words.windows(20)[0], 20)[0]) < len(words) / 7
+    assert len(anchored_stretches(words.hashes(), words.windows(20)[0], 20, level)[0]) < len(words) / 7
 
 
 def test_what_is_left_keeps_its_layout(spark):
@@ -73,7 +75,7 @@ def test_repeated_rows_missing_ids_and_clashing_columns(spark):
     docs = frame(spark, DOCUMENTS, [(None, text), (1, text), (1, text), (2, text), (2, None), (3, None)])
     found = remove_repeated_passages(with_clashes(docs, "n_removed"))
     assert_rows(rows(found, "doc_id", "text", "n_removed"), [(1, text, 0), (2, "", 30), (3, None, 0)])
-    assert found.first()["originals"] == ["clash"]
+    assert found.first()["spans"] == ["clash"]
 
 
 def test_an_empty_table_and_broken_bytes(spark):

@@ -153,7 +153,8 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _shapes(words: Words, owners: np.ndarray) -> np.ndarray:
     """A hash of the kinds of each word's first, middle and last byte, and of whether it repeats the word before."""
-    shapes = (run_heads(words.codes) | run_heads(owners)).astype(np.uint64)
+    codes, _ = words.numbered
+    shapes = (run_heads(codes) | run_heads(owners)).astype(np.uint64)
     for place in (words.starts, (words.starts + words.ends) // 2, words.ends - 1):
         shapes = shapes << 8 | _SHAPE_OF_BYTE[words.data[place]]
     return mixed(shapes)

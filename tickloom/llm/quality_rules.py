@@ -86,10 +86,11 @@ def _longest_repeats(words: Words) -> np.ndarray:
 
     One suffix array serves the whole batch: every text gets an alphabet and an end mark of its own.
     """
-    owners, alphabet = owners_of(words.bounds), len(words.distinct) + 1
+    codes, distinct = words.numbered
+    owners, alphabet = owners_of(words.bounds), len(distinct) + 1
     places = np.arange(len(words)) + owners
     symbols = np.repeat(np.arange(len(words.counts)) * alphabet, words.counts + 1)
-    symbols[places] += words.codes + 1
+    symbols[places] += codes + 1
     suffixes, common = suffix_array(symbols)
     deepest = np.empty_like(common)
     deepest[suffixes] = np.maximum(common, np.append(common[1:], 0))

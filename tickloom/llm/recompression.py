@@ -27,15 +27,23 @@ class Symbols(NamedTuple):
     end: np.ndarray
 
 
+def useful_levels(width: int) -> range:
+    """The levels whose contexts take up to half a window, so that neighbouring windows have symbols in common.
+
+    A level shortens the sequence by a quarter, and after ``n`` levels a context is about ``11 * ((4/3)^n - 1)`` words.
+    """
+    return range(1, 1 + max(int(math.log(1 + width / 22, 4 / 3)), 1))
+
+
 def anchored_stretches(
-    hashes: np.ndarray, windows: np.ndarray, width: int
+    hashes: np.ndarray, windows: np.ndarray, width: int, top_level: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Divide windows, given by their first words, into stretches of consecutive ones that share their anchor.
 
     A window's anchor is the interior pair of the highest level with the least name, or else its least word. Returns
     for each stretch the index of its first window, its number of windows, and a hash of the anchor in its context.
     """
-    levels = _levels(hashes, width)
+    levels = _levels(hashes, top_level)
     anchors, waiting, skipped = np.empty(len(windows), np.int64), np.arange(len(windows)), 0
     for level in levels:
         low = np.searchsorted(level.first, windows[waiting])
@@ -49,16 +57,12 @@ def anchored_stretches(
     return heads, np.diff(heads, append=len(windows)), names ^ span_hashes(hashes, first, end)
 
 
-def _levels(hashes: np.ndarray, width: int) -> list[Symbols]:
-    """The pairs that each level names, from the highest level down, and lastly the words.
-
-    A level shortens the sequence by a quarter, and after ``n`` levels a context is about ``11 * ((4/3)^n - 1)`` words
-    wide. They stop at half a window, so that neighbouring windows still have interior symbols in common.
-    """
+def _levels(hashes: np.ndarray, top_level: int) -> list[Symbols]:
+    """The pairs that each level names, from the highest level down, and lastly the words."""
     positions = np.arange(len(hashes))
     symbols = Symbols(hashes, positions, positions + 1)
     levels = [symbols]
-    for _ in range(int(math.log(1 + width / 22, 4 / 3))):
+    for _ in range(top_level):
         symbols, is_pair = _name_pairs(_name_runs(symbols))
         levels.insert(0, Symbols(*(field[is_pair] for field in symbols)))
     return levels

@@ -1,12 +1,14 @@
 """Remove from a corpus every long passage that has occurred before.
 
-1. Recompression gives each window of words an anchor, a high-level symbol that equal windows share. About eight
-   consecutive windows have the same one. A shuffle of the anchors clears all windows whose anchor occurs only once.
-2. The windows around shared anchors are verified: a shuffle of their 96-bit fingerprints finds the first of each.
-3. Every document is told which of its windows are the first of their kind, and cuts out the words of all others.
-
-Both shuffles are aggregations whose result names only first occurrences, so nothing is joined on a passage, and one
-that stands in a third of all documents costs one row per task.
+1. The corpus is recompressed level by level, in one Spark job for each. A job names the runs and pairs of its level,
+   gives each window of words an anchor, an interior symbol that equal windows share, and counts the anchors over the
+   whole corpus. Windows whose anchor occurs only once are cleared, and only the passages around shared anchors go on
+   to the next level, whose symbols are longer. About eight consecutive windows have the same anchor.
+2. The windows of the passages that remain are verified: a shuffle of their 96-bit fingerprints finds the first of each.
+3. All other windows of those passages are repeats, and their words are cut out of the documents.
+
+The shuffles by content are aggregations that name only single or first occurrences. Nothing is joined on a passage, so
+one that stands in a third of all documents costs a few rows per task.
 """
 
 from functools import partial
@@ -31,12 +33,14 @@ from tickloom.llm.arrays import (
     sums_between,
 )
 from tickloom.llm.batches import Columns, map_batches, one_row_per_id, unused_name, with_computed
-from tickloom.llm.recompression import anchored_stretches
+from tickloom.llm.recompression import anchored_stretches, useful_levels
 from tickloom.llm.words import Words
 from tickloom.sources.workspace import materialize, scratch_tables
 
+_PASSAGES = "doc_id long, starts array<long>, texts array<string>"
 _ANCHORS = "anchor long, doc_id long, stretch long"
 _WINDOWS = "print long, check int, doc_id long, start int"
+_REPEATS = "doc_id long, starts array<long>, lengths array<long>"
 _CUT = "text string, n_words long, n_removed long, removed_spans array<struct<start: long, length: long>>"
 
 
@@ -55,25 +59,32 @@ def remove_repeated_passages(docs: DataFrame, *, window_words: int = 20) -> Data
         raise ValueError("window_words must be positive")
     docs = one_row_per_id(docs)
     text = F.make_valid_utf8("text").alias("text")
-    texts = docs.select(F.col("doc_id").cast("long"), text)
+    passages = docs.select(F.col("doc_id").cast("long"), F.lit([0]).alias("starts"), F.array(text).alias("texts"))
     with scratch_tables(docs.sparkSession) as stored:
-        anchors = map_batches(texts, _ANCHORS, partial(_anchors, window_words))
-        uses = anchors.groupBy("anchor").agg(
-            F.count("*").alias("uses"), F.min("doc_id").alias("doc_id"), F.min("stretch").alias("stretch")
-        )
-        cleared = stored(_by_document(uses.where("uses = 1")))
+        for level in useful_levels(window_words):
+            judged = passages.join(stored(_cleared(passages, window_words, level)), "doc_id", "left")
+            passages = stored(map_batches(judged, _PASSAGES, partial(_narrow, window_words)).where("size(texts) > 0"))
+        judged = passages.join(stored(_first_occurrences(passages, window_words)), "doc_id", "left")
+        repeats = materialize(map_batches(judged, _REPEATS, partial(_repeats, window_words)))
+
+    spans = unused_name(docs, "spans")
+    told = docs.join(repeats.select("doc_id", F.struct("starts", "lengths").alias(spans)), "doc_id", "left")
+    return with_computed(told, [text, F.col(spans)], _CUT, _cut).drop(spans)
+
 
-        suspects = map_batches(texts.join(cleared, "doc_id", "left"), _WINDOWS, partial(_suspects, window_words))
-        first_start = F.min_by("start", "doc_id").cast("long")
-        earliest = suspects.groupBy("print", "check").agg(
-            F.min("doc_id").alias("doc_id"), (first_start * window_words).alias("stretch")
-        )
-        originals = unused_name(docs, "originals")
-        both = cleared.union(_by_document(earliest)).groupBy("doc_id")
-        verdicts = materialize(both.agg(F.flatten(F.collect_list("stretches")).alias(originals)))
+def _cleared(passages: DataFrame, width: int, level: int) -> DataFrame:
+    """Each document's stretches of windows whose anchor of this level occurs nowhere else."""
+    uses = map_batches(passages, _ANCHORS, partial(_anchors, width, level)).groupBy("anchor").agg(
+        F.count("*").alias("uses"), F.min("doc_id").alias("doc_id"), F.min("stretch").alias("stretch")
+    )
+    return _by_document(uses.where("uses = 1"))
 
-    told = docs.join(verdicts, "doc_id", "left")
-    return with_computed(told, [text, F.col(originals)], _CUT, partial(_cut, window_words)).drop(originals)
+
+def _first_occurrences(passages: DataFrame, width: int) -> DataFrame:
+    """Each document's windows that begin nowhere earlier, as stretches of one."""
+    windows = map_batches(passages, _WINDOWS, partial(_fingerprints, width)).groupBy("print", "check")
+    stretch = F.min_by("start", "doc_id").cast("long") * width
+    return _by_document(windows.agg(F.min("doc_id").alias("doc_id"), stretch.alias("stretch")))
 
 
 def _by_document(stretches: DataFrame) -> DataFrame:
@@ -81,40 +92,70 @@ def _by_document(stretches: DataFrame) -> DataFrame:
     return stretches.groupBy("doc_id").agg(F.sort_array(F.collect_list("stretch")).alias("stretches"))
 
 
-def _windows_outside(words: Words, stretches: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the text of each window that lies in none of its text's stretches."""
-    numbers, bounds = flat_values(stretches)
-    starts, further = np.divmod(numbers, width)
-    is_outside = np.ones(len(words), bool)
-    is_outside[ranges(words.bounds[owners_of(bounds)] + starts, further + 1)] = False
-    windows, owners = words.windows(width)
-    chosen = is_outside[windows]
-    return windows[chosen], owners[chosen]
+class _Windows:
+    """The windows in some documents' passages, which are given by their ``texts`` and the words at which they start.
 
+    Each window has its first word among the ``words``, the number of its document, and its start in that document.
+    """
 
-def _anchors(width: int, ids: pa.Array, texts: pa.Array) -> Columns:
-    words = Words(texts)
-    windows, owners = words.windows(width)
-    heads, counts, anchors = anchored_stretches(words.hashes(), windows, width)
-    starts = windows[heads] - words.bounds[owners[heads]]
-    return [anchors.view(np.int64), ids.take(owners[heads]), starts * width + counts - 1]
+    def __init__(self, width: int, starts: pa.Array, texts: pa.Array):
+        passage_starts, bounds = flat_values(starts)
+        self.width, self.words = width, Words(texts.flatten())
+        self.first_words, passages = self.words.windows(width)
+        self.owners = owners_of(bounds)[passages]
+        self.starts = self.first_words + (passage_starts - self.words.bounds[:-1])[passages]
+
+    def outside(self, stretches: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The runs of windows outside their documents' stretches: first window, words, and bounds by document."""
+        numbers, bounds = flat_values(stretches)
+        starts, further = np.divmod(numbers, self.width)
+        places = self.owners << 32 | self.starts
+        inside = ranges(np.searchsorted(places, owners_of(bounds) << 32 | starts), further + 1)
+        left = np.delete(np.arange(len(places)), inside)
+        heads = np.flatnonzero(run_heads(places[left] - np.arange(len(left))))
+        lengths = np.diff(heads, append=len(left)) + self.width - 1
+        return left[heads], lengths, np.searchsorted(self.owners[left[heads]], np.arange(len(bounds)))
+
+
+def _anchors(width: int, level: int, ids: pa.Array, starts: pa.Array, texts: pa.Array) -> Columns:
+    windows = _Windows(width, starts, texts)
+    heads, counts, anchors = anchored_stretches(windows.words.hashes(), windows.first_words, width, level)
+    return [anchors.view(np.int64), ids.take(windows.owners[heads]), windows.starts[heads] * width + counts - 1]
+
+
+def _narrow(width: int, ids: pa.Array, starts: pa.Array, texts: pa.Array, cleared: pa.Array) -> Columns:
+    """The passages that hold the windows which aren't cleared."""
+    windows = _Windows(width, starts, texts)
+    words, (heads, lengths, bounds) = windows.words, windows.outside(cleared)
+    first_bytes = words.starts[windows.first_words[heads]]
+    sizes = words.ends[windows.first_words[heads] + lengths - 1] - first_bytes
+    excerpts = as_binaries(words.data[ranges(first_bytes, sizes)], bounds_of(sizes))
+    return [ids, as_lists(windows.starts[heads], bounds), as_lists(excerpts, bounds)]
+
+
+def _fingerprints(width: int, ids: pa.Array, starts: pa.Array, texts: pa.Array) -> Columns:
+    """The fingerprint of every window, with its first start in each document."""
+    windows = _Windows(width, starts, texts)
+    hashes, span = windows.words.hashes(), (windows.first_words, windows.first_words + width)
+    prints = span_hashes(hashes, *span).view(np.int64)
+    checks = span_hashes(mixed(hashes), *span, SECOND_BASE).astype(np.int32)
+    order = np.argsort(prints, kind="stable")
+    first = np.sort(order[run_heads(prints[order]) | run_heads(checks[order]) | run_heads(windows.owners[order])])
+    return [prints[first], checks[first], ids.take(windows.owners[first]), windows.starts[first]]
 
 
-def _suspects(width: int, ids: pa.Array, texts: pa.Array, cleared: pa.Array) -> Columns:
-    """The fingerprints of the windows that aren't cleared, each with its first start in each document."""
-    words = Words(texts)
-    hashes, (windows, owners) = words.hashes(), _windows_outside(words, cleared, width)
-    prints = span_hashes(hashes, windows, windows + width).view(np.int64)
-    checks = span_hashes(mixed(hashes), windows, windows + width, SECOND_BASE).astype(np.int32)
-    order = np.argsort(prints, kind="stable")
-    first = np.sort(order[run_heads(prints[order]) | run_heads(checks[order]) | run_heads(owners[order])])
-    return [prints[first], checks[first], ids.take(owners[first]), windows[first] - words.bounds[owners[first]]]
+def _repeats(width: int, ids: pa.Array, starts: pa.Array, texts: pa.Array, firsts: pa.Array) -> Columns:
+    """The spans of words, which may overlap, of the windows that aren't first occurrences."""
+    windows = _Windows(width, starts, texts)
+    heads, lengths, bounds = windows.outside(firsts)
+    return [ids, as_lists(windows.starts[heads], bounds), as_lists(lengths, bounds)]
 
 
-def _cut(width: int, texts: pa.Array, originals: pa.Array) -> Columns:
+def _cut(texts: pa.Array, repeats: pa.StructArray) -> Columns:
     words = Words(texts)
+    (starts, bounds), (lengths, _) = map(flat_values, repeats.flatten())
     reach = np.zeros(len(words), np.int64)
-    reach[_windows_outside(words, originals, width)[0]] = width
+    reach[words.bounds[owners_of(bounds)] + starts] = lengths
     removed, owners = covered_by(reach), owners_of(words.bounds)
 
     edges = np.append(np.flatnonzero(run_heads(removed) | run_heads(owners)), len(words))

@@ -1,5 +1,7 @@
 """The words of a batch of texts. A word is a run of anything but blanks and the characters from tab to return."""
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
@@ -11,7 +13,7 @@ class Words:
     """All words of some texts, end to end. A null text has none.
 
     ``data`` holds the texts' bytes, divided by ``byte_bounds``, and ``starts`` and ``ends`` locate the words in it.
-    ``bounds`` divides the words among the texts. Equal words have equal ``codes``, which index ``distinct``.
+    ``bounds`` divides the words among the texts.
     """
 
     def __init__(self, texts: pa.Array):
@@ -24,14 +26,19 @@ class Words:
         self.ends = np.flatnonzero(self.in_word & ~continues[1:]) + 1
         self.bounds = np.searchsorted(self.starts, self.byte_bounds)
         self.counts = np.diff(self.bounds)
-        self.codes, self.distinct = distinct_slices(self.data, self.starts, self.ends)
 
     def __len__(self) -> int:
         return len(self.starts)
 
+    @cached_property
+    def numbered(self) -> tuple[np.ndarray, np.ndarray]:
+        """A code for each word, which equal words share, and the bytes of each code."""
+        return distinct_slices(self.data, self.starts, self.ends)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, which is the same in every batch."""
-        return np.fromiter(map(xxh3_64_intdigest, self.distinct), np.uint64, len(self.distinct))[self.codes]
+        codes, distinct = self.numbered
+        return np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))[codes]
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the text of every stretch of so many words that lies within one text."""
