@@ -13,7 +13,8 @@ The visits come in two waves. In the first, a subset leads to one other block on
 group of close copies. The second makes those of the other visits that could still connect different groups.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
@@ -29,7 +30,7 @@ from tickloom.llm.partition_index import BlockIndex, Partitioning
 from tickloom.llm.words import Words
 from tickloom.operators.groups import connected_components
 from tickloom.operators.skew import salted_join
-from tickloom.sources.workspace import materialize, scratch_tables
+from tickloom.sources.workspace import cached, materialize, scratch_tables
 
 _SETS = "doc_id long, size long, digest binary, least long, shingles array<long>"
 _ENTRIES = "signature long, doc_id long, block long, band int, spare int"
@@ -48,14 +49,8 @@ def near_duplicate_groups(
     A null or blank text has no shingles and is similar to nothing. Rows without an id are left out, and of rows that
     share one, the greatest text counts. Other columns are ignored, and an empty table gives no rows.
     """
-    texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), valid_text()))
-    partitioning = Partitioning(threshold)
-    with scratch_tables(docs.sparkSession) as stored:
-        sets = _screened_sets(texts, partitioning, shingle_words, stored)
-        distinct = _distinct_sets(sets, block_shingles, stored)
-        components = _BlockJoin(sets, distinct, partitioning, block_shingles, stored).components()
-        sized = sets.select("doc_id", "size", "digest")
-        suspects = salted_join(sized.where("digest IS NOT NULL"), components, ["digest"]).drop("digest")
+    with _prepared(docs, shingle_words, threshold, block_shingles) as (sized, join):
+        suspects = salted_join(sized.where("digest IS NOT NULL"), join.components(), ["digest"]).drop("digest")
         cleared = sized.where("digest IS NULL").select("doc_id", "size", F.col("doc_id").alias("label"))
         return materialize(cleared.unionByName(suspects).toDF("doc_id", "n_shingles", "component_id"))
 
@@ -75,15 +70,26 @@ def similar_pairs(
     Returns the links between representatives as ``doc_a`` < ``doc_b`` and ``jaccard``, and each other document of an
     equal set as ``doc_id`` and ``representative``. The links of a group can number the square of its size.
     """
+    with _prepared(docs, shingle_words, threshold, block_shingles) as (sized, join):
+        members = salted_join(sized.where("digest IS NOT NULL"), join.representatives(), ["digest"])
+        copies = members.where("doc_id != representative").select("doc_id", "representative")
+        return materialize(join.pairs()), materialize(copies)
+
+
+@contextmanager
+def _prepared(
+    docs: DataFrame, width: int, threshold: float, block_shingles: int
+) -> Iterator[tuple[DataFrame, "_BlockJoin"]]:
+    """Every document's set ``size`` and, unless it is cleared, ``digest``; and the join of the distinct sets."""
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), valid_text()))
-    partitioning = Partitioning(threshold)
+    partitioning, tasks = Partitioning(threshold), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     with scratch_tables(docs.sparkSession) as stored:
-        sets = _screened_sets(texts, partitioning, shingle_words, stored)
+        sets = _screened_sets(texts, partitioning, width, stored)
         distinct = _distinct_sets(sets, block_shingles, stored)
-        links = _BlockJoin(sets, distinct, partitioning, block_shingles, stored).pairs()
-        representatives = distinct.select("digest", F.col("doc_id").alias("representative"))
-        members = salted_join(sets.where("digest IS NOT NULL").select("doc_id", "digest"), representatives, ["digest"])
-        return materialize(links), materialize(members.where("doc_id != representative").drop("digest"))
+        # The sets are fetched by id several times. Kept in that partitioning, they are shuffled for it only once.
+        with cached(sets.where("digest IS NOT NULL").select("doc_id", "shingles").repartition(tasks, "doc_id")) as kept:
+            join = _BlockJoin(kept, distinct, partitioning, block_shingles, stored)
+            yield sets.select("doc_id", "size", "digest"), join
 
 
 def _screened_sets(texts: DataFrame, partitioning: Partitioning, width: int, stored: Callable) -> DataFrame:
@@ -121,14 +127,16 @@ class _BlockJoin:
     def __init__(
         self, sets: DataFrame, distinct: DataFrame, partitioning: Partitioning, block_shingles: int, stored: Callable
     ):
-        self._shingles = sets.where("digest IS NOT NULL").select("doc_id", "shingles")
-        self._distinct, self._partitioning = distinct, partitioning
+        self._shingles, self._distinct, self._partitioning = sets, distinct, partitioning
         self._block_shingles, self._stored = block_shingles, stored
         self._entries = stored(self._shared_entries())
         first_stops = self._entries.where("probes").select("doc_id", F.col("first_stop").alias("block"))
         self._first_visits = stored(first_stops.distinct())
         self._apart = distinct.withColumn("label", F.col("doc_id"))
 
+    def representatives(self) -> DataFrame:
+        return self._distinct.select("digest", F.col("doc_id").alias("representative"))
+
     def components(self) -> DataFrame:
         """The ``label`` of each ``digest`` when all links are known."""
         members = self._wave(self._apart, self._first_visits, residents_probe=True)
