@@ -1,10 +1,14 @@
-"""How the operators hand rows to NumPy: in Arrow batches of bounded size, whatever the session's batch size."""
+"""How the operators hand rows to NumPy: in Arrow batches of bounded size.
+
+By default Spark sends up to 64 MB at once, through buffers outside the heap that many short tasks pile up. Results are
+computed after an operator has returned, so a smaller limit is set for the whole session, unless it has one of its own.
+"""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,6 +18,10 @@ Columns = Sequence[np.ndarray | pa.Array | Sequence]
 # Working arrays take some tens of times a batch's size. Only a single row may exceed this.
 _BATCH_BYTES = 2 << 20
 
+# Spark ends a batch with the row that reaches its limit, so the limit leaves room for that row.
+_SENT_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SENT_BYTES = _BATCH_BYTES * 7 // 8
+
 
 def valid_text(name: str = "text") -> Column:
     """A string column in which a null is empty and bytes that aren't UTF-8 are U+FFFD."""
@@ -41,6 +49,7 @@ def map_partitions(
         for columns in compute(part for batch in batches for part in _bounded(batch)):
             yield _as_batch(columns, schema)
 
+    _limit_batches(rows.sparkSession)
     return rows.mapInArrow(run, fields)
 
 
@@ -65,6 +74,7 @@ def with_computed(
             for part in _bounded(pa.RecordBatch.from_struct_array(batch)):
                 yield _as_batch(compute(*part.columns), schema).to_struct_array()
 
+    _limit_batches(rows.sparkSession)
     # Behind a generator the function runs once, even if a later filter and a later projection both use its result.
     result = unused_name(rows, "computed")
     computed = rows.withColumn(result, F.explode(F.array(run(F.struct(*inputs)))))
@@ -79,6 +89,11 @@ def unused_name(rows: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    if spark.conf.get(_SENT_BYTES_SETTING, None) is None:
+        spark.conf.set(_SENT_BYTES_SETTING, str(_SENT_BYTES))
+
+
 def _bounded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     if batch.nbytes > _BATCH_BYTES and (half := batch.num_rows // 2):
         yield from _bounded(batch.slice(0, half))
