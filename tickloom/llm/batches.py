@@ -39,6 +39,15 @@ def one_row_per_id(rows: DataFrame, id_column: str = "doc_id", content: str = "t
     return named.groupBy(id_column).agg(F.max_by(F.struct("*"), F.struct(content)).alias("row")).select("row.*")
 
 
+def join_by_id(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Join documents to what was found about each, with the same plan at every size.
+
+    The findings grow with the corpus, and take some twenty times the size of their files in memory. Spark would judge
+    them by the files, so it is told never to broadcast them.
+    """
+    return docs.join(findings.hint("merge"), "doc_id", how)
+
+
 def map_partitions(
     rows: DataFrame, fields: str, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
 ) -> DataFrame:

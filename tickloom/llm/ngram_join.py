@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tickloom.llm.arrays import as_lists, bounds_of, flat_values, ranges, sorted_distinct, span_hashes
-from tickloom.llm.batches import Columns, map_batches, one_row_per_id, valid_text
+from tickloom.llm.batches import Columns, join_by_id, map_batches, one_row_per_id, valid_text
 from tickloom.llm.partition_index import BlockIndex, Partitioning
 from tickloom.llm.words import Words
 from tickloom.operators.groups import connected_components
@@ -59,7 +59,7 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """Keep, with all its columns, the row with the least id of each of the `near_duplicate_groups`."""
     docs = one_row_per_id(docs)
     firsts = near_duplicate_groups(docs, **settings).where("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi")
+    return join_by_id(docs, firsts, "left_semi")
 
 
 def similar_pairs(
@@ -101,7 +101,7 @@ def _screened_sets(texts: DataFrame, partitioning: Partitioning, width: int, sto
     by_band = uses.where("uses = 1").groupBy("doc_id", "band").count()
     counts = F.map_from_entries(F.collect_list(F.struct("band", "count")))
     owned = stored(by_band.groupBy("doc_id").agg(counts.alias("owned")))
-    return stored(map_batches(texts.join(owned, "doc_id", "left"), _SETS, partial(_sets, partitioning, width)))
+    return stored(map_batches(join_by_id(texts, owned), _SETS, partial(_sets, partitioning, width)))
 
 
 def _distinct_sets(sets: DataFrame, block_shingles: int, stored: Callable) -> DataFrame:

@@ -32,7 +32,7 @@ from tickloom.llm.arrays import (
     span_hashes,
     sums_between,
 )
-from tickloom.llm.batches import Columns, map_batches, one_row_per_id, unused_name, with_computed
+from tickloom.llm.batches import Columns, join_by_id, map_batches, one_row_per_id, unused_name, with_computed
 from tickloom.llm.recompression import anchored_stretches, useful_levels
 from tickloom.llm.words import Words
 from tickloom.sources.workspace import materialize, scratch_tables
@@ -62,13 +62,13 @@ def remove_repeated_passages(docs: DataFrame, *, window_words: int = 20) -> Data
     passages = docs.select(F.col("doc_id").cast("long"), F.lit([0]).alias("starts"), F.array(text).alias("texts"))
     with scratch_tables(docs.sparkSession) as stored:
         for level in useful_levels(window_words):
-            judged = passages.join(stored(_cleared(passages, window_words, level)), "doc_id", "left")
+            judged = join_by_id(passages, stored(_cleared(passages, window_words, level)))
             passages = stored(map_batches(judged, _PASSAGES, partial(_narrow, window_words)).where("size(texts) > 0"))
-        judged = passages.join(stored(_first_occurrences(passages, window_words)), "doc_id", "left")
+        judged = join_by_id(passages, stored(_first_occurrences(passages, window_words)))
         repeats = materialize(map_batches(judged, _REPEATS, partial(_repeats, window_words)))
 
     spans = unused_name(docs, "spans")
-    told = docs.join(repeats.select("doc_id", F.struct("starts", "lengths").alias(spans)), "doc_id", "left")
+    told = join_by_id(docs, repeats.select("doc_id", F.struct("starts", "lengths").alias(spans)))
     return with_computed(told, [text, F.col(spans)], _CUT, _cut).drop(spans)
 
 
