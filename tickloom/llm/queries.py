@@ -35,7 +35,9 @@ def near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def repetition_rules(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Measure every document's length and repetition, and say whether the rules keep it."""
-    return apply_quality_rules(_texts(spark, corpus_dir)).drop("text")
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = apply_quality_rules(_texts(spark, corpus_dir))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "n_covered_words", "longest_repeat")
 
 
 def token_counts(
