@@ -1,6 +1,7 @@
 """Repeated passages, against a set of all windows."""
 
 import random
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,13 @@ def test_the_sample(spark, sample_dir):
     assert_matches_sql(queries.repeated_passages(spark, sample_dir), queries_sql.REPEATED_PASSAGES, sample_dir)
 
 
+def test_the_report_on_odd_texts(spark, tmp_path):
+    texts = dict(enumerate(ODD_TEXTS))
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    digests = [(key, sha256(" ".join(words).encode()).hexdigest()) for key, words in plain.words_left(texts).items()]
+    assert_rows(rows(queries.repeated_passages(spark, str(tmp_path)), "doc_id", "kept_sha256"), digests)
+
+
 @pytest.mark.parametrize("width", [3, 20, 50])
 def test_passages_runs_and_odd_texts(spark, width):
     chance, passage = random.Random(width), prose(1, 120)

@@ -81,7 +81,7 @@ def packed_pieces(spark: SparkSession, corpus_dir: str, *, tokenizer_dir: str |
 
 def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Remove the passages of 20 words or more that have occurred before, and give a digest of the words left."""
-    single_blanks = F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    single_blanks = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
     digest = F.sha2(F.trim(single_blanks), 256).alias("kept_sha256")
     return remove_repeated_passages(_texts(spark, corpus_dir)).select("doc_id", "n_words", "n_removed", digest)
 
