@@ -48,15 +48,34 @@ def weights(request, spark, sample_dir):
     return fit_weights(label_by_markup(pages if request.param == "sample" else pages.limit(0)))
 
 
+def article_of(html: str) -> str:
+    blocks = re.split("<[^>]*>", html.partition("<article>")[2].partition("</article>")[0])
+    return "\n".join(" ".join(unescape(block).split()) for block in blocks if block.strip())
+
+
 def test_the_sample(spark, sample_dir):
-    expected = []
-    for page_id, html in table_of(sample_dir, "pages", "html").items():
-        blocks = re.split("<[^>]*>", html.partition("<article>")[2].partition("</article>")[0])
-        text = "\n".join(" ".join(unescape(block).split()) for block in blocks if block.strip())
-        expected.append((page_id, text, len(text)))
+    texts = {page_id: article_of(html) for page_id, html in table_of(sample_dir, "pages", "html").items()}
+    expected = [(page_id, text, len(text)) for page_id, text in texts.items()]
     assert_rows(rows(queries.main_texts(spark, sample_dir), "page_id", "text", "n_chars"), expected)
 
 
+def test_short_articles_do_not_teach_to_cut_short_blocks_at_the_edges(spark):
+    short = f"<article><div><h1>Title</h1><p>{FIRST}</p></div><div id=comments>{ASIDE}</div></article><p>{ASIDE}"
+    learned = fit_weights(label_by_markup(frame(spark, PAGES, 200 * [(short, None)])))
+    page = f"<article><h1>Title</h1><div><p>{FIRST}</p></div><div class=ad>{ASIDE}</div><p>End</p></article>"
+    assert rows(extract_main_text(frame(spark, PAGES, [(page, None)]), learned), "text") == [(f"Title\n{FIRST}\nEnd",)]
+
+
+def test_learned_weights_find_held_out_articles_that_no_markup_points_to(spark, sample_dir):
+    def bare(html: str) -> str:
+        return re.sub("<(/?)(article|nav|footer|div)[^>]*>", r"<\1div>", html)
+
+    pages = list(table_of(sample_dir, "pages", "html").values())
+    learned = fit_weights(label_by_markup(frame(spark, PAGES, [(html, None) for html in pages[::2]])))
+    held_out = frame(spark, PAGES, [(bare(html), article_of(html)) for html in pages[1::2]])
+    assert extract_main_text(held_out, learned).where("text = main_text").count() >= 0.9 * held_out.count()
+
+
 def test_the_article_is_found_in_other_layouts(spark, weights):
     found = extract_main_text(frame(spark, PAGES, [(html, None) for html in LAYOUTS]), weights)
     assert rows(found, "text") == len(LAYOUTS) * [(MAIN_TEXT,)]

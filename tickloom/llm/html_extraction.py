@@ -2,9 +2,11 @@
 
 Words score positive and tags negative, so the stretch with the highest sum is long on prose and short on markup
 (Pasternack and Roth, "Extracting article text from the web with maximum subsequence segmentation", 2009). A word is
-worth the probability that words of its kind and zone are content. A tag costs by the probability that it isn't.
+worth the probability that words of its kind and zone are content. A tag costs by the logarithm of that probability, so
+a kind that the labelled pages hardly ever have within their content ends the stretch.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 
@@ -17,10 +19,12 @@ from tickloom.llm.html_tokens import Token, page_tokens
 
 Weights = Mapping[tuple[str, str], float]
 
-_TEXT_KINDS = (tokens.WORDS, tokens.LINK_WORDS, tokens.FURNITURE_WORDS)
+_SHOWN_KINDS = (tokens.WORDS, tokens.LINK_WORDS)
+_TEXT_KINDS = (*_SHOWN_KINDS, tokens.FURNITURE_WORDS)
 
-# How many words of sure content make up for one tag that surely isn't.
+# How many words of sure content make up for each factor of e by which a tag is unlikely, down to the least probability.
 _TAG_COST = 3.25
+_LEAST_LIKELY_TAG = 0.01
 
 # The probability of being content before any labelled page is seen, by kind, in each of these zones.
 _ZONES = (tokens.INSIDE, tokens.UNMARKED, tokens.OUTSIDE)
@@ -54,7 +58,8 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
 def fit_weights(labelled: DataFrame) -> Weights:
     """Learn the score of a token by zone and kind, from pages' ``html`` and ``main_text`` with a block on each line.
 
-    Pages in which no line of the main text is found teach nothing. Without any, the weights are those of the priors.
+    A page that marks its article also teaches, with the marks ignored, the weights for pages that don't. Pages in which
+    no line of the main text is found teach nothing. Without any, the weights are those of the priors.
     """
     pages = labelled.select(valid_text("html"), valid_text("main_text"))
     counts = map_batches(pages, "zone string, kind string, seen long, content long", _count_tokens)
@@ -64,7 +69,8 @@ def fit_weights(labelled: DataFrame) -> Weights:
         for zone, prior in zip(_ZONES, priors):
             seen, content = totals.get((zone, kind), (0, 0))
             probability = (content + prior * _PRIOR_TOKENS) / (seen + _PRIOR_TOKENS)
-            weights[zone, kind] = probability if kind in _TEXT_KINDS else -_TAG_COST * (1 - probability)
+            as_tag = _TAG_COST * math.log(max(probability, _LEAST_LIKELY_TAG))
+            weights[zone, kind] = probability if kind in _TEXT_KINDS else as_tag
     return weights
 
 
@@ -116,7 +122,7 @@ def _blocks(stretch: Sequence[Token]) -> Iterator[tuple[range, str]]:
     """The tokens and the text of each block that has any."""
     edges = [-1, *(number for number, token in enumerate(stretch) if token.breaks), len(stretch)]
     for before, end in zip(edges, edges[1:]):
-        runs = [token.text for token in stretch[before + 1 : end] if token.kind in (tokens.WORDS, tokens.LINK_WORDS)]
+        runs = [token.text for token in stretch[before + 1 : end] if token.kind in _SHOWN_KINDS]
         if text := " ".join("".join(runs).split()):
             yield range(before + 1, end), text
 
@@ -125,15 +131,36 @@ def _text_of(stretch: Sequence[Token]) -> str:
     return "\n".join(text for _, text in _blocks(stretch))
 
 
+def _content_region(page: list[Token], labelled: set[int]) -> range:
+    """The tokens from the first labelled block to the last, with the tags that wrap them.
+
+    Left out, those tags would make every paragraph break costly, and a short block at an article's edge would be cut.
+    """
+
+    def wraps(token: Token) -> bool:
+        if token.kind in _SHOWN_KINDS:
+            return not token.text.strip()
+        return token.zone == tokens.INSIDE or token.kind in (tokens.PROSE, tokens.INLINE)
+
+    start, stop = min(labelled), max(labelled) + 1
+    while start > 0 and wraps(page[start - 1]):
+        start -= 1
+    while stop < len(page) and wraps(page[stop]):
+        stop += 1
+    return range(start, stop)
+
+
 def _count_tokens(pages: pa.Array, main_texts: pa.Array) -> Columns:
-    """Words are content if their block is a line of the main text, and tags if they lie between such blocks."""
+    """Words are content if their block is a line of the main text, and tags if they lie in the region of those."""
     seen, content = Counter(), Counter()
     for html, main_text in zip(pages.to_pylist(), main_texts.to_pylist()):
         page, lines = page_tokens(html), {" ".join(line.split()) for line in main_text.split("\n")}
         if labelled := {number for numbers, text in _blocks(page) if text in lines for number in numbers}:
-            region = range(min(labelled), max(labelled) + 1)
+            region = _content_region(page, labelled)
             for number, token in enumerate(page):
-                seen[token.zone, token.kind] += (size := _size(token))
-                if token.kind != tokens.FURNITURE_WORDS and number in (region if token.text is None else labelled):
-                    content[token.zone, token.kind] += size
+                size, among = _size(token), region if token.text is None else labelled
+                is_content = token.kind != tokens.FURNITURE_WORDS and number in among
+                for zone in {token.zone, tokens.UNMARKED}:
+                    seen[zone, token.kind] += size
+                    content[zone, token.kind] += size * is_content
     return [[zone for zone, _ in seen], [kind for _, kind in seen], list(seen.values()), [content[key] for key in seen]]
