@@ -45,6 +45,18 @@ def test_each_limit_rejects_on_its_own(spark):
     assert_rows(rows(found, "longest_repeat", "n_words", "base_failed", "kept"), expected)
 
 
+def test_the_spans_are_the_union_of_the_long_repeats_of_each_text(spark):
+    spans = {
+        "a b c x a b c": [(0, 3), (4, 3)],
+        "a a a a": [(0, 4)],
+        None: [],
+        "x a b c d y a b c z b c d": [(1, 4), (6, 3), (10, 3)],
+        "a b x a b": [],
+    }
+    found = apply_quality_rules(frame(spark, DOCUMENTS, enumerate(spans)).coalesce(1), long_repeat_words=3)
+    assert {row["text"]: list(map(tuple, row["covered_spans"])) for row in found.collect()} == spans
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(1, 3), max_size=80))
 def test_the_suffix_array_is_that_of_sorting_all_suffixes(letters):

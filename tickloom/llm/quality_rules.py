@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import covered_by, owners_of, run_heads, sums_between
 from tickloom.llm.batches import Columns, valid_text, with_computed
-from tickloom.llm.words import Words
+from tickloom.llm.words import SPANS, Words
 
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "n_covered_words long, longest_repeat long"
+    f"n_covered_words long, longest_repeat long, covered_spans {SPANS}"
 )
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _SHORT_REPEAT = 3
@@ -38,7 +38,8 @@ def apply_quality_rules(
     ``word_chars`` counts the code points in words, ``n_symbols`` the characters ``#*$%&|<>``, and ``n_dup_lines`` the
     lines with a word that equal an earlier line. ``n_repeat_words`` counts the words in repeats of three words or
     more, and ``n_covered_words`` those in repeats of ``long_repeat_words`` or more; first occurrences count, and
-    occurrences may overlap. ``longest_repeat`` is in words.
+    occurrences may overlap. ``covered_spans`` is the union of the long repeats, as the ``start`` and ``length`` of
+    each stretch. These and ``longest_repeat`` are in words.
 
     ``base_failed`` marks a text with under ``min_words`` words, or over ``max_repeat_percent`` of them in repeats. Any
     other is ``kept``, unless long repeats cover over ``max_covered_percent`` of its words or a repeat is longer than
@@ -61,18 +62,20 @@ def _measure(long_repeat_words: int, texts: pa.Array) -> Columns:
     longest = np.zeros(len(texts), np.int64)
     np.maximum.at(longest, owners_of(words.bounds), repeats)
 
-    def words_in_repeats_of(least: int) -> np.ndarray:
-        return sums_between(covered_by(np.where(repeats >= least, repeats, 0)), words.bounds)
+    def in_repeats_of(least: int) -> np.ndarray:
+        return covered_by(np.where(repeats >= least, repeats, 0))
 
+    covered = in_repeats_of(long_repeat_words)
     begins_code_point = words.data & 0xC0 != 0x80
     return [
         words.counts,
         sums_between(words.in_word & begins_code_point, words.byte_bounds),
         sums_between(_IS_SYMBOL[words.data], words.byte_bounds),
         [_duplicate_lines(text) for text in texts.cast(pa.large_binary()).to_pylist()],
-        words_in_repeats_of(_SHORT_REPEAT),
-        words_in_repeats_of(long_repeat_words),
+        sums_between(in_repeats_of(_SHORT_REPEAT), words.bounds),
+        sums_between(covered, words.bounds),
         longest,
+        words.spans(*words.runs(covered)),
     ]
 
 

@@ -34,14 +34,14 @@ from tickloom.llm.arrays import (
 )
 from tickloom.llm.batches import Columns, join_by_id, map_batches, one_row_per_id, unused_name, with_computed
 from tickloom.llm.recompression import anchored_stretches, useful_levels
-from tickloom.llm.words import Words
+from tickloom.llm.words import SPANS, Words
 from tickloom.sources.workspace import materialize, scratch_tables
 
 _PASSAGES = "doc_id long, starts array<long>, texts array<string>"
 _ANCHORS = "anchor long, doc_id long, stretch long"
 _WINDOWS = "print long, check int, doc_id long, start int"
 _REPEATS = "doc_id long, starts array<long>, lengths array<long>"
-_CUT = "text string, n_words long, n_removed long, removed_spans array<struct<start: long, length: long>>"
+_CUT = f"text string, n_words long, n_removed long, removed_spans {SPANS}"
 
 
 def remove_repeated_passages(docs: DataFrame, *, window_words: int = 20) -> DataFrame:
@@ -157,16 +157,11 @@ def _cut(texts: pa.Array, repeats: pa.StructArray) -> Columns:
     reach = np.zeros(len(words), np.int64)
     reach[words.bounds[owners_of(bounds)] + starts] = lengths
     removed, owners = covered_by(reach), owners_of(words.bounds)
-
-    edges = np.append(np.flatnonzero(run_heads(removed) | run_heads(owners)), len(words))
-    is_cut = removed[edges[:-1]]
-    firsts, ends = edges[:-1][is_cut], edges[1:][is_cut]
-    cut_bounds = np.searchsorted(firsts, words.bounds)
-    spans = pa.StructArray.from_arrays([firsts - words.bounds[owners[firsts]], ends - firsts], ["start", "length"])
+    firsts, ends = words.runs(removed)
 
     next_word = np.append(words.starts, len(words.data))[ends]
     cut_bytes = np.minimum(next_word, words.byte_bounds[owners[firsts] + 1]) - words.starts[firsts]
     left = np.delete(words.data, ranges(words.starts[firsts], cut_bytes))
-    kept = as_binaries(left, words.byte_bounds - bounds_of(cut_bytes)[cut_bounds])
+    kept = as_binaries(left, words.byte_bounds - bounds_of(cut_bytes)[np.searchsorted(firsts, words.bounds)])
     with_nulls = kept.take(pa.array(np.arange(len(texts)), mask=texts.is_null().to_numpy(zero_copy_only=False)))
-    return [with_nulls, words.counts, sums_between(removed, words.bounds), as_lists(spans, cut_bounds)]
+    return [with_nulls, words.counts, sums_between(removed, words.bounds), words.spans(firsts, ends)]

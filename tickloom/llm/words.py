@@ -6,7 +6,9 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from tickloom.llm.arrays import distinct_slices, flat_bytes, ranges
+from tickloom.llm.arrays import as_lists, distinct_slices, flat_bytes, owners_of, ranges, run_heads
+
+SPANS = "array<struct<start: long, length: long>>"
 
 
 class Words:
@@ -44,3 +46,15 @@ class Words:
         """The first word and the text of every stretch of so many words that lies within one text."""
         counts = np.maximum(self.counts - width + 1, 0)
         return ranges(self.bounds[:-1], counts), np.repeat(np.arange(len(counts)), counts)
+
+    def runs(self, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and the end of every run of marked words within one text."""
+        edges = np.append(np.flatnonzero(run_heads(marked) | run_heads(owners_of(self.bounds))), len(self))
+        is_marked = marked[edges[:-1]]
+        return edges[:-1][is_marked], edges[1:][is_marked]
+
+    def spans(self, firsts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """Some `runs` as `SPANS`: a list for each text, counted in its own words."""
+        bounds = np.searchsorted(firsts, self.bounds)
+        starts = firsts - self.bounds[owners_of(bounds)]
+        return as_lists(pa.StructArray.from_arrays([starts, ends - firsts], ["start", "length"]), bounds)
