@@ -79,6 +79,19 @@ def test_a_large_group_of_close_copies_makes_a_few_visits_for_each_member(spark)
     assert sum(visits) < 8 * len(copies)
 
 
+def test_a_flood_of_exact_copies_is_shuffled_as_one_set_for_each_task(spark):
+    cached, shuffled = ngram_join.cached, []
+
+    def counting(sets):
+        shuffled.append(sets.count())
+        return cached(sets)
+
+    with patch.object(ngram_join, "cached", counting):
+        found = near_duplicate_groups(documents(spark, 3000 * [text_of(6, 100)] + [text_of(6, 99)]))
+    assert rows(found.groupBy("component_id").count()) == [(0, 3001)]
+    assert shuffled[0] <= int(spark.conf.get("spark.sql.shuffle.partitions")) + 1
+
+
 @settings(deadline=None, max_examples=200)
 @given(
     st.integers(1, 70),

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tickloom.llm.arrays import as_lists, bounds_of, flat_values, ranges, sorted_distinct, span_hashes
-from tickloom.llm.batches import Columns, join_by_id, map_batches, one_row_per_id, valid_text
+from tickloom.llm.batches import Columns, join_by_id, map_batches, map_partitions, one_row_per_id, valid_text
 from tickloom.llm.partition_index import BlockIndex, Partitioning
 from tickloom.llm.words import Words
 from tickloom.operators.groups import connected_components
@@ -35,6 +35,7 @@ from tickloom.sources.workspace import cached, materialize, scratch_tables
 _SETS = "doc_id long, size long, digest binary, least long, shingles array<long>"
 _ENTRIES = "signature long, doc_id long, block long, band int, spare int"
 _NO_ELEMENTS = np.empty(0, np.uint64)
+_REMEMBERED_DIGESTS = 200_000
 
 
 def near_duplicate_groups(
@@ -87,13 +88,17 @@ def _prepared(
         sets = _screened_sets(texts, partitioning, width, stored)
         distinct = _distinct_sets(sets, block_shingles, stored)
         # The sets are fetched by id several times. Kept in that partitioning, they are shuffled for it only once.
-        with cached(sets.where("digest IS NOT NULL").select("doc_id", "shingles").repartition(tasks, "doc_id")) as kept:
+        by_id = sets.select("doc_id", "shingles").where("size(shingles) > 0").repartition(tasks, "doc_id")
+        with cached(by_id) as kept:
             join = _BlockJoin(kept, distinct, partitioning, block_shingles, stored)
             yield sets.select("doc_id", "size", "digest"), join
 
 
 def _screened_sets(texts: DataFrame, partitioning: Partitioning, width: int, stored: Callable) -> DataFrame:
-    """Every document's set size and, unless the document is cleared, the set with its digest and least element."""
+    """Every document's set size and, unless the document is cleared, the set's digest and least element.
+
+    The set itself is left out where its task has met it under a smaller id, since only the least id stands for it.
+    """
     subsets = map_batches(texts, "signature long, doc_id long, band int", partial(_subsets, partitioning, width))
     uses = subsets.groupBy("signature").agg(
         F.count("*").alias("uses"), F.min("doc_id").alias("doc_id"), F.min("band").alias("band")
@@ -101,7 +106,7 @@ def _screened_sets(texts: DataFrame, partitioning: Partitioning, width: int, sto
     by_band = uses.where("uses = 1").groupBy("doc_id", "band").count()
     counts = F.map_from_entries(F.collect_list(F.struct("band", "count")))
     owned = stored(by_band.groupBy("doc_id").agg(counts.alias("owned")))
-    return stored(map_batches(join_by_id(texts, owned), _SETS, partial(_sets, partitioning, width)))
+    return stored(map_partitions(join_by_id(texts, owned), _SETS, partial(_sets, partitioning, width)))
 
 
 def _distinct_sets(sets: DataFrame, block_shingles: int, stored: Callable) -> DataFrame:
@@ -252,21 +257,28 @@ def _subsets(partitioning: Partitioning, width: int, ids: pa.Array, texts: pa.Ar
     return [np.concatenate([_NO_ELEMENTS, *filled]).view(np.int64), ids.take(numbers), bands]
 
 
-def _sets(partitioning: Partitioning, width: int, ids: pa.Array, texts: pa.Array, owned: pa.Array) -> Columns:
+def _sets(partitioning: Partitioning, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    least_ids: dict[bytes, int] = {}
+
     def is_suspect(size: int, own: dict[int, int]) -> bool:
         needed = {band: partitioning.units_to_probe(size, band) for band in partitioning.bands(size)}
         needed[max(needed)] = partitioning.units_to_clear(size)
         return any(own.get(band, 0) < units for band, units in needed.items())
 
-    sets = _shingle_sets(texts, width)
-    kept = [one if is_suspect(len(one), dict(own or ())) else _NO_ELEMENTS for one, own in zip(sets, owned.to_pylist())]
-    return [
-        ids,
-        [len(one) for one in sets],
-        [xxh3_128_digest(one.tobytes()) if len(one) else None for one in kept],
-        [int(one[0]) >> 1 if len(one) else None for one in kept],
-        as_lists(np.concatenate(kept).view(np.int64), bounds_of([len(one) for one in kept])),
-    ]
+    def described(doc_id: int, elements: np.ndarray, own: list | None) -> tuple[bytes | None, int | None, np.ndarray]:
+        if not len(elements) or not is_suspect(len(elements), dict(own or ())):
+            return None, None, _NO_ELEMENTS
+        digest = xxh3_128_digest(elements.tobytes())
+        least_ids[digest] = min(doc_id, least_ids.get(digest, doc_id))
+        return digest, int(elements[0]) >> 1, elements if least_ids[digest] == doc_id else _NO_ELEMENTS
+
+    for ids, texts, owned in (batch.columns for batch in batches):
+        if len(least_ids) > _REMEMBERED_DIGESTS:
+            least_ids.clear()
+        sets = _shingle_sets(texts, width)
+        digests, least, kept = zip(*map(described, ids.to_pylist(), sets, owned.to_pylist()))
+        shingles = as_lists(np.concatenate(kept).view(np.int64), bounds_of([len(one) for one in kept]))
+        yield [ids, [len(one) for one in sets], digests, least, shingles]
 
 
 def _entries(partitioning: Partitioning, ids: pa.Array, blocks: pa.Array, shingles: pa.Array) -> Columns:
