@@ -56,6 +56,15 @@ def test_rows_are_combined_before_the_only_shuffle(spark, sample_dir, plan, job,
     assert "Python" not in found and "Pandas" not in found
 
 
+@pytest.mark.parametrize(
+    "job", [market.exponential_trend_lines, market.relative_strength_index, market.average_true_range]
+)
+def test_an_indicator_reads_the_log_once_and_its_windows_share_their_shuffles(spark, sample_dir, plan, job):
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = plan(job(spark, sample_dir))
+    assert found.count("FileScan") == 1 and found.count("- Exchange") <= 6
+
+
 def test_dashboard_filters_reach_the_scan(spark, sample_dir, plan):
     with patch.object(skew, "materialize", wraps=skew.materialize) as written:
         samples.price_series(spark, sample_dir)

@@ -32,7 +32,7 @@ def moving_average_bands(closing: DataFrame, length: int, deviations: float) ->
 def _with_history(candles: DataFrame, warm_up: int) -> DataFrame:
     """Add ``previous_close`` and ``position``, which counts from 1 and beyond the warm-up is merely larger."""
     return CANDLE_SERIES.rolling(
-        candles,
+        CANDLE_SERIES.sliced(candles),
         lambda window: {"position": F.row_number().over(window), "previous_close": F.lag("close_price").over(window)},
         before=warm_up,
     )
@@ -93,7 +93,7 @@ def average_true_range(candles: DataFrame, length: int) -> DataFrame:
     usable = is_usable("high_price") & is_usable("low_price") & is_usable("close_price")
     sound = candles.where(usable & (F.col("high_price") >= F.col("low_price")))
     true_range = F.greatest("high_price", "previous_close") - F.least("low_price", "previous_close")
-    ranges = _with_history(sound, length).select(*CANDLE_KEY, "position", true_range.alias("true_range"))
+    ranges = _with_history(sound, length).withColumn("true_range", true_range)
     smoothed = _smoothed(ranges, length, average=(F.col("true_range"), 1 - 1 / length))
     average = F.when(F.col("position") >= length, F.col("average"))
     return smoothed.select(*CANDLE_KEY, "true_range", average.alias("avg_true_range"))

@@ -47,6 +47,11 @@ class Series:
     order: tuple[str, ...]
     slice_width: timedelta | int
 
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add each row's slice as a working column. `rolling` and `decayed_sums` keep it, and so share one shuffle."""
+        # A join on a column that may be null adds a filter to only some branches, which then can't share their scan.
+        return rows if _SLICE in rows.columns else rows.withColumn(_SLICE, F.coalesce(self._slice(), F.lit(0)))
+
     def running(self, rows: DataFrame, **totals: Total) -> DataFrame:
         """Add ``name=(aggregate, value)`` over all earlier rows, null for the first.
 
@@ -60,22 +65,23 @@ class Series:
 
     def previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``previous_<column>`` from the row before, however far back that is."""
-        sliced = self._sliced(rows)
+        sliced = self.sliced(rows)
         position = F.col(self.order[0]) if len(self.order) == 1 else F.struct(*self.order)
         last_rows = sliced.groupBy(_SLICE, *self.keys).agg(*[F.max_by(name, position).alias(name) for name in columns])
         context = last_rows.withColumns({name: F.lag(name).over(self._across_slices()) for name in columns})
         return self._in_context(
             sliced, [context], lambda window: {f"previous_{name}": F.lag(name).over(window) for name in columns}
-        )
+        ).drop(_SLICE)
 
     def rolling(self, rows: DataFrame, *steps: WindowColumns, before: int = 0, after: int = 0) -> DataFrame:
         """Add window columns that look at most so many rows back and ahead, across pauses of any length.
 
         A step may use the columns of earlier steps; their reaches then add up.
         """
-        sliced = self._sliced(rows)
+        sliced = self.sliced(rows)
         reaches = [(before, F.asc, F.desc), (after, F.desc, F.asc)]
-        return self._in_context(sliced, [self._edge_copies(sliced, *reach) for reach in reaches if reach[0]], *steps)
+        rolled = self._in_context(sliced, [self._edge_copies(sliced, *reach) for reach in reaches if reach[0]], *steps)
+        return rolled if _SLICE in rows.columns else rolled.drop(_SLICE)
 
     def nearby(
         self, rows: DataFrame, columns: WindowColumns, before: timedelta = _NO_TIME, after: timedelta = _NO_TIME
@@ -95,7 +101,7 @@ class Series:
         """
         chunk_rows = max(1, int(_LOG_OF_LARGEST_WEIGHT / -math.log(min(decays.values()))))
         position = F.row_number().over(self._within_slice()) - 1
-        chunked = self._sliced(rows).withColumns(
+        chunked = self.sliced(rows).withColumns(
             {"_chunk": floor_div(position, chunk_rows), "_step": position % chunk_rows}
         )
         weighted = chunked.withColumns({name: F.col(name) / F.pow(decay, "_step") for name, decay in decays.items()})
@@ -112,10 +118,10 @@ class Series:
         def so_far(window: WindowSpec) -> dict[str, Column]:
             return {name: total(name).over(window.rowsBetween(*_EARLIER)) for name, (total, _) in totals.items()}
 
-        sliced = self._sliced(rows).withColumns({name: value for name, (_, value) in totals.items()})
+        sliced = self.sliced(rows).withColumns({name: value for name, (_, value) in totals.items()})
         per_slice = sliced.groupBy(_SLICE, *self.keys).agg(*[total(n).alias(n) for n, (total, _) in totals.items()])
         context = per_slice.withColumns(so_far(self._across_slices(direction)))
-        return self._in_context(sliced, [context], so_far, direction=direction)
+        return self._in_context(sliced, [context], so_far, direction=direction).drop(_SLICE)
 
     def _inheritances(self, weighted: DataFrame, decays: Mapping[str, float]) -> DataFrame:
         """For each slice, a map from its chunks to the decayed sums of the row before the chunk."""
@@ -145,9 +151,6 @@ class Series:
             return period_number(self.order[0], self.slice_width)
         return floor_div(F.col(self.order[0]), self.slice_width)
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_SLICE, self._slice())
-
     def _within_slice(self, direction: Direction = F.asc) -> WindowSpec:
         return Window.partitionBy(_SLICE, *self.keys).orderBy(*map(direction, self.order))
 
@@ -177,4 +180,4 @@ class Series:
             rows = rows.unionByName(context.withColumn(_OWN, F.lit(False)), allowMissingColumns=True)
         for columns in steps:
             rows = rows.withColumns(columns(self._within_slice(direction)))
-        return rows.where(_OWN).drop(_SLICE, _OWN)
+        return rows.where(_OWN).drop(_OWN)
