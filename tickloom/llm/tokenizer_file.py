@@ -73,6 +73,8 @@ class TokenizerFile:
     def library_merges(self) -> Callable[[bytes], list[int]]:
         """A function that gives the ids of one ordinary pre-token, by the library's own model."""
         model = Tokenizer.from_str(self.source).model
+        # The model's cache outlives it, so a reused worker would grow with every task. Callers keep their own results.
+        model._resize_cache(0)
         return lambda pre_token: [token.id for token in model.tokenize(spelled(pre_token))]
 
     def pre_tokens(self, texts: pa.Array) -> PreTokens:
