@@ -31,6 +31,26 @@ def families() -> list[str]:
     return [" ".join(words) for words in texts]
 
 
+def templated(count: int, lengths: range) -> list[str]:
+    """Pages with 100 shingles in common, each followed by so many words of its own."""
+    template = [f"t{number}" for number in range(104)]
+    bodies = ([f"p{page}w{word}" for word in range(lengths[page % len(lengths)])] for page in range(count))
+    return [" ".join(template + body) for body in bodies]
+
+
+@pytest.fixture
+def visits():
+    """The number of visits in each wave that the test makes."""
+    wave, counts = ngram_join._BlockJoin._wave, []
+
+    def counting(join, members, made, **settings):
+        counts.append(made.count())
+        return wave(join, members, made, **settings)
+
+    with patch.object(ngram_join._BlockJoin, "_wave", counting):
+        yield counts
+
+
 def test_the_sample(spark, sample_dir):
     assert_matches_sql(queries.near_duplicates(spark, sample_dir), queries_sql.NEAR_DUPLICATE_GROUPS, sample_dir)
 
@@ -48,7 +68,7 @@ def test_groups_do_not_depend_on_the_blocks(spark, width, threshold, block_shing
 
 
 def test_every_link_between_different_sets_is_listed_once(spark):
-    texts, firsts = families(), {}
+    texts, firsts = families() + templated(60, range(30)), {}
     sets = [frozenset(plain.windows_of(text.split(), min(5, len(text.split())))) for text in texts]
     members = [(doc_id, firsts.setdefault(own, doc_id)) for doc_id, own in enumerate(sets)]
     compared = [(firsts[a], firsts[b], len(a & b) / len(a | b)) for a, b in combinations(firsts, 2)]
@@ -64,21 +84,27 @@ def test_very_long_texts_and_a_similarity_of_exactly_the_threshold(spark):
     assert_rows(rows(found, "doc_id", "component_id"), enumerate([0, 0, 2, 2, 4]))
 
 
-def test_a_large_group_of_close_copies_makes_a_few_visits_for_each_member(spark):
-    original, wave = prose(4, 300), ngram_join._BlockJoin._wave
+def test_a_large_group_of_close_copies_makes_a_few_visits_for_each_member(spark, visits):
+    original = prose(4, 300)
     copies = [" ".join(edited(original, seed, 1)) for seed in range(1200)]
-    visits = []
-
-    def counting(join, members, made, **settings):
-        visits.append(made.count())
-        return wave(join, members, made, **settings)
-
-    with patch.object(ngram_join._BlockJoin, "_wave", counting):
-        found = near_duplicate_groups(documents(spark, copies + 500 * copies[:1]), block_shingles=6000)
+    found = near_duplicate_groups(documents(spark, copies + 500 * copies[:1]), block_shingles=6000)
     assert set(rows(found, "component_id")) == {(0,)}
     assert sum(visits) < 8 * len(copies)
 
 
+def test_pages_that_only_share_a_template_make_a_few_visits_each(spark, visits):
+    pages = templated(600, range(14, 50))
+    found = near_duplicate_groups(documents(spark, pages + [f"{page} end" for page in pages]), block_shingles=3000)
+    assert_rows(rows(found, "doc_id", "component_id"), [(doc_id, doc_id % 600) for doc_id in range(1200)])
+    assert sum(visits) < 8 * 1200
+
+
+def test_pages_of_one_template_on_both_sides_of_the_threshold(spark):
+    pages = dict(enumerate(templated(150, range(3, 40))))
+    found = near_duplicate_groups(documents(spark, pages), block_shingles=500)
+    assert_rows(found, plain.duplicate_groups(pages, 5, Fraction(4, 5)))
+
+
 def test_a_flood_of_exact_copies_is_shuffled_as_one_set_for_each_task(spark):
     cached, shuffled = ngram_join.cached, []
 

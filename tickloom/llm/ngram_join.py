@@ -10,7 +10,8 @@
    verifies the candidates, and puts out a spanning forest. No pair of documents ever becomes a row.
 
 The visits come in two waves. In the first, a subset leads to one other block only, which is enough to connect a large
-group of close copies. The second makes those of the other visits that could still connect different groups.
+group of close copies. The second makes those of the other visits that could still connect different groups. Before it,
+the filter is applied with a segment for every element, which tells apart the pages that only share a long template.
 """
 
 from collections.abc import Callable, Iterator
@@ -180,31 +181,46 @@ class _BlockJoin:
         )
 
     def _open_visits(self, members: DataFrame) -> DataFrame:
-        """The blocks in which a set's probes meet sets with another label.
+        """The blocks in which a set's probes meet sets that have another label and little enough `_oddness`.
 
-        A subset's usual label is the one that has the most of its blocks to itself. Sets with that label aren't
-        paired with those blocks, so the rows don't grow with the square of a group that is already connected.
+        A stop is a subset's sets in one block that do, or don't, have its usual label. Usual stops aren't paired with
+        each other, so the rows don't grow with the square of a group that is already connected.
         """
-        labelled = self._entries.where("may_have_more_stops").join(members.select("doc_id", "label"), "doc_id")
+        contested, limit = self._stored(self._contested_entries(members)), self._partitioning.most_oddness
+        placed = contested.join(self._oddness(contested).where(F.col("oddness") <= limit), "doc_id")
         stops = self._stored(
-            labelled.groupBy("signature", "block").agg(
-                F.when(F.min("label") == F.max("label"), F.min("label")).alias("label"),
-                F.collect_list(F.when(F.col("probes"), F.struct("doc_id", "label"))).alias("probers"),
+            placed.groupBy("signature", "block", "is_usual").agg(
+                F.min("oddness").alias("least"),
+                F.collect_list(F.when(F.col("probes"), F.struct("doc_id", "oddness"))).alias("probers"),
             )
         )
-        votes = stops.groupBy("signature", "label").agg(F.count("label").alias("votes"))
-        usual = votes.groupBy("signature").agg(F.max(F.struct("votes", "label"))["label"].alias("usual"))
-        stops = self._stored(stops.join(self._stored(usual), "signature"))
-
-        unusual = F.filter("probers", lambda prober: ~prober["label"].eqNullSafe(F.col("usual")))
-        parties = F.create_map(F.lit(False), F.col("probers")["doc_id"], F.lit(True), unusual["doc_id"])
-        leaving = stops.select("signature", F.col("block").alias("home"), F.explode(parties).alias("is_usual", "docs"))
-        is_usual = F.coalesce(F.col("label") == F.col("usual"), F.lit(False)).alias("is_usual")
-        arriving = stops.select("signature", is_usual, "block")
-        routes = leaving.where(F.size("docs") > 0).join(arriving, ["signature", "is_usual"])
-        travellers = F.array_distinct(F.flatten(F.collect_list("docs"))).alias("docs")
-        by_route = routes.where("home != block").groupBy("home", "block").agg(travellers)
-        return by_route.select(F.explode("docs").alias("doc_id"), "block")
+        plainest = stops.groupBy("signature").agg(
+            F.min("least").alias("of_all"), F.min(F.when(~F.col("is_usual"), F.col("least"))).alias("of_unusual")
+        )
+        of_partner = F.when(F.col("is_usual"), F.col("of_unusual")).otherwise(F.col("of_all"))
+        hopeful = salted_join(stops, plainest, ["signature"]).where(F.col("least") + of_partner <= limit)
+        return _routed(self._stored(hopeful.select(stops.columns)), limit)
+
+    def _contested_entries(self, members: DataFrame) -> DataFrame:
+        """The entries of the probed subsets that have several labels, and whether each one's ``is_usual`` there."""
+        labelled = self._entries.where("may_have_more_stops").join(members.select("doc_id", "label"), "doc_id")
+        votes = labelled.groupBy("signature", "label").agg(F.count("*").alias("votes"), F.max("probes").alias("probed"))
+        tallied = votes.groupBy("signature").agg(
+            F.max(F.struct("votes", "label"))["label"].alias("usual"),
+            (F.max("probed") & (F.count("*") > 1)).alias("is_contested"),
+        )
+        contested = labelled.join(self._stored(tallied.where("is_contested")), "signature")
+        is_usual = (F.col("label") == F.col("usual")).alias("is_usual")
+        return contested.select("signature", "doc_id", "label", "block", "probes", is_usual)
+
+    def _oddness(self, contested: DataFrame) -> DataFrame:
+        """For each set, its elements that no other label has, divided by the rest. One without a rest gets no row."""
+        rivals = contested.select("doc_id", "label").distinct().join(self._shingles, "doc_id")
+        elements = rivals.select("doc_id", "label", F.explode("shingles").alias("shingle"))
+        spread = elements.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("is_common"))
+        common = salted_join(elements, self._stored(spread.where("is_common")), ["shingle"], "left_semi")
+        counted = common.groupBy("doc_id").count().join(self._distinct, "doc_id")
+        return counted.select("doc_id", (F.col("size") / F.col("count") - 1).alias("oddness"))
 
     def _wave(self, members: DataFrame, visits: DataFrame, residents_probe: bool) -> DataFrame:
         """Make the visits, and give the members the labels of the groups that they then form."""
@@ -228,6 +244,19 @@ class _BlockJoin:
         return seats.join(self._shingles, "doc_id").groupBy("block", "part")
 
 
+def _routed(stops: DataFrame, most_oddness: float) -> DataFrame:
+    """Send each stop's probers to the subset's stops in other blocks, where their plainest set could be similar."""
+    targets = F.when(F.col("is_usual"), F.lit([False])).otherwise(F.lit([False, True]))
+    leaving = stops.where("size(probers) > 0").select(
+        "signature", F.col("block").alias("home"), "probers", F.explode(targets).alias("is_usual")
+    )
+    routes = leaving.join(stops.drop("probers"), ["signature", "is_usual"]).where("home != block")
+    party = F.filter("probers", lambda prober: prober["oddness"] + F.col("least") <= most_oddness)["doc_id"]
+    parties = routes.select("home", "block", party.alias("docs")).where("size(docs) > 0")
+    by_route = parties.groupBy("home", "block").agg(F.array_distinct(F.flatten(F.collect_list("docs"))).alias("docs"))
+    return by_route.select(F.explode("docs").alias("doc_id"), "block")
+
+
 def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     words = Words(pc.ascii_lower(texts))
     widths = np.minimum(words.counts, width)

@@ -14,6 +14,8 @@ import numpy as np
 
 from tickloom.llm.arrays import bounds_of, mixed, ranges, sorted_distinct, sums_between
 
+_ROUNDING = 1e-9
+
 
 class Partitioning:
     """The size bands and segments for one threshold. Band ``b`` holds the sizes that have ``b`` binary digits.
@@ -27,6 +29,11 @@ class Partitioning:
         self._above, self._below = Fraction(threshold).limit_denominator(1_000_000).as_integer_ratio()
         self._segments: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
+    @property
+    def most_oddness(self) -> float:
+        """What the elements in which two similar sets differ can come to, as a share of those they have in common."""
+        return self._below / self._above - 1 + _ROUNDING
+
     def are_similar(self, shared: np.ndarray, size: int, other_sizes: np.ndarray) -> np.ndarray:
         return shared * self._below >= (size + other_sizes - shared) * self._above
 
