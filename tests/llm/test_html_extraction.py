@@ -30,6 +30,11 @@ LAYOUTS = [
     f"<article>{BODY.replace('</p>', f'</p><div class=ad><p>{ASIDE}</p></div><!-- <p>no</p> -->', 1)}</article>",
     f"<ARTICLE title='a > b'><header>{BODY.replace('</h1>', '</h1></header>')}<p hidden>{ASIDE}<aside>{ASIDE}",
     f"<div><div>{MENU}</div></div><div><div>{BODY}</div></div><div><div>{MENU}</div><div>Imprint</div></div>",
+    f"<body><form id=page><nav>{MENU}</nav><div>{BODY}</div><footer>Imprint</footer></form>",
+    f"<div class=content-sidebar-wrap><article class='post comments-open'>{BODY}</article><aside>Imprint</aside></div>",
+    f"<nav>{MENU}<article>{BODY}</article>",
+    f"<header><h1>Site</h1></header><div>{BODY}</div><div class=commentList>{3 * ASIDE}</div><p id=sideBar>{ASIDE}",
+    f"<div><div>{BODY}</div></div><div>{MENU}</div><div><article><p>Read this next</p></article></div>",
 ]
 ODD_PAGES = {
     None: "",

@@ -1,6 +1,6 @@
 """A web page as a flat sequence of tags and runs of text, each with the part of the page that it lies in.
 
-Any string is accepted, and read in one pass. Elements that are never closed end with their parent or the page.
+Any string is accepted, and read in linear time. Elements that are never closed end with their parent or the page.
 """
 
 import re
@@ -36,12 +36,16 @@ _FURNITURE_NAMES = set(
 )
 _QUALIFIERS = {"has", "no", "with", "without", "category", "tag"}
 
+# The most of a page's text that a teaser for another article is taken to hold.
+_TEASER_SHARE = 0.25
+
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?""",
     re.DOTALL,
 )
 _RAW_TEXT_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for name in _RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_NAME_BREAK = re.compile(r"[-_\d]+|(?<=[a-z])(?=[A-Z])")
 _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
@@ -65,39 +69,86 @@ class _Element(NamedTuple):
 
 def page_tokens(html: str) -> list[Token]:
     """The tokens of a page, without comments, scripts, styles and the tags inside furniture."""
-    found: list[tuple[int, str, str | None, bool]] = []
-    stack, open_names = [_Element("", 0, False, False)], Counter()
-
-    def close(name: str) -> _Element:
-        while True:
-            open_names[(closed := stack.pop()).name] -= 1
-            if closed.name == name:
-                return closed
-
-    for name, is_end, content in _scan(html):
-        if not name:
-            kind = FURNITURE_WORDS if stack[-1].is_furniture else LINK_WORDS if stack[-1].is_link else WORDS
-            found.append((stack[-1].marked, kind, unescape(_OVERLONG_REFERENCE.sub(r"&#\1", content)), False))
-            continue
-        breaks = name != "a" and name not in _INLINE
+    page = _Page(html, frames=set())
+    if frames := page.mistaken_frames():
+        page = _Page(html, frames)
+    return page.tokens()
+
+
+class _Page:
+    """One reading of a page. The elements that begin at the places in ``frames`` are never furniture."""
+
+    def __init__(self, html: str, frames: set[int]):
+        self._frames, self._chars, self._headlines = frames, 0, 0
+        self._found: list[tuple[int, str, str | None, bool]] = []
+        self._stack, self._open_names = [_Element("", 0, False, False)], Counter()
+        self._beginnings: list[tuple[int, int, int]] = []
+        self._chars_around_headlines: dict[int, int] = {}
+        self._headline_marks: set[int] = set()
+        for place, (name, is_end, content) in enumerate(_scan(html)):
+            if name:
+                self._add_tag(place, name, is_end, content)
+            else:
+                self._add_text(content)
+        while self._beginnings:
+            self._close(self._stack[-1].name)
+
+    def mistaken_frames(self) -> set[int]:
+        """Where the furniture begins that holds a headline and most of the text, such as a form around the page."""
+        return {place for place, chars in self._chars_around_headlines.items() if 2 * chars > self._chars}
+
+    def tokens(self) -> list[Token]:
+        """The deepest mark with words gives the zones, unless it is a teaser: short, with the headline outside."""
+        chars = [0, 0, 0]
+        for marked, kind, text, _ in self._found:
+            if kind == WORDS:
+                chars[marked] += len(text.strip())
+        titled = max(self._headline_marks, default=2)
+        trusted = [mark for mark in (1, 2) if chars[mark] > (0 if mark <= titled else _TEASER_SHARE * sum(chars))]
+        zones = [UNMARKED if not trusted else INSIDE if marked >= trusted[-1] else OUTSIDE for marked in range(3)]
+        return [Token(zones[marked], *rest) for marked, *rest in self._found]
+
+    def _add_text(self, content: str) -> None:
+        parent = self._stack[-1]
+        kind = FURNITURE_WORDS if parent.is_furniture else LINK_WORDS if parent.is_link else WORDS
+        self._found.append((parent.marked, kind, unescape(_OVERLONG_REFERENCE.sub(r"&#\1", content)), False))
+        self._chars += len(content.strip())
+
+    def _add_tag(self, place: int, name: str, is_end: bool, attributes: str) -> None:
+        stack, breaks = self._stack, name != "a" and name not in _INLINE
         if is_end:
-            element = close(name) if open_names[name] else stack[-1]
+            element = self._close(name) if self._open_names[name] else stack[-1]
             parent = stack[-1]
         else:
-            if open_names["p"] and breaks and name not in ("br", "button", "select", "svg", "input", "label"):
-                close("p")
+            if self._open_names["p"] and breaks and name not in ("br", "button", "select", "svg", "input", "label"):
+                self._close("p")
             if name in _ENDED_BY_NEXT and stack[-1].name == name:
-                close(name)
-            element = _opened(name, content, parent := stack[-1])
-            if name not in _VOID and not content.endswith(('"/', "'/", " /")) and content != "/":
-                stack.append(element)
-                open_names[name] += 1
+                self._close(name)
+            parent = stack[-1]
+            element = self._open(place, name, attributes)
         if not (parent.is_furniture and element.is_furniture):
-            found.append((parent.marked, _tag_kind(name, element), None, breaks))
-
-    deepest = max((marked for marked, kind, text, _ in found if kind == WORDS and text.strip()), default=0)
-    zones = [UNMARKED if not deepest else INSIDE if marked >= deepest else OUTSIDE for marked in range(3)]
-    return [Token(zones[marked], *rest) for marked, *rest in found]
+            self._found.append((parent.marked, _tag_kind(name, element), None, breaks))
+
+    def _open(self, place: int, name: str, attributes: str) -> _Element:
+        element = _opened(name, attributes, self._stack[-1], name in _PAGE_FRAMES or place in self._frames)
+        if name == "h1":
+            self._headlines += 1
+            if not element.is_furniture:
+                self._headline_marks.add(element.marked)
+        if name not in _VOID and not attributes.endswith(('"/', "'/", " /")) and attributes != "/":
+            self._stack.append(element)
+            self._beginnings.append((place, self._chars, self._headlines))
+            self._open_names[name] += 1
+        return element
+
+    def _close(self, name: str) -> _Element:
+        while True:
+            closed, (place, chars, headlines) = self._stack.pop(), self._beginnings.pop()
+            self._open_names[closed.name] -= 1
+            if closed.is_furniture and headlines < self._headlines:
+                self._chars_around_headlines[place] = self._chars - chars
+            if closed.name == name:
+                return closed
 
 
 def _scan(html: str) -> Iterator[tuple[str, bool, str]]:
@@ -116,11 +167,13 @@ def _scan(html: str) -> Iterator[tuple[str, bool, str]]:
         yield "", False, html[position:]
 
 
-def _opened(name: str, attributes: str, parent: _Element) -> _Element:
-    values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
+def _opened(name: str, attributes: str, parent: _Element, is_frame: bool) -> _Element:
+    written = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+    values = {key: value.lower() for key, value in written.items()}
     roles = {name} & _FURNITURE
-    for label in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
-        if _QUALIFIERS.isdisjoint(parts := re.split(r"[-_\d]+", label)):
+    for label in " ".join(written.get(key, "") for key in ("class", "id", "role")).split():
+        parts = {part.lower() for spelling in (label, label.lower()) for part in _NAME_BREAK.split(spelling)}
+        if _QUALIFIERS.isdisjoint(parts):
             roles |= _FURNITURE_NAMES.intersection(parts)
     if parent.marked == 2:
         # An article's own header holds its title.
@@ -128,7 +181,7 @@ def _opened(name: str, attributes: str, parent: _Element) -> _Element:
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     is_main = name == "main" or values.get("role") == "main"
     is_article = name == "article" or values.get("itemprop") == "articlebody"
-    is_furniture = not (is_main or name in _PAGE_FRAMES) and (parent.is_furniture or is_hidden or bool(roles))
+    is_furniture = not (is_main or is_frame) and (parent.is_furniture or is_hidden or bool(roles))
     is_link = parent.is_link or (name == "a" and "href" in values)
     return _Element(name, max(parent.marked, 2 * is_article, is_main), is_furniture, is_link)
 
