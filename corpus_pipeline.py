@@ -37,8 +37,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that have occurred before, and correct ``n_chars``. A text may end up empty."""
     cut = remove_repeated_passages(_renamed(docs))
-    if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    if "n_chars" in cut.columns:
+        length = F.length("text").cast(cut.schema["n_chars"].dataType)
         cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, length).otherwise(F.col("n_chars")))
     return _restored(cut, docs)
 
@@ -69,9 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _safe_names(docs: DataFrame) -> list[str]:
-    """Names for the columns under which none can clash with one that an operator adds."""
-    used = ("doc_id", "text", "n_chars")
-    return [name if name in used else f"column_{number}" for number, name in enumerate(docs.columns)]
+    """Names for the columns under which none can clash with another, or with one that an operator adds.
+
+    The stages use the first column that has a name exactly, or else the first that has it in another case.
+    """
+    names = [f"column_{number}" for number in range(len(docs.columns))]
+    for used in ("doc_id", "text", "n_chars"):
+        spellings = docs.columns if used in docs.columns else [name.lower() for name in docs.columns]
+        if used in spellings:
+            names[spellings.index(used)] = used
+    return names
 
 
 def _renamed(docs: DataFrame) -> DataFrame:
