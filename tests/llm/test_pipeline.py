@@ -72,3 +72,10 @@ def test_executors_need_not_have_the_package(tmp_path):
     bare = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
     ran = subprocess.run([sys.executable, "-c", task], input=job, cwd=tmp_path, env=bare, capture_output=True)
     assert ran.returncode == 0 and b"tickloom" not in ran.stdout, ran.stderr
+
+
+def test_stages_find_their_columns_among_namesakes(spark, sample_dir):
+    docs = frame(spark, DOCUMENTS, [(1, text_of(1, 60))]).toDF("DOC_ID", "text").select(F.lit(7).alias("Text"), "*")
+    for stage in (corpus_pipeline.keep_within_rules, corpus_pipeline.cut_repeated_passages):
+        kept = stage(spark, docs, sample_dir)
+        assert kept.columns == docs.columns and kept.collect() == docs.collect()

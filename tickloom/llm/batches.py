@@ -31,12 +31,14 @@ def valid_text(name: str = "text") -> Column:
 def one_row_per_id(rows: DataFrame, id_column: str = "doc_id", content: str = "text") -> DataFrame:
     """Leave out the rows without an id, and keep of those that share one the row with the greatest content.
 
-    The ids alone are read first, so that a table without repeated ids isn't shuffled.
+    A hash of the whole row decides ties, so every run and every retry keeps the same one. The ids alone are read first,
+    so that a table without repeated ids isn't shuffled.
     """
     named = rows.where(F.col(id_column).isNotNull())
     if named.groupBy(id_column).agg(F.count("*").alias("copies")).where("copies > 1").isEmpty():
         return named
-    return named.groupBy(id_column).agg(F.max_by(F.struct("*"), F.struct(content)).alias("row")).select("row.*")
+    rank = F.struct(content, F.xxhash64(F.struct("*").cast("string")))
+    return named.groupBy(id_column).agg(F.max_by(F.struct("*"), rank).alias("row")).select("row.*")
 
 
 def join_by_id(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
@@ -87,6 +89,8 @@ def with_computed(
     # Behind a generator the function runs once, even if a later filter and a later projection both use its result.
     result = unused_name(rows, "computed")
     computed = rows.withColumn(result, F.explode(F.array(run(F.struct(*inputs)))))
+    taken = [name.lower() for name in rows.columns]
+    computed = computed.drop(*(name for name in result_type.names if taken.count(name) > 1))
     return computed.withColumns({name: F.col(result)[name] for name in result_type.names}).drop(result)
 
 
