@@ -109,6 +109,17 @@ def test_quality_of_the_sample_is_learned_without_the_held_out_fold(spark, sampl
     assert_rows(queries.quality_scores(spark, spoiled), found)
 
 
+def test_a_line_that_languages_share_stays_out_of_the_dictionaries_unless_all_texts_have_it(spark):
+    def text(seed: int, lang: str) -> str:
+        own = " ".join(prose(seed, 15, SYLLABLES[lang]))
+        return own if lang == "soft" and seed < 10 else f"{own}\n{notice}"
+
+    notice = "this made up notice stands below nearly every text"
+    labelled = frame(spark, LABELLED, [(text(seed, lang), lang) for lang in SYLLABLES for seed in range(40)])
+    dictionaries = fit_dictionaries(labelled, excerpts_per_language=10)
+    assert {lang: one.count(notice.encode()) for lang, one in dictionaries.items()} == {"soft": 0, "hard": 10}
+
+
 def test_quality_is_learned_from_odd_labels_and_given_to_odd_rows(spark):
     texts = [text_of(seed, 60) if seed % 2 else text_of(seed, 60).upper().replace(" ", "!! ") for seed in range(62)]
     labels = [(n, n % 2) for n in range(60)] + [(0, 0), (0, 1), (1, None), (3, 7), (None, 1), (999, 0)]

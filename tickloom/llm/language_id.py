@@ -28,6 +28,9 @@ _CHUNK_BYTES = 2048
 # So many times the sample is drawn before the shuffle, to make up for copies and texts without letters.
 _OVERDRAW = 4
 
+# Shorter lines, such as headings and numbers, can stand in texts of several languages by chance.
+_SHORTEST_BORROWED_LINE = 30
+
 # Digits, punctuation and line breaks say more about a text's kind than about its language, and become blanks.
 _LETTERS_ONLY = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else 0x20 for byte in range(256))
 
@@ -40,6 +43,9 @@ def fit_dictionaries(
     The sample is up to ``excerpts_per_language`` excerpts of 400 characters, from the middles of the texts, chosen by
     their hashes. Equal excerpts count once, and rows without a language or a letter teach nothing. More than
     ``max_languages`` languages are an error, which bounds the size of the model.
+
+    Texts that share a line with another language, such as a licence or a quotation, are chosen last. In one language's
+    dictionary, that line would draw all short texts that hold it to that language.
     """
     rows = labelled.where("lang IS NOT NULL").select("lang", valid_text())
     sizes = dict(rows.groupBy("lang").count().limit(max_languages + 1).collect())
@@ -49,11 +55,12 @@ def fit_dictionaries(
         return {}
 
     middle = F.greatest(F.lit(1), (F.length("text") - _EXCERPT_CHARS) / 2).cast("int")
-    excerpts = rows.select("lang", F.substring("text", middle, _EXCERPT_CHARS).alias("excerpt"))
+    excerpts = rows.withColumn("excerpt", F.substring("text", middle, _EXCERPT_CHARS))
     size = F.create_map(*(F.lit(one) for entry in sizes.items() for one in entry))[F.col("lang")]
     lot = F.pmod(F.xxhash64("excerpt"), size)
-    drawn = excerpts.where((lot < _OVERDRAW * excerpts_per_language) & F.col("excerpt").rlike(_HAS_LETTER)).distinct()
-    ranked = drawn.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(lot, "excerpt")))
+    drawn = excerpts.where((lot < _OVERDRAW * excerpts_per_language) & F.col("excerpt").rlike(_HAS_LETTER))
+    own_first = Window.partitionBy("lang").orderBy("borrows", lot, "excerpt")
+    ranked = _borrowing(drawn, rows).withColumn("place", F.row_number().over(own_first))
     chosen = ranked.where(F.col("place") <= excerpts_per_language).groupBy("lang")
     samples = dict(chosen.agg(F.sort_array(F.collect_list(F.struct("place", "excerpt")))["excerpt"]).collect())
     commonest_first = sorted(samples, key=lambda lang: (-sizes[lang], lang))
@@ -77,6 +84,17 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], *, mi
     return compared.withColumn("language", language)
 
 
+def _borrowing(drawn: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each distinct excerpt, and whether its text ``borrows`` a line that the rows have in several languages."""
+    long_lines = F.filter(F.split("text", "\n"), lambda line: F.octet_length(line) >= _SHORTEST_BORROWED_LINE)
+    hashes = F.transform(long_lines, lambda line: F.xxhash64(line))
+    uses = rows.select(F.xxhash64("lang").alias("lang"), F.explode(hashes).alias("line"))
+    shared = uses.groupBy("line").agg((F.min("lang") < F.max("lang")).alias("is_shared")).where("is_shared")
+    lines = drawn.select("lang", "excerpt", F.explode_outer(hashes).alias("line")).distinct()
+    borrows = (F.count("is_shared") > 0).alias("borrows")
+    return lines.join(shared, "line", "left").groupBy("lang", "excerpt").agg(borrows)
+
+
 def _normalized(texts: pa.Array) -> list[bytes]:
     lowered = pc.utf8_lower(texts).cast(pa.large_binary()).to_pylist()
     return [b" ".join(text.translate(_LETTERS_ONLY).split()) for text in lowered]
