@@ -85,14 +85,19 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], *, mi
 
 
 def _borrowing(drawn: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each distinct excerpt, and whether its text ``borrows`` a line that the rows have in several languages."""
-    long_lines = F.filter(F.split("text", "\n"), lambda line: F.octet_length(line) >= _SHORTEST_BORROWED_LINE)
-    hashes = F.transform(long_lines, lambda line: F.xxhash64(line))
-    uses = rows.select(F.xxhash64("lang").alias("lang"), F.explode(hashes).alias("line"))
+    """Each distinct excerpt, and whether its text ``borrows`` a line that the rows have in several languages.
+
+    A line is one row on both sides of the join. Its list of excerpts, as hashes, is no longer than the draw.
+    """
+    long_lines = F.filter(F.split("text", "\n"), lambda one: F.octet_length(one) >= _SHORTEST_BORROWED_LINE)
+    line = F.explode(F.transform(long_lines, lambda one: F.xxhash64(one))).alias("line")
+    uses = rows.select(F.xxhash64("lang").alias("lang"), line)
     shared = uses.groupBy("line").agg((F.min("lang") < F.max("lang")).alias("is_shared")).where("is_shared")
-    lines = drawn.select("lang", "excerpt", F.explode_outer(hashes).alias("line")).distinct()
-    borrows = (F.count("is_shared") > 0).alias("borrows")
-    return lines.join(shared, "line", "left").groupBy("lang", "excerpt").agg(borrows)
+    code = F.xxhash64("excerpt").alias("code")
+    lines = drawn.select(code, line).groupBy("line").agg(F.collect_set("code").alias("codes"))
+    borrowers = lines.join(shared, "line", "left_semi").select(F.explode("codes").alias("borrower")).distinct()
+    marked = drawn.select("lang", "excerpt", code).distinct().join(borrowers, F.expr("code = borrower"), "left")
+    return marked.select("lang", "excerpt", F.col("borrower").isNotNull().alias("borrows"))
 
 
 def _normalized(texts: pa.Array) -> list[bytes]:
