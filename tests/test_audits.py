@@ -4,10 +4,12 @@ import json
 import unicodedata
 from collections import defaultdict
 
+import pytest
+
 from tests.building import add_inputs, at, epoch_ms, message, payload, tick
 from tests.comparing import assert_rows, rows, sql_rows
 from tickloom.functions.times import MINUTE
-from tickloom.plans import feed_health, tick_tables
+from tickloom.plans import feed_health, feed_health_sql, tick_tables
 
 
 def topic(folder, *sent: tuple[str, float, float, int]) -> str:
@@ -19,6 +21,11 @@ def topic(folder, *sent: tuple[str, float, float, int]) -> str:
     return add_inputs(folder, tick_messages=messages)
 
 
+def assert_stalls(spark, inputs: str, expected: list[tuple]) -> None:
+    assert_rows(feed_health.partition_stall_audit(spark, inputs), expected)
+    assert_rows(sql_rows(feed_health_sql.PARTITION_STALLS, inputs), expected)
+
+
 def test_a_fast_clock_makes_the_ticks_of_other_symbols_late(spark, tmp_path):
     inputs = topic(tmp_path, ("FAST", 240, 0, 0), ("A", 10, 10, 0), ("A", 70, 70, 1), ("A", 130, 130, 1))
     assert_rows(feed_health.late_tick_audit(spark, inputs), [(1, 2, "A", at(70), at(120), at(120))])
@@ -47,6 +54,30 @@ def test_a_stalled_partition_is_told_from_a_quiet_one(spark, tmp_path):
     assert_rows(feed_health.partition_stall_audit(spark, inputs), [(1, at(0), at(300), 300.0, 4.0, 2)])
 
 
+@pytest.mark.parametrize("resumed, spacing", [(359.8, 0.01), (360, 2.5)], ids=["at_second_59.8", "over_ten_minutes"])
+def test_a_backlog_is_counted_whenever_it_arrives(spark, tmp_path, resumed, spacing):
+    punctual = [("A", second, second, 0) for second in range(60)]
+    backlog = [("A", 60 + number, resumed + number * spacing, 0) for number in range(240)]
+    inputs = topic(tmp_path, *punctual, *backlog)
+    assert_stalls(spark, inputs, [(0, at(59), at(resumed), resumed - 59.0, resumed - 119.0, 240)])
+
+
+def test_a_held_tick_belongs_to_the_pause_that_contains_its_stamp(spark, tmp_path):
+    punctual = [("A", second, second, 0) for second in (0, 300, 600)]
+    of_the_first = [("A", 100, 601, 0), ("A", 100, 660, 0), ("A", 200, 200_000, 0)]
+    of_the_second = [("A", 400, 602, 0), ("A", 500, 603, 0)]
+    of_neither = [("A", stamped, 700, 0) for stamped in (-10, 0, 300, 600, 610)]
+    of_another_partition = 2 * [("B", 100, 300, 1)]
+    inputs = topic(tmp_path, *punctual, *of_the_first, *of_the_second, *of_neither, *of_another_partition)
+    assert_stalls(spark, inputs, [(0, at(0), at(300), 300.0, 4.0, 3), (0, at(300), at(600), 300.0, 4.0, 2)])
+
+
+def test_a_stall_of_hours_keeps_the_ticks_of_both_sides_of_midnight(spark, tmp_path):
+    backlog = [("A", 60 * minute, 7320 + minute, 0) for minute in range(-119, 120)]
+    inputs = topic(tmp_path, ("A", -7200, -7200, 0), ("A", 7200, 7200, 0), *backlog)
+    assert_stalls(spark, inputs, [(0, at(-7200), at(7200), 14_400.0, 239.0, 239)])
+
+
 def test_only_times_that_the_broker_confirms_are_recovered(spark, tmp_path):
     stamp = epoch_ms(at(0.123))
     times = [

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.text import utf8_text
-from tickloom.functions.times import DAY, HOUR, MINUTE, SECOND, micros, micros_between, period_start
+from tickloom.functions.times import DAY, HOUR, MINUTE, QUARTER_HOUR, SECOND, micros, micros_between, period_start
 from tickloom.operators.candles import CANDLE_KEY, TOPIC_ORDER, candle_values
 from tickloom.operators.series import Series
 from tickloom.operators.ticks import ARRIVAL_ORDER, message_ticks, parse_messages
@@ -39,10 +39,10 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 def partition_stalls(messages: DataFrame, silence: timedelta, min_share: float) -> DataFrame:
     """The pauses longer than ``silence`` after which a partition delivered the ticks that it had held back.
 
-    ``held_ticks`` were stamped inside the pause, waited longer than ``silence``, and came in the period of that length
-    in which the partition resumed. ``expected_ticks`` is how many there would be at the rate of the last period before
-    the pause. A partition that was merely quiet may deliver a straggler, so a stall must have held more than one tick,
-    and at least ``min_share`` of the expected ones.
+    ``held_ticks`` were stamped inside the pause and waited longer than ``silence``, however long after the pause they
+    came. ``expected_ticks`` is how many there would be at the rate of the last period of that length before the pause.
+    A partition that was merely quiet may deliver a straggler, so a stall must have held more than one tick, and at
+    least ``min_share`` of the expected ones.
     """
     key = ["msg_partition", "period"]
     waited = F.col("reject_reason").isNull() & (micros_between("event_timestamp", "broker_time") > micros(silence))
@@ -57,18 +57,31 @@ def partition_stalls(messages: DataFrame, silence: timedelta, min_share: float)
     )
     linked = Series(("msg_partition",), ("period",), DAY).previous(periods, "last_at", "rate")
     length = micros_between("previous_last_at", "resumed_at")
-    pauses = linked.where(length > micros(silence)).select(
-        *key,
+    pause = F.struct(
         F.col("previous_last_at").alias("stalled_from"),
         "resumed_at",
         (length / micros(SECOND)).alias("stalled_seconds"),
         (F.col("previous_rate") * (length / micros(silence) - 1)).alias("expected_ticks"),
     )
-    held = pauses.join(arrivals, key).where("waiting_since > stalled_from")
-    counted = held.groupBy(pauses.drop("period").columns).agg(F.sum("sent").alias("held_ticks"))
+    pauses = linked.where(length > micros(silence)).select("msg_partition", pause.alias("pause"))
+    counted = _count_held_ticks(pauses, arrivals).select("msg_partition", "pause.*", "held_ticks")
     return counted.where((F.col("held_ticks") > 1) & (F.col("held_ticks") >= min_share * F.col("expected_ticks")))
 
 
+def _count_held_ticks(pauses: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Count each waiting tick for the pause that contains its stamp, both ends excluded.
+
+    A partition's pauses don't overlap, so that can only be the last one to begin before the stamp.
+    """
+    waiting = arrivals.where(F.col("waiting_since").isNotNull())
+    stamps = waiting.groupBy("msg_partition", F.col("waiting_since").alias("since")).agg(F.sum("sent").alias("sent"))
+    starts = pauses.withColumns({"since": F.col("pause.stalled_from"), "is_pause": F.lit(True)})
+    instants = stamps.withColumn("is_pause", F.lit(False)).unionByName(starts, allowMissingColumns=True)
+    ticks_first = Series(("msg_partition",), ("since", "is_pause"), QUARTER_HOUR)
+    held = ticks_first.running(instants, pause=(F.max, F.col("pause"))).where("since < pause.resumed_at")
+    return held.groupBy("msg_partition", "pause").agg(F.sum("sent").alias("held_ticks"))
+
+
 def symbol_ordering(messages: DataFrame) -> DataFrame:
     """Per symbol, how far the topic is from holding its ticks under its key, in one partition, in time order."""
     wrong = (~F.col("msg_key").eqNullSafe(F.col("symbol").cast("binary"))).alias("wrong")

@@ -74,8 +74,8 @@ SELECT pauses.*, (epoch_us(resumed_at) - epoch_us(stalled_from)) / 1e6 AS stalle
 FROM pauses
 JOIN rates ON rates.msg_partition = pauses.msg_partition AND minute = date_trunc('minute', stalled_from)
 JOIN topic_ticks held
-  ON held.msg_partition = pauses.msg_partition AND date_trunc('minute', broker_time) = date_trunc('minute', resumed_at)
-WHERE broker_time > event_timestamp + INTERVAL 1 MINUTE AND event_timestamp > stalled_from
+  ON held.msg_partition = pauses.msg_partition AND event_timestamp > stalled_from AND event_timestamp < resumed_at
+WHERE broker_time > event_timestamp + INTERVAL 1 MINUTE
 GROUP BY ALL HAVING held_ticks > 1 AND held_ticks >= 0.25 * expected_ticks"""
 
 PAYLOAD_MEMBERS = f"""
