@@ -7,12 +7,15 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests import histories
 from tests.building import INF, add_inputs, at, candle, tick
 from tests.comparing import assert_rows, rows
+from tests.memory import MB, peak_of, with_task_peak
 from tickloom.operators import deadband
 from tickloom.plans import market, reports
+from tickloom.session import scoped_settings
 
 
 def walk(seed: int, steps: int, spread: float, drift: float = 0) -> list[float]:
@@ -123,3 +126,41 @@ def test_deadband(spark, inputs):
 def test_few_of_a_slices_points_reach_the_pass_over_its_symbol(prices, most_entries):
     one_slice = pd.DataFrame([{"symbol": "A", "slice": 0, "times": np.arange(90_000), "prices": np.array(prices)}])
     assert len(deadband._summarize(one_slice, 0.005)["lows"][0]) <= most_entries
+
+
+def test_a_deadband_task_holds_few_of_its_points_at_once_and_the_session_keeps_its_batch_size(spark, tmp_path):
+    step = (F.col("id") / 100).cast("long")
+    points = spark.range(2_000_000).select(
+        (F.col("id") % 100).cast("string").alias("symbol"),
+        F.timestamp_seconds(step).alias("event_timestamp"),
+        (100.0 + F.floor(step / 1000)).alias("price"),
+    )
+
+    def totals() -> tuple:
+        return tuple(deadband.deadband(points, 0.005).agg(F.count("*"), F.sum("points_covered")).first())
+
+    with scoped_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "64000000b"}):
+        found, peak = with_task_peak(totals, tmp_path)
+        assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "64000000b"
+    assert found == (100 * 20, 2_000_000)
+    assert peak < 16 * MB
+
+
+def test_the_memory_for_a_crowded_slice_is_proportional_to_its_points():
+    size = 300_000
+    prices = np.array(walk(1, size, 1e-5))
+    one_slice = pd.DataFrame([{"symbol": "A", "slice": 0, "times": np.arange(size), "prices": prices}])
+    assert peak_of(lambda: deadband._summarize(one_slice, 0.005)) < 200 * size
+
+
+@pytest.mark.parametrize("spread", [0, 1e-4, 1e-3, 1e-2])
+def test_every_point_finds_the_last_one_that_its_slice_would_keep(spread):
+    sizes = np.array([1, 2, 3, 255, 256, 257, 1, 1024, 700])
+    prices, ends = walk(5, sizes.sum(), spread), np.repeat(sizes.cumsum(), sizes)
+    expected = []
+    for kept, end in enumerate(ends):
+        for later in range(kept + 1, end):
+            if not 0.995 <= prices[later] / prices[kept] <= 1.005:
+                kept = later
+        expected.append(kept)
+    assert deadband._last_kept(np.array(prices), ends, 0.005).tolist() == expected

@@ -7,6 +7,8 @@ no longer matters. That allows three steps:
 1. Each slice works out on its own where it would end for any anchor.
 2. A pass over these summaries, in time order, finds each slice's true anchor.
 3. Each slice picks its points, again on its own.
+
+A task holds one small batch of whole slices at a time, so its memory doesn't grow with the history or the symbols.
 """
 
 import sys
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import period_number
 from tickloom.operators.points import POINT_SERIES
-from tickloom.sources.workspace import materialize
+from tickloom.sources.workspace import materialize, materialize_in_small_batches
 
 # The functions that run in tasks travel with the job, so executors needn't have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -45,7 +47,7 @@ def deadband(points: DataFrame, tolerance: float) -> DataFrame:
     anchored = slices.join(anchors, _SLICE_KEY)
     kept = anchored.mapInPandas(lambda batches: (_keep_points(batch, tolerance) for batch in batches), _KEPT)
     by_point = kept.groupBy("symbol", F.timestamp_micros("time").alias("event_timestamp"), "price")
-    return by_point.agg(F.sum("covered").alias("points_covered"))
+    return materialize_in_small_batches(by_point.agg(F.sum("covered").alias("points_covered")))
 
 
 def _stays_inside(low, high, anchor, tolerance: float):
@@ -55,19 +57,27 @@ def _stays_inside(low, high, anchor, tolerance: float):
 def _last_kept(prices: np.ndarray, slice_ends: np.ndarray, tolerance: float) -> np.ndarray:
     """For every point, the index of the last point that its slice keeps if it keeps this one.
 
-    Each point finds the first later one outside its band by skipping stretches of halving length, whose
-    extremes are known. Doubling these links then leads to the end of every chain, all in n log n steps.
+    Each point finds the first later one outside its band by skipping stretches whose extremes are known, first of
+    doubling and then of halving length. A stretch starts at a multiple of its length, so there are only 2n of them.
+    Doubling these links then leads to the end of every chain, all in n log n steps.
     """
     own = np.arange(len(prices))
+    longest = (slice_ends - own).max()
     stretches = [(1, prices, prices)]
-    while 2 * stretches[-1][0] <= (slice_ends - own).max():
+    while 2 * stretches[-1][0] <= longest:
         length, low, high = stretches[-1]
-        lower, higher = np.minimum(low[:-length], low[length:]), np.maximum(high[:-length], high[length:])
-        stretches.append((2 * length, lower, higher))
+        stretches.append((2 * length, np.minimum(low[:-1:2], low[1::2]), np.maximum(high[:-1:2], high[1::2])))
     following = own + 1
+
+    def skip(at_start: np.ndarray, length: int, low: np.ndarray, high: np.ndarray) -> None:
+        asking = np.flatnonzero(at_start & (following + length <= slice_ends))
+        at = following[asking] // length
+        following[asking[_stays_inside(low[at], high[at], prices[asking], tolerance)]] += length
+
+    for length, low, high in stretches:
+        skip((following & (2 * length - 1)) == length, length, low, high)
     for length, low, high in reversed(stretches):
-        at = np.minimum(following, len(low) - 1)
-        following += length * ((following + length <= slice_ends) & _stays_inside(low[at], high[at], prices, tolerance))
+        skip((following & (length - 1)) == 0, length, low, high)
     last = np.where(following < slice_ends, following, own)
     for _ in stretches:
         last = last[last]

@@ -14,6 +14,8 @@ from tickloom.sources.files import Folder
 # Once rows are written down, nothing reads the shuffles that led to them again.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "512k"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without that setting."""
@@ -41,6 +43,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def materialize_in_small_batches(rows: DataFrame) -> DataFrame:
+    """`materialize` rows whose Python steps take long arrays, handing those steps about half a megabyte at a time.
+
+    By default such rows fill batches of 64 MB, and a task's working arrays take many times that. Spark reads the limit
+    when a task runs, so only rows that are computed here can have it without a lasting change to the session.
+    """
+    with scoped_settings(rows.sparkSession, _SMALL_BATCHES):
+        return materialize(rows)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Provide a `materialize` for jobs of many large steps, whose tables last only as long as the block.
