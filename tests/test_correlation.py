@@ -1,11 +1,15 @@
 """Correlations over several tiles and days, and groups along chains of any length."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tests.building import add_inputs, at, candle, frame
 from tests.comparing import assert_matches_sql, assert_rows
+from tests.memory import MB, with_task_peak
 from tickloom.operators import correlation
 from tickloom.operators.groups import connected_groups
 from tickloom.operators.returns import minute_returns
@@ -40,6 +44,28 @@ def test_few_symbols_with_a_long_history_keep_all_cores_busy_and_give_a_forest(s
     assert (pairs.count(), correlation.correlated_forests(returns, 20, 0.6).count()) == (30 * 29 // 2, 29)
 
 
+@pytest.mark.parametrize("cores", [1, 2], ids=["whole history", "days dealt out"])
+def test_a_full_tile_whose_pairs_all_pass_takes_little_more_memory_than_its_moments(spark, tmp_path, cores):
+    symbols = 700
+    step = (F.col("id") / symbols).cast("long")
+    returns = spark.range(symbols * 100).select(
+        (F.col("id") % symbols).cast("string").alias("symbol"),
+        F.timestamp_seconds(step % 2 * 86_400 + step * 60).alias("window_start"),
+        (F.sin(step) + 0.1 * F.rand(1)).alias("log_return"),
+    )
+
+    def counts() -> tuple[int, int, int]:
+        pairs = correlation.correlated_pairs(returns, 100, 0.5)
+        different = pairs.where("symbol_a < symbol_b").select("symbol_a", "symbol_b").distinct()
+        return pairs.count(), different.count(), correlation.correlated_forests(returns, 100, 0.6).count()
+
+    with patch.object(SparkContext, "defaultParallelism", cores):
+        found, peak = with_task_peak(counts, tmp_path)
+    all_pairs, moments = symbols * (symbols - 1) // 2, 6 * 8 * symbols**2
+    assert found == (all_pairs, all_pairs, symbols - 1)
+    assert peak < moments + 24 * MB
+
+
 @pytest.mark.parametrize("links_per_task", [20, 1000])
 def test_groups_of_a_long_chain_a_star_and_a_loner(spark, links_per_task):
     chain, star = [f"chain {number:03}" for number in range(100)], [f"star {number:02}" for number in range(30)]

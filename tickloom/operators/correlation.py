@@ -3,7 +3,8 @@
 A self-join on the minute would make a row for every pair of symbols in every minute. Instead the symbols
 are hashed into blocks of bounded size, and each pair of blocks forms a tile of the correlation matrix. A
 task reads its tile's returns one day at a time, folds each day into the tile's moments by matrix products,
-and puts out only the pairs that pass. Its memory depends on neither the history nor the number of symbols.
+and puts out only the pairs that pass. Its memory depends on neither the history nor the number of symbols:
+it holds the moments and one day's returns, and all other work goes through the tile in narrow strips of rows.
 Where there are too few tiles to keep the cluster busy, the days are dealt out too, and the moments merged.
 """
 
@@ -21,16 +22,17 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, period_number, period_offset
 from tickloom.operators.groups import least_connected
-from tickloom.sources.workspace import materialize
+from tickloom.sources.workspace import materialize, materialize_in_small_batches
 
 # The functions that run in tasks travel with the job, so executors needn't have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _PAIRS = "symbol_a string, symbol_b string, shared_minutes long, correlation double"
-_PARTIAL_TILES = "tile int, rows array<string>, columns array<string>, moments binary"
+_PARTIAL_TILES = "tile int, rows array<string>, columns array<string>, start int, moments binary"
 _SMALLEST_BLOCK = 32
 _LARGEST_BLOCK = 768
 _INSTANTS_PER_PRODUCT = 2048
+_ROWS_PER_STRIP = 64
 
 # A variance this small beside the sum of squares it came from is rounding error: the values were all equal.
 _ROUNDING = 1e-13
@@ -44,22 +46,31 @@ def correlated_pairs(returns: DataFrame, min_minutes: int, min_strength: float)
 def correlated_forests(returns: DataFrame, min_minutes: int, min_correlation: float) -> DataFrame:
     """Links that connect the same symbols as the positively `correlated_pairs` do, at most one per symbol and tile."""
 
-    def forest(tile: _Tile) -> pd.DataFrame:
-        links = tile.pairs(min_minutes, min_correlation).query("correlation > 0")
-        symbols, least = least_connected(links["symbol_a"].to_numpy(), links["symbol_b"].to_numpy())
-        return pd.DataFrame({"symbol_a": least, "symbol_b": symbols})[least != symbols]
+    def forest(tile: _Tile) -> Iterator[pd.DataFrame]:
+        symbols = least = np.array([], dtype=object)
+        for pairs in tile.pairs(min_minutes, min_correlation):
+            links = pairs[pairs["correlation"] > 0]
+            symbols, least = least_connected(np.append(least, links["symbol_a"]), np.append(symbols, links["symbol_b"]))
+        yield pd.DataFrame({"symbol_a": least, "symbol_b": symbols})[least != symbols]
 
     return _for_each_tile(returns, forest, "symbol_a string, symbol_b string")
 
 
-def _for_each_tile(returns: DataFrame, finish: Callable[["_Tile"], pd.DataFrame], schema: str) -> DataFrame:
+def _for_each_tile(returns: DataFrame, finish: Callable[["_Tile"], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
     """The rows that ``finish`` makes of each tile's moments over the whole history."""
-    dealt, tiles, shares = _dealt_out(returns)
+
+    def finished(tiles: Iterator[_Tile]) -> Iterator[pd.DataFrame]:
+        return (rows for tile in tiles for rows in finish(tile))
+
+    def in_strips(tiles: Iterator[_Tile]) -> Iterator[pd.DataFrame]:
+        return (row for tile in tiles for row in tile.as_rows())
+
+    dealt, tile_count, shares = _dealt_out(returns)
     if shares == 1:
-        return dealt.mapInPandas(lambda batches: (finish(tile) for _, tile in _folded(batches)), schema)
-    partial = dealt.mapInPandas(lambda batches: (tile.as_row(key) for key, tile in _folded(batches)), _PARTIAL_TILES)
-    gathered = partial.repartitionById(tiles, "tile").sortWithinPartitions("tile")
-    return gathered.mapInPandas(lambda batches: map(finish, _completed(batches)), schema)
+        return materialize_in_small_batches(dealt.mapInPandas(lambda batches: finished(_folded(batches)), schema))
+    partial = dealt.mapInPandas(lambda batches: in_strips(_folded(batches)), _PARTIAL_TILES)
+    gathered = partial.repartitionById(tile_count, "tile").sortWithinPartitions("tile")
+    return materialize_in_small_batches(gathered.mapInPandas(lambda batches: finished(_completed(batches)), schema))
 
 
 def _dealt_out(returns: DataFrame) -> tuple[DataFrame, int, int]:
@@ -96,17 +107,17 @@ def _by_tile(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, Iterator]]:
     return groupby((row for batch in batches for row in batch.itertuples()), attrgetter("tile"))
 
 
-def _folded(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, "_Tile"]]:
+def _folded(batches: Iterator[pd.DataFrame]) -> Iterator["_Tile"]:
     for key, of_tile in _by_tile(batches):
-        tile = _Tile()
+        tile = _Tile(key)
         for _, of_day in groupby(of_tile, attrgetter("day")):
             tile.add_day(list(of_day))
-        yield key, tile
+        yield tile
 
 
 def _completed(batches: Iterator[pd.DataFrame]) -> Iterator["_Tile"]:
-    for _, shares in _by_tile(batches):
-        tile = _Tile()
+    for key, shares in _by_tile(batches):
+        tile = _Tile(key)
         for share in shares:
             tile.add_share(share)
         yield tile
@@ -116,34 +127,32 @@ def _slots_of(symbols: Iterable[str], slots: dict[str, int]) -> list[int]:
     return [slots.setdefault(symbol, len(slots)) for symbol in symbols]
 
 
+def _pieces(size: int, step: int) -> Iterator[slice]:
+    return (slice(start, start + step) for start in range(0, size, step))
+
+
 class _Side:
-    """One day's returns of the symbols along one side of a tile.
+    """Some symbols by some instants of a day: 1 where there is a return, the return itself, and its square.
 
     Each symbol's returns are taken relative to their median, so that sums of squares don't cancel.
     """
 
-    def __init__(self, series: Iterable, slots: dict[str, int]):
-        symbols, instants, returns = zip(*[(one.symbol, one.instants, one.returns) for one in series])
-        self.slots = _slots_of(symbols, slots)
-        self.centres = np.array([np.sort(values)[len(values) // 2] for values in returns])
-        self.owners = np.repeat(np.arange(len(symbols)), [len(values) for values in returns])
-        self.instants = np.concatenate(instants)
-        self.values = np.concatenate(returns) - self.centres[self.owners]
-
-    def matrices(self, instants: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Symbols by the given instants: 1 where there is a return, and the return itself."""
-        column = pd.Index(instants).get_indexer(self.instants)
-        found = column >= 0
-        present, values = np.zeros((2, len(self.slots), len(instants)))
-        present[self.owners[found], column[found]] = 1
-        values[self.owners[found], column[found]] = self.values[found]
-        return present, values
+    def __init__(self, series: list, instants: np.ndarray):
+        self.centres = np.array([np.sort(one.returns)[len(one.returns) // 2] for one in series])
+        self.present, self.values = np.zeros((2, len(series), len(instants)))
+        for row, one in enumerate(series):
+            column = np.searchsorted(instants[:-1], one.instants)
+            found = instants[column] == one.instants
+            self.present[row, column[found]] = 1
+            self.values[row, column[found]] = one.returns[found] - self.centres[row]
+        self.squares = self.values * self.values
 
 
 class _Tile:
     """For every row and column symbol: count, both means, both squared deviations and the co-deviation."""
 
-    def __init__(self):
+    def __init__(self, key: int):
+        self.key = key
         self.rows: dict[str, int] = {}
         self.columns: dict[str, int] = {}
         self.moments = np.zeros((6, 0, 0))
@@ -152,49 +161,65 @@ class _Tile:
         of_rows, of_columns = [one for one in series if one.is_row], [one for one in series if one.is_column]
         if not of_rows or not of_columns:
             return
-        left, right = _Side(of_rows, self.rows), _Side(of_columns, self.columns)
-        cells = self._cells(left.slots, right.slots)
-        shared = np.intersect1d(pd.unique(left.instants), pd.unique(right.instants))
-        for start in range(0, len(shared), _INSTANTS_PER_PRODUCT):
-            part = _moments(left, right, shared[start : start + _INSTANTS_PER_PRODUCT])
-            self.moments[cells] = _merged(self.moments[cells], part)
-
-    def as_row(self, key: int) -> pd.DataFrame:
-        fields = {"rows": list(self.rows), "columns": list(self.columns), "moments": self.moments.tobytes()}
-        return pd.DataFrame([{"tile": key, **fields}])
+        rows, columns = self._slots([one.symbol for one in of_rows], [one.symbol for one in of_columns])
+        shared = np.intersect1d(_instants_of(of_rows), _instants_of(of_columns))
+        for span in _pieces(len(shared), _INSTANTS_PER_PRODUCT):
+            right = _Side(of_columns, shared[span])
+            for strip in _pieces(len(rows), _ROWS_PER_STRIP):
+                self._add(rows[strip], columns, _moments(_Side(of_rows[strip], shared[span]), right))
+
+    def as_rows(self) -> Iterator[pd.DataFrame]:
+        """One row for each strip. All name every symbol, so slots are given out alike whichever arrives first."""
+        fields = {"tile": self.key, "rows": list(self.rows), "columns": list(self.columns)}
+        for strip in _pieces(len(self.rows), _ROWS_PER_STRIP):
+            yield pd.DataFrame([{**fields, "start": strip.start, "moments": self.moments[:, strip].tobytes()}])
 
     def add_share(self, share) -> None:
-        """Add the moments of other days, from their `as_row`."""
-        cells = self._cells(_slots_of(share.rows, self.rows), _slots_of(share.columns, self.columns))
-        so_far = self.moments[cells]
-        self.moments[cells] = _merged(so_far, np.frombuffer(share.moments).reshape(so_far.shape))
-
-    def _cells(self, rows: list[int], columns: list[int]) -> tuple:
-        """The index of some slots' moments, having made room for any that are new."""
+        """Add the moments of other days, from one of their `as_rows`."""
+        rows, columns = self._slots(share.rows, share.columns)
+        moments = np.frombuffer(share.moments).reshape(6, -1, len(columns))
+        self._add(rows[share.start : share.start + _ROWS_PER_STRIP], columns, moments)
+
+    def _slots(self, rows: Iterable[str], columns: Iterable[str]) -> tuple[list[int], list[int]]:
+        """The slots of some row and column symbols, having made room for any that are new."""
+        slots = _slots_of(rows, self.rows), _slots_of(columns, self.columns)
         _, height, width = self.moments.shape
-        self.moments = np.pad(self.moments, ((0, 0), (0, len(self.rows) - height), (0, len(self.columns) - width)))
-        return slice(None), *np.ix_(rows, columns)
-
-    def pairs(self, min_minutes: int, min_strength: float) -> pd.DataFrame:
-        count, mean_x, mean_y, spread_x, spread_y, joint = self.moments
-        varies = (spread_x > count * (_ROUNDING * mean_x) ** 2) & (spread_y > count * (_ROUNDING * mean_y) ** 2)
-        scale = np.sqrt(spread_x) * np.sqrt(spread_y)
-        passes = varies & (count >= min_minutes) & (np.abs(joint) >= min_strength * scale)
-        found = np.nonzero(np.triu(passes, 1) if self.rows == self.columns else passes)
-        one, other = (np.array(list(side), dtype=object)[at] for side, at in zip((self.rows, self.columns), found))
-        return pd.DataFrame(
-            {
-                "symbol_a": np.minimum(one, other),
-                "symbol_b": np.maximum(one, other),
-                "shared_minutes": count[found].astype(np.int64),
-                "correlation": np.clip(joint[found] / scale[found], -1, 1),
-            }
-        )
-
-
-def _moments(left: _Side, right: _Side, instants: np.ndarray) -> tuple[np.ndarray, ...]:
+        if (height, width) != (len(self.rows), len(self.columns)):
+            self.moments = np.pad(self.moments, ((0, 0), (0, len(self.rows) - height), (0, len(self.columns) - width)))
+        return slots
+
+    def _add(self, rows: list[int], columns: list[int], moments: tuple[np.ndarray, ...]) -> None:
+        cells = slice(None), *np.ix_(rows, columns)
+        self.moments[cells] = _merged(self.moments[cells], moments)
+
+    def pairs(self, min_minutes: int, min_strength: float) -> Iterator[pd.DataFrame]:
+        rows, columns = (np.array(list(side), dtype=object) for side in (self.rows, self.columns))
+        for strip in _pieces(len(rows), _ROWS_PER_STRIP):
+            count, mean_x, mean_y, spread_x, spread_y, joint = self.moments[:, strip]
+            varies = (spread_x > count * (_ROUNDING * mean_x) ** 2) & (spread_y > count * (_ROUNDING * mean_y) ** 2)
+            scale = np.sqrt(spread_x) * np.sqrt(spread_y)
+            passes = varies & (count >= min_minutes) & (np.abs(joint) >= min_strength * scale)
+            found = np.nonzero(np.triu(passes, strip.start + 1) if self.rows == self.columns else passes)
+            one, other = rows[strip][found[0]], columns[found[1]]
+            yield pd.DataFrame(
+                {
+                    "symbol_a": np.minimum(one, other),
+                    "symbol_b": np.maximum(one, other),
+                    "shared_minutes": count[found].astype(np.int64),
+                    "correlation": np.clip(joint[found] / scale[found], -1, 1),
+                }
+            )
+
+
+def _instants_of(series: list) -> np.ndarray:
+    """The instants at which any of the symbols has a return, each at most once per strip."""
+    strips = (series[strip] for strip in _pieces(len(series), _ROWS_PER_STRIP))
+    return np.concatenate([pd.unique(np.concatenate([one.instants for one in strip])) for strip in strips])
+
+
+def _moments(left: _Side, right: _Side) -> tuple[np.ndarray, ...]:
     """The moments of every pair over those of the instants at which both have a return."""
-    (has_x, x), (has_y, y) = left.matrices(instants), right.matrices(instants)
+    has_x, x, has_y, y = left.present, left.values, right.present, right.values
     count = has_x @ has_y.T
     sum_x, sum_y = x @ has_y.T, has_x @ y.T
     mean_x, mean_y = sum_x / np.maximum(count, 1), sum_y / np.maximum(count, 1)
@@ -206,8 +231,8 @@ def _moments(left: _Side, right: _Side, instants: np.ndarray) -> tuple[np.ndarra
         count,
         mean_x + left.centres[:, None],
         mean_y + right.centres[None, :],
-        spread((x * x) @ has_y.T, sum_x * mean_x),
-        spread(has_x @ (y * y).T, sum_y * mean_y),
+        spread(left.squares @ has_y.T, sum_x * mean_x),
+        spread(has_x @ right.squares.T, sum_y * mean_y),
         x @ y.T - sum_x * mean_y,
     )
 
