@@ -17,6 +17,7 @@ from tickloom.session import scoped_settings
 from tickloom.sources import workspace
 from tickloom.sources.datasets import STORED_TICKS, TICK_MESSAGES
 from tickloom.sources.tables import ParquetTable
+from tickloom.streaming.alerts import taken_ticks
 
 
 @pytest.fixture
@@ -65,6 +66,15 @@ def test_an_indicator_reads_the_log_once_and_its_windows_share_their_shuffles(sp
     assert found.count("FileScan") == 1 and found.count("- Exchange") <= 6
 
 
+def test_alerts_collapse_resent_ticks_and_then_move_each_field_to_its_slice_once(spark, sample_dir, plan):
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = plan(taken_ticks(message_ticks(TICK_MESSAGES.read(spark, sample_dir))))
+    with_context, _, apart = found.partition("Union")
+    to_slices, to_instants, *_ = re.findall(r"- Exchange.*\n(.*)", apart)
+    assert "Exchange" not in with_context and found.count("FileScan") == 1
+    assert "partial_min" in to_instants and "struct(" not in to_slices
+
+
 def test_dashboard_filters_reach_the_scan(spark, sample_dir, plan):
     with patch.object(skew, "materialize", wraps=skew.materialize) as written:
         samples.price_series(spark, sample_dir)

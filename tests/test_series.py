@@ -38,6 +38,12 @@ def test_running_and_remaining_totals(series, readings):
     assert_rows(found, rows(readings.withColumns({"before": before, "after": after})))
 
 
+def test_totals_of_gathered_rows(series, readings):
+    found = series.running(series.gathered(readings), before=(F.sum, F.col("value")))
+    before = F.sum("value").over(whole().rowsBetween(Window.unboundedPreceding, -1))
+    assert_rows(found, rows(readings.withColumn("before", before)))
+
+
 def test_previous_row(series, readings):
     assert_rows(series.previous(readings, "value"), rows(readings.withColumn("previous", F.lag("value").over(whole()))))
 

@@ -13,12 +13,13 @@ from tests.building import add_inputs, at, candle, frame, lose_last_commits, quo
 from tests.comparing import assert_matches_sql, assert_rows, rows
 from tickloom.functions.times import MILLISECOND, MINUTE, SECOND
 from tickloom.plans import ingestion, ingestion_sql, live, live_sql, producer
-from tickloom.schemas import CANDLE_TABLE, CANDLES, LOADED_TICK_TABLE
+from tickloom.schemas import CANDLE_TABLE, CANDLES, LOADED_TICK_TABLE, POSITION, TIMESTAMP, joined, optional
 from tickloom.sources.archives import Archive
 from tickloom.sources.database import Database, DatabaseTable
 from tickloom.sources.datasets import UnsuitableInput
 from tickloom.sources.tables import ParquetTable
 from tickloom.sources.topics import FolderTopic
+from tickloom.streaming.alerts import LAST_TAKEN_TABLE, taken_ticks
 from tickloom.streaming.candles import REVISION_LOG
 from tickloom.streaming.ingest import IngestJob
 from tickloom.streaming.verification import UnbalancedOutputs, balance
@@ -138,6 +139,18 @@ def test_a_late_tick_reaches_the_sliding_windows_that_are_still_open(deliver):
     assert_rows(rows(stats, "window_end", "tick_count", "avg_price"), expected)
 
 
+def test_ticks_are_taken_once_among_copies_ties_and_nulls(spark):
+    schema = joined(LAST_TAKEN_TABLE.schema, optional(broker_time=TIMESTAMP), POSITION)
+    remembered = [("A", at(0), 1.0, None, None, None), ("A", at(0), 9.0, at(0), 0, 0)]
+    resent = [("A", at(5), price, at(5), 0, offset) for price, offset in [(2.0, 1), (2.0, 1), (8.0, 1), (1.5, 2)]]
+    overtaken = [("A", at(hours=2), 3.0, at(6), 0, 3), ("A", at(hours=1), 7.0, at(7), 0, 4)]
+    nameless = [(None, at(1), 4.0, at(1), None, 0), (None, at(hours=1), 5.0, at(1), 1, None)]
+    taken = taken_ticks(frame(spark, schema, remembered + resent + overtaken + nameless).repartition(3))
+    expected = [("A", 1.0, 2.0), ("A", 2.0, 3.0), ("A", 3.0, None), (None, 4.0, 5.0), (None, 5.0, None)]
+    assert_rows(rows(taken, "symbol", "price", "next.price"), expected)
+    assert_rows(taken_ticks(frame(spark, schema, [])), [])
+
+
 def test_a_quote_and_its_message_meet_in_either_order_however_late(deliver):
     quotes = [response(number, quote_body("A", "1"), received=at(days=number)) for number in (1, 2)]
     messages = [tick_message(10 + number, "A", 1, at(days=number)) for number in (1, 2)]

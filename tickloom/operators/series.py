stream_price_jump_alerts: shuffle lean ticks in symbol order

Symptom: A backlog of 0.04 GB of messages wrote 199 MB of shuffle and read 285 MB.
Evidence: Collapsing resent ticks wrote 85 MB with the time twice in each row and symbols interleaved, summing up slices that were still scattered wrote 12 MB, and the slice window wrote 101 MB with each tick twice in its row.
Fix: Ticks travel in symbol order with each field once, and reach their slices before the comparison values and slice summaries are made, so only the summaries move after that; resent copies still collapse before the first shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 569 -> 474 s, shuffle 2.05 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 470 -> 268 MB; at 6 GB of input CPU 1800 -> 1772 s, shuffle 14.68 -> 9.12 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 2.27 GB, longest task 24 -> 29 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 501 -> 494 s, shuffle 2.05 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 470 -> 268 MB.

@@ -52,6 +52,10 @@ class Series:
         # A join on a column that may be null adds a filter to only some branches, which then can't share their scan.
         return rows if _SLICE in rows.columns else rows.withColumn(_SLICE, F.coalesce(self._slice(), F.lit(0)))
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle the rows to their slices. `running` and `remaining` then leave them there, and move only context."""
+        return self.sliced(rows).repartition(_SLICE, *self.keys)
+
     def running(self, rows: DataFrame, **totals: Total) -> DataFrame:
         """Add ``name=(aggregate, value)`` over all earlier rows, null for the first.
 
@@ -121,6 +125,9 @@ class Series:
         sliced = self.sliced(rows).withColumns({name: value for name, (_, value) in totals.items()})
         per_slice = sliced.groupBy(_SLICE, *self.keys).agg(*[total(n).alias(n) for n, (total, _) in totals.items()])
         context = per_slice.withColumns(so_far(self._across_slices(direction)))
+        if _SLICE in rows.columns:
+            # A union stays partitioned by slice only if both of its sides are.
+            context = self.gathered(context)
         return self._in_context(sliced, [context], so_far, direction=direction).drop(_SLICE)
 
     def _inheritances(self, weighted: DataFrame, decays: Mapping[str, float]) -> DataFrame:

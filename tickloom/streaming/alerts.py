@@ -27,11 +27,13 @@ def taken_ticks(ticks: DataFrame) -> DataFrame:
     arrive is taken next. In that form the question is asked along event time, where resent copies collapse
     before the shuffle and slices are of bounded size. A tick with no arrival counts as the first to arrive.
     """
-    first = F.min(F.struct(*ARRIVAL_ORDER, "event_timestamp", "price"))
-    instants = ticks.groupBy("event_timestamp", "symbol").agg(first.alias("tick"))
-    compared = POINT_SERIES.remaining(instants, next=(F.min, F.col("tick")))
-    taken = compared.where(F.col("next").isNull() | (F.col("tick") < F.col("next")))
-    return taken.select(*POINT_KEY, "tick.price", "next")
+    # Grouping sorts by the key. With the symbol in front, neighbouring rows are alike and the shuffles compress well.
+    firsts = ticks.groupBy(POINT_KEY).agg(F.min(F.struct(*ARRIVAL_ORDER, "price")).alias("first"))
+    instants = POINT_SERIES.gathered(firsts.select(*POINT_KEY, "first.*"))
+    tick = F.struct(*ARRIVAL_ORDER, "event_timestamp", "price")
+    compared = POINT_SERIES.remaining(instants, next=(F.min, tick))
+    taken = compared.where(F.col("next").isNull() | (tick < F.col("next")))
+    return taken.select(*POINT_KEY, "price", "next")
 
 
 def price_jump_alerts(
