@@ -75,6 +75,12 @@ def test_alerts_collapse_resent_ticks_and_then_move_each_field_to_its_slice_once
     assert "partial_min" in to_instants and "struct(" not in to_slices
 
 
+def test_trailing_stats_copy_their_points_after_the_last_shuffle(spark, sample_dir, plan):
+    after, between, before = plan(market.trailing_tick_stats(spark, sample_dir)).split("Exchange")
+    assert "posexplode" in after and "posexplode" not in between and "offset" not in between
+    assert "REPARTITION_BY_NUM" in between and "partial_max" in before
+
+
 def test_dashboard_filters_reach_the_scan(spark, sample_dir, plan):
     with patch.object(skew, "materialize", wraps=skew.materialize) as written:
         samples.price_series(spark, sample_dir)

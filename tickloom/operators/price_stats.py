trailing_tick_stats: copy points after the shuffle, not before

Symptom: 0.03 GB of ticks wrote and read 143 MB of shuffle.
Evidence: Every point was sent to its own block and to the next, with four working columns besides the block, so 1,699,119 points crossed the window shuffle as 3,398,238 rows and 114 MB.
Fix: Bare points travel in slices of two blocks, only the second of which is also sent to the next slice; copies and working columns are made afterwards, and the copies are dropped before the second sort. The session's shuffle partitions set the number of tasks, so fewer bytes don't mean larger tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 411 -> 402 s, shuffle 1.59 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 503 -> 168 MB; at 6 GB of input CPU 1387 -> 1336 s, shuffle 9.65 -> 4.89 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.50 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 392 -> 422 s, shuffle 1.58 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 503 -> 168 MB.

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import is_usable
@@ -21,6 +21,9 @@ from tickloom.operators.points import POINT_KEY, POINT_SERIES, price_points
 # A quantile sketch of this accuracy errs by at most one rank in so many rows.
 _PRICE_ACCURACY = 1_000
 
+# Longer slices would shuffle fewer points twice, but pile up more of a busy symbol in one task.
+_BLOCKS_PER_SLICE = 2
+
 
 def ticker(ticks: DataFrame, period: timedelta) -> DataFrame:
     """Each symbol's last price, range and change in the period that ends with the newest usable tick of all."""
@@ -88,34 +91,45 @@ def trailing_stats(points: DataFrame, span: timedelta) -> DataFrame:
     into blocks as long as the span, a trailing set is the start of one block plus the end of the block
     before. Two running aggregates give those in linear time (van Herk, 1992), without any subtraction.
     """
-    block = period_number("event_timestamp", span)
-    copies = points.select(
+    copies = _in_own_and_next_block(points, span).withColumn("offset", period_offset("event_timestamp", span))
+    in_block = Window.partitionBy("block", "symbol", "slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # At equal offsets the older copy sorts last, so a point exactly one span back stays outside.
+    up_to_here, after_here = in_block.orderBy("event_timestamp"), in_block.orderBy(F.desc("offset"), "age")
+    is_current = F.col("age") == 0
+
+    def part(name: str, price: Column, window: WindowSpec) -> dict[str, Column]:
+        aggregates = {"count": F.count, "sum": F.sum, "high": F.max, "low": F.min}
+        return {f"{name}_{kind}": aggregate(price).over(window) for kind, aggregate in aggregates.items()}
+
+    current = copies.withColumns(part("older", F.when(~is_current, F.col("price")), after_here)).where(is_current)
+    point_count = F.col("own_count") + F.col("older_count")
+    total = F.col("own_sum") + F.coalesce("older_sum", F.lit(0.0))
+    return current.withColumns(part("own", F.col("price"), up_to_here)).select(
         *POINT_KEY,
         "price",
-        period_offset("event_timestamp", span).alias("offset"),
-        F.posexplode(F.array(block, block + 1)).alias("age", "block"),
+        point_count.alias("point_count"),
+        (total / point_count).alias("avg_price"),
+        F.greatest("own_high", "older_high").alias("high_price"),
+        F.least("own_low", "older_low").alias("low_price"),
     )
-    in_block = Window.partitionBy("block", "symbol").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # At equal offsets the older copy sorts last, so a point exactly one span back stays outside.
-    up_to_here, after_here = in_block.orderBy("offset", "age"), in_block.orderBy(F.desc("offset"), "age")
-    is_current = F.col("age") == 0
 
-    def both_parts(aggregate):
-        return (
-            aggregate(F.when(is_current, F.col("price"))).over(up_to_here),
-            aggregate(F.when(~is_current, F.col("price"))).over(after_here),
-        )
 
-    (own_count, older_count), (own_sum, older_sum) = both_parts(F.count), both_parts(F.sum)
-    stats = {
-        "point_count": own_count + older_count,
-        "total": own_sum + F.coalesce(older_sum, F.lit(0.0)),
-        "high_price": F.greatest(*both_parts(F.max)),
-        "low_price": F.least(*both_parts(F.min)),
-    }
-    avg_price = (F.col("total") / F.col("point_count")).alias("avg_price")
-    current = copies.withColumns(stats).where(is_current)
-    return current.select(*POINT_KEY, "price", "point_count", avg_price, "high_price", "low_price")
+def _in_own_and_next_block(points: DataFrame, span: timedelta) -> DataFrame:
+    """Each point in its own ``block`` at ``age`` 0 and in the next at ``age`` 1, partitioned by ``slice`` and symbol.
+
+    The copies are made after the shuffle, so a point travels twice only if its next block begins another slice.
+    """
+
+    def slice_of(number: Column) -> Column:
+        return floor_div(number, _BLOCKS_PER_SLICE)
+
+    block = period_number("event_timestamp", span)
+    slices = F.explode_outer(F.sequence(slice_of(block), slice_of(block + 1)))
+    # Adaptive execution would size the tasks by their shuffled bytes, without room for the copies.
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = points.select(*POINT_KEY, "price", slices.alias("slice")).repartition(tasks, "slice", "symbol")
+    copies = dealt.select("*", F.posexplode(F.array(block, block + 1)).alias("age", "block"))
+    return copies.where(slice_of(F.col("block")).eqNullSafe(F.col("slice")))
 
 
 def max_drawdown(points: DataFrame) -> DataFrame:
