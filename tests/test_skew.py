@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, rows
-from tickloom.operators.skew import in_ranges, numbered, salted_join, salted_pairs
+from tickloom.operators.skew import hot_keys, in_ranges, numbered, salted_join, salted_pairs
 from tickloom.session import scoped_settings
+from tickloom.sources.workspace import cached
 
 
 @pytest.fixture(autouse=True)
@@ -42,6 +43,27 @@ def test_salted_pairs_with_a_hot_key_on_either_side(spark):
     assert largest_share(pairs) < 0.3
 
 
+@pytest.mark.parametrize(
+    "key, count, parts",
+    [("id", 20_000, []), ("7", 20_000, [32]), ("nullif(id, id)", 20_000, [32]), ("7", 100, []), ("7", 0, [])],
+    ids=["distinct", "equal", "null", "few", "empty"],
+)
+def test_parts_of_hot_keys(spark, key, count, parts):
+    assert list(hot_keys(spark.range(count).selectExpr(f"{key} AS key"), ["key"]).values()) == parts
+
+
+def test_one_job_finds_a_hot_key_and_its_share_of_all_rows(spark):
+    context = spark.sparkContext
+    with cached(lopsided(spark, 0)) as kept:
+        context.setLocalProperty("spark.jobGroup.id", "hot_keys")
+        try:
+            (parts,) = hot_keys(kept, ["key"]).values()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+    assert 12 <= parts <= 20
+    assert len(context.statusTracker().getJobIdsForGroup("hot_keys")) == 1
+
+
 def test_equal_rows_spread_over_several_ranges(spark):
     assert largest_share(in_ranges(lopsided(spark, 7).select("key"), ["key"])) < 0.2
 

@@ -4,6 +4,7 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,6 +13,7 @@ from tests import odd_market
 from tests.building import add_inputs, at, candle, frame, lose_last_commits, quote_body, response, tick, tick_message
 from tests.comparing import assert_matches_sql, assert_rows, rows
 from tickloom.functions.times import MILLISECOND, MINUTE, SECOND
+from tickloom.operators import skew
 from tickloom.plans import ingestion, ingestion_sql, live, live_sql, producer
 from tickloom.schemas import CANDLE_TABLE, CANDLES, LOADED_TICK_TABLE, POSITION, TIMESTAMP, joined, optional
 from tickloom.sources.archives import Archive
@@ -159,6 +161,38 @@ def test_a_quote_and_its_message_meet_in_either_order_however_late(deliver):
     assert_rows(pairs, [(1, 0, 11, "A", 0), (2, 0, 12, "A", 0)])
 
 
+def test_a_batch_of_deliveries_without_a_hot_stamp_is_sampled_once(spark, deliver):
+    quotes, messages = [response(1, quote_body("A", "1"))], [tick_message(0, "A", 1, at(0))]
+    frames = type(spark.range(0))
+    with patch.object(frames, "sample", autospec=True, side_effect=frames.sample) as sampled:
+        pairs = deliver(live.stream_quote_deliveries, quote_responses=quotes, tick_messages=messages)
+    assert_rows(pairs, [(1, 0, 0, "A", 0)])
+    assert sampled.call_count == 1
+
+
+def test_a_flood_of_resent_messages_is_salted_when_it_is_new_and_when_it_is_stored(deliver):
+    flood = [tick_message(offset, "A", 1, at(0)) for offset in range(5_000)]
+    for number, messages in enumerate([flood, []]):
+        quotes = [response(number, quote_body("A", "1"))]
+        with patch.object(skew, "number_map", wraps=skew.number_map) as salted:
+            pairs = deliver(live.stream_quote_deliveries, quote_responses=quotes, tick_messages=messages)
+        assert salted.called
+        # A batch without rows, so that the crash before the next run doesn't bring the flood back.
+        deliver(live.stream_quote_deliveries, tick_messages=[])
+    assert_rows(pairs, [(number, 0, offset, "A", 0) for number in range(2) for offset in range(5_000)])
+
+
+def test_deliveries_among_repeated_and_incomplete_rows(deliver):
+    body = quote_body("A", "1")
+    quotes = 2 * [response(1, body)] + [response(None, body), response(2, None)]
+    messages = [tick_message(offset, "A", 1, at(0), partition) for offset, partition in [(0, 0), (None, 0), (1, None)]]
+    messages += [messages[0], (2, 0, "ticks", None, None, at(0), 1)]
+    pairs = deliver(live.stream_quote_deliveries, quote_responses=quotes, tick_messages=messages)
+    assert_rows(pairs, 4 * [(1, 0, 0, "A", 0)])
+    with pytest.raises(StreamingQueryException, match="event_timestamp must not be null"):
+        deliver(live.stream_quote_deliveries, quote_responses=[response(3, body, received=None)])
+
+
 def test_a_quote_is_published_once_despite_a_crash(deliver):
     deliver(producer.publish_quotes, quote_responses=[response(1, quote_body("A", "1"))])
     published = deliver(producer.publish_quotes, quote_responses=[response(2, quote_body("A", "1"))])

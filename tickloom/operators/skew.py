stream_quote_deliveries: look for hot stamps in one pass

Symptom: One batch took 9 scans of its cached rows and 12 exchanges in its plans, for one join and two appends.
Evidence: The source files were read once, but each side of the join was sampled for hot keys separately, and each sample was counted again for its total: 6 sample nodes and 20 aggregates.
Fix: hot_keys gets the counts and their total from one rollup, and the batch is sampled once as a whole; its quotes and messages are sampled apart, and salted as before, only if a stamp is hot.
Effect: at 1 GB of input CPU 488 -> 434 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 3.41 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1897 -> 1950 s, shuffle 3.75 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 33.43 -> 20.45 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 561 -> 597 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 3.41 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -30,10 +30,15 @@ def salted_join(
     return rows.join(entries, [*key, *salt], how).drop(*salt)
 
 
-def salted_pairs(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
-    """An inner join of stored or cached rows in which either side may have hot keys."""
-    left, right, left_salt = _salted(left, right, key, "_left_salt")
-    right, left, right_salt = _salted(right, left, [*key, *left_salt], "_right_salt")
+def salted_pairs(
+    left: DataFrame, right: DataFrame, key: Sequence[str], salt_left: bool = True, salt_right: bool = True
+) -> DataFrame:
+    """An inner join of stored or cached rows in which either side may have hot keys.
+
+    Salting a side means reading its keys once beforehand, so turn it off for a side that is known to have no hot ones.
+    """
+    left, right, left_salt = _salted(left, right, key, "_left_salt", None if salt_left else {})
+    right, left, right_salt = _salted(right, left, [*key, *left_salt], "_right_salt", None if salt_right else {})
     return left.join(right, [*key, *left_salt, *right_salt]).drop(*left_salt, *right_salt)
 
 
@@ -81,7 +86,9 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     There can't be more than four of them for each shuffle partition.
     """
     all_parts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sightings = rows.sample(_SAMPLED, seed=0).groupBy(F.xxhash64(*key).alias("code")).count()
-    parts = (all_parts * F.col("count") / sightings.agg(F.sum("count")).scalar()).alias("parts")
-    frequent = sightings.where(F.col("count") >= _FEWEST_SIGHTINGS).select("code", parts)
-    return {code: math.ceil(parts) for code, parts in frequent.where("parts > 1").collect()}
+    # The rollup counts the whole sample in the same pass. That row has no code, and no count is larger.
+    sightings = rows.sample(_SAMPLED, seed=0).select(F.xxhash64(*key).alias("code")).rollup("code").count()
+    frequent = sightings.where(F.col("count") >= _FEWEST_SIGHTINGS).orderBy(F.desc("count")).limit(all_parts + 1)
+    counts = dict(frequent.collect())
+    total = counts.pop(None, 0)
+    return {code: math.ceil(all_parts * count / total) for code, count in counts.items() if all_parts * count > total}

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.times import MILLISECOND
 from tickloom.operators.quotes import accepted_quotes
-from tickloom.operators.skew import salted_pairs
+from tickloom.operators.skew import hot_keys, salted_pairs
 from tickloom.operators.ticks import message_ticks
 from tickloom.operators.topic_audits import add_up_traffic, message_traffic
 from tickloom.schemas import DOUBLE, LONG, STRING, TIMESTAMP, TableSpec, joined, required
@@ -74,15 +74,19 @@ def quote_deliveries(
     timely = ticks.where(F.col("delay_ms").between(-limit_ms, limit_ms))
     both = _only(_OF_QUOTE, quotes).unionByName(_only(_OF_MESSAGE, timely), allowMissingColumns=True)
 
-    def matches(with_quotes: DataFrame, with_messages: DataFrame) -> DataFrame:
-        return salted_pairs(_only(_OF_MESSAGE, with_messages), _only(_OF_QUOTE, with_quotes), _STAMP.names)
+    def matches(with_quotes: DataFrame, with_messages: DataFrame, salt_quotes: bool, salt_messages: bool) -> DataFrame:
+        sides = _only(_OF_MESSAGE, with_messages), _only(_OF_QUOTE, with_quotes)
+        return salted_pairs(*sides, _STAMP.names, salt_left=salt_messages, salt_right=salt_quotes)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         with cached(rows) as new:
-            pairs = matches(new, new)
+            # Unless a stamp is hot, this one look at the batch spares each join a look at its quotes and its messages.
+            skewed = bool(hot_keys(new, _STAMP.names))
+            pairs = matches(new, new, salt_quotes=skewed, salt_messages=skewed)
             if stamps.exists():
                 earlier = stamps.read_periods_of(new)
-                pairs = pairs.unionByName(matches(new, earlier)).unionByName(matches(earlier, new))
+                pairs = pairs.unionByName(matches(new, earlier, salt_quotes=skewed, salt_messages=True))
+                pairs = pairs.unionByName(matches(earlier, new, salt_quotes=True, salt_messages=skewed))
             deliveries.append(pairs, batch)
             stamps.append(new, batch)
 
